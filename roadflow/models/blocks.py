@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import roadflow
@@ -27,6 +27,14 @@ Block = dict[str, np.ndarray]
 # The most partial sums that any one process adds up.
 _FAN_IN = 32
 
+_MAX_TASK_ROWS = 1_000_000
+
+
+def task_count(spark: SparkSession, rows: int, min_task_rows: int = 4_000) -> int:
+    """Tasks for a pass over training rows: each worth its scheduling, and none too large."""
+    worthwhile = min(max(rows // min_task_rows, 1), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
+
 
 def to_matrix(lists: pa.Array, dtype: type = np.float64) -> np.ndarray:
     """Lists of equal length as a two-dimensional array."""

@@ -24,11 +24,12 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from roadflow.functions.levels import LEVELS
-from roadflow.models.blocks import ArrayBlocks, Block, matrix_function, to_matrix
+from roadflow.models.blocks import ArrayBlocks, Block, matrix_function, task_count, to_matrix
 
 _CLASSES = len(LEVELS)
 _MAX_BINS = 64
 _BINNING_ROWS = 50_000
+_MIN_TASK_ROWS = 12_000
 _L2_PENALTY = 1.0
 
 # Finished trees are sent along with every pass until this many are folded into the cached scores.
@@ -230,7 +231,9 @@ class BoostedTreesClassifier(Estimator):
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         rows = dataset.select(vector_to_array("features").alias("features"), "label", "row_key")
-        edges = _bin_edges(rows)
+        row_count = rows.count()
+        edges = _bin_edges(rows, row_count)
+        rows = rows.coalesce(task_count(rows.sparkSession, row_count, _MIN_TASK_ROWS))
         grower = _Grower(edges, self.depth, self.learning_rate, self.row_fraction)
         saplings = [self._sapling(number, len(edges)) for number in range(self.trees)]
         folded = 0
@@ -255,10 +258,10 @@ class BoostedTreesClassifier(Estimator):
         return _Sapling(candidates, random.integers(2**64, dtype=np.uint64) | np.uint64(1))
 
 
-def _bin_edges(rows: DataFrame) -> list[np.ndarray]:
+def _bin_edges(rows: DataFrame, row_count: int) -> list[np.ndarray]:
     """The thresholds to try for each feature: its distinct quantiles in a sample of the rows."""
     count = len(rows.first().features)
-    sample = rows.where(rows.row_key % max(1, rows.count() // _BINNING_ROWS) == 0)
+    sample = rows.where(rows.row_key % max(1, row_count // _BINNING_ROWS) == 0)
     columns = sample.select([rows.features[index].alias(f"f{index}") for index in range(count)])
     shares = [step / _MAX_BINS for step in range(_MAX_BINS)]
     return [np.unique(found) for found in columns.approxQuantile(columns.columns, shares, 0.002)]

@@ -4,7 +4,6 @@ A classifier is any ``pyspark.ml`` estimator that reads ``features`` and ``label
 adds ``probability``, a vector with an entry per level.
 """
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -12,10 +11,11 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import LEVELS, PROBABILITY_COLUMNS
+from roadflow.models.blocks import task_count
 from roadflow.models.boosting import BoostedTreesClassifier
 from roadflow.operators.features import LABEL, aligned_features
 from roadflow.session import run_together
@@ -26,10 +26,6 @@ SEED = 42
 # Makes the named classifiers for a training set of the given size.
 ClassifierFactory = Callable[[int], Mapping[str, Estimator]]
 
-# Fits make hundreds of passes, so a task should be worth its scheduling, yet fit in memory.
-_MIN_TASK_ROWS = 12_000
-_MAX_TASK_ROWS = 1_000_000
-
 
 def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
     """The production settings. ``road_id_enc`` is a plain number to all of them."""
@@ -46,9 +42,9 @@ def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
         numTrees=200,
         maxDepth=12,
         featureSubsetStrategy="sqrt",
-        # No node of under five rows splits, and a leaf holds at least a thousandth of the rows.
+        # No node of under five rows splits, and no tree grows beyond 500 leaves.
         minInstancesPerNode=3,
-        minWeightFractionPerNode=0.001,
+        minWeightFractionPerNode=1 / 500,
         cacheNodeIds=True,
         seed=SEED,
     )
@@ -77,22 +73,16 @@ def level_label() -> Column:
     return F.col(LABEL).cast("double").alias("label", metadata=classes)
 
 
-def training_tasks(spark: SparkSession, rows: int) -> int:
-    """How many partitions to spread a training set over."""
-    if rows == 0:
-        raise ValueError("there are no training rows: no road has enough readings")
-    worthwhile = min(max(rows // _MIN_TASK_ROWS, 1), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
-
-
-def shuffled(rows: DataFrame, columns: Sequence[Column], tasks: int) -> DataFrame:
-    """``columns`` of matrix rows, spread and ordered by ``row_key``, a hash of road and ``seq``.
+def spread_evenly(rows: DataFrame, row_count: int, *order: Column) -> DataFrame:
+    """Matrix rows partitioned by ``row_key``, a hash of road and ``seq``, and sorted by ``order``.
 
     Every partition is a fair sample of all roads, and is rebuilt identically if it is lost.
     """
+    if row_count == 0:
+        raise ValueError("there are no training rows: no road has enough readings")
     keyed = rows.withColumn("row_key", F.xxhash64("road_id", "seq"))
-    spread = keyed.repartition(tasks, "row_key").sortWithinPartitions("row_key")
-    return spread.select(*columns, "row_key")
+    spread = keyed.repartition(task_count(rows.sparkSession, row_count), "row_key")
+    return spread.sortWithinPartitions(*order, "row_key")
 
 
 @contextmanager
@@ -101,8 +91,10 @@ def training_examples(
 ) -> Iterator[DataFrame]:
     """Feature vectors and labels, cached for as long as the block lasts."""
     enable_checkpoints(rows.sparkSession)
-    tasks = training_tasks(rows.sparkSession, row_count)
-    examples = shuffled(rows, [feature_vector(rows, names), label], tasks).persist()
+    # Similar rows reach the same tree nodes, so keeping them together saves cache misses.
+    similar = (F.col(LABEL), F.floor(F.col("vehicle_count") / 100), F.col("hour_of_day"))
+    spread = spread_evenly(rows, row_count, *similar)
+    examples = spread.select(feature_vector(rows, names), label, "row_key").persist()
     try:
         examples.count()
         yield examples

@@ -1,6 +1,7 @@
 """Reading and cleaning the counters' feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.operators import cleaning
 from roadflow.plans import preparation
@@ -25,7 +26,7 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_path(spark, "counter-files")
     unpack_files(load(spark, data_dir, "feed_files"), folder)
     imported = preparation.import_counter_files(spark, folder, new_path(spark, "imported"))
-    return imported.read("readings")
+    return imported.read("readings").withColumn("file_name", F.url_decode("file_name"))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
