@@ -1,5 +1,7 @@
 """Number parsing, safe division and rounding that does not depend on the order of summation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,12 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def total(terms: Sequence[Column]) -> Column:
+    """The sum of columns, as a balanced tree so that many terms do not nest deeply."""
+    middle = len(terms) // 2
+    return total(terms[:middle]) + total(terms[middle:]) if middle else terms[0]
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where the denominator is 0 or either side is null."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -27,6 +27,18 @@ SEED = 42
 ClassifierFactory = Callable[[int], Mapping[str, Estimator]]
 
 
+class _InLargeTasks(Estimator):
+    """Fits an estimator that makes many cheap passes on fewer, larger partitions."""
+
+    def __init__(self, inner: Estimator, rows: int) -> None:
+        super().__init__()
+        self.inner, self.rows = inner, rows
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        tasks = task_count(dataset.sparkSession, self.rows, min_task_rows=100_000)
+        return self.inner.fit(dataset.coalesce(tasks))
+
+
 def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
     """The production settings. ``road_id_enc`` is a plain number to all of them."""
     scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
@@ -49,7 +61,7 @@ def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
         seed=SEED,
     )
     return {
-        "logistic": Pipeline(stages=[scaler, regression]),
+        "logistic": Pipeline(stages=[scaler, _InLargeTasks(regression, train_rows)]),
         "random_forest": forest,
         "boosted_trees": BoostedTreesClassifier(trees=200, depth=5, learning_rate=0.05, seed=SEED),
         "subsampled_boosting": BoostedTreesClassifier(

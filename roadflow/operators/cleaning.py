@@ -59,7 +59,8 @@ def _has_known_level(readings: DataFrame) -> Column:
 def _with_parsed_time(readings: DataFrame, other_formats: Sequence[str]) -> DataFrame:
     if not _is_text(readings, "ts"):
         return readings
-    return readings.withColumn("ts", parse_time(F.col("ts"), other_formats))
+    # A filter is not pushed through a generator, so it does not parse each time a second time.
+    return readings.withColumn("ts", F.explode(F.array(parse_time(F.col("ts"), other_formats))))
 
 
 def parse_timestamps(readings: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:

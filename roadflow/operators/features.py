@@ -4,10 +4,12 @@ Lags and windows count rows, not time, so they reach across gaps in a road's rea
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadflow.functions.numbers import ratio_or_zero, total
 from roadflow.functions.times import calendar_columns, cyclical_columns
 from roadflow.functions.traffic import (
     Formulas,
@@ -80,14 +82,11 @@ def with_calendar(rows: DataFrame) -> DataFrame:
 
 
 def with_ratios(rows: DataFrame, formulas: Formulas = Formulas.TRAINING) -> DataFrame:
-    """Add growth, speed drop and load, leaving out any whose inputs are absent."""
+    """Add the load against the standard capacity and, if the rows have a speed, its drop."""
     count = F.col("vehicle_count")
-    ratios = {}
-    if lag_name(1) in rows.columns:
-        ratios["traffic_growth_rate"] = growth_rate(count, F.col(lag_name(1)), formulas)
+    ratios = {"volume_capacity_ratio": volume_capacity_ratio(count)}
     if "average_speed" in rows.columns:
         ratios["speed_drop_rate"] = speed_drop_rate(F.col("average_speed"), count, formulas)
-    ratios["volume_capacity_ratio"] = volume_capacity_ratio(count)
     return rows.withColumns(ratios)
 
 
@@ -110,30 +109,60 @@ def with_holiday_flag(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return matched.withColumn("holiday_flag", flag).drop("holiday_date")
 
 
-def history_columns(
-    window: WindowSpec, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
-) -> dict[str, Column]:
-    """Lags, rolling statistics that exclude the current row, and growth since the previous one."""
-    if min([*lags, *windows], default=1) < 1:
-        raise ValueError("lags and window lengths must be at least 1")
-    count = F.col("vehicle_count")
-    columns = {lag_name(steps): F.lag(count, steps).over(window) for steps in lags}
-    for length in windows:
-        frame = window.rowsBetween(-length, -1)
-        columns[f"rolling_avg_{length}"] = F.avg(count).over(frame)
-        columns[f"rolling_std_{length}"] = F.coalesce(F.stddev_samp(count).over(frame), F.lit(0.0))
-    columns["traffic_growth_rate"] = growth_rate(count, F.lag(count).over(window))
-    return columns
+def earlier_counts(window: WindowSpec, depth: int = HISTORY_LENGTH) -> dict[str, Column]:
+    """Every lag of the count up to ``depth``; null where the road's readings do not reach back."""
+    return {lag_name(n): F.lag("vehicle_count", n).over(window) for n in range(1, depth + 1)}
+
+
+def summarise_history(
+    rows: DataFrame,
+    formulas: Formulas = Formulas.TRAINING,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+) -> DataFrame:
+    """Reduce :func:`earlier_counts` to the wanted lags, rolling statistics and growth.
+
+    Arithmetic on lags serves training and scoring alike, and takes half the time of sliding window
+    aggregates. A deviation of fewer than two counts is 0.
+    """
+    every_lag = [lag_name(n) for n in range(1, max([1, *lags, *windows]) + 1)]
+    previous = F.col(every_lag[0]).cast("double")
+    # Sums of offsets from the previous count stay exact, however large the counts themselves are.
+    offsets = [F.coalesce(F.col(name) - previous, F.lit(0.0)) for name in every_lag]
+    terms = {
+        "_size": [F.col(name).isNotNull().cast("double") for name in every_lag],
+        "_offsets": offsets,
+        "_squares": [offset * offset for offset in offsets],
+    }
+    sums = {f"{name}_{n}": total(parts[:n]) for name, parts in terms.items() for n in windows}
+    statistics = []
+    for length in dict.fromkeys(windows):
+        size, offset, squares = (F.col(f"{name}_{length}") for name in terms)
+        freedom = size if formulas is Formulas.SERVING else size - 1
+        variance = ratio_or_zero(size * squares - offset * offset, size * freedom)
+        statistics += [
+            F.try_divide(size * previous + offset, size).alias(f"rolling_avg_{length}"),
+            F.sqrt(variance).alias(f"rolling_std_{length}"),
+        ]
+    return rows.withColumns(sums).select(
+        *[name for name in rows.columns if name not in every_lag],
+        *map(lag_name, dict.fromkeys(lags)),
+        *statistics,
+        growth_rate(F.col("vehicle_count"), previous, formulas).alias("traffic_growth_rate"),
+    )
 
 
 def lag_rolling_features(
     records: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
-    """:func:`history_columns` for every stored reading, a road's first ones included."""
+    """Lags, rolling statistics of earlier counts and growth, for every stored reading."""
+    if min([*lags, *windows], default=1) < 1:
+        raise ValueError("lags and window lengths must be at least 1")
     counts = records.select("id", "road_id", "ts", "vehicle_count")
     by_road = OrderedRows.of(counts, RECORD_ORDER, key="road_id")
     depth = max([1, *lags, *windows])
-    return by_road.look_back(depth, lambda window: history_columns(window, lags, windows)).rows
+    lagged = by_road.look_back(depth, partial(earlier_counts, depth=depth)).rows
+    return summarise_history(lagged, lags=lags, windows=windows)
 
 
 def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
@@ -152,35 +181,40 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         reach = window.rowsBetween(-HISTORY_LENGTH, Window.currentRow)
-        return history_columns(window) | {"is_affected": F.max("is_new").over(reach)}
+        return earlier_counts(window) | {"is_affected": F.max("is_new").over(reach)}
 
     by_road = OrderedRows.of(materialize(stretch, "stretch"), RECORD_ORDER, key="road_id")
-    affected = by_road.look_back(HISTORY_LENGTH, columns).rows.where("is_affected")
+    affected = summarise_history(by_road.look_back(HISTORY_LENGTH, columns).rows.where("is_affected"))
     change_type = F.when(F.col("is_new"), "inserted").otherwise("updated")
     features = affected.drop("id", "is_new", "is_affected").columns
     return affected.select("id", change_type.alias("change_type"), *features)
 
 
-def in_road_order(readings: DataFrame) -> OrderedRows:
+def _in_road_order(readings: DataFrame) -> OrderedRows:
     """Processed readings by road and time. They have no id, so their other columns break ties."""
     others = [name for name in readings.columns if name not in ("road_id", "ts")]
     return OrderedRows.of(readings, ["ts", *others], key="road_id")
 
 
-def with_full_history(ordered: OrderedRows) -> DataFrame:
-    """Number each road's readings as ``seq`` and drop those that lack a full history."""
-    return ordered.numbered("seq").rows.where(F.col("seq") > HISTORY_LENGTH)
+def matrix_keys(readings: DataFrame) -> DataFrame:
+    """The keys and label of the feature matrix's rows; ``seq`` numbers each road's readings."""
+    numbered = _in_road_order(readings).numbered("seq").rows
+    return numbered.where(F.col("seq") > HISTORY_LENGTH).select(*MATRIX_KEYS, LABEL)
 
 
-def numeric_matrix(readings: DataFrame) -> DataFrame:
-    """Processed readings that have a full history, with all features but the categorical ones."""
-    with_history = in_road_order(readings).look_back(HISTORY_LENGTH, history_columns)
-    return with_ratios(with_calendar(with_full_history(with_history)))
+def with_full_history(readings: DataFrame, numbered: bool = True) -> DataFrame:
+    """The processed readings that have all :func:`earlier_counts`, with these and perhaps ``seq``."""
+    ordered = _in_road_order(readings).look_back(HISTORY_LENGTH, earlier_counts)
+    rows = (ordered.numbered("seq") if numbered else ordered).rows
+    lags = [lag_name(n) for n in range(1, HISTORY_LENGTH + 1)]
+    # No null is left to fill, but knowing that keeps the generated code small enough to compile.
+    return rows.where(F.col(lags[-1]).isNotNull()).fillna(0, lags)
 
 
 def feature_matrix(readings: DataFrame, vocabulary: Vocabulary, road_codes: DataFrame) -> DataFrame:
     """Keys, label and features of every processed reading that has a full history."""
-    rows = with_road_codes(numeric_matrix(readings), road_codes)
+    coded = with_road_codes(with_full_history(readings), road_codes)
+    rows = with_ratios(with_calendar(summarise_history(coded)))
     return rows.select(
         *[name for name in (*MATRIX_KEYS, LABEL, *NUMERIC_FEATURES) if name in rows.columns],
         *[column.alias(name) for name, column in vocabulary.indicators().items()],

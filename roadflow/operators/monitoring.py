@@ -1,6 +1,6 @@
 """Yardsticks for the models: simple baselines, formula skew and the fate of logged predictions."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import LEVELS, code_by_rule, level_code
@@ -8,7 +8,7 @@ from roadflow.functions.numbers import TOLERANCE
 from roadflow.functions.times import half_hour
 from roadflow.functions.traffic import Formulas
 from roadflow.operators import evaluation, features
-from roadflow.operators.requests import preceding_counts, with_history_features
+from roadflow.operators.requests import with_history_features
 
 # The column of the feature matrix to which each baseline applies the count thresholds.
 BASELINE_INPUTS = {
@@ -31,8 +31,9 @@ def baseline_comparison(test_rows: DataFrame) -> DataFrame:
     return evaluation.classification_metrics(tally, count_as="test_rows")
 
 
-def count_forecast_errors(matrix: DataFrame) -> DataFrame:
+def count_forecast_errors(readings: DataFrame) -> DataFrame:
     """The errors of forecasting a count by the previous one, or by a rolling mean."""
+    matrix = features.summarise_history(features.with_full_history(readings, numbered=False))
     forecasts = [features.lag_name(1), *[f"rolling_avg_{length}" for length in features.WINDOWS]]
     return evaluation.regression_metrics(matrix, "vehicle_count", forecasts)
 
@@ -43,10 +44,6 @@ def training_serving_skew(readings: DataFrame) -> DataFrame:
     Both run on the same processed readings, with each reading's real history as the request's.
     """
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        history = {"recent_counts": preceding_counts(window, "vehicle_count")}
-        return features.history_columns(window) | history
-
     def summary(name: str) -> dict[str, Column]:
         difference = F.abs(F.col(name) - F.col(f"trained.{name}"))
         gap = F.when(difference > TOLERANCE, difference).otherwise(0.0)
@@ -58,8 +55,10 @@ def training_serving_skew(readings: DataFrame) -> DataFrame:
             "max_gap": F.max(gap),
         }
 
-    ordered = features.in_road_order(readings).look_back(features.HISTORY_LENGTH, columns)
-    trained = features.with_ratios(features.with_full_history(ordered)).select(
+    lagged = features.with_full_history(readings, numbered=False)
+    oldest_first = [features.lag_name(n) for n in range(features.HISTORY_LENGTH, 0, -1)]
+    with_history = lagged.withColumn("recent_counts", F.array(oldest_first))
+    trained = features.with_ratios(features.summarise_history(with_history)).select(
         "vehicle_count",
         "average_speed",
         "recent_counts",

@@ -49,17 +49,19 @@ def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return cuts.select(*group, as_json.alias("_cut")).collect()
 
 
-def _cuts_passed(cuts: list[Row], sort_key: T.StructType) -> Column:
-    """How many cuts lie at or before a row, found by binary search."""
-    as_json = F.lit(f"[{','.join(cut['_cut'] for cut in cuts)}]")
-    points = F.sort_array(F.from_json(as_json, T.ArrayType(sort_key)))
-    here = F.struct(*sort_key.fieldNames())
-    steps = [2**power for power in reversed(range(max(len(cuts), 1).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(points, passed + step - 1) <= here, passed + step).otherwise(passed)
+def _with_block(rows: DataFrame, sort_key: Column, cuts: list[Row]) -> DataFrame:
+    """Add the number of cuts at or before each row's sort key; 0 where that key is null.
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_sort_key": sort_key, _BLOCK: F.lit(0)})
+    as_json = F.lit(f"[{','.join(cut['_cut'] for cut in cuts)}]")
+    points = F.sort_array(F.from_json(as_json, T.ArrayType(rows.schema["_sort_key"].dataType)))
+    for power in reversed(range(max(len(cuts), 1).bit_length())):
+        step = 2**power
+        is_passed = F.get(points, F.col(_BLOCK) + (step - 1)) <= F.col("_sort_key")
+        rows = rows.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_passed, step).otherwise(0))
+    return rows.drop("_sort_key")
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -87,9 +89,8 @@ class OrderedRows:
         """
         group = (key,) if key else ()
         cuts = _sample_cuts(rows, group, order)
-        block = _cuts_passed(cuts, rows.select(*group, *order).schema)
         in_cut_group = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
-        blocked = rows.withColumn(_BLOCK, F.when(in_cut_group, block).otherwise(0))
+        blocked = _with_block(rows, F.when(in_cut_group, F.struct(*group, *order)), cuts)
         return cls(blocked, group, tuple(order), in_cut_group if cuts else None)
 
     @property

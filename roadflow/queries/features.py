@@ -40,8 +40,7 @@ def _saved(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _matrix_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = features.with_full_history(features.in_road_order(processed_table(spark, data_dir)))
-    return materialize(rows.select(*MATRIX_KEYS, LABEL), "matrix-keys")
+    return materialize(features.matrix_keys(processed_table(spark, data_dir)), "matrix-keys")
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,15 +37,14 @@ def daily_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How three threshold rules do on the models' test rows."""
-    matrix = features.numeric_matrix(processed_table(spark, data_dir))
+    matrix = features.summarise_history(features.with_full_history(processed_table(spark, data_dir)))
     needed = matrix.select("road_id", "seq", features.LABEL, *monitoring.BASELINE_INPUTS.values())
     return monitoring.baseline_comparison(hold_out(materialize(needed, "baseline-inputs")).test)
 
 
 def count_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of forecasting a road's count by its last count or a rolling mean."""
-    matrix = features.numeric_matrix(processed_table(spark, data_dir))
-    return monitoring.count_forecast_errors(matrix)
+    return monitoring.count_forecast_errors(processed_table(spark, data_dir))
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,16 +30,16 @@ class CounterFiles(NamedTuple):
     rejected: DataFrame
 
 
-def _split_cells(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
 def _unquote(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.like('"%"'), inner).otherwise(cell)
 
 
+def _split_cells(line: Column) -> Column:
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
+
+
 def _typed(cell: Column, kind: T.DataType, missing_words: Sequence[str]) -> Column:
     if kind == TEXT:
         value = cell
@@ -66,8 +66,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: where its header is, how wide it is and the index of each known column."""
     first = lines.groupBy("file_name").agg(F.min(F.struct("place", "line")).alias("first"))
-    headings = F.transform(_split_cells(F.col("first.line")), _unquote)
-    return first.withColumn("headings", headings).select(
+    return first.withColumn("headings", _split_cells(F.col("first.line"))).select(
         "file_name",
         F.col("first.place").alias("header_place"),
         F.size("headings").alias("width"),

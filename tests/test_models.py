@@ -69,7 +69,7 @@ def assert_likeliest(row, code, tolerance):
 
 def test_the_production_settings():
     chosen = standard_classifiers(1_000)
-    forest, regression = chosen["random_forest"], chosen["logistic"].getStages()[-1]
+    forest, regression = chosen["random_forest"], chosen["logistic"].getStages()[-1].inner
     assert (regression.getMaxIter(), regression.getRegParam()) == (500, 0.001)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 12, 42)
     assert [
