@@ -1,4 +1,4 @@
-"""The three congestion levels: their codes, the rule of thumb for them and the advice they bring."""
+"""The three congestion levels: their codes, a rule of thumb for them, and their advice."""
 
 from collections.abc import Sequence
 

@@ -19,7 +19,7 @@ HOURS_PER_DAY = 24
 # Counters are meant to report every half hour.
 READING_INTERVAL_SECONDS = 1800
 
-_ISO_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
 
 
 def time_literal(moment: datetime) -> Column:

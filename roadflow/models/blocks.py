@@ -49,7 +49,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def matrix_function(function: Callable[[np.ndarray], np.ndarray]) -> Callable[[Column], Column]:
-    """A function from a matrix to a matrix, applied to an array column one Arrow batch at a time."""
+    """A function from a matrix to a matrix, applied to an array column batch by batch."""
 
     def apply(lists: pa.Array) -> pa.Array:
         return to_lists(function(to_matrix(lists)))

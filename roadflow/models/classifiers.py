@@ -6,6 +6,7 @@ adds ``probability``, a vector with an entry per level.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -118,8 +119,8 @@ def fit_classifiers(
     examples: DataFrame, estimators: Mapping[str, Estimator]
 ) -> dict[str, PipelineModel]:
     """Fit side by side, so that the cluster works on one model while another picks its splits."""
-    pipelines = [e if isinstance(e, Pipeline) else Pipeline(stages=[e]) for e in estimators.values()]
-    fits = [lambda pipeline=pipeline: pipeline.fit(examples) for pipeline in pipelines]
+    stages = [e.getStages() if isinstance(e, Pipeline) else [e] for e in estimators.values()]
+    fits = [partial(Pipeline(stages=steps).fit, examples) for steps in stages]
     return dict(zip(estimators, run_together(examples.sparkSession, *fits), strict=True))
 
 

@@ -89,7 +89,7 @@ def list_roads(roads: DataFrame) -> DataFrame:
 
 
 def lookup_by_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match ``keys`` in its columns. Repeated keys give one row, unknown ones none."""
+    """The rows that match ``keys`` in its columns. A repeated key gives its row only once."""
     return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
 
 

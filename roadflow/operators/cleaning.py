@@ -119,7 +119,7 @@ def count_copies(raw: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame
 
 
 def audit_figures(counted: DataFrame) -> list[Column]:
-    """Aggregates over :func:`count_copies`: rows in, rows dropped by each step in turn, rows out."""
+    """Aggregates over :func:`count_copies`: rows in, rows dropped by each step, rows out."""
     copies = F.col("copies")
     timed, complete = _has_time(counted), _is_complete(counted)
     possible, known = _is_possible(counted), _has_known_level(counted)

@@ -45,7 +45,8 @@ def with_reason(rows: DataFrame, rules: TableRules, roads: DataFrame | None = No
     ]
     checked = rows
     if roads is not None:
-        checked = rows.join(roads.select("road_id", F.lit(True).alias("_listed")), "road_id", "left")
+        listed = roads.select("road_id", F.lit(True).alias("_listed"))
+        checked = rows.join(listed, "road_id", "left")
         problems.append(F.when(F.col("_listed").isNull(), "unknown_road"))
     return checked.select(*rows.columns, F.coalesce(*problems).alias("reason"))
 

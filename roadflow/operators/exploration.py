@@ -51,7 +51,8 @@ def road_hour_means(readings: DataFrame) -> DataFrame:
 
 def correlations(readings: DataFrame) -> DataFrame:
     """How count, speed, level, holiday flag and weekday move together."""
-    return statistics.correlation_matrix(readings, CORRELATED)
+    # No value is null; once the optimizer knows that, all pairs share each column's aggregates.
+    return statistics.correlation_matrix(readings.fillna(0), CORRELATED)
 
 
 def speed_volume_density(

@@ -176,15 +176,18 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
         materialize(first_new, "first-new"), "road_id"
     )
     is_recent = F.col("ts") >= F.col("first_new")
-    lead_up = newest_per_group(touched.where(~is_recent), "road_id", RECORD_ORDER, HISTORY_LENGTH)
-    stretch = touched.where(is_recent).unionByName(lead_up.drop("row_no")).drop("first_new")
+    # Ranking by the join key itself would pin the join's partitioning, hot road and all.
+    older = touched.where(~is_recent).withColumn("_road", F.col("road_id").cast("binary"))
+    lead_up = newest_per_group(older, "_road", RECORD_ORDER, HISTORY_LENGTH).select(touched.columns)
+    stretch = touched.where(is_recent).union(lead_up).drop("first_new")
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         reach = window.rowsBetween(-HISTORY_LENGTH, Window.currentRow)
         return earlier_counts(window) | {"is_affected": F.max("is_new").over(reach)}
 
     by_road = OrderedRows.of(materialize(stretch, "stretch"), RECORD_ORDER, key="road_id")
-    affected = summarise_history(by_road.look_back(HISTORY_LENGTH, columns).rows.where("is_affected"))
+    lagged = by_road.look_back(HISTORY_LENGTH, columns).rows
+    affected = summarise_history(lagged.where("is_affected"))
     change_type = F.when(F.col("is_new"), "inserted").otherwise("updated")
     features = affected.drop("id", "is_new", "is_affected").columns
     return affected.select("id", change_type.alias("change_type"), *features)
@@ -203,7 +206,7 @@ def matrix_keys(readings: DataFrame) -> DataFrame:
 
 
 def with_full_history(readings: DataFrame, numbered: bool = True) -> DataFrame:
-    """The processed readings that have all :func:`earlier_counts`, with these and perhaps ``seq``."""
+    """Add :func:`earlier_counts`, and ``seq`` if ``numbered``; drop readings that lack some."""
     ordered = _in_road_order(readings).look_back(HISTORY_LENGTH, earlier_counts)
     rows = (ordered.numbered("seq") if numbered else ordered).rows
     lags = [lag_name(n) for n in range(1, HISTORY_LENGTH + 1)]
@@ -245,7 +248,8 @@ def sequence_windows(matrix: DataFrame, steps: int = 6) -> DataFrame:
     window = Window.partitionBy("road_id", "block").orderBy("seq")
     previous = [F.lag("vector", back).over(window) for back in range(steps, 0, -1)]
     return (
-        vectors.withColumn("time_steps", F.array(previous))
+        vectors.repartition("road_id", "block")
+        .withColumn("time_steps", F.array(previous))
         .where((F.col("block") == own_block) & F.col("time_steps")[0].isNotNull())
         .select(*MATRIX_KEYS, LABEL, "time_steps")
     )

@@ -85,7 +85,8 @@ class OrderedRows:
         """Order ``rows`` ascending within each value of ``key``, or as a whole without one.
 
         The key must not be null and the order must have no ties. The key and order columns are
-        scanned more than once, so materialize an input that is costly to compute.
+        scanned more than once, so materialize an input that is costly to compute. Do so too after
+        a join on the key, or Spark would keep all blocks of a group in that join's partition.
         """
         group = (key,) if key else ()
         cuts = _sample_cuts(rows, group, order)

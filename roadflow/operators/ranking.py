@@ -47,6 +47,6 @@ def latest_records(records: DataFrame, keys: Sequence[str] = ("road_id",)) -> Da
 
 
 def with_new_ids(rows: DataFrame, order: str, last_id: int) -> DataFrame:
-    """Issue consecutive values of ``id`` after ``last_id``, following the unique column ``order``."""
+    """Issue each row the next ``id`` after ``last_id``, in the order of a unique column."""
     numbered = OrderedRows.of(rows, [order]).numbered("id").rows
     return numbered.withColumn("id", F.col("id") + last_id)

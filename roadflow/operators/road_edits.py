@@ -49,7 +49,7 @@ def _usage(records: DataFrame, log: DataFrame) -> DataFrame:
 
 def missing_roads(roads: DataFrame, edits: DataFrame) -> DataFrame:
     """The roads that the inserts among ``edits`` add. A listed road wins, then the first insert."""
-    inserts = edits.where(_is("insert")).select(_target().alias("road_id"), _new_road().alias("row"))
+    inserts = edits.where(_is("insert")).select(_target(), _new_road()).toDF("road_id", "row")
     complete = inserts.where(F.col("road_id").isNotNull() & F.col("row.road_name").isNotNull())
     first = complete.groupBy("road_id").agg(F.min("row").alias("row"))
     return first.join(roads, "road_id", "left_anti").select("road_id", "row.*").drop("edit_id")
@@ -72,11 +72,8 @@ def with_outcomes(
     used = records.select("road_id").union(log.select("road_id")).distinct()
     in_use = used.select(F.col("road_id").alias("target"), F.lit(True).alias("in_use"))
     facts = materialize(listed.join(in_use, "target", "full"), "road-facts")
-    well_formed = (
-        checked.where(F.col("outcome").isNull())
-        .join(facts, "target", "left")
-        .fillna(False, ["listed", "in_use"])
-    )
+    informed = checked.where(F.col("outcome").isNull()).join(facts, "target", "left")
+    well_formed = materialize(informed.fillna(False, ["listed", "in_use"]), "road-edits")
 
     settles_existence = _is("insert") | (_is("delete") & ~F.col("in_use"))
     settled = F.when(settles_existence, F.struct("edit_id", _is("insert").alias("exists")))

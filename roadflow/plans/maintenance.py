@@ -8,7 +8,7 @@ import logging
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import time_literal
@@ -30,7 +30,7 @@ def stored_tables(store: Store) -> dict[str, DataFrame]:
 
 
 def last_issued_id(store: Store, rules: TableRules) -> int:
-    """The greatest id that a table ever held. It is marked, so that no delete frees it for reuse."""
+    """The greatest id that a table ever held. It is marked, so that no delete frees it."""
     mark = f"last_id/{rules.name}"
     (greatest,) = store.read(rules.name).agg(F.max("id")).first()
     store.marks[mark] = max({greatest, store.marks.get(mark)} - {None}, default=0)
@@ -71,7 +71,7 @@ def initialize_store(
 def validate_uploads(
     spark: SparkSession, uploads_path: str, store_dir: str, output_dir: str
 ) -> Store:
-    """Judge offered readings one by one, without changing the store.
+    """Check offered readings one by one, without changing the store.
 
     Publishes the ``storable`` rows, typed and with defaults filled in, and the others as they were
     offered, with a reason, as ``quarantine``.
@@ -118,16 +118,20 @@ def bulk_load_records(
     return store.commit()
 
 
+def is_ahead(store: Store, rules: TableRules) -> Column:
+    """Whether an edit comes after the last one that was applied to a table."""
+    last = store.marks.get(f"last_edit/{rules.name}")
+    return F.lit(True) if last is None else F.col("edit_id") > last
+
+
 def _unapplied(store: Store, edits: DataFrame, rules: TableRules) -> DataFrame | None:
-    """The edits after the last one applied to a table, now marked as applied; None if none."""
-    mark = f"last_edit/{rules.name}"
-    if mark in store.marks:
-        edits = edits.where(F.col("edit_id") > store.marks[mark])
-    (last,) = edits.agg(F.max("edit_id")).first()
+    """The edits that a table has yet to see, which are now marked as applied; None if none."""
+    pending = edits.where(is_ahead(store, rules))
+    (last,) = pending.agg(F.max("edit_id")).first()
     if last is None:
         return None
-    store.marks[mark] = last
-    return edits
+    store.marks[f"last_edit/{rules.name}"] = last
+    return pending
 
 
 def _refusals(judged: DataFrame, applied: tuple[str, ...]) -> DataFrame:

@@ -70,7 +70,7 @@ def filter_records(
     end: browsing.Bound = "2025-02-03",
     level: str | None = "High",
 ) -> DataFrame:
-    """The stored readings of a road, period and level; by default, the trunk road's January jams."""
+    """The stored readings of a road, period and level; by default, jams on the trunk road."""
     return browsing.filter_records(_records(spark, data_dir), road_id, start, end, level)
 
 

@@ -65,14 +65,14 @@ def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows that change when the readings stored since the last refresh are merged in."""
+    """The feature rows that the readings stored since the last refresh affect."""
     store, output = store_folder(spark, data_dir, RECORDS), new_path(spark, "record-features")
     preparation.refresh_features(spark, store, output, as_of=LAST_REFRESH)
     return preparation.refresh_features(spark, store, output, as_of=datetime.max).read("changes")
 
 
 def capacity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored reading's load against the standard capacity and its road's, and its speed drop."""
+    """Each stored reading's speed drop, and its load against standard and own capacity."""
     rated = features.with_own_capacity(_records(spark, data_dir), load(spark, data_dir, "roads"))
     ratios = ["volume_capacity_ratio", "capacity_used", "own_capacity_ratio", "speed_drop_rate"]
     return features.with_ratios(rated).select("id", "road_id", *ratios)

@@ -203,8 +203,9 @@ FROM ({BUILD_FEATURE_MATRIX})
 
 SEQUENCE_WINDOWS = f"""
 SELECT road_id, seq, congestion_level,
-       list(vector) OVER (PARTITION BY road_id ORDER BY seq ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
-           AS time_steps
+       list(vector) OVER (
+           PARTITION BY road_id ORDER BY seq ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING
+       ) AS time_steps
 FROM (
     SELECT road_id, seq, congestion_level,
            [*COLUMNS(* EXCLUDE (road_id, seq, ts, congestion_level))]::DOUBLE[] AS vector

@@ -59,7 +59,8 @@ SELECT edit_id, record_id,
             ) THEN 'not_found'
             WHEN op = 'delete' THEN 'deleted'
             WHEN (list_contains(set_fields, 'vehicle_count') AND vehicle_count IS NULL)
-                OR (list_contains(set_fields, 'average_speed') AND isnan(average_speed) IS NOT false)
+                OR (list_contains(set_fields, 'average_speed')
+                    AND isnan(average_speed) IS NOT false)
                 OR (list_contains(set_fields, 'congestion_level') AND congestion_level IS NULL)
                 THEN 'refused'
             ELSE 'updated' END AS outcome

@@ -69,7 +69,8 @@ def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a whole run, from the CSV feed to scored requests."""
     feed, output = feed_folder(spark, data_dir), new_path(spark, "run")
     inputs = _requests_and_routes(data_dir)
-    return end_to_end.raw_to_predictions(spark, feed, *inputs, output, multiline=True).read("report")
+    run = end_to_end.raw_to_predictions(spark, feed, *inputs, output, multiline=True)
+    return run.read("report")
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def daily_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How three threshold rules do on the models' test rows."""
-    matrix = features.summarise_history(features.with_full_history(processed_table(spark, data_dir)))
+    readings = processed_table(spark, data_dir)
+    matrix = features.summarise_history(features.with_full_history(readings))
     needed = matrix.select("road_id", "seq", features.LABEL, *monitoring.BASELINE_INPUTS.values())
     return monitoring.baseline_comparison(hold_out(materialize(needed, "baseline-inputs")).test)
 

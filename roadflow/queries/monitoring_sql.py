@@ -12,16 +12,24 @@ def _half_even(value: str, digits: int) -> str:
 
 
 def _per_level(pairs: str, group: str) -> str:
-    """Scores of each level within each group of rows that have ``actual`` and ``predicted``."""
+    """Scores of each level within each group of rows that have ``actual`` and ``predicted``.
+
+    A blank row, which counts for nothing, keeps the three levels there when no other row is.
+    """
     return f"""
-    SELECT *, coalesce(hits / nullif(claimed, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
+    SELECT *, coalesce(hits / nullif(claimed, 0), 0) AS p,
+           coalesce(hits / nullif(support, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
     FROM (
         SELECT {group} AS tallied, level,
                count(*) FILTER (actual = level AND predicted = level) AS hits,
                count(*) FILTER (predicted = level) AS claimed,
                count(*) FILTER (actual = level) AS support
-        FROM (SELECT unnest({LEVEL_NAMES}) AS level) LEFT JOIN ({pairs}) ON true GROUP BY ALL
+        FROM (
+            SELECT *, unnest({LEVEL_NAMES}) AS level
+            FROM (({pairs}) UNION ALL BY NAME SELECT NULL::VARCHAR AS actual)
+        )
+        GROUP BY ALL
     )
     """
 
@@ -111,7 +119,9 @@ COUNT_FORECAST_ERRORS = _MATRIX + " UNION ALL ".join(
 
 _SERVED = {
     **{f"rolling_std_{n}": f"rolling_std_{n} * sqrt({n - 1} / {n})" for n in (3, 6, 12)},
-    "traffic_growth_rate": "(vehicle_count - vehicle_count_lag_1) / greatest(vehicle_count_lag_1, 1)",
+    "traffic_growth_rate": (
+        "(vehicle_count - vehicle_count_lag_1) / greatest(vehicle_count_lag_1, 1)"
+    ),
     "speed_drop_rate": "(100 - average_speed) / 100",
 }
 

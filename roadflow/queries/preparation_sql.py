@@ -4,7 +4,7 @@ LEVEL_NAMES = "['Low', 'Medium', 'High']"
 
 PARSED_TIME = r"""
 CASE WHEN regexp_full_match(ts, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
-     THEN try_cast(ts AS TIMESTAMP) END
+     AND ts NOT LIKE '0000%' THEN try_cast(ts AS TIMESTAMP) END
 """
 
 _IS_COMPLETE = """
@@ -31,7 +31,9 @@ DROP_INCOMPLETE = f"SELECT * FROM raw_readings WHERE {_IS_COMPLETE}"
 
 DROP_NEGATIVE = f"SELECT * FROM raw_readings WHERE {_IS_POSSIBLE}"
 
-DEDUP_READINGS = "SELECT min(id) AS id, * EXCLUDE (id, created_at) FROM traffic_records GROUP BY ALL"
+DEDUP_READINGS = """
+SELECT min(id) AS id, * EXCLUDE (id, created_at) FROM traffic_records GROUP BY ALL
+"""
 
 CLEAN_READINGS = f"""
 SELECT DISTINCT * FROM ({PARSE_TIMESTAMPS}) WHERE {_IS_COMPLETE} AND {_IS_POSSIBLE}

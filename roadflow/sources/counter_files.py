@@ -88,7 +88,7 @@ def read_counter_files(
     files.require(spark, folder, "folder of counter files")
     lines = _read_lines(spark, folder)
     data = (
-        lines.join(_headers(lines), "file_name")
+        lines.join(materialize(_headers(lines), "counter-headers"), "file_name")
         .where(F.col("place") != F.col("header_place"))
         .withColumn("cells", _split_cells(F.col("line")))
     )

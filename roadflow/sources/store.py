@@ -26,7 +26,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class Store:
-    """The tables of one folder as of its newest commit, plus the changes staged through this object.
+    """The tables of one folder as of its newest commit, plus the changes staged since.
 
     One job writes to a store at a time: :meth:`commit` fails if another one got in between.
     """

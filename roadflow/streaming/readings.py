@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from roadflow.functions.times import time_literal
 from roadflow.operators import cleaning, histories
 from roadflow.operators.profiles import hourly_totals
-from roadflow.plans.maintenance import merge_record_edits
+from roadflow.plans.maintenance import is_ahead, merge_record_edits
 from roadflow.plans.preparation import audit_table
+from roadflow.schemas import RECORDS
 from roadflow.sources import csv_files
 from roadflow.sources.scratch import materialize
 from roadflow.sources.store import Store
@@ -105,9 +106,18 @@ def stream_history(
 def stream_record_edits(
     spark: SparkSession, edits_dir: str, store_dir: str, every: str | None = None
 ) -> Store:
-    """Merge corrections and deletions into the stored readings as they arrive, in ``edit_id`` order.
+    """Merge corrections and deletions into the stored readings as they arrive.
 
-    Edits that have no effect are added to ``refused_record_edits`` with a reason.
+    Edits must arrive in ``edit_id`` order. Those that do not, and those that have no effect, are
+    added to ``refused_record_edits`` with a reason.
     """
+
+    def merge(store: Store, batch: DataFrame) -> None:
+        overtaken = batch.where(~is_ahead(store, RECORDS))
+        if not overtaken.isEmpty():
+            refused = overtaken.withColumn("reason", F.lit("out_of_order"))
+            store.append("refused_record_edits", refused)
+        merge_record_edits(store, batch)
+
     edits = arriving(spark, edits_dir, "record_edits")
-    return run_into_store(edits, store_dir, "record_edits", merge_record_edits, every)
+    return run_into_store(edits, store_dir, "record_edits", merge, every)

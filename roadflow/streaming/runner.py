@@ -13,14 +13,14 @@ from roadflow.schemas import TABLES
 from roadflow.sources import files, scratch
 from roadflow.sources.store import Store
 
-# Bounds a micro-batch, so that a backlog is worked off, and committed, in steps.
+# If set, a backlog is worked off and committed in batches of this size, oldest files first.
 MAX_BATCH_BYTES_SETTING = "spark.roadflow.maxBatchBytes"
-_MAX_BATCH_BYTES = 64 * 1024**3
 
 
 def source_options(spark: SparkSession, inbox_dir: str) -> dict[str, str]:
     files.require(spark, inbox_dir, "inbox")
-    return {"maxBytesPerTrigger": spark.conf.get(MAX_BATCH_BYTES_SETTING, str(_MAX_BATCH_BYTES))}
+    limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, None)
+    return {"maxBytesPerTrigger": limit} if limit else {}
 
 
 def arriving(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:

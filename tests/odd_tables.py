@@ -23,6 +23,7 @@ _UNREADABLE = [
     None,
     "",
     "2025-02-30 10:00",
+    "0000-01-01 10:00",
     "2025-03-01 24:00",
     "2025-03-01 10:00:60",
     "2025-03-01",
@@ -107,7 +108,9 @@ def _record_edits(random: Random, record_ids: list[int]) -> list[dict]:
             "edit_id": 3 * number - 20,
             "record_id": random.choice(targets),
             "op": random.choice(["update"] * 12 + ["delete", "Delete"]),
-            "set_fields": random.choice([random.choices(names, k=n) for n in (0, 1, 2, 4)] + [None]),
+            "set_fields": random.choice(
+                [random.choices(names, k=n) for n in (0, 1, 2, 4)] + [None]
+            ),
             "edited_at": _time(random),
             **_measurements(random, 0.4),
         }

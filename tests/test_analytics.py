@@ -63,7 +63,8 @@ def test_estimated_quartiles_are_within_a_hundredth_in_rank(spark, data_dir, odd
                 groups["road", reading.road_id, name].append(reading[name])
                 groups["all", "*", name].append(reading[name])
         estimates = exploration.approx_road_quartiles(spark, folder).collect()
-        assert sorted(row[:4] for row in estimates) == sorted((*k, len(v)) for k, v in groups.items())
+        sizes = [(*group, len(values)) for group, values in groups.items()]
+        assert sorted(row[:4] for row in estimates) == sorted(sizes)
         for row in estimates:
             values = groups[row[:3]]
             for name, share in statistics.QUARTILES.items():
@@ -87,7 +88,8 @@ def test_many_roads_are_counted_within_five_percent(spark):
         F.lit("2025-01-06 08:00").cast("timestamp_ntz").alias("ts"),
         F.when(F.col("id") % 4 == 0, "High").otherwise("stray").alias("congestion_level"),
     )
-    found = {row.level_name: row.road_count for row in profiles.approx_roads_per_level(records).collect()}
+    estimates = profiles.approx_roads_per_level(records).collect()
+    found = {row.level_name: row.road_count for row in estimates}
     assert found == pytest.approx({"Any": 100_000, "High": 25_000}, rel=0.05)
 
 
@@ -104,7 +106,8 @@ def test_many_roads_are_counted_within_five_percent(spark):
 )
 def test_filter_bounds(spark, arguments, expected):
     records = table(spark, "traffic_records", [record(n) for n in (0, 47, 48, 49)])
-    assert sorted(row.id for row in browsing.filter_records(records, **arguments).collect()) == expected
+    found = browsing.filter_records(records, **arguments).collect()
+    assert sorted(row.id for row in found) == expected
 
 
 def test_long_chains_and_loops_end_where_a_plain_walk_ends(spark):

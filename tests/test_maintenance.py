@@ -30,7 +30,8 @@ def test_setting_up_twice_adds_each_starter_road_once(spark, tmp_path):
     for _ in range(2):
         store = maintenance.initialize_store(spark, str(tmp_path / "store"), starters_path=starters)
     assert_rows(store.read("roads"), [("A", "Road  A", "Urban", 700, NOW)])
-    assert_rows(store.read("row_counts"), [("roads", 1), ("traffic_records", 0), ("predictions", 0)])
+    counts = [("roads", 1), ("traffic_records", 0), ("predictions", 0)]
+    assert_rows(store.read("row_counts"), counts)
 
 
 @pytest.mark.parametrize(
@@ -73,8 +74,9 @@ def test_a_record_is_corrected_then_deleted_and_its_id_is_not_reused(spark, tmp_
         edit(1, "update", record_id=7, set_fields=["vehicle_count"], vehicle_count=560),
         edit(2, "update", record_id=7, set_fields=["average_speed"]),
     ]
-    store = maintenance.apply_record_edits(spark, write_table(tmp_path, "record_edits", log), folder)
-    assert_rows(store.read("traffic_records").select("vehicle_count", "average_speed"), [(560, 50.0)])
+    edits = write_table(tmp_path, "record_edits", log)
+    records = maintenance.apply_record_edits(spark, edits, folder).read("traffic_records")
+    assert_rows(records.select("vehicle_count", "average_speed"), [(560, 50.0)])
 
     longer = write_table(tmp_path, "record_edits", [*log, edit(3, "delete", record_id=7)], "longer")
     maintenance.apply_record_edits(spark, longer, folder)

@@ -152,17 +152,21 @@ def test_odd_requests_are_answered_or_set_aside(spark, models, odd_dir, tmp_path
         assert (row.predicted_level, row.icon) == (LEVELS[code], ICONS[code])
         assert row.suggested_action == [CLEAR_ADVICE, DELAY_ADVICE, detour][code]
         assert row.time_text == f"{request.ts:%Y-%m-%d %H:%M}"
-        assert row.estimated_vehicles == {None: 400}.get(request.vehicle_count, request.vehicle_count)
+        count = request.vehicle_count
+        assert row.estimated_vehicles == (400 if count is None else count)
 
 
 def test_plain_cases_get_plain_answers_on_a_stream_too(spark, model, odd_dir, tmp_path):
-    cases = [("KD7", at(17), 620, 18.0), ("AV99", at(28), 210, 65.0)]
-    names = ("road_id", "ts", "vehicle_count", "average_speed")
-    write_table(tmp_path / "in", "scoring_requests", [dict(zip(names, c, strict=True)) for c in cases])
+    cases = [
+        {"road_id": "KD7", "ts": at(17), "vehicle_count": 620, "average_speed": 18.0},
+        {"road_id": "AV99", "ts": at(28), "vehicle_count": 210, "average_speed": 65.0},
+    ]
+    write_table(tmp_path / "in", "scoring_requests", cases)
     requests = arriving(spark, str(tmp_path / "in"), "scoring_requests")
     answers = answer_requests(requests, model, load(spark, odd_dir, "alternate_routes"))
     writer = answers.writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
     written = spark.read.parquet(str(tmp_path / "out")).select("road_id", "predicted_level")
     assert_rows(written, [("KD7", "High"), ("AV99", "Low")])
 
@@ -193,22 +197,25 @@ def test_requests_are_logged_once_under_consecutive_ids(spark, models, odd_dir):
     assert_rows(log, rows_of(run_sql(expected, odd_dir)))
 
 
-def test_stream_scoring_equals_batch_scoring_despite_redelivery(spark, models, model, odd_dir, tmp_path):
+def test_a_redelivered_stream_scores_like_a_batch(spark, models, model, odd_dir, tmp_path):
     requests = load(spark, odd_dir, "scoring_requests")
     inbox = Inbox(requests, F.col("request_id"))
-    inputs = table_path(odd_dir, "alternate_routes"), models.root, store_folder(spark, odd_dir, ROADS)
+    store = store_folder(spark, odd_dir, ROADS)
+    inputs = table_path(odd_dir, "alternate_routes"), models.root, store
     job = partial(predictions.stream_scoring, spark, inbox.folder, *inputs, str(tmp_path))
     inbox.deliver(2)
     output = replay(job, inbox)
     accepted, set_aside = triage(requests, load(spark, odd_dir, "roads"))
     routes = load(spark, odd_dir, "alternate_routes")
-    assert_rows(output.read("log"), rows_of(log_entries(accepted, model, routes, F.col("received_at"))))
+    at_once = log_entries(accepted, model, routes, F.col("received_at"))
+    assert_rows(output.read("log"), rows_of(at_once))
     assert_rows(output.read("set_aside"), rows_of(set_aside))
 
 
 def test_live_predictions_use_the_real_history(spark, models, model, odd_dir, tmp_path):
     inbox = Inbox(load(spark, odd_dir, "traffic_records"), F.col("id"))
-    job = partial(predictions.stream_live_predictions, spark, inbox.folder, models.root, str(tmp_path))
+    folders = inbox.folder, models.root, str(tmp_path)
+    job = partial(predictions.stream_live_predictions, spark, *folders)
     live = replay(job, inbox).read("live_predictions")
     as_requests = f"""
         SELECT h.*, average_speed, holiday_flag, weather_condition AS weather,
@@ -225,12 +232,15 @@ def explained(spark, models, odd_dir, folder, name):
     requests = table_path(odd_dir, "scoring_requests")
     output = scoring.explain_predictions(spark, requests, models.root, str(folder), name)
     saved = registry.load_model(models, name)
-    totals = output.read("contributions").groupBy("request_id").agg(
+    influence = F.abs("contribution")
+    by_request = output.read("contributions").groupBy("request_id")
+    totals = by_request.agg(
         (F.max("base_value") + F.sum("contribution")).alias("score"),
-        (F.abs(F.min_by("contribution", "influence_rank")) == F.max(F.abs("contribution"))).alias("ranked"),
+        (F.min_by(influence, "influence_rank") == F.max(influence)).alias("ranked"),
     )
     asked = scorable_requests(load(spark, odd_dir, "scoring_requests"))
-    rows = saved.predict(request_features(asked, saved.road_codes)).join(totals, "request_id", "left")
+    scored = saved.predict(request_features(asked, saved.road_codes))
+    rows = scored.join(totals, "request_id", "left")
     outcome = ["score", "ranked", "predicted_class", *PROBABILITY_COLUMNS]
     return saved, rows.select(*outcome, *aligned_features(rows, saved.feature_names)).collect()
 

@@ -18,7 +18,8 @@ def shuffles(rows):
 
 def test_filters_reach_the_scan(spark, data_dir, setting):
     setting("spark.sql.maxMetadataStringLength", 1_000)
-    pushed = re.search(r"PushedFilters: \[(.*)\]", plan_of(analytics.filter_records(spark, data_dir)))
+    plan = plan_of(analytics.filter_records(spark, data_dir))
+    pushed = re.search(r"PushedFilters: \[(.*)\]", plan)
     for test in ("EqualTo(road_id,KD7)", "EqualTo(congestion_level", "OrEqual(ts", "LessThan(ts"):
         assert test in pushed[1]
 
@@ -34,7 +35,8 @@ def test_cleaning_shuffles_once(spark, data_dir):
 
 def test_all_lags_and_rolling_statistics_share_one_shuffle_and_sort(spark, data_dir):
     built = features.lag_rolling_features(spark, data_dir)
-    assert (shuffles(built), plan_of(built).count("Sort ["), plan_of(built).count("Window [")) == (1, 1, 1)
+    plan = plan_of(built)
+    assert (shuffles(built), plan.count("Sort ["), plan.count("Window [")) == (1, 1, 1)
 
 
 def test_latest_rows_per_road_are_chosen_before_the_shuffle(spark, data_dir):

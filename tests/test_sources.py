@@ -52,8 +52,8 @@ def read_with_csv_module(texts):
         for row in rows[1:]:
             if len(row) <= len(rows[0]):
                 cells = dict(reversed(list(zip(rows[0], row, strict=False))))
-                typed = [typed_cell(cells.get(FEED_HEADINGS[f.name]), f.dataType) for f in RAW_READINGS]
-                yield name, *typed
+                wanted = [cells.get(heading) for heading in FEED_HEADINGS.values()]
+                yield name, *map(typed_cell, wanted, [field.dataType for field in RAW_READINGS])
 
 
 def test_sample_counter_files_read_as_the_csv_module_reads_them(spark, data_dir):
@@ -82,7 +82,7 @@ def test_a_missing_input_is_named(spark, tmp_path, read):
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "None", "#a", " a, b ", "\\", '\\"', "a\r\nb\rc\n", "é\U0001f6a6"]
+    texts = [None, "", " ", '"', '""', "None", "#a", " a, b ", "\\", '\\"', "a\r\nb\rc\n", "é🚦"]
     numbers = [None, float("nan"), float("inf"), 1e-300, 0.1 + 0.2, -5.0]
     moments = [None, datetime(2025, 3, 9, 2, 30), datetime(2025, 1, 1, 0, 0, 0, 1)]
     rows = [(text, numbers[n % 6], moments[n % 3]) for n, text in enumerate(texts)]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from roadflow.sources.csv_files import write_feed
 from roadflow.streaming import predictions, readings
 from roadflow.streaming.runner import MAX_BATCH_BYTES_SETTING
-from tests.builders import at, prediction, raw_reading, record, table, write_table
+from tests.builders import at, make_store, prediction, raw_reading, record, table, write_table
 from tests.compare import assert_rows
 from tests.faults import stop_after_commit, stop_before_commit
 
@@ -44,7 +44,7 @@ def test_hourly_totals_survive_stops(spark, tmp_path):
     assert_rows(output.read("hourly_profile"), [("A", 0, 4, 0, 26.3, 50.0)])
 
 
-def test_a_backlog_is_worked_off_in_steps_and_a_late_record_finds_its_place(spark, tmp_path, setting):
+def test_late_records_in_a_backlog_find_their_place_batch_by_batch(spark, tmp_path, setting):
     setting(MAX_BATCH_BYTES_SETTING, 1)
     for number, rows in enumerate(reversed(DELIVERIES)):
         write_table(tmp_path / "inbox", "traffic_records", rows, f"delivery-{number}")
@@ -63,6 +63,18 @@ def test_a_reading_that_is_sent_again_later_is_dropped_and_counted(spark, tmp_pa
     assert_rows(output.read("audit"), [(1, 0, 0, 0, 0, 0, 1), (3, 1, 0, 1, 0, 0, 1)])
 
 
+def test_an_edit_that_was_overtaken_is_refused_rather_than_lost(spark, tmp_path):
+    folder, inbox = make_store(spark, tmp_path, traffic_records=[record(1)]), tmp_path / "inbox"
+    update = {"record_id": 1, "op": "update", "set_fields": ["vehicle_count"], "edited_at": at(9)}
+    for number in (5, 4):
+        edit = {**update, "edit_id": number, "vehicle_count": number}
+        write_table(inbox, "record_edits", [edit], f"delivery-{number}")
+        store = readings.stream_record_edits(spark, str(inbox), folder)
+    assert_rows(store.read("traffic_records").select("vehicle_count"), [(5,)])
+    refused = store.read("refused_record_edits").select("edit_id", "reason")
+    assert_rows(refused, [(4, "out_of_order")])
+
+
 def test_a_better_match_replaces_an_earlier_one_and_a_worse_does_not(spark, tmp_path):
     logged, recorded = tmp_path / "logged", tmp_path / "recorded"
     write_table(logged, "predictions", [prediction(0)])
