@@ -28,6 +28,7 @@ Block = dict[str, np.ndarray]
 _FAN_IN = 32
 
 _MAX_TASK_ROWS = 1_000_000
+_MAX_BLOCK_ROWS = 16_000
 
 
 def task_count(spark: SparkSession, rows: int, min_task_rows: int = 4_000) -> int:
@@ -67,7 +68,9 @@ class ArrayBlocks:
     def __init__(self, rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block]) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"block": [pickle.dumps(to_block(batch))]})
+                for start in range(0, len(batch), _MAX_BLOCK_ROWS):
+                    block = to_block(batch.slice(start, _MAX_BLOCK_ROWS))
+                    yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)

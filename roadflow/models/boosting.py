@@ -28,10 +28,17 @@ from roadflow.models.blocks import ArrayBlocks, Block, matrix_function, task_cou
 
 _CLASSES = len(LEVELS)
 _MAX_BINS = 64
-_BINNING_ROWS = 50_000
+_MAX_DEPTH = 10
+_BINNING_ROWS = 10_000
 _MIN_TASK_ROWS = 12_000
 _L2_PENALTY = 1.0
 
+# To choose splits, though not for leaf steps, residuals are rounded to whole numbers (Shi et al.,
+# 2022). A count and two residuals then share one 64-bit word, and one addition sums all three.
+# The sums of a block, which has fewer than 2**14 rows, cannot overflow their fields.
+_RESIDUAL_SCALE = 2**9
+_FIELD_BITS = 24
+
 # Finished trees are sent along with every pass until this many are folded into the cached scores.
 _TREES_PER_FOLD = 40
 
@@ -61,16 +68,16 @@ class _Sapling:
     cuts: list[int] = field(default_factory=list)
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+def softmax(scores: np.ndarray, axis: int = 1) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis, keepdims=True))
+    return powers / powers.sum(axis, keepdims=True)
 
 
 def _leaves(columns: np.ndarray, features: Sequence[int], limits: Sequence[float]) -> np.ndarray:
     leaves = np.zeros(columns.shape[1], np.uint16)
     for feature, limit in zip(features, limits, strict=True):
         leaves += leaves + (columns[feature] > limit)
-    return leaves.astype(np.intp)
+    return leaves
 
 
 def _binned(batch: pa.RecordBatch, edges: list[np.ndarray]) -> Block:
@@ -92,6 +99,19 @@ def _with_trees(block: Block, finished: list[_Sapling]) -> Block:
     return block | {"scores": scores}
 
 
+def _pack(residuals: np.ndarray) -> np.ndarray:
+    """A row's residuals add up to 0, so that of the last class is left out."""
+    first, second = np.rint((residuals[:-1] + 1) * _RESIDUAL_SCALE).astype(np.int64)
+    return (1 << 2 * _FIELD_BITS) | (first << _FIELD_BITS) | second
+
+
+def _unpack(sums: np.ndarray) -> np.ndarray:
+    """Sums of packed words as row counts, followed by the residual sums of two classes."""
+    rows, mask = sums >> 2 * _FIELD_BITS, (1 << _FIELD_BITS) - 1
+    shifted = (sums >> _FIELD_BITS) & mask, sums & mask
+    return np.array([rows, *(part / _RESIDUAL_SCALE - rows for part in shifted)], np.float32)
+
+
 @dataclass(frozen=True)
 class _Grower:
     """What one pass sums on the executors, and what it then decides from the sums."""
@@ -107,41 +127,33 @@ class _Grower:
     def _bin_counts(self, sapling: _Sapling) -> list[int]:
         return [len(self.edges[feature]) + 1 for feature in sapling.candidates]
 
-    def _shape(self, sapling: _Sapling) -> tuple[int, ...]:
-        """The shape of a sapling's :meth:`totals`."""
-        leaves = 2 ** len(sapling.cuts)
-        if self._is_full(sapling):
-            return 1 + 2 * _CLASSES, leaves
-        return _CLASSES, sum(self._bin_counts(sapling)), leaves
-
     def totals(self, block: Block, growing: list[_Sapling]) -> Iterator[np.ndarray]:
-        """Row counts and residuals per leaf, and per feature bin while a tree can still split."""
-        chances = np.ascontiguousarray(softmax(block["scores"]).T)
+        """For each tree: rows and residuals per leaf, and per feature bin if it can still split."""
+        chances = softmax(np.ascontiguousarray(block["scores"].T), axis=0)
         residuals = (block["labels"] == np.arange(_CLASSES)[:, None]) - chances
+        words = _pack(residuals)
         for sapling in growing:
-            draws = (block["keys"] * sapling.row_salt) >> np.uint64(32)
-            drawn = (draws < self.row_fraction * 2**32).astype(np.float64)
+            drawn = (block["keys"] * sapling.row_salt) >> np.uint64(32) < self.row_fraction * 2**32
             leaves = _leaves(block["bins"], sapling.tree.features, sapling.cuts)
             width = 2 ** len(sapling.cuts)
             if self._is_full(sapling):
-                for weights in (drawn, *(drawn * residuals), *(drawn * chances * (1 - chances))):
-                    yield np.bincount(leaves, weights, width)
+                weights = (drawn, *(drawn * residuals), *(drawn * chances * (1 - chances)))
+                yield np.array([np.bincount(leaves, weight, width) for weight in weights])
                 continue
-            cells = block["bins"][sapling.candidates] * np.intp(width) + leaves
-            # A row's residuals add up to 0, so the last class needs no histogram.
-            for weights in (drawn, *(drawn * residuals[:-1])):
-                for feature_cells, bins in zip(cells, self._bin_counts(sapling), strict=True):
-                    yield np.bincount(feature_cells, weights, bins * width)
+            drawn_words, histograms = drawn * words, []
+            for feature, bins in zip(sapling.candidates, self._bin_counts(sapling), strict=True):
+                histograms.append(np.zeros(bins * width, np.int64))
+                cells = block["bins"][feature] * np.uint16(width) + leaves
+                np.add.at(histograms[-1], cells.astype(np.intp), drawn_words)
+            yield _unpack(np.concatenate(histograms).reshape(-1, width))
 
     def advance(self, growing: list[_Sapling], totals: np.ndarray) -> None:
         """Give each growing tree its next level, or its leaf steps if it has all levels."""
-        for sapling in growing:
-            shape = self._shape(sapling)
-            own, totals = np.split(totals, [np.prod(shape)])
+        for sapling, sums in zip(growing, totals, strict=True):
             if self._is_full(sapling):
-                self._finish(sapling.tree, own.reshape(shape))
+                self._finish(sapling.tree, sums)
             else:
-                self._split(sapling, own.reshape(shape))
+                self._split(sapling, sums.astype(np.float64))
 
     def _finish(self, tree: Tree, sums: np.ndarray) -> None:
         (rows,), residuals, curvature = np.split(sums, [1, 1 + _CLASSES])
@@ -175,7 +187,7 @@ def _sum_pass(
     blocks: Iterator[Block], grower: _Grower, unfolded: list[_Sapling], growing: list[_Sapling]
 ) -> np.ndarray:
     current = (_with_trees(block, unfolded) for block in blocks)
-    return sum(np.concatenate(list(grower.totals(block, growing))) for block in current)
+    return sum(np.fromiter(grower.totals(block, growing), object) for block in current)
 
 
 class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -226,6 +238,8 @@ class BoostedTreesClassifier(Estimator):
         seed: int = 0,
     ) -> None:
         super().__init__()
+        if not 1 <= depth <= _MAX_DEPTH:
+            raise ValueError(f"the depth must lie between 1 and {_MAX_DEPTH}")
         self.trees, self.depth, self.learning_rate = trees, depth, learning_rate
         self.row_fraction, self.feature_fraction, self.seed = row_fraction, feature_fraction, seed
 
