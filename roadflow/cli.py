@@ -19,6 +19,7 @@ JOBS: tuple[Callable[..., Store], ...] = (
     preparation.import_counter_files,
     preparation.prepare_readings,
     preparation.build_feature_matrix,
+    preparation.ordered_split,
     preparation.refresh_features,
     training.train_models,
     training.evaluate_models,
@@ -60,7 +61,7 @@ def _option_settings(annotation: Any) -> dict[str, Any]:
         return {"nargs": "+"}
     if annotation is bool:
         return {"action": "store_true"}
-    return {"type": {int: int, datetime: datetime.fromisoformat}.get(annotation, str)}
+    return {"type": {int: int, float: float, datetime: datetime.fromisoformat}.get(annotation, str)}
 
 
 def build_parser() -> argparse.ArgumentParser:

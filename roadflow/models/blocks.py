@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import roadflow
+from roadflow.sources.scratch import enable_checkpoints
 
 # Task code travels with the task, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(roadflow)
@@ -59,7 +60,7 @@ def matrix_function(function: Callable[[np.ndarray], np.ndarray]) -> Callable[[C
 
 
 class ArrayBlocks:
-    """Blocks cached on the executors. Spark rebuilds those of a lost executor from their lineage.
+    """Blocks cached on the executors. Those of a lost executor are rebuilt from a checkpoint.
 
     They are held in an RDD because a fit makes hundreds of passes, and a DataFrame would plan a
     query and convert the arrays anew for each.
@@ -74,6 +75,10 @@ class ArrayBlocks:
 
         blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        enable_checkpoints(rows.sparkSession)
+        self._blocks.checkpoint()
+        if self._blocks.count() == 0:
+            raise ValueError("there are no training rows")
 
     def __enter__(self) -> Self:
         return self

@@ -30,7 +30,7 @@ _CLASSES = len(LEVELS)
 _MAX_BINS = 64
 _MAX_DEPTH = 10
 _BINNING_ROWS = 10_000
-_MIN_TASK_ROWS = 12_000
+_MIN_TASK_ROWS = 8_000
 _L2_PENALTY = 1.0
 
 # To choose splits, though not for leaf steps, residuals are rounded to whole numbers (Shi et al.,

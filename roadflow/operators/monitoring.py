@@ -1,11 +1,10 @@
-"""Yardsticks for the models: simple baselines, formula skew and the fate of logged predictions."""
+"""Yardsticks for the models: simple baselines, and the skew between their formulas."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.levels import LEVELS, code_by_rule, level_code
+from roadflow.functions.levels import code_by_rule
 from roadflow.functions.numbers import TOLERANCE
-from roadflow.functions.times import half_hour
 from roadflow.functions.traffic import Formulas
 from roadflow.operators import evaluation, features
 from roadflow.operators.requests import with_history_features
@@ -66,27 +65,3 @@ def training_serving_skew(readings: DataFrame) -> DataFrame:
     )
     served = features.with_ratios(with_history_features(trained), Formulas.SERVING)
     return evaluation.aggregate_to_rows(served, [summary(name) for name in _SKEWED_FEATURES])
-
-
-def tally_logged(log: DataFrame, records: DataFrame, by_day: bool = False) -> DataFrame:
-    """Tally logged predictions against the last record of their road in the same half-hour.
-
-    A prediction is left out if there is no such record or if either level is a stray word. Both
-    tables are reduced by one aggregation per road and half-hour, so there is no join to skew.
-    """
-    slot = ["road_id", half_hour(F.col("ts")).alias("slot")]
-    record = F.struct("ts", "id", level_code(F.col("congestion_level")).alias("code"))
-    both = records.select(*slot, record.alias("record")).unionByName(
-        log.select(*slot, level_code(F.col("predicted_level")).alias("predicted")),
-        allowMissingColumns=True,
-    )
-    times_predicted = [F.count_if(F.col("predicted") == code) for code in range(len(LEVELS))]
-    pairs = (
-        both.groupBy("road_id", "slot")
-        .agg(F.max("record")["code"].alias("actual"), F.array(times_predicted).alias("counts"))
-        .select("slot", "actual", F.posexplode("counts").alias("predicted", "times"))
-    )
-    groups = [F.col("slot").cast("date").alias("traffic_date")] if by_day else []
-    kept = pairs.where(F.col("actual").isNotNull() & (F.col("times") > 0))
-    cells = evaluation.confusion_cells(F.col("actual"), F.col("predicted"), F.col("times"))
-    return kept.groupBy(groups).agg(cells)

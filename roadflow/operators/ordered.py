@@ -6,57 +6,58 @@ rather than longer. So a large group is cut into consecutive *blocks* of about e
 points taken from a sample, and windows run per block. What a block needs to know about earlier
 ones is small and is passed on separately: a total, or its few preceding rows.
 
-The sample decides only how work is spread, never a result. The cut points become constants of the
-plan, so a task that is retried puts every row in the same block again. Groups that are small enough
-get no cut, and if none needs one, the plan is a plain window.
+The sample decides only how work is spread, never a result. The cut points are fixed before the
+query starts, so a task that is retried puts every row in the same block again. Groups that are
+small enough get no cut, and if none needs one, the plan is a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Below this many rows, cutting a group costs more than it saves.
 MIN_BLOCK_ROWS_SETTING = "spark.roadflow.minBlockRows"
 _MIN_BLOCK_ROWS = 25_000
 
-# These two bound the sample, the cut points and everything that is broadcast here by the number
-# of shuffle partitions, whatever the size of the data.
+# These bound the sample, the cut points and all that is broadcast here, whatever the data's size.
 _BLOCKS_PER_PARTITION = 4
+_MAX_BLOCKS = 100_000
 _SAMPLES_PER_BLOCK = 32
 
 _BLOCK = "_block"
 
 
-def _sample_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """The rows at which a new block starts: their group, and their sort key as JSON."""
-    conf = rows.sparkSession.conf
-    blocks = _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
+def _sample_cuts(keys: DataFrame, group: Sequence[str], order: Sequence[str]) -> pa.Table:
+    """The sort keys at which a new block starts."""
+    conf = keys.sparkSession.conf
+    blocks = min(_BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
+    total = keys.count()
     block_rows = max(int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS))), total // blocks)
     if total <= block_rows:
-        return []
+        return to_arrow_schema(keys.schema).empty_table()
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.select(*group, *order).sample(stride / block_rows, seed=0)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % stride == 0)
-    as_json = F.to_json(
-        F.struct(*group, *order), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    )
-    return cuts.select(*group, as_json.alias("_cut")).collect()
+    ranked = keys.sample(stride / block_rows, seed=0).withColumn("_rank", rank)
+    cuts = ranked.where(F.col("_rank") % stride == 0).toArrow()
+    return cuts.sort_by([(name, "ascending") for name in (*group, "_rank")]).drop_columns("_rank")
 
 
-def _with_block(rows: DataFrame, sort_key: Column, cuts: list[Row]) -> DataFrame:
+def _with_block(rows: DataFrame, sort_key: Column, cuts: pa.Table) -> DataFrame:
     """Add the number of cuts at or before each row's sort key; 0 where that key is null.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
+    This is a binary search with one projection per step, which keeps it in generated code. The cuts
+    enter as a subquery, as a literal would be copied into the plan once for every step.
     """
     rows = rows.withColumns({"_sort_key": sort_key, _BLOCK: F.lit(0)})
-    as_json = F.lit(f"[{','.join(cut['_cut'] for cut in cuts)}]")
-    points = F.sort_array(F.from_json(as_json, T.ArrayType(rows.schema["_sort_key"].dataType)))
+    schema = T.StructType().add("cuts", T.ArrayType(rows.schema["_sort_key"].dataType))
+    as_list = pa.ListArray.from_arrays([0, len(cuts)], cuts.to_struct_array().combine_chunks())
+    points = rows.sparkSession.createDataFrame(pa.table({"cuts": as_list}), schema).scalar()
     for power in reversed(range(max(len(cuts), 1).bit_length())):
         step = 2**power
         is_passed = F.get(points, F.col(_BLOCK) + (step - 1)) <= F.col("_sort_key")
@@ -89,10 +90,10 @@ class OrderedRows:
         a join on the key, or Spark would keep all blocks of a group in that join's partition.
         """
         group = (key,) if key else ()
-        cuts = _sample_cuts(rows, group, order)
-        in_cut_group = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
+        cuts = _sample_cuts(rows.select(*group, *order), group, order)
+        in_cut_group = F.col(key).isin(cuts[key].unique().to_pylist()) if key else F.lit(True)
         blocked = _with_block(rows, F.when(in_cut_group, F.struct(*group, *order)), cuts)
-        return cls(blocked, group, tuple(order), in_cut_group if cuts else None)
+        return cls(blocked, group, tuple(order), in_cut_group if len(cuts) else None)
 
     @property
     def rows(self) -> DataFrame:

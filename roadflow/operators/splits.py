@@ -9,7 +9,6 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.operators.features import LABEL, MATRIX_KEYS
 from roadflow.operators.ordered import OrderedRows
 from roadflow.sources.scratch import materialize
 
@@ -51,7 +50,7 @@ def _side(is_test: Column) -> Column:
 
 
 def _test_size(rows: int, test_share: float) -> int:
-    """The share of the rows, rounded up in exact arithmetic: 0.2 of 15 rows is 3, not 4."""
+    """The share of the rows, rounded up in exact arithmetic: 0.07 of 100 rows is 7, not 8."""
     if not 0 <= test_share <= 1:
         raise ValueError("the test share must lie between 0 and 1")
     return math.ceil(rows * Fraction(str(test_share)))
@@ -71,11 +70,6 @@ def hold_out(matrix: DataFrame, by: SplitOrder = "road", test_share: float = TES
     return Split(matrix, F.struct(*order) >= F.struct(first_test), total - test_rows, test_rows)
 
 
-def features_and_labels(side: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One side of a split as two tables that share their keys; the label is in the second only."""
-    return side.drop(LABEL), side.select(*MATRIX_KEYS, LABEL)
-
-
 def numbered_split(matrix: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """The split by road, with each row's place in the whole matrix as ``row_no``.
 

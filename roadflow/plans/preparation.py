@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import time_literal
-from roadflow.operators import cleaning, features
+from roadflow.operators import cleaning, features, splits
 from roadflow.operators.categories import Vocabulary, learn_road_codes
 from roadflow.session import run_together
 from roadflow.sources.counter_files import read_counter_files
@@ -85,6 +85,27 @@ def build_feature_matrix(
     return save_feature_matrix(readings, features_dir, file_format)
 
 
+def ordered_split(
+    spark: SparkSession, features_dir: str, output_dir: str, test_share: float = splits.TEST_SHARE
+) -> Store:
+    """Split the feature matrix in road and time order, for use by other tools.
+
+    Publishes ``train_features``, ``train_labels``, ``test_features`` and ``test_labels``, which
+    have the keys and ``row_no`` in common. A side's two tables are columns of the same files.
+    """
+    matrix = Store(spark, features_dir).read_columnar("matrix")
+    numbered = splits.numbered_split(matrix, test_share)
+    output = Store(spark, output_dir)
+    for side in ("train", "test"):
+        rows = numbered.where(F.col("split") == side).drop("split")
+        folder = output.new_folder(f"{side}_features")
+        rows.write.parquet(folder)
+        labels = rows.select(*features.MATRIX_KEYS, features.LABEL, "row_no")
+        output.attach(f"{side}_features", folder, rows.drop(features.LABEL).schema)
+        output.attach(f"{side}_labels", folder, labels.schema)
+    return output.commit()
+
+
 def refresh_features(
     spark: SparkSession, store_dir: str, features_dir: str, as_of: datetime
 ) -> Store:

@@ -11,7 +11,13 @@ from roadflow.models.registry import load_feature_list, save_feature_list
 from roadflow.operators import categories, features, requests, splits
 from roadflow.operators.features import LABEL, MATRIX_KEYS
 from roadflow.plans import preparation
-from roadflow.queries.inputs import processed, processed_folder, processed_table, store_folder
+from roadflow.queries.inputs import (
+    features_folder,
+    processed,
+    processed_folder,
+    processed_table,
+    store_folder,
+)
 from roadflow.schemas import RECORDS
 from roadflow.sources.scratch import materialize, new_path
 from roadflow.sources.store import Store
@@ -39,10 +45,6 @@ def _saved(name: str, rows: DataFrame) -> DataFrame:
     return output.commit().read(name)
 
 
-def _matrix_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(features.matrix_keys(processed_table(spark, data_dir)), "matrix-keys")
-
-
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix as read back from its CSV files, with the indicators of regular words."""
     readings, output = processed_folder(spark, data_dir), new_path(spark, "features")
@@ -132,12 +134,16 @@ def attach_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix row's place in road and time order, and whether it is held out for testing."""
-    return splits.numbered_split(_matrix_keys(spark, data_dir))
+    matrix, output = features_folder(spark, data_dir), new_path(spark, "split")
+    sides = preparation.ordered_split(spark, matrix, output)
+    train = sides.read("train_labels").withColumn("split", F.lit("train"))
+    return train.union(sides.read("test_labels").withColumn("split", F.lit("test")))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix row, and whether it is in the latest fifth over all roads."""
-    return splits.hold_out(_matrix_keys(spark, data_dir), by="time").labelled
+    keys = materialize(features.matrix_keys(processed_table(spark, data_dir)), "matrix-keys")
+    return splits.hold_out(keys, by="time").labelled
 
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:

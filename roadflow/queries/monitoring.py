@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import evaluation, features, monitoring
+from roadflow.operators import evaluation, features, monitoring, outcomes
 from roadflow.operators.splits import hold_out
 from roadflow.queries.inputs import processed_table
 from roadflow.sources.scratch import materialize
@@ -11,7 +11,7 @@ from roadflow.sources.tables import load
 
 def _logged(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame:
     log, records = load(spark, data_dir, "predictions"), load(spark, data_dir, "traffic_records")
-    return monitoring.tally_logged(log, records, by_day)
+    return outcomes.tally_logged(log, records, by_day)
 
 
 def logged_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV folders that lose nothing on the way out and back in, and the counters' regular feed."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,14 +71,18 @@ def type_feed(cells: DataFrame) -> DataFrame:
     )
 
 
-def read_feed(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, multiline: bool = False, missing_words: Sequence[str] = ()
+) -> DataFrame:
     """Read feed files that share one header; columns that the header lacks are left out.
 
     Set ``multiline`` if quoted cells may hold line breaks. Otherwise large files are split.
+    Cells that equal one of ``missing_words`` become null.
     """
     files.require(spark, path, "counter feed")
     reader = spark.read.options(**reader_options(multiline))
     headings = reader.csv(path).columns
     if not set(headings) & set(FEED_HEADINGS.values()):
         raise ValueError(f"the counter feed at {path} has none of the feed's headings")
-    return type_feed(reader.csv(path, feed_schema(headings)))
+    cells = reader.csv(path, feed_schema(headings))
+    return type_feed(cells.replace(list(missing_words), None) if missing_words else cells)

@@ -18,7 +18,7 @@ from roadflow.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -34,10 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context not in _run_folders:
-        _run_folders[context] = TemporaryFolder(spark, shared_folder(spark), "roadflow").path
-    return _run_folders[context]
+    shared, made = shared_folder(spark), _run_folders.setdefault(spark.sparkContext, {})
+    if shared not in made:
+        made[shared] = TemporaryFolder(spark, shared, "roadflow").path
+    return made[shared]
 
 
 def new_path(spark: SparkSession, label: str) -> str:
@@ -66,6 +66,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of long fits, unless the session already has a folder for it."""
+    """Let long fits cut their lineage, unless the session already has a folder for it."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from posixpath import dirname
 from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,7 @@ class Store:
         return materialize(rows, name) if self._entries[name]["format"] == "csv" else rows
 
     def attach(self, name: str, path: str, schema: T.StructType) -> None:
-        """Start a table from existing Parquet files. They are shared, and never changed."""
+        """Start a table from a Parquet file or flat folder, which is shared and never changed."""
         files.require(self.spark, path, f"table {name}")
         self._declare(name, schema, "parquet")
         self._list(name, [files.qualified(self.spark, path)])
@@ -115,7 +116,11 @@ class Store:
 
     def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold, or all if there is no such table."""
-        return rows.join(self.read(name), key, "left_anti") if name in self else rows
+        if name not in self:
+            return rows
+        # Matching first lets a small batch be broadcast, where a bare anti join shuffles the table.
+        seen = self.read(name).select(key).join(rows.select(key), key, "left_semi")
+        return rows.join(seen, key, "left_anti")
 
     def rewrite(self, name: str, affected: Transform, change: Transform) -> None:
         """Pass the files in which ``affected`` finds a row through ``change``; keep the others."""
@@ -123,7 +128,9 @@ class Store:
         hits = affected(table.withColumn("_file", F.col("_metadata.file_path")))
         touched = {files.from_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
         if touched:
-            kept = {files.from_uri(uri) for uri in table.inputFiles()} - touched
+            opened = {dirname(path) for path in touched}
+            beside = {f for f in map(files.from_uri, table.inputFiles()) if dirname(f) in opened}
+            kept = ((set(self.paths(name)) - opened) | beside) - touched
             folder = self._write(name, change(self._scan(name, sorted(touched))))
             self._list(name, [*sorted(kept), folder])
 

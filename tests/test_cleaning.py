@@ -6,6 +6,7 @@ import pytest
 
 from roadflow.operators import cleaning
 from roadflow.plans.preparation import build_feature_matrix, prepare_readings
+from roadflow.sources.csv_files import read_feed
 from roadflow.sources.tables import load
 from tests.builders import at
 from tests.compare import assert_rows, rows_of
@@ -50,6 +51,12 @@ def test_every_line_of_a_dirty_feed_is_accounted_for(spark, tmp_path):
         assert path.read_text().startswith("ts,road_id,")
 
 
+def test_reading_the_word_none_as_missing_costs_a_reading(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(DIRTY_FEED)
+    raw = read_feed(spark, str(tmp_path), missing_words=["None"])
+    assert_rows(cleaning.cleaning_audit(raw), [(10, 1, 2, 1, 2, 1, 3)])
+
+
 def test_a_feed_without_some_columns_replaces_the_last_and_still_gets_features(spark, tmp_path):
     prepare(spark, tmp_path, DIRTY_FEED)
     lines = [f"A,{at(n)},{n - 1},Low,7" for n in range(15)]

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from roadflow.functions.traffic import Formulas
 from roadflow.operators import categories, features, requests, splits
 from roadflow.operators.cleaning import process_readings
-from roadflow.plans.preparation import learn_encodings, refresh_features
+from roadflow.plans.preparation import learn_encodings, ordered_split, refresh_features
 from roadflow.queries.features_sql import LAG_ROLLING_FEATURES
 from roadflow.queries.inputs import store_folder
 from roadflow.schemas import RECORDS
 from roadflow.sources.scratch import materialize
+from roadflow.sources.store import Store
 from roadflow.sources.tables import small_table
 from tests.builders import at, raw_reading, record, table
 from tests.compare import assert_matches_sql, assert_rows
@@ -77,10 +78,15 @@ def test_free_text_in_a_category_is_refused(spark):
         categories.Vocabulary.learn(readings.select(F.hex("id").alias("special_events")))
 
 
-def test_the_label_is_never_among_the_features(matrix):
-    test_features, test_labels = splits.features_and_labels(splits.hold_out(matrix).test)
-    assert features.LABEL not in test_features.columns + features.feature_names(matrix)
-    assert_rows(test_labels, [("R99", 14, at(13), 0)])
+def test_the_label_is_never_among_the_features(spark, matrix, tmp_path):
+    saved = Store(spark, str(tmp_path / "features"))
+    saved.replace("matrix", matrix)
+    sides = ordered_split(spark, saved.commit().root, str(tmp_path / "split"))
+    assert features.LABEL not in features.feature_names(matrix)
+    for side, seq in (("train", 13), ("test", 14)):
+        assert features.LABEL not in sides.read(f"{side}_features").columns
+        assert_rows(sides.read(f"{side}_features").select("vehicle_count"), [(COUNTS[seq - 1],)])
+        assert_rows(sides.read(f"{side}_labels"), [("R99", seq, at(seq - 1), 0, seq - 12)])
 
 
 def test_the_test_share_is_rounded_up_in_exact_arithmetic(spark):
