@@ -275,7 +275,7 @@ class BoostedTreesClassifier(Estimator):
 def _bin_edges(rows: DataFrame, row_count: int) -> list[np.ndarray]:
     """The thresholds to try for each feature: its distinct quantiles in a sample of the rows."""
     count = len(rows.first().features)
-    sample = rows.where(rows.row_key % max(1, row_count // _BINNING_ROWS) == 0)
+    sample = rows.sample(min(1.0, _BINNING_ROWS / row_count), seed=0)
     columns = sample.select([rows.features[index].alias(f"f{index}") for index in range(count)])
     shares = [step / _MAX_BINS for step in range(_MAX_BINS)]
     return [np.unique(found) for found in columns.approxQuantile(columns.columns, shares, 0.002)]

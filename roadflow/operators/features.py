@@ -34,8 +34,8 @@ LABEL = "congestion_level"
 _SEQUENCE_BLOCK_ROWS = 4_000
 
 
-def lag_name(steps: int) -> str:
-    return f"vehicle_count_lag_{steps}"
+def lag_name(steps: int, value: str = "vehicle_count") -> str:
+    return f"{value}_lag_{steps}"
 
 
 HISTORY_FEATURES = (
@@ -109,9 +109,11 @@ def with_holiday_flag(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return matched.withColumn("holiday_flag", flag).drop("holiday_date")
 
 
-def earlier_counts(window: WindowSpec, depth: int = HISTORY_LENGTH) -> dict[str, Column]:
-    """Every lag of the count up to ``depth``; null where the road's readings do not reach back."""
-    return {lag_name(n): F.lag("vehicle_count", n).over(window) for n in range(1, depth + 1)}
+def earlier_values(
+    window: WindowSpec, depth: int = HISTORY_LENGTH, value: str = "vehicle_count"
+) -> dict[str, Column]:
+    """Every lag of a column up to ``depth``; null where the road's readings do not reach back."""
+    return {lag_name(n, value): F.lag(value, n).over(window) for n in range(1, depth + 1)}
 
 
 def summarise_history(
@@ -119,16 +121,17 @@ def summarise_history(
     formulas: Formulas = Formulas.TRAINING,
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
+    value: str = "vehicle_count",
 ) -> DataFrame:
-    """Reduce :func:`earlier_counts` to the wanted lags, rolling statistics and growth.
+    """Reduce :func:`earlier_values` to the wanted lags, rolling statistics and growth.
 
     Arithmetic on lags serves training and scoring alike, and takes half the time of sliding window
-    aggregates. A deviation of fewer than two counts is 0.
+    aggregates. Nulls are skipped, and a deviation of fewer than two values is 0.
     """
-    every_lag = [lag_name(n) for n in range(1, max([1, *lags, *windows]) + 1)]
-    previous = F.col(every_lag[0]).cast("double")
-    # Sums of offsets from the previous count stay exact, however large the counts themselves are.
-    offsets = [F.coalesce(F.col(name) - previous, F.lit(0.0)) for name in every_lag]
+    every_lag = [lag_name(n, value) for n in range(1, max([1, *lags, *windows]) + 1)]
+    # Summing offsets from the latest value keeps the variance of large, similar values accurate.
+    latest = F.coalesce(*every_lag).cast("double")
+    offsets = [F.coalesce(F.col(name) - F.col("_latest"), F.lit(0.0)) for name in every_lag]
     terms = {
         "_size": [F.col(name).isNotNull().cast("double") for name in every_lag],
         "_offsets": offsets,
@@ -141,28 +144,32 @@ def summarise_history(
         freedom = size if formulas is Formulas.SERVING else size - 1
         variance = ratio_or_zero(size * squares - offset * offset, size * freedom)
         statistics += [
-            F.try_divide(size * previous + offset, size).alias(f"rolling_avg_{length}"),
+            F.try_divide(size * F.col("_latest") + offset, size).alias(f"rolling_avg_{length}"),
             F.sqrt(variance).alias(f"rolling_std_{length}"),
         ]
-    return rows.withColumns(sums).select(
+    summed = rows.withColumn("_latest", latest).withColumns(sums)
+    return summed.select(
         *[name for name in rows.columns if name not in every_lag],
-        *map(lag_name, dict.fromkeys(lags)),
+        *[lag_name(steps, value) for steps in dict.fromkeys(lags)],
         *statistics,
-        growth_rate(F.col("vehicle_count"), previous, formulas).alias("traffic_growth_rate"),
+        growth_rate(F.col(value), F.col(every_lag[0]), formulas).alias("traffic_growth_rate"),
     )
 
 
 def lag_rolling_features(
-    records: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+    records: DataFrame,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+    value: str = "vehicle_count",
+    key: str = "road_id",
 ) -> DataFrame:
-    """Lags, rolling statistics of earlier counts and growth, for every stored reading."""
+    """Lags, growth and rolling statistics of the earlier rows, for every stored reading."""
     if min([*lags, *windows], default=1) < 1:
         raise ValueError("lags and window lengths must be at least 1")
-    counts = records.select("id", "road_id", "ts", "vehicle_count")
-    by_road = OrderedRows.of(counts, RECORD_ORDER, key="road_id")
+    in_order = OrderedRows.of(records.select("id", key, "ts", value), RECORD_ORDER, key)
     depth = max([1, *lags, *windows])
-    lagged = by_road.look_back(depth, partial(earlier_counts, depth=depth)).rows
-    return summarise_history(lagged, lags=lags, windows=windows)
+    lagged = in_order.look_back(depth, partial(earlier_values, depth=depth, value=value)).rows
+    return summarise_history(lagged, lags=lags, windows=windows, value=value)
 
 
 def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
@@ -183,7 +190,7 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         reach = window.rowsBetween(-HISTORY_LENGTH, Window.currentRow)
-        return earlier_counts(window) | {"is_affected": F.max("is_new").over(reach)}
+        return earlier_values(window) | {"is_affected": F.max("is_new").over(reach)}
 
     by_road = OrderedRows.of(materialize(stretch, "stretch"), RECORD_ORDER, key="road_id")
     lagged = by_road.look_back(HISTORY_LENGTH, columns).rows
@@ -206,8 +213,8 @@ def matrix_keys(readings: DataFrame) -> DataFrame:
 
 
 def with_full_history(readings: DataFrame, numbered: bool = True) -> DataFrame:
-    """Add :func:`earlier_counts`, and ``seq`` if ``numbered``; drop readings that lack some."""
-    ordered = _in_road_order(readings).look_back(HISTORY_LENGTH, earlier_counts)
+    """Add :func:`earlier_values`, and ``seq`` if ``numbered``; drop readings that lack some."""
+    ordered = _in_road_order(readings).look_back(HISTORY_LENGTH, earlier_values)
     rows = (ordered.numbered("seq") if numbered else ordered).rows
     lags = [lag_name(n) for n in range(1, HISTORY_LENGTH + 1)]
     # No null is left to fill, but knowing that keeps the generated code small enough to compile.

@@ -72,8 +72,9 @@ def day_part_profile(records: DataFrame) -> DataFrame:
 def approx_roads_per_level(records: DataFrame, lg_sketch_size: int = 14) -> DataFrame:
     """Per day, an estimate of how many roads reported at all (``Any``) and at each level.
 
-    Every record enters one HyperLogLog sketch; a day's sketches are then merged for ``Any``. The
-    default size has a standard error below 1%.
+    Every record enters one theta sketch, and a day's sketches are merged for ``Any``. A merged
+    sketch keeps the smallest hashes, so neither repeats nor row order change its estimate. At the
+    default size it is exact up to 16,384 roads, and beyond that has a standard error below 1%.
     """
     level = F.col("congestion_level")
     sketches = records.groupBy(
@@ -82,7 +83,7 @@ def approx_roads_per_level(records: DataFrame, lg_sketch_size: int = 14) -> Data
     ).agg(
         F.count("*").alias("records"),
         # Sketches ignore empty text, which a hash of the id is not.
-        F.hll_sketch_agg(F.xxhash64("road_id"), lg_sketch_size).alias("roads"),
+        F.theta_sketch_agg(F.xxhash64("road_id"), lg_sketch_size).alias("roads"),
     )
     counted_under = F.explode(F.array_compact(F.array(F.lit("Any"), level)))
     return (
@@ -90,6 +91,6 @@ def approx_roads_per_level(records: DataFrame, lg_sketch_size: int = 14) -> Data
         .groupBy("traffic_date", "level_name")
         .agg(
             F.sum("records").alias("record_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("roads")).alias("road_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("roads", lg_sketch_size)).alias("road_count"),
         )
     )

@@ -10,9 +10,6 @@ from roadflow.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from roadflow.session import open_session
 from tests.odd_tables import write_odd_tables
 
-# The tests run thousands of tiny jobs, which never repay optimising compilation.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,7 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any time that passes through the session's zone.

@@ -82,7 +82,7 @@ def test_few_roads_are_counted_exactly(spark, odd_dir):
     assert_rows(analytics.approx_roads_per_level(spark, odd_dir), expected)
 
 
-def test_many_roads_are_counted_within_five_percent(spark):
+def test_many_roads_are_counted_within_five_percent_whatever_the_repeats(spark):
     records = spark.range(300_000).select(
         (F.col("id") % 100_000).cast("string").alias("road_id"),
         F.lit("2025-01-06 08:00").cast("timestamp_ntz").alias("ts"),
@@ -91,6 +91,8 @@ def test_many_roads_are_counted_within_five_percent(spark):
     estimates = profiles.approx_roads_per_level(records).collect()
     found = {row.level_name: row.road_count for row in estimates}
     assert found == pytest.approx({"Any": 100_000, "High": 25_000}, rel=0.05)
+    repeated = profiles.approx_roads_per_level(records.union(records).repartition(3)).collect()
+    assert {row.level_name: row.road_count for row in repeated} == found
 
 
 @pytest.mark.parametrize(

@@ -61,6 +61,15 @@ def test_lags_and_windows_are_parameters(series, tiny_blocks):
     assert_rows(built.where("id = 14").select(columns), [(100, 175.0, 1.0)])
 
 
+def test_any_column_can_be_lagged_and_its_nulls_are_skipped(spark):
+    speeds = [1e9 + 0.5, 1e9 + 1.5, 1e9 + 2.5, None, 7.0]
+    rows = [record(number, average_speed=speed) for number, speed in enumerate(speeds)]
+    records = table(spark, "traffic_records", rows)
+    built = features.lag_rolling_features(records, [2], [48], value="average_speed")
+    last = built.where("id = 4").select("average_speed_lag_2", "rolling_avg_48", "rolling_std_48")
+    assert_rows(last, [(1e9 + 2.5, 1e9 + 1.5, 1.0)])
+
+
 def test_a_lag_may_not_look_ahead(series):
     with pytest.raises(ValueError, match="at least 1"):
         features.lag_rolling_features(series, lags=[-1])
