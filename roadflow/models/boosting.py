@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadflow.functions.levels import LEVELS
 from roadflow.models.blocks import ArrayBlocks, Block, matrix_function, task_count, to_matrix
@@ -273,9 +274,9 @@ class BoostedTreesClassifier(Estimator):
 
 
 def _bin_edges(rows: DataFrame, row_count: int) -> list[np.ndarray]:
-    """The thresholds to try for each feature: its distinct quantiles in a sample of the rows."""
-    count = len(rows.first().features)
-    sample = rows.sample(min(1.0, _BINNING_ROWS / row_count), seed=0)
-    columns = sample.select([rows.features[index].alias(f"f{index}") for index in range(count)])
-    shares = [step / _MAX_BINS for step in range(_MAX_BINS)]
-    return [np.unique(found) for found in columns.approxQuantile(columns.columns, shares, 0.002)]
+    """The thresholds to try for each feature: its distinct quantiles in a sample of fixed size."""
+    draw = F.shiftrightunsigned("row_key", 1) / 2.0**63
+    sample = rows.where(draw < _BINNING_ROWS / row_count).select("features").toArrow()
+    columns = to_matrix(sample["features"].combine_chunks()).T
+    shares = np.arange(_MAX_BINS) / _MAX_BINS
+    return [np.unique(np.quantile(column, shares, method="lower")) for column in columns]

@@ -47,13 +47,15 @@ def test_each_tree_is_a_newton_step_on_top_of_all_earlier_ones(spark, problem):
     assert model.featureImportances[:2].sum() == pytest.approx(1, abs=0.01)
 
 
-def test_sampling_draws_the_same_share_whatever_the_partitioning(spark, problem):
-    rows = examples(spark, *problem)
+def test_a_seeded_fit_draws_the_same_rows_and_trees_whatever_the_partitioning(spark):
+    values = np.random.default_rng(0).normal(size=(20_000, 4))
+    rows = examples(spark, values, values[:, :3].argmax(axis=1))
     learner = BoostedTreesClassifier(3, 2, 0.1, row_fraction=0.8, feature_fraction=0.75, seed=42)
     first, second = learner.fit(rows).trees, learner.fit(rows.repartition(5)).trees
     drawn = [sum(tree.leaf_rows) for tree in first]
-    assert drawn == pytest.approx([480] * 3, abs=35)
+    assert drawn == pytest.approx([16_000] * 3, abs=200)
     assert len(set(drawn)) > 1
+    assert [tree.thresholds for tree in first] == [tree.thresholds for tree in second]
     np.testing.assert_allclose([tree.steps for tree in first], [tree.steps for tree in second])
 
 
