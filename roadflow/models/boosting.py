@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for several classes, at one pass over the data per tree.
+"""Gradient-boosted trees for the three levels, at one pass over the data per tree.
 
 MLlib's ``GBTClassifier`` knows two classes only and scans the data once per tree level, so three
 classes at 300 trees of depth 6 would take 5,400 scans. This estimator takes 306:

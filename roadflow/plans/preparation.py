@@ -113,6 +113,7 @@ def refresh_features(
 
     The first run builds ``features`` from the records inserted before then. A later run upserts
     only the rows that newly inserted records affect, and also publishes those rows as ``changes``.
+    Corrections and deletions of old records are not noticed: rebuild in a new folder after them.
     """
     inserted = F.col("created_at")
     records = Store(spark, store_dir).read("traffic_records")

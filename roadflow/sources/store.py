@@ -127,12 +127,16 @@ class Store:
         table = self.read(name)
         hits = affected(table.withColumn("_file", F.col("_metadata.file_path")))
         touched = {files.from_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
-        if touched:
-            opened = {dirname(path) for path in touched}
-            beside = {f for f in map(files.from_uri, table.inputFiles()) if dirname(f) in opened}
-            kept = ((set(self.paths(name)) - opened) | beside) - touched
-            folder = self._write(name, change(self._scan(name, sorted(touched))))
-            self._list(name, [*sorted(kept), folder])
+        if not touched:
+            return
+        listed = set(self.paths(name))
+        opened = {dirname(path) for path in touched - listed}
+        if not opened <= listed:
+            raise ValueError(f"{name} cannot be rewritten file by file, as it has nested folders")
+        beside = {f for f in map(files.from_uri, table.inputFiles()) if dirname(f) in opened}
+        kept = ((listed - opened) | beside) - touched
+        folder = self._write(name, change(self._scan(name, sorted(touched))))
+        self._list(name, [*sorted(kept), folder])
 
     def remove_keys(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that equal a row of ``keys`` in all of its columns."""

@@ -53,6 +53,12 @@ def test_request_features_stay_in_the_jvm(spark, data_dir):
     assert "Python" not in plan_of(features.request_features(spark, data_dir))
 
 
+def test_sequences_do_not_inherit_a_joins_partitioning_by_road(spark, data_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(features.sequence_windows(spark, data_dir))
+    assert re.search(r"hashpartitioning\(road_id#\d+, block#", plan)
+
+
 def test_a_hot_road_is_split_when_the_road_list_is_too_large_to_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

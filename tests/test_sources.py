@@ -123,6 +123,15 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert set(notes.inputFiles()) & {*untouched, *touched} == set(untouched)
 
 
+def test_an_attached_partitioned_folder_is_refused_rather_than_doubled(spark, tmp_path):
+    rows = pairs(spark, (1, "a"), (2, "b"))
+    rows.write.partitionBy("note").parquet(str(tmp_path / "outside"))
+    store = Store(spark, str(tmp_path / "store"))
+    store.attach("notes", str(tmp_path / "outside"), rows.schema)
+    with pytest.raises(ValueError, match="nested folders"):
+        store.upsert("notes", pairs(spark, (1, "changed")), ["id"])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="matrix not found"):
         Store(spark, str(tmp_path)).read("matrix")
