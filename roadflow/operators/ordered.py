@@ -48,20 +48,20 @@ def _sample_cuts(keys: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return cuts.sort_by([(name, "ascending") for name in (*group, "_rank")]).drop_columns("_rank")
 
 
-def _with_block(rows: DataFrame, sort_key: Column, cuts: pa.Table) -> DataFrame:
+def with_range_number(rows: DataFrame, name: str, sort_key: Column, cuts: pa.Table) -> DataFrame:
     """Add the number of cuts at or before each row's sort key; 0 where that key is null.
 
     This is a binary search with one projection per step, which keeps it in generated code. The cuts
     enter as a subquery, as a literal would be copied into the plan once for every step.
     """
-    rows = rows.withColumns({"_sort_key": sort_key, _BLOCK: F.lit(0)})
+    rows = rows.withColumns({"_sort_key": sort_key, name: F.lit(0)})
     schema = T.StructType().add("cuts", T.ArrayType(rows.schema["_sort_key"].dataType))
     as_list = pa.ListArray.from_arrays([0, len(cuts)], cuts.to_struct_array().combine_chunks())
     points = rows.sparkSession.createDataFrame(pa.table({"cuts": as_list}), schema).scalar()
     for power in reversed(range(max(len(cuts), 1).bit_length())):
         step = 2**power
-        is_passed = F.get(points, F.col(_BLOCK) + (step - 1)) <= F.col("_sort_key")
-        rows = rows.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_passed, step).otherwise(0))
+        is_passed = F.get(points, F.col(name) + (step - 1)) <= F.col("_sort_key")
+        rows = rows.withColumn(name, F.col(name) + F.when(is_passed, step).otherwise(0))
     return rows.drop("_sort_key")
 
 
@@ -92,7 +92,8 @@ class OrderedRows:
         group = (key,) if key else ()
         cuts = _sample_cuts(rows.select(*group, *order), group, order)
         in_cut_group = F.col(key).isin(cuts[key].unique().to_pylist()) if key else F.lit(True)
-        blocked = _with_block(rows, F.when(in_cut_group, F.struct(*group, *order)), cuts)
+        sort_key = F.when(in_cut_group, F.struct(*group, *order))
+        blocked = with_range_number(rows, _BLOCK, sort_key, cuts)
         return cls(blocked, group, tuple(order), in_cut_group if len(cuts) else None)
 
     @property

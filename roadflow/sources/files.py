@@ -51,17 +51,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def draft_path(path: str) -> str:
+    """An unused, hidden name beside ``path``."""
+    return f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, refusing to replace an existing one."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job in the meantime")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all, refusing to replace an existing one."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = draft_path(path)
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job in the meantime")
+    publish(spark, draft, path)
 
 
 class TemporaryFolder:
