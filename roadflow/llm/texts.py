@@ -25,6 +25,8 @@ def byte_class(is_member: Callable[[bytes], bool]) -> bytes:
 
 # White space is the blank and the codes 9 to 13.
 NOT_SPACE = byte_class(lambda byte: not byte.isspace())
+# ASCII letters and digits, and all characters beyond ASCII.
+ALPHANUMERIC = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 
 
 @dataclass(frozen=True)
@@ -105,6 +107,17 @@ class Words:
         """The words at which ``width`` words of the same text begin."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each text's n-grams, and their offsets. Fewer words make one n-gram."""
+        counts = np.maximum(self.counts - width + 1, self.counts > 0)
+        starts, offsets = ranges(self.offsets[:-1], counts), offsets_of(counts)
+        word_hashes = np.pad(self.hashes(), (0, width))
+        hashes = ngram_hashes(word_hashes, starts, width)
+        for fewer in range(1, width):
+            at = offsets[:-1][self.counts == fewer]
+            hashes[at] = ngram_hashes(word_hashes, starts[at], fewer)
+        return hashes, offsets
+
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit number at every byte position, with zeros beyond the end."""
