@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections.abc import Callable
+from datetime import datetime
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import bpe, chunk_dedup, repetition, suffix_dedup, token_shards
+from roadflow.llm import (
+    bpe,
+    chunk_dedup,
+    decontamination,
+    jaccard_join,
+    pii,
+    repetition,
+    suffix_dedup,
+    token_shards,
+    toxicity,
+    warc,
+)
 from roadflow.llm.arrays import from_lists
 from roadflow.llm.tables import load, load_documents
 from roadflow.llm.vocabulary import tokenizer_path
@@ -20,6 +32,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# The pages table does not say when a page was fetched.
+UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1)
+
 
 def _digest_of_ids(digest: Callable[[np.ndarray], object], result_type: str) -> Column:
     """A digest of the column ``ids`` as little-endian unsigned 32-bit integers."""
@@ -32,6 +47,29 @@ def _digest_of_ids(digest: Callable[[np.ndarray], object], result_type: str) ->
     return F.arrow_udf(apply, result_type)("ids")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data and the revealing terms in each document, and its text without them."""
+
+    def spelt(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    by_pattern = F.filter("spans", lambda span: span.kind != pii.TERM_KIND)
+    return pii.sanitize(load_documents(spark, data_dir).select("doc_id", "text")).select(
+        *["doc_id", "n_email", "n_ip", "n_card", "n_phone"],
+        F.sha2(spelt(by_pattern), 256).alias("base_sha256"),
+        spelt(F.col("spans")).alias("spans"),
+        "n_term",
+        F.col("sanitized_text").alias("text"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents it is similar to."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    return jaccard_join.with_similarity_groups(docs).drop("text", "is_first")
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repetitive each document is, and whether it is kept."""
     docs = load_documents(spark, data_dir).select("doc_id", "text")
@@ -51,6 +89,17 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    docs, benchmark = load_documents(spark, data_dir), load(spark, data_dir, "benchmark")
+    return decontamination.with_contamination(docs, benchmark).select(
+        *["doc_id", "n_words", "n_hit"],
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated string of 200 bytes is cut out."""
     docs = load_documents(spark, data_dir).select("doc_id", "text")
@@ -63,6 +112,26 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and describe each record as it is read back."""
+    folder = scratch.new_path(spark, "archives")
+    warc.write_warc(load(spark, data_dir, "pages"), folder, UNKNOWN_CAPTURE_TIME)
+    return warc.read_warc(spark, folder).drop("url", "payload")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged by the default threshold and by that of its language."""
+    docs, labels = load_documents(spark, data_dir), load(spark, data_dir, "labels")
+    return toxicity.classify(docs.select("doc_id", "text", "lang"), labels, keep_text=False).select(
+        "doc_id",
+        toxicity.is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that the corpus has already had."""
     docs = load_documents(spark, data_dir).select("doc_id", "text")

@@ -22,6 +22,14 @@ def prose(seed: object, words: int) -> str:
     ).strip()
 
 
+def insulting(seed: object, words: int) -> str:
+    """Prose with three invented insults in it."""
+    chance, parts = random.Random(repr(seed)), prose(seed, words).split(" ")
+    for insult in chance.sample(["dolt", "Numbskull", "oaf", "buffoon", "nitwit"], 3):
+        parts.insert(chance.randrange(len(parts)), insult)
+    return " ".join(parts)
+
+
 def edited(text: str, seed: object, edits: int) -> str:
     """The text with a few words replaced."""
     chance, words = random.Random(repr(seed)), text.split(" ")
