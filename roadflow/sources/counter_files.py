@@ -95,7 +95,7 @@ def read_counter_files(
     fits = F.size("cells") <= F.col("width")
     cells = data.where(fits).select(
         "file_name",
-        *[_unquote(F.get("cells", f"{name}_index")).alias(name) for name in FEED_HEADINGS],
+        *[F.get("cells", f"{name}_index").alias(name) for name in FEED_HEADINGS],
     )
     typed = {f.name: _typed(F.col(f.name), f.dataType, missing_words) for f in RAW_READINGS}
     reason = F.lit("too_many_cells").alias("reason")

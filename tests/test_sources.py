@@ -27,6 +27,7 @@ DAMAGED_FILES = {
     "../up 100%.gz": 'special_events,day_of_week\nNone,"NA"\n"",3000000000\nn/a,1.5\n , 2',
     "resent.csv": "road_id,holiday_flag\nA,1\nA,1\nroad_id,holiday_flag\nlone\rreturn,0\n",
     "large.csv": "vehicle_count,road_id\n" + "".join(f"{n},Grésil\n" for n in range(3_000)),
+    "quotes.csv": 'special_events\n"""Derby"""\n"""NA"""\n"""a"" and ""b"""\n',
     "header-only.csv": "timestamp,road_id\n",
     "empty.csv": "",
 }
