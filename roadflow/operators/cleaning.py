@@ -74,11 +74,15 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
 
 
 def drop_repeats(readings: DataFrame) -> DataFrame:
-    """Keep one of each set of equal rows. An ``id`` is not compared; the lowest one is kept."""
+    """Keep one of each set of equal rows.
+
+    Stored readings are compared without ``id`` and ``created_at``, and the lowest id is kept.
+    """
     if "id" not in readings.columns:
         return readings.distinct()
-    content = [name for name in readings.columns if name != "id"]
-    return readings.groupBy(content).agg(F.min("id").alias("id")).select(readings.columns)
+    content = [name for name in readings.columns if name not in ("id", "created_at")]
+    kept = [F.min_by(name, "id").alias(name) for name in readings.columns if name not in content]
+    return readings.groupBy(content).agg(*kept).select(readings.columns)
 
 
 def drop_negative(readings: DataFrame) -> DataFrame:

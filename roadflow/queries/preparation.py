@@ -46,7 +46,7 @@ def drop_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings without those that repeat an earlier one under a new id."""
-    return cleaning.drop_repeats(load(spark, data_dir, "traffic_records").drop("created_at"))
+    return cleaning.drop_repeats(load(spark, data_dir, "traffic_records"))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ DROP_INCOMPLETE = f"SELECT * FROM raw_readings WHERE {_IS_COMPLETE}"
 DROP_NEGATIVE = f"SELECT * FROM raw_readings WHERE {_IS_POSSIBLE}"
 
 DEDUP_READINGS = """
-SELECT min(id) AS id, * EXCLUDE (id, created_at) FROM traffic_records GROUP BY ALL
+SELECT * FROM traffic_records
+SEMI JOIN (SELECT min(id) AS id, * EXCLUDE (id, created_at) FROM traffic_records GROUP BY ALL)
+USING (id)
 """
 
 CLEAN_READINGS = f"""
