@@ -8,16 +8,13 @@ which id of the whole stream each part starts, and without it the folder counts
 """
 
 import json
-import os
 from collections.abc import Iterator
-from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from roadflow.llm.arrays import from_lists, offsets_of, row_slices, to_lists
 from roadflow.llm.corpus import (
@@ -30,8 +27,9 @@ from roadflow.llm.corpus import (
     to_batch,
 )
 from roadflow.llm.grammar import Grammar, symbol_type
-from roadflow.llm.texts import Texts, byte_class
-from roadflow.llm.vocabulary import PerWorker, PieceCache, read_definition
+from roadflow.llm.texts import Texts
+from roadflow.llm.vocabulary import PerWorker, read_definition
+from roadflow.llm.word_encoder import WordEncoder
 from roadflow.sources import files
 
 _SHARDS = (
@@ -41,12 +39,6 @@ _SHARDS = (
 # Small row groups let a read of a few ids skip most of a file.
 _PARQUET_OPTIONS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
-_LETTERS = byte_class(bytes.isalpha)
-_PUNCTUATION = byte_class(lambda byte: byte in b".,;:!?")
-_BLANKS = byte_class(lambda byte: byte in b" \n")
-_PROBE = "It's 12  o'clock,  isn't\n\n it?! \tYes... ÉTÉ; a.b:c \n"
-_PIECES_AT_ONCE = 4096
-
 
 def write_token_shards(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = 1 << 19
@@ -62,12 +54,12 @@ def write_token_shards(
         raise ValueError("end_id must not be negative")
     spark = docs.sparkSession
     limit_batches(spark)
-    encoder = PerWorker(spark, read_definition(spark, tokenizer_file), _Encoder)
+    encoder = PerWorker(spark, read_definition(spark, tokenizer_file), WordEncoder)
     parts, schema = shuffle_partitions(spark), arrow_schema(_SHARDS)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_rule, first = max(encoder.get().vocabulary_size, end_id + 1), 0
-        encoded = (encoder.get().with_ids(batch, end_id) for batch in batches)
+        encoded = (_with_ids(batch, encoder.get(), end_id) for batch in batches)
         for documents in _regroup(encoded, shard_tokens):
             shard = _shard(documents, first, first_rule)
             (first,) = shard["end"]
@@ -144,49 +136,13 @@ def _part_starts(spark: SparkSession, folder: str) -> list[int]:
     return json.loads(files.read_text(spark, f"{folder}/index.json"))["part_starts"]
 
 
-class _Encoder:
-    """The tokenizers library, asked once per distinct word where the tokenizer allows that."""
-
-    def __init__(self, definition: str) -> None:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self._cache = PieceCache(self._encode_each)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([" x".join([_PROBE, *added, _PROBE])])
-        by_words, _ = self._encode_by_words(Texts.of(probe))
-        self._words_stand_alone = by_words.tolist() == self._encode_each(probe)[0].as_py()
-
-    def with_ids(self, batch: pa.RecordBatch, end_id: int) -> pa.RecordBatch:
-        """Replace ``text`` by ``ids``."""
-        lists = []
-        for texts in Texts.of(batch["text"]).slices(BATCH_BYTES):
-            if self._words_stand_alone:
-                ids, offsets = self._encode_by_words(texts)
-            else:
-                ids, offsets = from_lists(self._encode_each(texts.to_arrow(), at_once=16))
-            ended = np.insert(np.asarray(ids), offsets[1:], end_id)
-            lists.append(to_lists(ended, offsets + np.arange(len(offsets))))
-        return batch.drop_columns("text").append_column("ids", pa.concat_arrays(lists))
-
-    def _encode_by_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Cut before every blank, and before punctuation that follows a letter."""
-        is_cut = np.append(texts.mark(_BLANKS), True)
-        is_cut[1:-1] |= texts.mark(_LETTERS)[:-1] & texts.mark(_PUNCTUATION)[1:]
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, offsets = self._cache.encode(Texts(texts.data, cuts).to_arrow())
-        return ids, offsets[np.searchsorted(cuts, texts.offsets)]
-
-    def _encode_each(self, texts: pa.Array, at_once: int = _PIECES_AT_ONCE) -> pa.Array:
-        strings = texts.cast(pa.large_string())
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        groups = (strings[at : at + at_once].to_pylist() for at in range(0, len(strings), at_once))
-        id_lists = (encoding.ids for group in groups for encoding in encode(group))
-        return pa.array(id_lists, pa.list_(pa.int32()))
+def _with_ids(batch: pa.RecordBatch, encoder: WordEncoder, end_id: int) -> pa.RecordBatch:
+    """Replace ``text`` by ``ids``."""
+    lists = [
+        to_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        for ids, offsets in map(encoder.encode, Texts.of(batch["text"]).slices(BATCH_BYTES))
+    ]
+    return batch.drop_columns("text").append_column("ids", pa.concat_arrays(lists))
 
 
 def _regroup(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,10 @@
 """Re-Pair grammars, and token shards read back whole and in part."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,9 @@ from tokenizers import Tokenizer
 
 from roadflow.llm import queries
 from roadflow.llm.grammar import Grammar
+from roadflow.llm.texts import Texts
 from roadflow.llm.token_shards import read_token_range, read_token_shards, write_token_shards
+from roadflow.llm.word_encoder import WordEncoder
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_DOCS, documents, in_order, prose
 
@@ -57,6 +61,20 @@ def test_compression_stops_when_the_symbols_run_out():
     assert (grammar.expand(0, len(ids)) == ids).all()
 
 
+@pytest.fixture(scope="module")
+def encoders(word_tokenizer):
+    return WordEncoder(Path(word_tokenizer).read_text("utf-8")), Tokenizer.from_file(word_tokenizer)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.characters(max_codepoint=0x3FF, categories=["L"])) | st.text()))
+def test_encoding_word_by_word_equals_encoding_the_text(encoders, words):
+    (encoder, library), text = encoders, " ".join(words)
+    assert encoder.words_stand_alone
+    ids, _ = encoder.encode(Texts.of(pa.array([text])))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("tokenizer", ["word_tokenizer", "byte_tokenizer"])
 def test_documents_come_back_in_id_order(spark, tmp_path, request, tokenizer):
     tokenizer_file, docs = request.getfixturevalue(tokenizer), (in_order(TEXTS) + ODD_DOCS)[::-1]
