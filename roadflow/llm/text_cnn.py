@@ -78,14 +78,15 @@ class TextCnn:
     def fit(
         cls, hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray, how: CnnSettings
     ) -> Self:
-        """Train on :func:`hashed_words` by Adam, and the embeddings by plain gradient steps."""
+        """Train on balanced batches of :func:`hashed_words`: by Adam, but embeddings by SGD."""
         chance, offsets = np.random.default_rng(how.seed), offsets_of(counts)
         network, in_width = cls._untrained(*_evidence(hashes, offsets, labels), how, chance)
         dense = (network.filters, network.biases, network.weights, network.intercept)
         moments = [np.zeros((2, *values.shape)) for values in dense]
         steps = max(how.epochs * len(labels) // how.batch_texts, how.min_steps)
+        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(1, steps + 1):
-            batch = chance.integers(len(labels), size=how.batch_texts)
+            batch = np.concatenate([chance.choice(own, how.batch_texts // 2) for own in classes])
             rows = network.slots[hashes[ranges(offsets[batch], counts[batch])]]
             rows[chance.random(len(rows)) < how.word_dropout] = 0
             touched, slopes, gradients = network._gradients(rows, counts[batch], labels[batch])
@@ -104,13 +105,13 @@ class TextCnn:
     def _untrained(
         cls, slots: np.ndarray, evidence: np.ndarray, how: CnnSettings, chance: np.random.Generator
     ) -> tuple[Self, np.ndarray]:
-        """A network whose first dimension holds ``evidence``, and the mask of its filter widths."""
+        """A network whose first dimensions hold ``evidence``, and the mask of its filter widths."""
         widths = np.repeat(how.widths, how.filters_per_width)
         in_width = np.arange(max(widths) * how.dimensions) < widths[:, None] * how.dimensions
         filters = chance.normal(0, 0.1, in_width.shape)
-        filters[:, :: how.dimensions] += 0.5
+        filters[:, np.arange(filters.shape[1]) % how.dimensions < evidence.shape[1]] += 0.5
         embeddings = np.zeros((len(evidence), how.dimensions), np.float32)
-        embeddings[:, 0] = evidence
+        embeddings[:, : evidence.shape[1]] = evidence
         filters = (filters * in_width).astype(np.float32)
         biases, weights = np.zeros(len(widths)), np.full(len(widths), 0.5)
         return cls(slots, embeddings, filters, biases, weights, np.array([-3.0])), in_width
@@ -163,10 +164,11 @@ class TextCnn:
 def _evidence(
     hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The embedding row of each hash, and for each row the chance that it makes a text positive.
+    """The embedding row of each hash, and for each row two measures of how it marks positive texts.
 
     Max pooling passes gradient to a few words only, so from a random start it learns whichever rare
-    words happen to win. These chances are a better start. They are fitted by EM, in which the
+    words happen to win. These measures are a better start. One is a lower confidence bound on the
+    share of positive texts. The other is the chance that the hash is the cause, fitted by EM: the
     words of a positive text share the blame for it, so that bystanders are cleared.
     """
     held = [np.sort(hashes[start:end], axis=None) for start, end in pairwise(offsets)]
@@ -182,4 +184,6 @@ def _evidence(
     for _ in range(_EM_ROUNDS):
         explained = 1 - 0.999 * np.exp(np.bincount(text, np.log1p(-chances)[rows]))
         chances *= np.bincount(rows, 1 / explained[text], len(trials)) / trials
-    return slots, chances
+    share = np.bincount(rows, minlength=len(trials)) / trials
+    at_least = share - np.sqrt(share * (1 - share) / trials)
+    return slots, np.column_stack([chances, np.maximum(at_least - labels.mean(), 0)])
