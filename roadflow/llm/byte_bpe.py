@@ -74,10 +74,9 @@ class Encoder:
     def __init__(self, definition: str, match_special_tokens: bool = True) -> None:
         spec = json.loads(definition)
         vocabulary, listed = spec["model"]["vocab"], spec["model"]["merges"]
-        added = spec["added_tokens"]
         self._added = {
             token["content"].encode(): token["id"]
-            for token in added
+            for token in spec["added_tokens"]
             if match_special_tokens or not token["special"]
         }
         self._byte_ids = np.array([vocabulary[letter] for letter in _byte_letters()])
@@ -85,8 +84,8 @@ class Encoder:
         pairs = [vocabulary[left] << 32 | vocabulary[right] for left, right in merges]
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self._merged = np.array([vocabulary[left + right] for left, right in merges])
-        self._pairs, self._pair_ranks = np.array([(-1, _NO_MERGE), *sorted(self._ranks.items())]).T
-        self._pairs = self._pairs.copy()
+        by_pair = np.array([(-1, _NO_MERGE), *sorted(self._ranks.items())])
+        self._pairs, self._pair_ranks = np.ascontiguousarray(by_pair.T)
         tokens = Texts.of(token_bytes(definition))
         inner = ranges(tokens.offsets[:-1], np.maximum(np.diff(tokens.offsets) - 1, 0))
         self._is_forced = np.ones(1 << 16, bool)
@@ -154,7 +153,8 @@ class Encoder:
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
         texts = Texts.of(fragments)
-        ids, starts, lengths = self._byte_ids[texts.data], texts.offsets[:-1], np.diff(texts.offsets)
+        ids = self._byte_ids[texts.data]
+        starts, lengths = texts.offsets[:-1], np.diff(texts.offsets)
         for token, token_id in self._added.items():
             if (at := fragments.index(token).as_py()) >= 0:
                 ids[starts[at] : starts[at] + len(token)] = -1

@@ -60,7 +60,8 @@ def with_contamination(
     - ``contaminated``: whether there are hits, and in ``min_hit_percent`` of the words or more.
 
     A null or wordless text or item has no windows. An item with a null id causes hits but is not
-    listed. Repeated rows are judged alike. Other columns pass through unless a result has their name.
+    listed. Repeated rows are judged alike. Other columns pass through unless a result has their
+    name.
     """
     if not 0 < shingle_words <= window_words or not 0 < containment_percent <= 100:
         raise ValueError("a shingle must fit into a window, and containment be from 1 to 100")

@@ -9,7 +9,7 @@ import numpy as np
 
 from roadflow.llm.arrays import offsets_of, owners, run_offsets
 
-# The paper's ratio of the cost of probing to that of merging, which decides how many lists are long.
+# The paper's cost ratio of probing to merging, which decides how many lists count as long.
 _MU = 0.0085
 
 # The heap steps through pages of set numbers, and NumPy counts within a page.

@@ -57,11 +57,15 @@ def test_empty_tables_and_clashing_names(spark, name):
     assert_rows(found.toArrow().select(WORKING_NAMES), [("mine",) * len(WORKING_NAMES)] * 3)
 
 
+def whole_rows(docs):
+    for at, text in docs:
+        yield at, text, None, "web", None if text is None else len(text), "mine", 7
+
+
 def write_tables(spark, folder, docs):
-    rows = [(at, text, None, "web", text if text is None else len(text), "mine", 7) for at, text in docs]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     tables = {
-        "documents": (rows, f"{columns}, score string, spans int"),
+        "documents": (whole_rows(docs), f"{columns}, score string, spans int"),
         "labels": ([(at, at % 2) for at in range(120)], "doc_id long, toxic int"),
         "benchmark": ([(0, prose("exam", 30))], "item_id long, text string"),
     }
@@ -89,9 +93,7 @@ def test_every_stage_takes_effect(spark, tmp_path, byte_tokenizer):
         "personal_data": [*clean, *odd, masked],
     }
     for stage, docs in kept.items():
-        expected = [(at, text, None, "web", text if text is None else len(text)) for at, text in docs]
-        found = spark.read.parquet(f"{tmp_path}/out/{stage}")
-        assert_rows(found, [(*row, "mine", 7) for row in expected])
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/{stage}"), whole_rows(docs))
     decode = Tokenizer.from_file(byte_tokenizer).decode
     decoded = [(at, decode(ids)) for at, ids in rows_of(tokens.select("doc_id", "ids"))]
     assert sorted(decoded, key=repr) == sorted(

@@ -13,7 +13,7 @@ from roadflow.llm.text_cnn import CnnSettings, TextCnn, hashed_words
 from roadflow.llm.texts import Texts
 from roadflow.sources.tables import small_table
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import ODD_DOCS, documents, in_order, insulting, prose
+from tests.llm.corpora import ODD_DOCS, documents, insulting, prose
 
 LABELS = [(at, int(at % 4 == 0)) for at in range(300)]
 DOCS = [(at, (insulting if toxic else prose)(at, 20 + at)) for at, toxic in LABELS]
@@ -30,7 +30,8 @@ def labels(spark, rows=LABELS):
 @pytest.fixture(scope="module")
 def network(spark):
     odd_labels = [(None, 1), (1, None), (0, 0), (900, 0), (901, 1), (10**6, 1)]
-    return toxicity.fit_network(documents(spark, DOCS + ODD_DOCS), labels(spark, LABELS + odd_labels))
+    docs = documents(spark, DOCS + ODD_DOCS)
+    return toxicity.fit_network(docs, labels(spark, LABELS + odd_labels))
 
 
 def test_unseen_texts_are_told_apart(network):
