@@ -9,7 +9,7 @@ import operator
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import chain
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from roadflow.sources.scratch import enable_checkpoints
 cloudpickle.register_pickle_by_value(roadflow)
 
 Block = dict[str, np.ndarray]
+Result = TypeVar("Result")
 
 # The most partial sums that any one process adds up.
 _FAN_IN = 32
@@ -59,6 +60,19 @@ def matrix_function(function: Callable[[np.ndarray], np.ndarray]) -> Callable[[C
     return F.arrow_udf(apply, "array<double>")
 
 
+class TaskBlocks:
+    """The blocks of one task, with the operations of :class:`ArrayBlocks`."""
+
+    def __init__(self, blocks: Iterator[Block]) -> None:
+        self._blocks = list(blocks)
+
+    def update(self, function: Callable[[Block], Block]) -> None:
+        self._blocks = list(map(function, self._blocks))
+
+    def sum(self, function: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
+        return function(iter(self._blocks))
+
+
 class ArrayBlocks:
     """Blocks cached on the executors. Those of a lost executor are rebuilt from a checkpoint.
 
@@ -103,3 +117,9 @@ class ArrayBlocks:
         sums = self._blocks.mapPartitions(run)
         levels = math.ceil(math.log(sums.getNumPartitions(), _FAN_IN))
         return sums.treeReduce(operator.add, depth=max(levels, 1))
+
+    def iterate(self, passes: Callable[[Self | TaskBlocks], Result]) -> Result:
+        """Run a loop of passes. If the rows fill just one task, that saves a job for each pass."""
+        if self._blocks.getNumPartitions() > 1:
+            return passes(self)
+        return self._blocks.mapPartitions(lambda blocks: [passes(TaskBlocks(blocks))]).first()

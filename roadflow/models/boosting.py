@@ -1,14 +1,13 @@
-"""Gradient-boosted trees for the three levels, at one pass over the data per tree.
+"""Gradient-boosted trees for the three levels, from gradient histograms that Spark adds up.
 
-MLlib's ``GBTClassifier`` knows two classes only and scans the data once per tree level, so three
-classes at 300 trees of depth 6 would take 5,400 scans. This estimator takes 306:
+MLlib's ``GBTClassifier`` knows two classes only, so three levels would take three ensembles. Here:
 
 * One tree serves all classes: its leaves hold a step for each class's softmax score.
 * Trees are symmetric, asking one question per level (Prokhorenkova et al., 2018), so a row's leaf
   is found by a few vectorised comparisons.
-* Consecutive trees grow in step, each one level behind the last. A pass sums a gradient histogram
-  for every growing tree, and the exact leaf totals of the oldest one, which is then finished with
-  a Newton step (Friedman, 2001) on top of all trees before it.
+* Every level is chosen from the exact gradients after all earlier trees. A pass counts only the
+  rows on the smaller side of the last question, as the other side follows by subtraction.
+* A last pass gives each leaf its Newton step (Friedman, 2001).
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,23 +24,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import LEVELS
-from roadflow.models.blocks import ArrayBlocks, Block, matrix_function, task_count, to_matrix
+from roadflow.models.blocks import (
+    ArrayBlocks,
+    Block,
+    TaskBlocks,
+    matrix_function,
+    task_count,
+    to_matrix,
+)
 
 _CLASSES = len(LEVELS)
 _MAX_BINS = 64
 _MAX_DEPTH = 10
-_BINNING_ROWS = 10_000
-_MIN_TASK_ROWS = 8_000
+_MIN_TASK_ROWS = 50_000
 _L2_PENALTY = 1.0
 
-# To choose splits, though not for leaf steps, residuals are rounded to whole numbers (Shi et al.,
-# 2022). A count and two residuals then share one 64-bit word, and one addition sums all three.
-# The sums of a block, which has fewer than 2**14 rows, cannot overflow their fields.
-_RESIDUAL_SCALE = 2**9
-_FIELD_BITS = 24
+# For quantiles, values are counted in cells that are a fifth of a percent wide.
+_CELLS_PER_LOG_UNIT = 500
 
 # Finished trees are sent along with every pass until this many are folded into the cached scores.
-_TREES_PER_FOLD = 40
+_TREES_PER_FOLD = 5
 
 
 @dataclass
@@ -67,6 +69,7 @@ class _Sapling:
     row_salt: np.uint64
     tree: Tree = field(default_factory=Tree)
     cuts: list[int] = field(default_factory=list)
+    fewer_are_above: bool = False
 
 
 def softmax(scores: np.ndarray, axis: int = 1) -> np.ndarray:
@@ -100,61 +103,83 @@ def _with_trees(block: Block, finished: list[_Sapling]) -> Block:
     return block | {"scores": scores}
 
 
-def _pack(residuals: np.ndarray) -> np.ndarray:
-    """A row's residuals add up to 0, so that of the last class is left out."""
-    first, second = np.rint((residuals[:-1] + 1) * _RESIDUAL_SCALE).astype(np.int64)
-    return (1 << 2 * _FIELD_BITS) | (first << _FIELD_BITS) | second
+def _drawn(block: Block, sapling: _Sapling, row_fraction: float) -> np.ndarray:
+    return (block["keys"] * sapling.row_salt) >> np.uint64(32) < row_fraction * 2**32
 
 
-def _unpack(sums: np.ndarray) -> np.ndarray:
-    """Sums of packed words as row counts, followed by the residual sums of two classes."""
-    rows, mask = sums >> 2 * _FIELD_BITS, (1 << _FIELD_BITS) - 1
-    shifted = (sums >> _FIELD_BITS) & mask, sums & mask
-    return np.array([rows, *(part / _RESIDUAL_SCALE - rows for part in shifted)], np.float32)
+def _gradients(block: Block, chosen: np.ndarray, unfolded: list[_Sapling]) -> list[np.ndarray]:
+    """The bins, the class probabilities and the residuals of the chosen rows, a column for each."""
+    rows = np.flatnonzero(chosen)
+    own = {"bins": block["bins"].take(rows, axis=1), "scores": block["scores"].take(rows, axis=0)}
+    chances = softmax(np.ascontiguousarray(_with_trees(own, unfolded)["scores"].T), axis=0)
+    return [own["bins"], chances, (block["labels"][rows] == np.arange(_CLASSES)[:, None]) - chances]
 
 
 @dataclass(frozen=True)
 class _Grower:
-    """What one pass sums on the executors, and what it then decides from the sums."""
+    """What each pass sums on the executors, and what is then decided from the sums."""
 
     edges: list[np.ndarray]
     depth: int
     learning_rate: float
     row_fraction: float
 
-    def _is_full(self, sapling: _Sapling) -> bool:
-        return len(sapling.cuts) == self.depth
+    def grow(self, saplings: list[_Sapling], blocks: "ArrayBlocks | TaskBlocks") -> list[Tree]:
+        unfolded = []
+        for sapling in saplings:
+            if len(unfolded) == _TREES_PER_FOLD:
+                blocks.update(partial(_with_trees, finished=unfolded))
+                unfolded = []
+            count = partial(self._histogram, sapling=sapling, unfolded=unfolded)
+            histogram = blocks.sum(count)
+            self._split(sapling, histogram)
+            for _ in range(1, self.depth):
+                fewer = blocks.sum(count)
+                sides = [histogram - fewer, fewer][:: 1 if sapling.fewer_are_above else -1]
+                histogram = np.stack(sides, axis=2).reshape(len(fewer), -1, fewer.shape[2])
+                self._split(sapling, histogram)
+            totals = blocks.sum(partial(self._leaf_totals, sapling=sapling, unfolded=unfolded))
+            self._finish(sapling.tree, totals)
+            unfolded.append(sapling)
+        return [sapling.tree for sapling in saplings]
 
     def _bin_counts(self, sapling: _Sapling) -> list[int]:
         return [len(self.edges[feature]) + 1 for feature in sapling.candidates]
 
-    def totals(self, block: Block, growing: list[_Sapling]) -> Iterator[np.ndarray]:
-        """For each tree: rows and residuals per leaf, and per feature bin if it can still split."""
-        chances = softmax(np.ascontiguousarray(block["scores"].T), axis=0)
-        residuals = (block["labels"] == np.arange(_CLASSES)[:, None]) - chances
-        words = _pack(residuals)
-        for sapling in growing:
-            drawn = (block["keys"] * sapling.row_salt) >> np.uint64(32) < self.row_fraction * 2**32
-            leaves = _leaves(block["bins"], sapling.tree.features, sapling.cuts)
-            width = 2 ** len(sapling.cuts)
-            if self._is_full(sapling):
-                weights = (drawn, *(drawn * residuals), *(drawn * chances * (1 - chances)))
-                yield np.array([np.bincount(leaves, weight, width) for weight in weights])
-                continue
-            drawn_words, histograms = drawn * words, []
-            for feature, bins in zip(sapling.candidates, self._bin_counts(sapling), strict=True):
-                histograms.append(np.zeros(bins * width, np.int64))
-                cells = block["bins"][feature] * np.uint16(width) + leaves
-                np.add.at(histograms[-1], cells.astype(np.intp), drawn_words)
-            yield _unpack(np.concatenate(histograms).reshape(-1, width))
-
-    def advance(self, growing: list[_Sapling], totals: np.ndarray) -> None:
-        """Give each growing tree its next level, or its leaf steps if it has all levels."""
-        for sapling, sums in zip(growing, totals, strict=True):
-            if self._is_full(sapling):
-                self._finish(sapling.tree, sums)
-            else:
-                self._split(sapling, sums.astype(np.float64))
+    def _histogram(
+        self, blocks: Iterator[Block], sapling: _Sapling, unfolded: list[_Sapling]
+    ) -> np.ndarray:
+        """Rows and residuals on the smaller side of the last cut, by earlier leaf and feature bin.
+
+        A row's residuals add up to 0, so that of the last class is left out.
+        """
+        width, counts = 2 ** len(sapling.cuts[:-1]), self._bin_counts(sapling)
+        sums = np.zeros((_CLASSES, sum(counts) * width))
+        by_feature = np.split(sums, width * np.cumsum(counts)[:-1], axis=1)
+        for block in blocks:
+            chosen = _drawn(block, sapling, self.row_fraction)
+            if sapling.cuts:
+                is_above = block["bins"][sapling.tree.features[-1]] > sapling.cuts[-1]
+                chosen &= is_above == sapling.fewer_are_above
+            bins, _, residuals = _gradients(block, chosen, unfolded)
+            leaves = _leaves(bins, sapling.tree.features[:-1], sapling.cuts[:-1])
+            for feature, own in zip(sapling.candidates, by_feature, strict=True):
+                cells = (bins[feature] * np.uint16(width) + leaves).astype(np.intp)
+                for total, weights in zip(own, (None, *residuals[:-1]), strict=True):
+                    total += np.bincount(cells, weights, len(total))
+        return np.ascontiguousarray(sums.reshape(_CLASSES, -1, width).swapaxes(1, 2))
+
+    def _leaf_totals(
+        self, blocks: Iterator[Block], sapling: _Sapling, unfolded: list[_Sapling]
+    ) -> np.ndarray:
+        sums = np.zeros((1 + 2 * _CLASSES, 2**self.depth))
+        for block in blocks:
+            chosen = _drawn(block, sapling, self.row_fraction)
+            bins, chances, residuals = _gradients(block, chosen, unfolded)
+            leaves = _leaves(bins, sapling.tree.features, sapling.cuts)
+            weights = (None, *residuals, *(chances * (1 - chances)))
+            sums += [np.bincount(leaves, weight, sums.shape[1]) for weight in weights]
+        return sums
 
     def _finish(self, tree: Tree, sums: np.ndarray) -> None:
         (rows,), residuals, curvature = np.split(sums, [1, 1 + _CLASSES])
@@ -166,31 +191,26 @@ class _Grower:
 
         def explained(sums: np.ndarray) -> np.ndarray:
             squares = (sums[1:] ** 2).sum(axis=0) + sums[1:].sum(axis=0) ** 2
-            return (squares / (sums[0] + _L2_PENALTY)).sum(axis=-1)
+            return (squares / (sums[0] + _L2_PENALTY)).sum(axis=0)
 
         counts = self._bin_counts(sapling)
-        per_feature = np.split(histogram, np.cumsum(counts)[:-1], axis=1)
-        below = np.concatenate([bins.cumsum(axis=1) for bins in per_feature], axis=1)
-        everything = below[:, -1:]
+        by_feature = np.split(histogram, np.cumsum(counts)[:-1], axis=2)
+        below = np.concatenate([bins.cumsum(axis=2) for bins in by_feature], axis=2)
+        everything = below[:, :, -1:]
         gains = explained(below) + explained(everything - below) - explained(everything)
-        best = int(gains.argmax())
+        # In single precision, the order in which partitions were added cannot decide a tie.
+        best = int(gains.astype(np.float32).argmax())
         feature = int(np.repeat(sapling.candidates, counts)[best])
         cut = [cut for count in counts for cut in range(count)][best]
         # The cut after the last bin sends every row one way; it wins only if no other helps.
         limits = [*self.edges[feature], np.finfo(np.float64).max]
         sapling.cuts.append(cut)
+        sapling.fewer_are_above = bool(2 * below[0, :, best].sum() > everything[0].sum())
         sapling.tree.features.append(feature)
         sapling.tree.thresholds.append(float(limits[cut]))
         sapling.tree.gains.append(float(gains[best]))
 
 
-def _sum_pass(
-    blocks: Iterator[Block], grower: _Grower, unfolded: list[_Sapling], growing: list[_Sapling]
-) -> np.ndarray:
-    current = (_with_trees(block, unfolded) for block in blocks)
-    return sum(np.fromiter(grower.totals(block, growing), object) for block in current)
-
-
 class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the vector ``probability`` to rows that have the vector ``features``."""
 
@@ -246,23 +266,13 @@ class BoostedTreesClassifier(Estimator):
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         rows = dataset.select(vector_to_array("features").alias("features"), "label", "row_key")
-        row_count = rows.count()
-        edges = _bin_edges(rows, row_count)
-        rows = rows.coalesce(task_count(rows.sparkSession, row_count, _MIN_TASK_ROWS))
+        tasks = task_count(rows.sparkSession, rows.count(), _MIN_TASK_ROWS)
+        edges = _bin_edges(rows)
         grower = _Grower(edges, self.depth, self.learning_rate, self.row_fraction)
         saplings = [self._sapling(number, len(edges)) for number in range(self.trees)]
-        folded = 0
-        with ArrayBlocks(rows, partial(_binned, edges=edges)) as blocks:
-            for newest in range(self.trees + self.depth):
-                oldest = max(newest - self.depth, 0)
-                if oldest - folded == _TREES_PER_FOLD:
-                    blocks.update(partial(_with_trees, finished=saplings[folded:oldest]))
-                    folded = oldest
-                unfolded, growing = saplings[folded:oldest], saplings[oldest : newest + 1]
-                one_pass = partial(_sum_pass, grower=grower, unfolded=unfolded, growing=growing)
-                grower.advance(growing, blocks.sum(one_pass))
+        with ArrayBlocks(rows.coalesce(tasks), partial(_binned, edges=edges)) as blocks:
+            trees = list(map(asdict, blocks.iterate(partial(grower.grow, saplings))))
         model = BoostedTreesModel()
-        trees = [asdict(sapling.tree) for sapling in saplings]
         model.set(model.ensemble, {"feature_count": len(edges), "trees": trees})
         return model
 
@@ -273,10 +283,23 @@ class BoostedTreesClassifier(Estimator):
         return _Sapling(candidates, random.integers(2**64, dtype=np.uint64) | np.uint64(1))
 
 
-def _bin_edges(rows: DataFrame, row_count: int) -> list[np.ndarray]:
-    """The thresholds to try for each feature: its distinct quantiles in a sample of fixed size."""
-    draw = F.shiftrightunsigned("row_key", 1) / 2.0**63
-    sample = rows.where(draw < _BINNING_ROWS / row_count).select("features").toArrow()
-    columns = to_matrix(sample["features"].combine_chunks()).T
-    shares = np.arange(_MAX_BINS) / _MAX_BINS
-    return [np.unique(np.quantile(column, shares, method="lower")) for column in columns]
+def _bin_edges(rows: DataFrame) -> list[np.ndarray]:
+    """The thresholds to try for each feature: its distinct quantiles over all rows.
+
+    They come from counts on a logarithmic grid, whose size does not depend on the number of rows.
+    Unlike ``percentile_approx``, that gives the same thresholds whatever the partitioning.
+    """
+    value = F.col("value")
+    cell = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * _CELLS_PER_LOG_UNIT)
+    cells = (
+        rows.select(F.posexplode("features").alias("feature", "value"))
+        .groupBy("feature", cell)
+        .agg(F.struct(F.max(value).alias("top"), F.count("*").alias("rows")).alias("cell"))
+        .groupBy("feature")
+        .agg(F.sort_array(F.collect_list("cell")))
+    )
+    shares, edges = np.arange(_MAX_BINS) / _MAX_BINS, []
+    for _, own in sorted(cells.collect()):
+        tops, counts = np.array(own).T
+        edges.append(np.unique(tops[np.searchsorted(counts.cumsum(), shares * counts.sum())]))
+    return edges

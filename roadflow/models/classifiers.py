@@ -4,7 +4,7 @@ A classifier is any ``pyspark.ml`` estimator that reads ``features`` and ``label
 adds ``probability``, a vector with an entry per level.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -55,9 +55,8 @@ def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
         numTrees=200,
         maxDepth=12,
         featureSubsetStrategy="sqrt",
-        # No node of under five rows splits, and no tree grows beyond 500 leaves.
+        # No node of under five rows splits.
         minInstancesPerNode=3,
-        minWeightFractionPerNode=1 / 500,
         cacheNodeIds=True,
         seed=SEED,
     )
@@ -86,28 +85,39 @@ def level_label() -> Column:
     return F.col(LABEL).cast("double").alias("label", metadata=classes)
 
 
-def spread_evenly(rows: DataFrame, row_count: int, *order: Column) -> DataFrame:
-    """Matrix rows partitioned by ``row_key``, a hash of road and ``seq``, and sorted by ``order``.
-
-    Every partition is a fair sample of all roads, and is rebuilt identically if it is lost.
-    """
+def with_row_keys(rows: DataFrame, row_count: int) -> DataFrame:
+    """Add ``row_key``, a hash of road and ``seq``, to the training rows of a matrix."""
     if row_count == 0:
         raise ValueError("there are no training rows: no road has enough readings")
-    keyed = rows.withColumn("row_key", F.xxhash64("road_id", "seq"))
-    spread = keyed.repartition(task_count(rows.sparkSession, row_count), "row_key")
-    return spread.sortWithinPartitions(*order, "row_key")
+    return rows.withColumn("row_key", F.xxhash64("road_id", "seq"))
+
+
+def spread_evenly(keyed: DataFrame, tasks: int, *order: Column) -> DataFrame:
+    """Partitions that are each a fair sample of all roads, and are rebuilt identically if lost."""
+    return keyed.repartition(tasks, "row_key").sortWithinPartitions(*order, "row_key")
+
+
+def draws_by_position(estimators: Iterable[Estimator]) -> bool:
+    """Whether a fit depends on the order of its rows, as the bootstrap of MLlib's forests does."""
+    return any(isinstance(estimator, RandomForestClassifier) for estimator in estimators)
 
 
 @contextmanager
 def training_examples(
-    rows: DataFrame, row_count: int, names: Sequence[str], label: Column
+    rows: DataFrame, row_count: int, names: Sequence[str], label: Column, in_order: bool = True
 ) -> Iterator[DataFrame]:
-    """Feature vectors and labels, cached for as long as the block lasts."""
+    """Feature vectors and labels, cached for as long as the block lasts.
+
+    Only ``in_order`` are they shuffled and sorted, which gives every row a repeatable place.
+    """
     enable_checkpoints(rows.sparkSession)
-    # Similar rows reach the same tree nodes, so keeping them together saves cache misses.
-    similar = (F.col(LABEL), F.floor(F.col("vehicle_count") / 100), F.col("hour_of_day"))
-    spread = spread_evenly(rows, row_count, *similar)
-    examples = spread.select(feature_vector(rows, names), label, "row_key").persist()
+    keyed = with_row_keys(rows, row_count)
+    if in_order:
+        # Similar rows reach the same tree nodes, so keeping them together saves cache misses.
+        count, hour = aligned_features(rows, ["vehicle_count", "hour_of_day"])
+        tasks = task_count(rows.sparkSession, row_count)
+        keyed = spread_evenly(keyed, tasks, F.col(LABEL), F.floor(count / 100), hour)
+    examples = keyed.select(feature_vector(rows, names), label, "row_key").persist()
     try:
         examples.count()
         yield examples

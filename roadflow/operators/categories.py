@@ -22,9 +22,6 @@ REGULAR_VALUES = {
     "special_events": ("Concert", "Festival", "Match", "None"),
 }
 
-# Every value becomes a column, so free text in a category is an error to report, not to encode.
-MAX_INDICATORS = 5_000
-
 FALLBACK_ROAD_CODES = 100
 
 
@@ -45,16 +42,17 @@ def category_values(readings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The values of each category that get an indicator column, in code point order."""
+    """The values of each category that get an indicator column, in code point order.
+
+    They are part of the matrix's schema. For free text, :func:`with_flag_arrays` is the better fit.
+    """
 
     values: Mapping[str, Sequence[str]]
 
     @classmethod
     def learn(cls, readings: DataFrame) -> Self:
         present = [name for name in PREFIXES if name in readings.columns]
-        found = category_values(readings).take(MAX_INDICATORS + 1) if present else []
-        if len(found) > MAX_INDICATORS:
-            raise ValueError(f"{present} hold more than {MAX_INDICATORS} different values")
+        found = category_values(readings).collect() if present else []
         return cls({name: sorted(r.value for r in found if r.category == name) for name in present})
 
     def indicators(self) -> dict[str, Column]:

@@ -25,18 +25,28 @@ def examples(spark, values, labels):
     )
 
 
-def test_each_tree_is_a_newton_step_on_top_of_all_earlier_ones(spark, problem):
+def explained(leaves, residuals):
+    groups = [residuals[leaves == leaf] for leaf in np.unique(leaves)]
+    return sum((group.sum(axis=0) ** 2).sum() / (len(group) + 1) for group in groups)
+
+
+def test_each_tree_is_the_best_newton_step_on_top_of_all_earlier_ones(spark, problem):
     values, labels = problem
     rows = examples(spark, values, labels)
     model = BoostedTreesClassifier(trees=45, depth=2, learning_rate=0.2).fit(rows)
 
     scores = np.zeros((len(labels), 3))
     for tree in model.trees:
-        leaves = (values[:, tree.features] > tree.thresholds) @ [2, 1]
-        chances = softmax(scores)
+        chances, leaves = softmax(scores), np.zeros(len(labels), int)
+        residuals = np.eye(3)[labels] - chances
+        for feature, threshold in zip(tree.features, tree.thresholds, strict=True):
+            others = [2 * leaves + (column > cut) for column in values.T for cut in range(10)]
+            leaves = 2 * leaves + (values[:, feature] > threshold)
+            best = max(explained(other, residuals) for other in others)
+            assert explained(leaves, residuals) == pytest.approx(best)
         for leaf in range(4):
             inside = leaves == leaf
-            residual = (np.eye(3)[labels] - chances)[inside].sum(axis=0)
+            residual = residuals[inside].sum(axis=0)
             curvature = (chances * (1 - chances))[inside].sum(axis=0)
             scores[inside] += 0.2 * residual / (curvature + 1)
 
@@ -47,11 +57,13 @@ def test_each_tree_is_a_newton_step_on_top_of_all_earlier_ones(spark, problem):
     assert model.featureImportances[:2].sum() == pytest.approx(1, abs=0.01)
 
 
-def test_a_seeded_fit_draws_the_same_rows_and_trees_whatever_the_partitioning(spark):
+def test_a_seeded_fit_draws_the_same_rows_and_trees_whatever_the_partitioning(spark, monkeypatch):
     values = np.random.default_rng(0).normal(size=(20_000, 4))
     rows = examples(spark, values, values[:, :3].argmax(axis=1))
     learner = BoostedTreesClassifier(3, 2, 0.1, row_fraction=0.8, feature_fraction=0.75, seed=42)
-    first, second = learner.fit(rows).trees, learner.fit(rows.repartition(5)).trees
+    first = learner.fit(rows).trees
+    monkeypatch.setattr("roadflow.models.boosting._MIN_TASK_ROWS", 4_000)
+    second = learner.fit(rows.repartition(5)).trees
     drawn = [sum(tree.leaf_rows) for tree in first]
     assert drawn == pytest.approx([16_000] * 3, abs=200)
     assert len(set(drawn)) > 1
@@ -59,6 +71,16 @@ def test_a_seeded_fit_draws_the_same_rows_and_trees_whatever_the_partitioning(sp
     np.testing.assert_allclose([tree.steps for tree in first], [tree.steps for tree in second])
 
 
+def test_thresholds_come_from_all_rows(spark):
+    rare = F.col("id") == 123_456
+    rows = spark.range(200_000).select(
+        array_to_vector(F.array(F.when(rare, -1.0).otherwise(1.0))).alias("features"),
+        rare.cast("double").alias("label"),
+        F.xxhash64("id").alias("row_key"),
+    )
+    assert BoostedTreesClassifier(1, 1, 0.1).fit(rows).trees[0].thresholds == [-1.0]
+
+
 def test_blocks_are_summed_over_many_partitions_even_after_the_cache_is_lost(spark):
     rows = spark.range(0, 30, numPartitions=40)
     with ArrayBlocks(rows, lambda batch: {"id": batch["id"].to_numpy()}) as blocks:
