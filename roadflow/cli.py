@@ -95,4 +95,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("roadflow").setLevel(logging.INFO)
     output = job(open_session(local_settings(os.cpu_count()) if is_local else None), **options)
     for name in output.names():
-        print(name, *output.paths(name), sep="\t")
+        print(name, output.path(name), sep="\t")

@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.models.classifiers import with_predictions
 from roadflow.session import run_together
 from roadflow.sources import files
+from roadflow.sources.scratch import materialize
 from roadflow.sources.store import Store
 from roadflow.sources.tables import small_table
 
 # The alias under which scoring finds its model.
 DEFAULT = "default"
 
-# The first of these to be fitted becomes the default, before and regardless of any evaluation.
+# The first of these that is saved becomes the default, before and regardless of any evaluation.
 _PREFERRED = ("subsampled_boosting", "random_forest")
 
 _MODELS = "models/"
@@ -37,6 +39,10 @@ class SavedModel:
         """Add class and probabilities. Missing features count as 0; other columns are kept."""
         return with_predictions(rows, self.pipeline, self.feature_names)
 
+    def detached(self) -> Self:
+        """A copy that goes on predicting after a new fit has replaced the saved files."""
+        return replace(self, road_codes=materialize(self.road_codes, "road-codes"))
+
     def top_features(self, limit: int = 20) -> DataFrame:
         """The most important features of a tree model, ties by name; none for a linear model."""
         shares = getattr(self.pipeline.stages[-1], "featureImportances", None)
@@ -66,12 +72,10 @@ def save_models(
         save_feature_list(store.spark, folder, names)
 
     saves = [partial(save, model, store.new_folder(_MODELS + n)) for n, model in fitted.items()]
-    run_together(store.spark, partial(store.replace, _ROAD_CODES, road_codes), *saves)
-    default = next(name for name in (*_PREFERRED, *fitted) if name in fitted)
-    store.alias(_MODELS + DEFAULT, _MODELS + default)
-    store.marks["default_model"] = default
-    for name in (*fitted, DEFAULT):
-        store.alias(f"{_ROAD_CODES}/{name}", _ROAD_CODES)
+    codes = {f"{_ROAD_CODES}/{name}": road_codes for name in fitted}
+    run_together(store.spark, partial(store.replace_all, codes), *saves)
+    fallback = store.marks.get("default_model", next(iter(fitted)))
+    store.marks["default_model"] = next((n for n in _PREFERRED if has_model(store, n)), fallback)
 
 
 def default_name(store: Store) -> str:
@@ -84,9 +88,10 @@ def has_model(store: Store, name: str) -> bool:
 
 
 def load_model(store: Store, name: str = DEFAULT) -> SavedModel:
+    name = store.marks.get("default_model", name) if name == DEFAULT else name
     if not has_model(store, name):
         raise FileNotFoundError(f"model {name} not found in {store.root}: run train_models first")
-    (folder,) = store.paths(_MODELS + name)
+    folder = store.path(_MODELS + name)
     return SavedModel(
         pipeline=PipelineModel.load(f"{folder}/pipeline"),
         feature_names=load_feature_list(store.spark, folder),

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from roadflow.functions.numbers import ratio_or_zero, total
 from roadflow.functions.times import calendar_columns, cyclical_columns
@@ -222,11 +223,17 @@ def with_full_history(readings: DataFrame, numbered: bool = True) -> DataFrame:
 
 
 def feature_matrix(readings: DataFrame, vocabulary: Vocabulary, road_codes: DataFrame) -> DataFrame:
-    """Keys, label and features of every processed reading that has a full history."""
+    """Keys, label and features of every processed reading that has a full history.
+
+    Numeric columns beyond the feed's own are carried along as features.
+    """
+    usual = (*MATRIX_KEYS, LABEL, *NUMERIC_FEATURES)
+    numeric = [field.name for field in readings.schema if isinstance(field.dataType, NumericType)]
     coded = with_road_codes(with_full_history(readings), road_codes)
     rows = with_ratios(with_calendar(summarise_history(coded)))
     return rows.select(
-        *[name for name in (*MATRIX_KEYS, LABEL, *NUMERIC_FEATURES) if name in rows.columns],
+        *[name for name in usual if name in rows.columns],
+        *[name for name in numeric if name not in usual],
         *[column.alias(name) for name, column in vocabulary.indicators().items()],
         "road_id_enc",
     )

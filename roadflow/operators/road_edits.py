@@ -25,7 +25,7 @@ def _trimmed(name: str) -> Column:
     return F.nullif(F.trim(name), F.lit(""))
 
 
-def _target() -> Column:
+def target_road() -> Column:
     """The road that an edit is about. Only an insert has its id trimmed."""
     return F.when(_is("insert"), _trimmed("road_id")).otherwise(F.col("road_id"))
 
@@ -49,7 +49,7 @@ def _usage(records: DataFrame, log: DataFrame) -> DataFrame:
 
 def missing_roads(roads: DataFrame, edits: DataFrame) -> DataFrame:
     """The roads that the inserts among ``edits`` add. A listed road wins, then the first insert."""
-    inserts = edits.where(_is("insert")).select(_target(), _new_road()).toDF("road_id", "row")
+    inserts = edits.where(_is("insert")).select(target_road(), _new_road()).toDF("road_id", "row")
     complete = inserts.where(F.col("road_id").isNotNull() & F.col("row.road_name").isNotNull())
     first = complete.groupBy("road_id").agg(F.min("row").alias("row"))
     return first.join(roads, "road_id", "left_anti").select("road_id", "row.*").drop("edit_id")
@@ -66,7 +66,7 @@ def with_outcomes(
         .when(_is("insert") & _trimmed("road_name").isNull(), "missing_name")
         .when(_is("update") & supplies_nothing, "no_fields")
     )
-    checked = edits.withColumn("target", _target()).withColumn("outcome", flaw)
+    checked = edits.withColumn("target", target_road()).withColumn("outcome", flaw)
 
     listed = roads.select(F.col("road_id").alias("target"), F.lit(True).alias("listed"))
     used = records.select("road_id").union(log.select("road_id")).distinct()
@@ -101,7 +101,7 @@ def apply_outcomes(roads: DataFrame, judged: DataFrame) -> DataFrame:
 
     changes = (
         judged.where(F.col("outcome").isin(*APPLIED))
-        .groupBy(_target().alias("road_id"))
+        .groupBy(target_road().alias("road_id"))
         .agg(
             last("inserted", _new_road()).alias("inserted"),
             last("deleted", F.col("edit_id")).alias("deleted_by"),

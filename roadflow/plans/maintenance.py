@@ -18,11 +18,18 @@ from roadflow.operators.ranking import with_new_ids
 from roadflow.schemas import PREDICTIONS, RECORDS, ROADS, STORED_TABLES, TableRules
 from roadflow.session import run_together
 from roadflow.sources.scratch import materialize
-from roadflow.sources.store import Store
-from roadflow.sources.tables import load, read_parquet, small_table
+from roadflow.sources.store import Store, half_hours
+from roadflow.sources.tables import read_parquet, small_table, table_path
 
 log = logging.getLogger(__name__)
 
+# Records are corrected by id and predictions expire by age, so that is how they are partitioned.
+_PARTITIONED_BY = {
+    ROADS.name: "hash(road_id)",
+    RECORDS.name: "id",
+    PREDICTIONS.name: half_hours("created_at"),
+}
+
 
 def stored_tables(store: Store) -> dict[str, DataFrame]:
     """Roads, records and predictions, in that order."""
@@ -32,17 +39,30 @@ def stored_tables(store: Store) -> dict[str, DataFrame]:
 def last_issued_id(store: Store, rules: TableRules) -> int:
     """The greatest id that a table ever held. It is marked, so that no delete frees it."""
     mark = f"last_id/{rules.name}"
-    (greatest,) = store.read(rules.name).agg(F.max("id")).first()
-    store.marks[mark] = max({greatest, store.marks.get(mark)} - {None}, default=0)
+    if mark not in store.marks:
+        store.marks[mark] = store.read(rules.name).agg(F.max("id")).first()[0] or 0
     return store.marks[mark]
 
 
+def issue_ids(store: Store, rules: TableRules, rows: DataFrame, order: str) -> DataFrame:
+    """Give rows the next ids of a table, in the order of a unique column."""
+    numbered = materialize(with_new_ids(rows, order, last_issued_id(store, rules)), "new-rows")
+    store.marks[f"last_id/{rules.name}"] += numbered.count()
+    return numbered
+
+
+def _partition(store: Store, rules: TableRules) -> bool:
+    return store.partition(rules.name, _PARTITIONED_BY[rules.name])
+
+
 def _create_table(store: Store, rules: TableRules, seed_dir: str | None) -> None:
     if seed_dir is None:
         store.replace(rules.name, small_table(store.spark, [], rules.schema))
-    else:
-        written = store.replace(rules.name, load(store.spark, seed_dir, rules.name))
-        conformance.check_table(written, rules)
+        return
+    store.attach(rules.name, table_path(seed_dir, rules.name), rules.schema)
+    conformance.check_table(store.read(rules.name), rules)
+    if not _partition(store, rules):
+        store.replace(rules.name, store.read(rules.name))
 
 
 def initialize_store(
@@ -108,8 +128,8 @@ def bulk_load_records(
     store.replace("rejected_uploads", judged.join(spoilt, "batch_id", "left_semi"))
 
     accepted = conformance.with_stored_types(uploads.join(spoilt, "batch_id", "left_anti"), RECORDS)
-    numbered = with_new_ids(accepted, "upload_id", last_issued_id(store, RECORDS))
-    records = materialize(numbered.withColumn("created_at", time_literal(run_time)), "new-records")
+    stamped = accepted.withColumn("created_at", time_literal(run_time))
+    records = issue_ids(store, RECORDS, stamped, "upload_id")
     store.append_all(
         {RECORDS.name: records, "loaded_uploads": records.select("id", "upload_id", "batch_id")}
     )
@@ -118,20 +138,29 @@ def bulk_load_records(
     return store.commit()
 
 
-def is_ahead(store: Store, rules: TableRules) -> Column:
-    """Whether an edit comes after the last one that was applied to a table."""
-    last = store.marks.get(f"last_edit/{rules.name}")
-    return F.lit(True) if last is None else F.col("edit_id") > last
-
+def _admit(store: Store, edits: DataFrame, kind: str, target: Column) -> DataFrame | None:
+    """The edits to apply now, or None if there are none. All are noted in ``seen_<kind>``.
 
-def _unapplied(store: Store, edits: DataFrame, rules: TableRules) -> DataFrame | None:
-    """The edits that a table has yet to see, which are now marked as applied; None if none."""
-    pending = edits.where(is_ahead(store, rules))
-    (last,) = pending.agg(F.max("edit_id")).first()
+    An edit that was seen before is skipped. A new one that comes after a later edit of the same
+    ``target`` cannot take its turn any more, and is added to ``refused_<kind>`` as out of order.
+    """
+    seen, mark = f"seen_{kind}", f"last_edit/{kind}"
+    first, last = edits.agg(F.min("edit_id"), F.max("edit_id")).first()
     if last is None:
         return None
-    store.marks[f"last_edit/{rules.name}"] = last
-    return pending
+    store.partition(seen, by="edit_id")
+    in_turn = edits
+    if mark in store.marks and first <= store.marks[mark]:
+        edits = materialize(store.unseen(seen, edits, "edit_id"), "unseen-edits")
+        since = store.read(seen).where(F.col("edit_id") > first)
+        latest = since.groupBy("target").agg(F.max("edit_id").alias("latest"))
+        is_overtaken = (target == F.col("target")) & (F.col("edit_id") < F.col("latest"))
+        overtaken = edits.join(latest, is_overtaken, "left_semi")
+        refused = overtaken.withColumn("reason", F.lit("out_of_order"))
+        in_turn = edits.join(store.append(f"refused_{kind}", refused), "edit_id", "left_anti")
+    store.append(seen, edits.select("edit_id", target.alias("target")))
+    store.marks[mark] = max(last, store.marks.get(mark, last))
+    return in_turn
 
 
 def _refusals(judged: DataFrame, applied: tuple[str, ...]) -> DataFrame:
@@ -139,11 +168,13 @@ def _refusals(judged: DataFrame, applied: tuple[str, ...]) -> DataFrame:
 
 
 def merge_record_edits(store: Store, edits: DataFrame) -> None:
-    """Stage edits of the stored readings, rewriting only the files that hold an edited record."""
-    pending = _unapplied(store, edits, RECORDS)
+    """Stage edits of the stored readings. Only the partitions that they name are read."""
+    pending = _admit(store, edits, "record_edits", F.col("record_id"))
     if pending is None:
         return
-    folded = record_edits.net_changes(pending, store.read(RECORDS.name))
+    _partition(store, RECORDS)
+    named = store.read_around(RECORDS.name, pending.select(F.col("record_id").alias("id")))
+    folded = record_edits.net_changes(pending, named)
     changes, _ = run_together(
         store.spark,
         partial(materialize, folded, "record-changes"),
@@ -156,7 +187,7 @@ def merge_record_edits(store: Store, edits: DataFrame) -> None:
         partial(
             store.rewrite,
             RECORDS.name,
-            affected=lambda records: records.join(changes, "id", "left_semi"),
+            affected=changes,
             change=lambda records: record_edits.apply_changes(records, changes),
         ),
     )
@@ -178,7 +209,8 @@ def apply_road_edits(spark: SparkSession, edits_path: str, store_dir: str) -> St
     Edits that have no effect are added to ``refused_road_edits`` with a reason.
     """
     store = Store(spark, store_dir)
-    pending = _unapplied(store, read_parquet(spark, edits_path, "road_edits"), ROADS)
+    edits = read_parquet(spark, edits_path, "road_edits")
+    pending = _admit(store, edits, "road_edits", road_edits.target_road())
     if pending is None:
         return store
     roads, records, predictions = stored_tables(store).values()
@@ -212,6 +244,7 @@ def delete_predictions(spark: SparkSession, deletes_path: str, store_dir: str) -
     """
     store = Store(spark, store_dir)
     deletes = read_parquet(spark, deletes_path, "prediction_deletes")
+    _partition(store, PREDICTIONS)
     logged = store.read(PREDICTIONS.name).select("id")
     outcome = F.when(F.col("id").isNull(), "not_found").otherwise("deleted")
     report = (
@@ -238,15 +271,13 @@ def purge_predictions(
     Those without a logging time stay. The mark ``rows_purged`` tells how many went.
     """
     store = Store(spark, store_dir)
+    _partition(store, PREDICTIONS)
     logged = F.col("created_at")
     is_expired = logged.isNotNull() & (logged < time_literal(run_time - timedelta(days=days)))
     expired = store.read(PREDICTIONS.name).where(is_expired)
     purged, _ = run_together(spark, expired.count, partial(last_issued_id, store, PREDICTIONS))
-    store.rewrite(
-        PREDICTIONS.name,
-        affected=lambda rows: rows.where(is_expired),
-        change=lambda rows: rows.where(~is_expired),
-    )
+    if purged:
+        store.rewrite(PREDICTIONS.name, expired, lambda rows: rows.where(~is_expired))
     store.marks["rows_purged"] = purged
     log.info("purged %d predictions", purged)
     return store.commit()

@@ -1,6 +1,7 @@
 """Jobs that turn the counters' files into processed readings and features."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,6 +14,7 @@ from roadflow.operators.categories import Vocabulary, learn_road_codes
 from roadflow.session import run_together
 from roadflow.sources.counter_files import read_counter_files
 from roadflow.sources.csv_files import read_feed
+from roadflow.sources.datasets import read_dataset
 from roadflow.sources.store import FileFormat, Store
 from roadflow.sources.tables import small_table
 
@@ -36,13 +38,18 @@ def prepare_readings(
     processed_dir: str,
     multiline: bool = False,
     file_format: FileFormat = "csv",
+    time_formats: Sequence[str] = (),
+    extra_columns: Sequence[str] = (),
 ) -> Store:
     """Clean the counters' CSV feed and encode its levels.
 
     Publishes ``readings``, and as ``audit`` the number of rows that each step dropped. The audit is
-    observed while the readings are written, so the feed is read once.
+    observed while the readings are written, so the feed is read once. ``time_formats`` are Spark
+    datetime patterns to try after the ISO forms. ``extra_columns`` are further numeric columns of
+    the feed to keep; they become features.
     """
-    counted = cleaning.count_copies(read_feed(spark, feed_dir, multiline))
+    raw = read_feed(spark, feed_dir, multiline, extra_columns=extra_columns)
+    counted = cleaning.count_copies(raw, time_formats)
     audit = Observation()
     readings = cleaning.keep_processed(counted.observe(audit, *cleaning.audit_figures(counted)))
     output = Store(spark, processed_dir)
@@ -79,9 +86,10 @@ def build_feature_matrix(
 ) -> Store:
     """Build the features of every processed reading that has a full history.
 
-    Publishes ``matrix``, and the ``categories`` and ``road_codes`` that it was encoded with.
+    Publishes ``matrix``, and the ``categories`` and ``road_codes`` that it was encoded with. The
+    readings may also be plain CSV or Parquet files.
     """
-    readings = Store(spark, processed_dir).read_columnar("readings")
+    readings = read_dataset(spark, processed_dir, "readings")
     return save_feature_matrix(readings, features_dir, file_format)
 
 
@@ -91,18 +99,16 @@ def ordered_split(
     """Split the feature matrix in road and time order, for use by other tools.
 
     Publishes ``train_features``, ``train_labels``, ``test_features`` and ``test_labels``, which
-    have the keys and ``row_no`` in common. A side's two tables are columns of the same files.
+    have the keys and ``row_no`` in common.
     """
-    matrix = Store(spark, features_dir).read_columnar("matrix")
+    matrix = read_dataset(spark, features_dir, "matrix")
     numbered = splits.numbered_split(matrix, test_share)
     output = Store(spark, output_dir)
     for side in ("train", "test"):
         rows = numbered.where(F.col("split") == side).drop("split")
-        folder = output.new_folder(f"{side}_features")
-        rows.write.parquet(folder)
         labels = rows.select(*features.MATRIX_KEYS, features.LABEL, "row_no")
-        output.attach(f"{side}_features", folder, rows.drop(features.LABEL).schema)
-        output.attach(f"{side}_labels", folder, labels.schema)
+        inputs = rows.drop(features.LABEL)
+        output.replace_all({f"{side}_features": inputs, f"{side}_labels": labels})
     return output.commit()
 
 
@@ -127,6 +133,7 @@ def refresh_features(
             return output
         is_new = inserted.isNotNull() & (inserted >= time_literal(last_refresh))
         changes = output.replace("changes", features.affected_features(visible, is_new))
-        output.upsert("features", changes, ["id"])
+        output.partition("features", by="id")
+        output.upsert("features", changes.drop("change_type"), ["id"])
     output.marks["refreshed_at"] = as_of.isoformat()
     return output.commit()

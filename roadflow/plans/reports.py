@@ -12,6 +12,7 @@ from roadflow.operators.ranking import RECORD_ORDER
 from roadflow.plans.maintenance import stored_tables
 from roadflow.schemas import RECORDS
 from roadflow.session import run_together
+from roadflow.sources.datasets import read_dataset
 from roadflow.sources.store import Store, Transform
 
 log = logging.getLogger(__name__)
@@ -36,9 +37,9 @@ _EXPLORATION_TABLES: dict[str, Transform] = {
 def exploration_report(spark: SparkSession, processed_dir: str, report_dir: str) -> Store:
     """Publish the size and statistics of the processed readings, and a table for each chart.
 
-    The saved levels may be codes or names.
+    The readings may also be plain CSV or Parquet files, and their levels codes or names.
     """
-    readings = encode_level(Store(spark, processed_dir).read_columnar("readings"))
+    readings = encode_level(read_dataset(spark, processed_dir, "readings"))
     output = Store(spark, report_dir)
 
     def write(name: str, table: Transform) -> None:
@@ -88,5 +89,5 @@ def export_records(
     newest = matching.orderBy([F.desc(name) for name in RECORD_ORDER]).limit(limit)
     output = Store(spark, export_dir)
     output.replace("records", newest, "csv")
-    log.info("exported to %s", *output.paths("records"))
-    return output.commit()
+    log.info("exported to %s", output.commit().path("records"))
+    return output

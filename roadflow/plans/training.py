@@ -12,9 +12,11 @@ from roadflow.functions.levels import PROBABILITY_COLUMNS
 from roadflow.models import classifiers, forecasting, registry
 from roadflow.models.recurrent import RecurrentModel, fit_recurrent
 from roadflow.operators import evaluation
+from roadflow.operators.cleaning import encode_level
 from roadflow.operators.features import LABEL, feature_names, lag_name, sequence_windows
-from roadflow.operators.splits import Split, SplitOrder, hold_out
+from roadflow.operators.splits import TEST_SHARE, Split, SplitOrder, hold_out
 from roadflow.session import run_together
+from roadflow.sources.datasets import read_dataset
 from roadflow.sources.scratch import materialize
 from roadflow.sources.store import Store
 from roadflow.sources.tables import small_table
@@ -29,9 +31,36 @@ _SUMMARY = (
 )
 
 
-def read_split(spark: SparkSession, features_dir: str, by: SplitOrder = "road") -> Split:
-    """The saved feature matrix with its last fifth held out."""
-    return hold_out(Store(spark, features_dir).read_columnar("matrix"), by)
+def read_split(
+    spark: SparkSession,
+    features_dir: str,
+    by: SplitOrder = "road",
+    test_share: float = TEST_SHARE,
+    label_column: str = LABEL,
+) -> Split:
+    """A saved feature matrix, or plain files of one, with its last rows held out.
+
+    The label may hold level codes or names. Plain files without the matrix's keys are taken in
+    the order in which they are read.
+    """
+    matrix = read_dataset(spark, features_dir, "matrix")
+    if label_column != LABEL:
+        matrix = matrix.withColumn(LABEL, F.col(label_column)).drop(label_column)
+    if dict(matrix.dtypes).get(LABEL) == "string":
+        matrix = encode_level(matrix)
+    keys = {"road_id": F.lit(""), "seq": F.monotonically_increasing_id()}
+    absent = {name: key for name, key in keys.items() if name not in matrix.columns}
+    keyed = materialize(matrix.withColumns(absent), "matrix") if absent else matrix
+    return hold_out(keyed, by, test_share)
+
+
+def read_road_codes(spark: SparkSession, features_dir: str, matrix: DataFrame) -> DataFrame:
+    """The road codes that were saved with a matrix, or else those that its rows show."""
+    saved = Store(spark, features_dir)
+    if "road_codes" in saved:
+        return saved.read("road_codes")
+    code = F.col("road_id_enc") if "road_id_enc" in matrix.columns else F.lit(None)
+    return matrix.groupBy("road_id").agg(F.min(code.cast("long")).alias("road_id_enc")).dropna()
 
 
 def against_actual(scored: DataFrame) -> DataFrame:
@@ -49,11 +78,12 @@ def fit_and_save(
 ) -> dict[str, PipelineModel]:
     """Fit the named classifiers, or all, on the training rows and stage them in ``output``."""
     columns, label = feature_names(split.matrix), classifiers.level_label()
-    with classifiers.training_examples(split.train, split.train_rows, columns, label) as examples:
-        known = make_classifiers(split.train_rows)
-        chosen = {name: known[name] for name in known if not names or name in names}
-        if not chosen:
-            raise ValueError(f"none of {list(names)} is a model; choose from {list(known)}")
+    known = make_classifiers(max(split.train_rows, 1))
+    chosen = {name: known[name] for name in known if not names or name in names}
+    if not chosen:
+        raise ValueError(f"none of {list(names)} is a model; choose from {list(known)}")
+    rows, in_order = (split.train, split.train_rows), classifiers.draws_by_position(chosen.values())
+    with classifiers.training_examples(*rows, columns, label, in_order) as examples:
         fitted = classifiers.fit_classifiers(examples, chosen)
     registry.save_models(output, fitted, columns, road_codes)
     return fitted
@@ -80,17 +110,21 @@ def train_models(
     features_dir: str,
     models_dir: str,
     names: Sequence[str] = (),
+    test_share: float = TEST_SHARE,
+    label_column: str = LABEL,
     *,
     make_classifiers: classifiers.ClassifierFactory = classifiers.standard_classifiers,
 ) -> Store:
     """Fit all congestion classifiers, or those named, and save them with a default alias.
 
     Unknown names are ignored. Each model is read back, and the published ``training_summary`` tells
-    how well it fits the training rows and whether it still predicts what it did before saving.
+    how well it fits the training rows and whether it still predicts what it did before saving. The
+    matrix may also be plain CSV or Parquet files. Its last ``test_share`` is kept for evaluation.
     """
-    split = read_split(spark, features_dir)
-    road_codes = Store(spark, features_dir).read("road_codes")
     output = Store(spark, models_dir)
+    output.marks["split"] = {"test_share": test_share, "label_column": label_column}
+    split = read_split(spark, features_dir, **output.marks["split"])
+    road_codes = read_road_codes(spark, features_dir, split.matrix)
     fitted = fit_and_save(output, split, road_codes, names, make_classifiers)
     checks = [partial(_summarise, output, split, *model) for model in fitted.items()]
     output.replace("training_summary", small_table(spark, run_together(spark, *checks), _SUMMARY))
@@ -114,8 +148,8 @@ def evaluate_models(
     Publishes ``comparison``, ``confusion_matrices``, ``class_reports`` and the default model's
     ``top_features``.
     """
-    test_rows = read_split(spark, features_dir).test
     models = Store(spark, models_dir)
+    test_rows = read_split(spark, features_dir, **models.marks.get("split", {})).test
     saved = [name for name in names if registry.has_model(models, name)]
     skipped = [name for name in names if name not in saved]
     if not saved:
@@ -174,19 +208,26 @@ def forecast_vehicle_count(spark: SparkSession, features_dir: str, output_dir: s
 
 
 def train_recurrent_classifier(
-    spark: SparkSession, features_dir: str, output_dir: str, steps: int = 6, epochs: int = 10
+    spark: SparkSession,
+    features_dir: str,
+    output_dir: str,
+    steps: int = 6,
+    epochs: int = 10,
+    replicas: int = 8,
 ) -> Store:
     """Fit the recurrent network to predict a road's next level from its last few readings.
 
     Publishes the ``network``, its ``forecasts`` for the latest fifth of the readings, which it was
-    not fitted on, and their ``metrics``.
+    not fitted on, and their ``metrics``. The work is spread over ``replicas`` tasks, so raise that
+    number with the size of the data.
     """
     split = read_split(spark, features_dir, by="time")
     names = feature_names(split.matrix)
     sequences = sequence_windows(split.matrix, steps)
     output = Store(spark, output_dir)
     folder = output.new_folder("network")
-    fitted = fit_recurrent(sequences.where(~split.is_test), len(names), split.train_rows, epochs)
+    known = sequences.where(~split.is_test)
+    fitted = fit_recurrent(known, len(names), split.train_rows, epochs, replicas)
     fitted.save(spark, folder)
     registry.save_feature_list(spark, folder, names)
     scored = RecurrentModel.load(spark, folder).predict(sequences.where(split.is_test))

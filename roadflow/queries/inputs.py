@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators.cleaning import process_readings
+from roadflow.operators.splits import Split
 from roadflow.plans.preparation import build_feature_matrix
 from roadflow.plans.training import fit_and_save, read_split
 from roadflow.schemas import TableRules
@@ -47,12 +48,15 @@ def features_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def models_folder(
-    spark: SparkSession, features_dir: str, names: Sequence[str] = ("random_forest",)
+    spark: SparkSession,
+    features_dir: str,
+    names: Sequence[str] = ("random_forest",),
+    split: Split | None = None,
 ) -> str:
     """Freshly fitted models. The forest alone is the quickest way to a default model."""
     output = Store(spark, new_path(spark, "models"))
     road_codes = Store(spark, features_dir).read("road_codes")
-    fit_and_save(output, read_split(spark, features_dir), road_codes, names)
+    fit_and_save(output, split or read_split(spark, features_dir), road_codes, names)
     return output.commit().root
 
 

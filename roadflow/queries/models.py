@@ -27,8 +27,9 @@ def _requests_and_routes(data_dir: str) -> tuple[str, str]:
 def _held_out_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Fit and save one classifier, then predict the test rows with the reloaded model."""
     features = features_folder(spark, data_dir)
-    model = load_model(Store(spark, models_folder(spark, features, [name])), name)
-    return training.against_actual(model.predict(training.read_split(spark, features).test))
+    split = training.read_split(spark, features)
+    model = load_model(Store(spark, models_folder(spark, features, [name], split)), name)
+    return training.against_actual(model.predict(split.test))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

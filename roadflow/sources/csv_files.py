@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.functions.numbers import parse_whole_number
-from roadflow.schemas import RAW_READINGS, TEXT, TIME
+from roadflow.schemas import DOUBLE, RAW_READINGS, TEXT, TIME
 from roadflow.sources import files
 
 # The heading of each reading column in a feed file.
@@ -63,21 +63,27 @@ def _typed(cell: Column, kind: T.DataType) -> Column:
     return cell.try_cast(kind)
 
 
-def type_feed(cells: DataFrame) -> DataFrame:
+def type_feed(cells: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Give the feed columns that are present their declared names and types."""
     present = [field for field in RAW_READINGS if FEED_HEADINGS[field.name] in cells.columns]
     return cells.select(
-        [_typed(F.col(FEED_HEADINGS[f.name]), f.dataType).alias(f.name) for f in present]
+        *[_typed(F.col(FEED_HEADINGS[f.name]), f.dataType).alias(f.name) for f in present],
+        *[_typed(F.col(name), DOUBLE).alias(name) for name in extra_columns],
     )
 
 
 def read_feed(
-    spark: SparkSession, path: str, multiline: bool = False, missing_words: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    multiline: bool = False,
+    missing_words: Sequence[str] = (),
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Read feed files that share one header; columns that the header lacks are left out.
 
     Set ``multiline`` if quoted cells may hold line breaks. Otherwise large files are split.
-    Cells that equal one of ``missing_words`` become null.
+    Cells that equal one of ``missing_words`` become null. Of the columns beyond the feed's own,
+    the ``extra_columns`` are kept, as numbers.
     """
     files.require(spark, path, "counter feed")
     reader = spark.read.options(**reader_options(multiline))
@@ -85,4 +91,5 @@ def read_feed(
     if not set(headings) & set(FEED_HEADINGS.values()):
         raise ValueError(f"the counter feed at {path} has none of the feed's headings")
     cells = reader.csv(path, feed_schema(headings))
-    return type_feed(cells.replace(list(missing_words), None) if missing_words else cells)
+    cells = cells.replace(list(missing_words), None) if missing_words else cells
+    return type_feed(cells, extra_columns)

@@ -2,7 +2,6 @@
 
 import posixpath
 import uuid
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,9 +29,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def from_uri(uri: str) -> str:
-    """The :func:`qualified` form of a file URI that Spark reports."""
-    return unquote(uri).replace(":///", ":/", 1)
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -75,15 +75,45 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
-class TemporaryFolder:
-    """A folder with a new, unique name that goes away on :meth:`remove` or when Spark exits."""
+def move(spark: SparkSession, source: str, target: str, merge: bool) -> None:
+    """Rename a folder in a way that can be repeated after a stop, and that overwrites nothing.
+
+    If the target exists, the move counts as done, or with ``merge`` adds what the target lacks.
+    """
+    system, start = _locate(spark, source)
+
+    def rename(old: JavaObject, new: JavaObject) -> None:
+        if not system.exists(new):
+            system.mkdirs(new.getParent())
+            if not system.rename(old, new):
+                raise OSError(f"could not move {old} to {new}")
+        elif merge and system.isDirectory(old):
+            for child in (status.getPath() for status in system.listStatus(old)):
+                rename(child, new.suffix(f"/{child.getName()}"))
+
+    if system.exists(start):
+        rename(start, _locate(spark, target)[1])
+
+
+class OwnFolder:
+    """A path with a new, unique name, so that whatever is under it was put there by this run."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that goes away on :meth:`remove` or when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)

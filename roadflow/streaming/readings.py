@@ -2,24 +2,27 @@
 
 Each job works off the files that have arrived and stops, or with ``every`` keeps polling for more.
 No row is ever dropped for being late, so what must be remembered is kept in stored tables rather
-than behind a watermark.
+than behind a watermark. A batch reads and rewrites only the partitions of them that its rows name.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadflow.functions.times import time_literal
 from roadflow.operators import cleaning, histories
 from roadflow.operators.profiles import hourly_totals
-from roadflow.plans.maintenance import is_ahead, merge_record_edits
+from roadflow.plans.maintenance import merge_record_edits
 from roadflow.plans.preparation import audit_table
-from roadflow.schemas import RECORDS
 from roadflow.sources import csv_files
 from roadflow.sources.scratch import materialize
-from roadflow.sources.store import Store
-from roadflow.streaming.runner import arriving, run_into_store, source_options
+from roadflow.sources.store import Store, half_hours
+from roadflow.streaming.runner import (
+    BY_ROAD,
+    arriving,
+    require_id_order,
+    run_into_store,
+    source_options,
+)
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +30,11 @@ log = logging.getLogger(__name__)
 def _append_new_readings(store: Store, raw: DataFrame) -> None:
     """Stage the processed readings of a batch that the table lacks, and the batch's audit."""
     counted = materialize(cleaning.count_copies(raw), "counted-readings")
-    span = F.array(F.min("ts"), F.max("ts")).alias("span")
-    audit = counted.agg(*cleaning.audit_figures(counted), span).first().asDict()
-    first, last = audit.pop("span")
+    audit = counted.agg(*cleaning.audit_figures(counted)).first().asDict()
     fresh = cleaning.keep_processed(counted)
-    if "readings" in store and first is not None:
-        # The time range reaches the scan, so old files are not read for a batch of recent times.
-        in_span = F.col("ts").between(time_literal(first), time_literal(last))
-        fresh = fresh.join(store.read("readings").where(in_span), fresh.columns, "left_anti")
+    if "readings" in store:
+        store.partition("readings", by=half_hours("ts"))
+        fresh = fresh.join(store.read_around("readings", fresh), fresh.columns, "left_anti")
     added = store.append("readings", fresh).count()
     audit |= {"repeated": audit["repeated"] + audit["rows_out"] - added, "rows_out": added}
     log.info("cleaning audit: %s", audit)
@@ -67,6 +67,7 @@ def stream_hourly_profile(
     """
 
     def upsert(store: Store, changed: DataFrame) -> None:
+        store.partition("hourly_profile", BY_ROAD)
         store.upsert("hourly_profile", changed, ["road_id", "hour_of_day"])
 
     totals = hourly_totals(arriving(spark, records_dir, "traffic_records"))
@@ -79,7 +80,8 @@ def stream_road_state(
     """Keep ``road_state`` current: each road's latest reading and last twelve counts, by time."""
 
     def upsert(store: Store, batch: DataFrame) -> None:
-        changed = histories.merge_road_states(batch, store.find("road_state"))
+        store.partition("road_state", BY_ROAD)
+        changed = histories.merge_road_states(batch, store.find_around("road_state", batch))
         store.upsert("road_state", changed, ["road_id"])
 
     records = arriving(spark, records_dir, "traffic_records")
@@ -91,14 +93,18 @@ def stream_history(
 ) -> Store:
     """Append each arriving record to ``histories`` with its road's last twelve counts.
 
-    Records must arrive in ``id`` order. One that is out of time order is flagged as late.
+    Deliveries must arrive in ``id`` order, or the job fails. A record that is out of time order is
+    flagged as late.
     """
 
     def attach(store: Store, batch: DataFrame) -> None:
-        written = store.append("histories", histories.with_history(batch, store.find("carried")))
+        require_id_order(store, "histories", batch)
+        store.partition("carried", BY_ROAD)
+        carried = store.find_around("carried", batch)
+        written = store.append("histories", histories.with_history(batch, carried))
         store.upsert("carried", histories.carried_state(written), ["road_id"])
 
-    records = arriving(spark, records_dir, "traffic_records")
+    records = arriving(spark, records_dir, "traffic_records", ordered=True)
     counts = records.select("id", "road_id", "ts", "vehicle_count")
     return run_into_store(counts, output_dir, "histories", attach, every)
 
@@ -108,16 +114,8 @@ def stream_record_edits(
 ) -> Store:
     """Merge corrections and deletions into the stored readings as they arrive.
 
-    Edits must arrive in ``edit_id`` order. Those that do not, and those that have no effect, are
-    added to ``refused_record_edits`` with a reason.
+    Deliveries should arrive in ``edit_id`` order. An edit that a later one of the same record has
+    overtaken, and any that has no effect, is added to ``refused_record_edits`` with a reason.
     """
-
-    def merge(store: Store, batch: DataFrame) -> None:
-        overtaken = batch.where(~is_ahead(store, RECORDS))
-        if not overtaken.isEmpty():
-            refused = overtaken.withColumn("reason", F.lit("out_of_order"))
-            store.append("refused_record_edits", refused)
-        merge_record_edits(store, batch)
-
-    edits = arriving(spark, edits_dir, "record_edits")
-    return run_into_store(edits, store_dir, "record_edits", merge, every)
+    edits = arriving(spark, edits_dir, "record_edits", ordered=True)
+    return run_into_store(edits, store_dir, "record_edits", merge_record_edits, every)

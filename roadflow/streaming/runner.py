@@ -8,6 +8,7 @@ the store is skipped, so a restart loses and repeats nothing.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.schemas import TABLES
 from roadflow.sources import files, scratch
@@ -16,19 +17,39 @@ from roadflow.sources.store import Store
 # If set, a backlog is worked off and committed in batches of this size, oldest files first.
 MAX_BATCH_BYTES_SETTING = "spark.roadflow.maxBatchBytes"
 
+# Spark would ignore a file that is a week older than the newest, as one moved in can be.
+_NEVER_EXPIRE = {"maxFileAge": "100000d"}
 
-def source_options(spark: SparkSession, inbox_dir: str) -> dict[str, str]:
+# Per-road state is partitioned by this once it is large.
+BY_ROAD = "hash(road_id)"
+
+
+def source_options(spark: SparkSession, inbox_dir: str, ordered: bool = False) -> dict[str, str]:
+    """Options for a file stream. If the order of rows matters, a backlog is never cut, because the
+    files of one delivery may hold its rows in any order.
+    """
     files.require(spark, inbox_dir, "inbox")
     limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, None)
-    return {"maxBytesPerTrigger": limit} if limit else {}
+    return _NEVER_EXPIRE | ({"maxBytesPerTrigger": limit} if limit and not ordered else {})
 
 
-def arriving(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
+def arriving(spark: SparkSession, inbox_dir: str, table: str, ordered: bool = False) -> DataFrame:
     """Rows of the named table, as Parquet files of them arrive in a folder."""
-    reader = spark.readStream.options(**source_options(spark, inbox_dir))
+    reader = spark.readStream.options(**source_options(spark, inbox_dir, ordered))
     return reader.schema(TABLES[table]).parquet(inbox_dir)
 
 
+def require_id_order(store: Store, name: str, batch: DataFrame) -> None:
+    """Fail, rather than give wrong histories, if a batch has an id that was due earlier."""
+    mark = f"last_record/{name}"
+    first, last = batch.agg(F.min("id"), F.max("id")).first()
+    if last is None:
+        return
+    if mark in store.marks and first <= store.marks[mark]:
+        raise ValueError(f"records must arrive in id order: {first} came after {store.marks[mark]}")
+    store.marks[mark] = last
+
+
 def run_into_store(
     stream: DataFrame,
     store_dir: str,
@@ -38,16 +59,14 @@ def run_into_store(
     output_mode: str = "append",
 ) -> Store:
     """Work off what has arrived and return, or keep polling at an interval such as "1 minute"."""
-    spark = stream.sparkSession
-    mark = f"last_batch/{name}"
+    store, mark = Store(stream.sparkSession, store_dir), f"last_batch/{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        store = Store(spark, store_dir)
-        if number <= store.marks.get(mark, -1):
+        if number <= store.refresh().marks.get(mark, -1):
             # Spark's own state for a replayed batch is complete only once its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch.scope(spark):
+        with scratch.scope(store.spark):
             stage_batch(store, batch)
         store.marks[mark] = number
         store.commit()
@@ -55,4 +74,4 @@ def run_into_store(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     timed.start(checkpointLocation=f"{store_dir}/_checkpoints/{name}").awaitTermination()
-    return Store(spark, store_dir)
+    return store.refresh()

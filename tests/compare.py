@@ -1,14 +1,18 @@
 """Comparing results without regard to row order, and running SQL over a folder of tables."""
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadflow.schemas import TABLES
+from roadflow.sources.store import Store
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -62,3 +66,22 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     found, expected = actual.toArrow(), run_sql(sql, data_dir)
     assert _described(found.schema) == _described(expected.schema), (found.schema, expected.schema)
     assert_rows(found, rows_of(expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def state_reads() -> Iterator[dict[str, int]]:
+    """How many rows a job last read of each table whose scan had a partition filter."""
+    reads, read_around = {}, Store.read_around
+
+    def watched(store: Store, name: str, rows: DataFrame) -> DataFrame:
+        found = read_around(store, name, rows)
+        if re.search(r"PartitionFilters: \[[^]]*part#", plan_of(found)):
+            reads[name] = found.count()
+        return found
+
+    with patch.object(Store, "read_around", watched):
+        yield reads

@@ -145,7 +145,7 @@ def test_an_export_is_one_file_with_the_newest_record_first(spark, tmp_path):
     store = make_store(spark, tmp_path, traffic_records=[record(n) for n in (2, 9, 4, 7)])
     reports.export_records(spark, store, str(tmp_path / "export"))
     export = reports.export_records(spark, store, str(tmp_path / "export"), end=str(at(7)), limit=2)
-    (folder,) = export.paths("records")
+    folder = export.path("records")
     (path,) = Path(folder.removeprefix("file:")).glob("*.csv")
     assert [line.split(",")[0] for line in path.read_text().splitlines()] == ["id", "7", "4"]
 

@@ -46,7 +46,7 @@ def test_every_line_of_a_dirty_feed_is_accounted_for(spark, tmp_path):
             (at(22), 320, 1, "None"),
         ],
     )
-    (folder,) = output.paths("readings")
+    folder = output.path("readings")
     for path in Path(folder.removeprefix("file:")).glob("*.csv"):
         assert path.read_text().startswith("ts,road_id,")
 
@@ -68,6 +68,20 @@ def test_a_feed_without_some_columns_replaces_the_last_and_still_gets_features(s
     assert_rows(matrix.select("seq", "vehicle_count_lag_12"), [(13, 0), (14, 1)])
 
 
+def test_a_second_run_leaves_one_plain_copy_that_the_next_job_accepts(spark, tmp_path):
+    lines = [f"007,{at(n):%d/%m/%Y %H.%M},{n},Low,{n / 2},x" for n in range(14)]
+    feed, plain = tmp_path / "feed.csv", f"{tmp_path}/processed/readings"
+    header = "road_id,timestamp,vehicle_count,congestion_level,battery,firmware"
+    feed.write_text("\n".join([header, *lines]))
+    options = {"time_formats": ["dd/MM/yyyy HH.mm"], "extra_columns": ["battery"]}
+    for _ in range(2):
+        prepare_readings(spark, str(feed), f"{tmp_path}/processed", **options)
+    assert spark.read.csv(plain, header=True).count() == len(lines)
+    matrix = build_feature_matrix(spark, plain, str(tmp_path / "features")).read("matrix")
+    expected = [("007", at(n), n / 2) for n in (12, 13)]
+    assert_rows(matrix.select("road_id", "ts", "battery"), expected)
+
+
 def test_features_need_processed_readings(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="readings not found"):
         build_feature_matrix(spark, str(tmp_path / "processed"), str(tmp_path / "features"))

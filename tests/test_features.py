@@ -81,10 +81,9 @@ def test_encodings_come_from_all_readings_and_tell_spellings_apart(matrix):
     assert_rows(found, [("R99", 13, 1, 1, 0), ("R99", 14, 1, 1, 0)])
 
 
-def test_free_text_in_a_category_is_refused(spark):
-    readings = spark.range(categories.MAX_INDICATORS + 1)
-    with pytest.raises(ValueError, match="different values"):
-        categories.Vocabulary.learn(readings.select(F.hex("id").alias("special_events")))
+def test_every_value_of_a_category_gets_an_indicator_however_many_there_are(spark):
+    readings = spark.range(5_001).select(F.hex("id").alias("special_events"))
+    assert len(categories.Vocabulary.learn(readings).indicators()) == 5_001
 
 
 def test_the_label_is_never_among_the_features(spark, matrix, tmp_path):
@@ -93,7 +92,7 @@ def test_the_label_is_never_among_the_features(spark, matrix, tmp_path):
     sides = ordered_split(spark, saved.commit().root, str(tmp_path / "split"))
     assert features.LABEL not in features.feature_names(matrix)
     for side, seq in (("train", 13), ("test", 14)):
-        assert features.LABEL not in sides.read(f"{side}_features").columns
+        assert features.LABEL not in spark.read.parquet(f"{sides.root}/{side}_features").columns
         assert_rows(sides.read(f"{side}_features").select("vehicle_count"), [(COUNTS[seq - 1],)])
         assert_rows(sides.read(f"{side}_labels"), [("R99", seq, at(seq - 1), 0, seq - 12)])
 

@@ -86,6 +86,28 @@ def test_a_record_is_corrected_then_deleted_and_its_id_is_not_reused(spark, tmp_
     assert_rows(store.read("refused_record_edits").select("edit_id", "reason"), [(2, "refused")])
 
 
+def test_lower_edits_in_a_later_log_are_applied_or_refused_with_a_reason(spark, tmp_path):
+    rows = {"roads": map(road, "AB"), "traffic_records": map(record, (1, 2))}
+    folder, count = make_store(spark, tmp_path, **rows), {"set_fields": ["vehicle_count"]}
+    record_logs = [
+        [edit(5, "update", record_id=1, vehicle_count=5, **count)],
+        [edit(3, "update", record_id=1, vehicle_count=3, **count), edit(4, "delete", record_id=2)],
+    ]
+    road_logs = [
+        [edit(5, "update", road_id="A", capacity=5)],
+        [edit(3, "update", road_id="A", capacity=3), edit(4, "delete", road_id="B")],
+    ]
+    for number in (0, 1, 1):
+        path = write_table(tmp_path, "record_edits", record_logs[number])
+        maintenance.apply_record_edits(spark, path, folder)
+        path = write_table(tmp_path, "road_edits", road_logs[number])
+        store = maintenance.apply_road_edits(spark, path, folder)
+    assert_rows(store.read("traffic_records").select("id", "vehicle_count"), [(1, 5)])
+    assert_rows(store.read("roads").select("road_id", "capacity"), [("A", 5)])
+    for refused in ("refused_record_edits", "refused_road_edits"):
+        assert_rows(store.read(refused).select("edit_id", "reason"), [(3, "out_of_order")])
+
+
 def test_road_edits_are_applied_once_and_a_road_in_use_stays(spark, tmp_path):
     folder = make_store(spark, tmp_path, roads=[road("A")], predictions=[prediction(1)])
     log = [
@@ -134,8 +156,8 @@ def test_purging_from_the_command_line_keeps_the_row_at_the_cut_off(spark, tmp_p
     for purged in (1, 0):
         main(["purge_predictions", "--store-dir", folder, "--run-time", str(NOW), "--days", "7"])
         assert Store(spark, folder).marks["rows_purged"] == purged
-    assert_rows(Store(spark, folder).read("predictions").select("id"), [(1,), (2,)])
-    assert f"predictions\t{folder}/predictions/" in capsys.readouterr().out
+    assert_rows(spark.read.parquet(f"{folder}/predictions").select("id"), [(1,), (2,)])
+    assert f"predictions\t{folder}/predictions\n" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

@@ -25,12 +25,12 @@ from roadflow.queries.preparation_sql import CLEANING_AUDIT
 from roadflow.queries.streams_sql import STREAM_HISTORY
 from roadflow.schemas import PREDICTIONS, ROADS
 from roadflow.sources.replay import Inbox, replay
-from roadflow.sources.store import Store
+from roadflow.sources.store import PARTITION_BYTES_SETTING, Store
 from roadflow.sources.tables import load, table_path
 from roadflow.streaming import predictions
 from roadflow.streaming.runner import arriving
 from tests.builders import at, write_table
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_rows, rows_of, run_sql, state_reads
 
 
 def small_classifiers(train_rows):
@@ -72,6 +72,7 @@ def test_the_production_settings():
     forest, regression = chosen["random_forest"], chosen["logistic"].getStages()[-1].inner
     assert (regression.getMaxIter(), regression.getRegParam()) == (500, 0.001)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 12, 42)
+    assert forest.getMinWeightFractionPerNode() == 0
     assert [
         (b.trees, b.depth, b.learning_rate, b.row_fraction, b.feature_fraction, b.seed)
         for b in (chosen["boosted_trees"], chosen["subsampled_boosting"])
@@ -131,6 +132,20 @@ def test_a_subset_is_trained_without_one_level_and_missing_models_are_skipped(sp
     assert report.read("top_features").isEmpty()
 
 
+def test_a_plain_file_trains_and_a_refitted_subset_leaves_the_default_alone(spark, tmp_path):
+    plain, models = tmp_path / "features.csv", str(tmp_path / "models")
+    lines = [f"{n % 90},{LEVELS[n % 90 // 30]}" for n in range(200)]
+    plain.write_text("\n".join(["load,jam", *lines]))
+    options = {"test_share": 0.1, "label_column": "jam", "make_classifiers": small_classifiers}
+    for name in ("random_forest", "logistic"):
+        saved = training.train_models(spark, str(plain), models, [name], **options)
+    assert registry.default_name(saved) == "random_forest"
+    report = training.evaluate_models(spark, str(plain), models, str(tmp_path / "report"))
+    assert_rows(report.read("comparison").select("test_rows", "accuracy"), [(20, 1.0)] * 2)
+    scored = scoring.batch_predict(spark, str(plain), models, str(tmp_path / "out")).read("scored")
+    assert scored.where("jam = predicted_congestion").count() >= 190
+
+
 def test_scoring_needs_a_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="train_models"):
         scoring.score_requests(spark, "requests", "routes", str(tmp_path), str(tmp_path / "out"))
@@ -197,14 +212,17 @@ def test_requests_are_logged_once_under_consecutive_ids(spark, models, odd_dir):
     assert_rows(log, rows_of(run_sql(expected, odd_dir)))
 
 
-def test_a_redelivered_stream_scores_like_a_batch(spark, models, model, odd_dir, tmp_path):
+def test_a_redelivered_stream_scores_like_a_batch(spark, models, model, odd_dir, tmp_path, setting):
+    setting(PARTITION_BYTES_SETTING, 3_000)
     requests = load(spark, odd_dir, "scoring_requests")
     inbox = Inbox(requests, F.col("request_id"))
     store = store_folder(spark, odd_dir, ROADS)
     inputs = table_path(odd_dir, "alternate_routes"), models.root, store
     job = partial(predictions.stream_scoring, spark, inbox.folder, *inputs, str(tmp_path))
     inbox.deliver(2)
-    output = replay(job, inbox)
+    with state_reads() as reads:
+        output = replay(job, inbox)
+    assert reads["log"] < output.read("log").count()
     accepted, set_aside = triage(requests, load(spark, odd_dir, "roads"))
     routes = load(spark, odd_dir, "alternate_routes")
     at_once = log_entries(accepted, model, routes, F.col("received_at"))

@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.features import with_own_capacity
 from roadflow.queries import analytics, features, monitoring, preparation
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.compare import plan_of
 
 
 def shuffles(rows):

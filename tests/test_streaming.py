@@ -1,15 +1,17 @@
 """Streams lose and repeat nothing, wherever they are stopped."""
 
+import os
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadflow.sources.csv_files import write_feed
+from roadflow.sources.store import PARTITION_BYTES_SETTING
 from roadflow.streaming import predictions, readings
 from roadflow.streaming.runner import MAX_BATCH_BYTES_SETTING
 from tests.builders import at, make_store, prediction, raw_reading, record, table, write_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, state_reads
 from tests.faults import stop_after_commit, stop_before_commit
 
 DELIVERIES = [
@@ -53,6 +55,50 @@ def test_late_records_in_a_backlog_find_their_place_batch_by_batch(spark, tmp_pa
     assert_rows(output.read("road_state").select("id", "recent_counts"), [(4, [20, 10, 30, 45])])
 
 
+def test_a_file_counts_however_old_it_is(spark, tmp_path):
+    folders = str(tmp_path / "inbox"), str(tmp_path / "output")
+    for number, rows in enumerate(DELIVERIES):
+        path = write_table(tmp_path / "inbox", "traffic_records", rows, f"delivery-{number}")
+        if number:
+            os.utime(path, (10**9, 10**9))
+        output = readings.stream_hourly_profile(spark, *folders)
+    assert_rows(output.read("hourly_profile"), [("A", 0, 4, 0, 26.3, 50.0)])
+
+
+def test_a_delivery_of_several_files_is_never_cut_and_disorder_fails(spark, tmp_path, setting):
+    setting(MAX_BATCH_BYTES_SETTING, 1)
+    inbox = tmp_path / "inbox"
+    run = partial(readings.stream_history, spark, str(inbox), str(tmp_path / "output"))
+    for name, ids in {"odd": (1, 3), "even": (2, 4)}.items():
+        write_table(inbox, "traffic_records", [record(n, vehicle_count=n) for n in ids], name)
+    histories = run().read("histories").select("id", "recent_counts")
+    assert_rows(histories, [(n, list(range(1, n))) for n in range(1, 5)])
+    write_table(inbox, "traffic_records", [record(0)], "overdue")
+    with pytest.raises(StreamingQueryException, match="in id order"):
+        run()
+
+
+def test_a_batch_reads_only_the_partitions_that_it_names(spark, tmp_path, setting):
+    setting(PARTITION_BYTES_SETTING, 1)
+    store = make_store(spark, tmp_path, traffic_records=map(record, range(4)))
+    feed, logged, recorded, edits = (tmp_path / name for name in "abcd")
+
+    def deliver_and_run(name, numbers):
+        write_feed(table(spark, "raw_readings", map(raw_reading, numbers)), str(feed))
+        write_table(logged, "predictions", map(prediction, numbers[1:]), name)
+        write_table(recorded, "traffic_records", map(record, numbers), name)
+        log = [{"edit_id": 9 + n - len(numbers), "record_id": n, "op": "update"} for n in numbers]
+        write_table(edits, "record_edits", log, name)
+        readings.stream_prepare_readings(spark, str(feed), f"{tmp_path}/processed")
+        predictions.stream_prediction_outcomes(spark, str(logged), str(recorded), f"{tmp_path}/out")
+        readings.stream_record_edits(spark, str(edits), store)
+
+    deliver_and_run("all", range(4))
+    with state_reads() as reads:
+        deliver_and_run("one", [2])
+    assert reads == dict.fromkeys(["readings", "matches", "outcomes", "traffic_records"], 1)
+
+
 def test_a_reading_that_is_sent_again_later_is_dropped_and_counted(spark, tmp_path):
     feed = str(tmp_path / "feed")
     again = raw_reading(0, ts="2025-01-06T00:00")
