@@ -69,6 +69,14 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch.new_path(rows.sparkSession, label))
 
 
+def join_back(rows: DataFrame, found: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join what was found out about the documents to them.
+
+    That side grows with the corpus, so it is never broadcast and the plan is alike at every size.
+    """
+    return rows.join(found.hint("merge"), key, how)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc`` and a ``key`` that only rows with the same id and text share.
 

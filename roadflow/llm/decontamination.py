@@ -22,6 +22,7 @@ from roadflow.llm.arrays import to_lists
 from roadflow.llm.corpus import (
     Columns,
     flat_map,
+    join_back,
     keyed,
     text_columns,
     unpacked,
@@ -78,7 +79,7 @@ def with_contamination(
         findings = write_table(_findings(probes, _occurrences(probes, prefixes)), path)
     n_words, n_hit = F.col("n_words"), F.col("n_hit")
     return unpacked(
-        rows.join(findings, "key"),
+        join_back(rows, findings, "key"),
         {
             "n_words": n_words,
             "n_hit": n_hit,

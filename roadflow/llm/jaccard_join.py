@@ -38,6 +38,7 @@ from roadflow.llm.components import connected_components
 from roadflow.llm.corpus import (
     Columns,
     flat_map,
+    join_back,
     map_buckets,
     map_groups,
     numbered,
@@ -94,7 +95,7 @@ def with_similarity_groups(
         found = work_table(_search(rows, routes, shingle_words, min_percent), "links")
         groups = write_table(_groups(sets, found), path)
     return unpacked(
-        rows.join(groups, "digest", "left"),
+        join_back(rows, groups, "digest", "left"),
         {
             "n_shingles": F.col("size"),
             "component_id": F.coalesce("first.doc_id", "doc.doc_id"),
@@ -174,8 +175,7 @@ def _search(rows: DataFrame, routes: DataFrame, width: int, percent: int) -> Dat
 
     blocks = F.col("place.blocks")
     tiles = (
-        rows.select("row", "doc.text")
-        .join(routes, "row")
+        join_back(rows.select("row", "doc.text"), routes, "row")
         .withColumns(text_columns(rows.sparkSession, F.col("text"), pack, "shingles binary"))
         .select("*", F.posexplode("places").alias("earlier", "place"))
         .withColumn("block", F.pmod(F.xxhash64("row"), blocks))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import from_lists, merge_spans, offsets_of, owners, to_lists
-from roadflow.llm.corpus import Columns, arrow_schema, limit_batches, to_batch, unpacked
+from roadflow.llm.corpus import Columns, arrow_schema, join_back, limit_batches, to_batch, unpacked
 from roadflow.llm.texts import Texts
 
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start int, end int>>, kept_bytes binary"
@@ -31,7 +31,7 @@ def without_spans(
     results = {name: result[name] for name in schema.names}
     if as_text:
         results["kept_text"] = results.pop("kept_bytes").cast("string")
-    return unpacked(rows.join(by_row, "row", "left"), results)
+    return unpacked(join_back(rows, by_row, "row", "left"), results)
 
 
 def _cut(texts: Texts, found: pa.Array, min_bytes: int) -> Columns:
