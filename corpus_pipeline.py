@@ -65,9 +65,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``doc_id``, token ``ids`` and ``n_tokens`` of each document; a null text has no ids."""
-    encoded = bpe.with_token_ids(docs, tokenizer_path(BYTE_TOKENIZER))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Each document's ``doc_id``, token ``ids``, ``n_tokens``, and the ``text`` they decode to.
+
+    A null text has no ids and decodes to an empty one.
+    """
+    tokenizer = tokenizer_path(BYTE_TOKENIZER)
+    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs, tokenizer), tokenizer)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return decoded.select("doc_id", "ids", n_tokens, F.col("decoded").alias("text"))
 
 
 STAGES = [
