@@ -116,7 +116,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives, and describe each record as it is read back."""
     folder = scratch.new_path(spark, "archives")
     warc.write_warc(load(spark, data_dir, "pages"), folder, UNKNOWN_CAPTURE_TIME)
-    return warc.read_warc(spark, folder).drop("url", "payload")
+    return warc.read_warc(spark, folder).drop("url", "payload", "file")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import queries
 from roadflow.llm.pii import DisclosureRules, sanitize
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.corpora import ODD_DOCS, documents, in_order, prose
 
 PATTERNS = {
@@ -102,6 +102,11 @@ def test_very_long_runs_and_very_many_matches(spark):
     )
 
 
+def test_the_result_takes_no_shuffle_and_no_python(spark):
+    plan = plan_of(sanitize(documents(spark, in_order(["jo@example.org", "clean"]))))
+    assert not re.search("Exchange|Python|Arrow", plan)
+
+
 def test_the_query_reports_the_sample_documents(spark, data_dir, sample_docs):
     def summary(spans):
         spelt = ",".join(":".join(map(str, span.values())) for span in spans)

@@ -57,6 +57,13 @@ def test_empty_tables_and_clashing_names(spark, name):
     assert_rows(found.toArrow().select(WORKING_NAMES), [("mine",) * len(WORKING_NAMES)] * 3)
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_table_of_nothing_but_nulls_keeps_its_rows(spark, name):
+    docs = small_table(spark, [(None, None, None)] * 2, "doc_id long, text string, lang string")
+    first, second = OPERATORS[name](docs).drop(*docs.columns, "component_id").collect()
+    assert first == second and None not in tuple(first)
+
+
 def whole_rows(docs):
     for at, text in docs:
         yield at, text, None, "web", None if text is None else len(text), "mine", 7
