@@ -5,17 +5,16 @@ from typing import Self
 
 import numpy as np
 
-from roadflow.llm.arrays import offsets_of, ranges, run_offsets
+from roadflow.llm.arrays import offsets_of, ranges, scramble
 
 # A rule costs two symbols and a length, so a rarer pair would save nothing.
 _MIN_PAIR_COUNT = 5
-# One pass replaces all pairs that are at least this fraction as frequent as the first.
-_BAND = 1 / 16
+# Each pass replaces the pairs down to this fraction of the count that the one before went down to.
+_BAND = 1 / 8
 # Once the rarest pairs are taken, a pass that shortens the sequence by less is the last.
 _MIN_GAIN = 0.02
 
-_TABLE_BITS = 17
-_HASH_FACTOR = 0x9E3779B97F4A7C15
+_MIN_TABLE_BITS = 10
 
 
 def symbol_type(vocabulary_size: int) -> np.dtype:
@@ -40,16 +39,16 @@ class Grammar:
         kind = symbol_type(vocabulary_size)
         sequence, rules = ids.astype(kind), np.empty((0, 2), kind)
         lengths = np.ones(vocabulary_size, "<u4")
+        least = len(sequence)
         while len(sequence) > _MIN_PAIR_COUNT:
-            pairs = _pairs(sequence)
-            chosen, is_rarest = _frequent(pairs, room=np.iinfo(kind).max + 1 - len(lengths))
-            if not len(chosen):
-                break
-            shorter, added = _replace(sequence, pairs, chosen, len(lengths))
+            table = _PairTable(sequence)
+            least = max(min(least, table.counts.max()) * _BAND, _MIN_PAIR_COUNT)
+            chosen = table.frequent(least)[: np.iinfo(kind).max + 1 - len(lengths)]
+            shorter, added = _replace(sequence, *table.occurrences(chosen), len(lengths))
             rules = np.concatenate([rules, added])
             lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=lengths.dtype)])
             gain, sequence = 1 - len(shorter) / len(sequence), shorter
-            if is_rarest and gain < _MIN_GAIN:
+            if least == _MIN_PAIR_COUNT and gain < _MIN_GAIN:
                 break
         return cls(vocabulary_size, rules, lengths[vocabulary_size:], sequence)
 
@@ -78,50 +77,55 @@ class Grammar:
         return ids
 
 
-def _pairs(sequence: np.ndarray) -> np.ndarray:
-    """Each symbol with its successor, as one number of twice the width."""
-    wide = f"<u{2 * sequence.itemsize}"
-    return np.ndarray(len(sequence) - 1, wide, sequence, strides=sequence.itemsize).copy()
+class _PairTable:
+    """The counts of neighbouring pairs, in a hash table with room for one pair per slot.
 
+    A slot goes to the last pair that lands in it, and so mostly to its most frequent one. The
+    others wait for a later pass, which hashes differently.
+    """
 
-def _frequent(pairs: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
-    """The pairs for one pass, most frequent first, and whether they reach down to the rarest."""
-    in_order = np.sort(pairs)
-    # Each pair is left once for every occurrence from the least count that matters on.
-    surplus = in_order[_MIN_PAIR_COUNT - 1 :]
-    surplus = surplus[surplus == in_order[: len(surplus)]]
-    runs = run_offsets(surplus)
-    counts = np.diff(runs) + _MIN_PAIR_COUNT - 1
-    least = counts.max(initial=0) * _BAND
-    best = np.argsort(-counts, kind="stable")[: min(np.count_nonzero(counts >= least), room)]
-    return surplus[runs[best]], least <= _MIN_PAIR_COUNT
+    def __init__(self, sequence: np.ndarray) -> None:
+        wide = np.dtype(f"<u{2 * sequence.itemsize}")
+        pairs = np.ndarray(len(sequence) - 1, wide, sequence, strides=sequence.itemsize).copy()
+        bits = max(len(pairs).bit_length() - 1, _MIN_TABLE_BITS)
+        factor = scramble(np.array([len(pairs)])).astype(wide) | 1
+        slots = (pairs * factor >> 8 * wide.itemsize - bits).astype(np.intp)
+        held = np.empty(1 << bits, wide)
+        held[slots] = pairs
+        # Slot 0 takes the pairs that have to wait.
+        slots *= held.take(slots) == pairs
+        self._slots, self.counts = slots, np.bincount(slots)
+        self.counts[0] = 0
+
+    def frequent(self, least: float) -> np.ndarray:
+        """The slots with at least this count, most frequent first."""
+        slots = np.flatnonzero(self.counts >= least)
+        return slots[np.argsort(-self.counts[slots], kind="stable")]
+
+    def occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pairs of the chosen slots stand, and their ranks among those from 1."""
+        by_slot = np.zeros(len(self.counts), np.min_scalar_type(len(chosen)))
+        by_slot[chosen] = np.arange(1, len(chosen) + 1)
+        ranks = by_slot.take(self._slots)
+        at = np.flatnonzero(ranks > 0)
+        return at, ranks.take(at).astype(np.intp)
 
 
 def _replace(
-    sequence: np.ndarray, pairs: np.ndarray, chosen: np.ndarray, next_symbol: int
+    sequence: np.ndarray, at: np.ndarray, ranks: np.ndarray, next_symbol: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence with new symbols for the chosen pairs, and the rules of those symbols."""
-    bits = 8 * pairs.itemsize
-
-    def slots(keys: np.ndarray) -> np.ndarray:
-        return keys * pairs.dtype.type(_HASH_FACTOR >> 64 - bits | 1) >> bits - _TABLE_BITS
-
-    # Of two pairs with one slot, the rarer one waits for the next pass.
-    table = np.zeros(1 << _TABLE_BITS, np.int32)
-    table[slots(chosen)[::-1]] = np.arange(len(chosen))[::-1]
-    ranks = table.take(slots(pairs))
-    at = np.flatnonzero(chosen.take(ranks) == pairs)
-    ranks = ranks[at]
-
+    """The sequence with new symbols for the pairs ``at`` these places, and the symbols' rules."""
     # Where occurrences overlap, the more frequent pair wins; in a run of one symbol, every other.
     order = 2 * ranks + (at & 1)
-    overlaps = np.diff(at) == 1
+    apart = np.diff(at) > 1
     wins = np.ones(len(at), bool)
-    wins[1:] &= ~overlaps | (order[1:] < order[:-1])
-    wins[:-1] &= ~overlaps | (order[:-1] < order[1:])
-    at, ranks = at[wins], ranks[wins]
+    wins[1:] &= apart | (order[1:] < order[:-1])
+    wins[:-1] &= apart | (order[:-1] < order[1:])
+    at, ranks = at.compress(wins), ranks.compress(wins)
 
-    is_used = np.bincount(ranks, minlength=len(chosen)) > 0
+    examples = np.full(ranks.max(initial=0) + 1, -1)
+    examples[ranks] = at
+    is_used = examples >= 0
     replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
     replaced[at], stays[at + 1] = (next_symbol + np.cumsum(is_used) - 1)[ranks], False
-    return replaced.compress(stays), chosen[is_used].view(sequence.dtype).reshape(-1, 2)
+    return replaced.compress(stays), sequence[examples[is_used, None] + [0, 1]]
