@@ -52,7 +52,7 @@ class PerWorker(Generic[Built]):
 
 
 class PieceCache:
-    """Remembers the ids of the pieces met first, and so of the frequent ones, up to a fixed size."""
+    """The ids of the pieces met first, and so of the frequent ones, up to a fixed size."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
         self._encode = encode
@@ -71,4 +71,6 @@ class PieceCache:
         if self._pieces.nbytes + unseen.nbytes + known_ids.nbytes <= _CACHE_BYTES:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, unseen]), known_ids
         ids, offsets = from_lists(known_ids.take(places).take(coded.indices))
+        # Arrow would hold on to its hash tables' memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return ids.to_numpy(), offsets
