@@ -7,6 +7,8 @@ tells by how much. Let P(e) be the share of all words that stand near entity e.
 
 A term that discloses too large a share of an entity is replaced by the most specific of its
 generalisations that does not, or is removed if they all do.
+
+The corpus is only scanned. Just word counts and the texts with entities are written and shuffled.
 """
 
 from dataclasses import dataclass
@@ -57,14 +59,16 @@ def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame
     rules = rules or DisclosureRules()
     spark, rows = docs.sparkSession, keyed(docs)
     text = F.make_valid_utf8(F.coalesce("doc.text", F.lit("")))
-    texts = rows.select("key", text.alias("text"))
+    texts = rows.withColumn("text", text)
     path = scratch.new_path(spark, "personal-data")
     with scratch.scope(spark):
         holders = work_table(_holders(texts), "entity-holders")
         contexts = work_table(_contexts(holders, rules), "contexts")
         revealing = work_table(_revealing_forms(texts, contexts, rules), "revealing-forms")
         replacements = work_table(_replacements(contexts, revealing, rules), "replacements")
-        found = write_table(_spans(holders, replacements), path)
+        found = holders.select("doc", "key").join(_spans(holders, replacements), "key")
+        changed = write_table(found.drop("key"), path)
+    untouched = rows.where(F.size(entities(text)) == 0).select("doc")
     spans = F.coalesce("spans", F.array())
     counts = {
         f"n_{name}": F.size(spans) - F.size(F.array_remove(spans["kind"], place)).cast("long")
@@ -80,7 +84,8 @@ def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame
     )
     sanitized = F.when(F.size(spans) > 0, _rewritten(text, spans)).otherwise(text)
     return unpacked(
-        rows.join(found, "key", "left"), {**counts, "spans": named, "sanitized_text": sanitized}
+        changed.unionByName(untouched, allowMissingColumns=True),
+        {**counts, "spans": named, "sanitized_text": sanitized},
     )
 
 
@@ -102,10 +107,11 @@ def _forms(term: Column, rules: DisclosureRules) -> Column:
 
 
 def _holders(texts: DataFrame) -> DataFrame:
-    """The texts that have entities, as those ``entities`` and the ``gaps`` around them."""
+    """The rows that have entities, with those ``entities`` and the ``gaps`` around them."""
     # Unlike a filter on the size, a generator does not make Spark search every text twice.
     if_any = F.filter(F.array(entities(F.col("text"))), lambda found: F.size(found) > 0)
     return texts.select("*", F.explode(if_any).alias("entities")).select(
+        "doc",
         "key",
         F.xxhash64("text").alias("text_hash"),
         "entities",

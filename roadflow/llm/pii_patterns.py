@@ -101,6 +101,9 @@ class Kind(NamedTuple):
     is_valid: Callable[[Column], Column]
 
 
+# No kind matches a text without one of these characters.
+_ANY_HINT = "[0-9@]"
+
 # Look-behinds and possessive repeats change no match. They keep Java's matcher from taking
 # quadratic time or overflowing its stack on very long runs.
 KINDS = (
@@ -129,7 +132,7 @@ def entities(text: Column) -> Column:
     The kind is a place in ``KINDS``. The entity is a hash that all spellings of a value share.
     """
 
-    def of_kind(place: int, kind: Kind) -> Column:
+    def of_kind(text: Column, place: int, kind: Kind) -> Column:
         found = matches(F.when(text.rlike(kind.hint), text).otherwise(""), kind.pattern)
         return F.transform(
             F.filter(found, lambda match: kind.is_valid(kind.normal_form(match["value"]))),
@@ -141,4 +144,7 @@ def entities(text: Column) -> Column:
             ),
         )
 
-    return F.sort_array(F.concat(*[of_kind(place, kind) for place, kind in enumerate(KINDS)]))
+    def of_all_kinds(text: Column) -> Column:
+        return F.sort_array(F.concat(*[of_kind(text, *kind) for kind in enumerate(KINDS)]))
+
+    return bind(F.when(text.rlike(_ANY_HINT), text).otherwise(""), of_all_kinds)
