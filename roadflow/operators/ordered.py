@@ -33,11 +33,12 @@ _SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
 
 
-def _sample_cuts(keys: DataFrame, group: Sequence[str], order: Sequence[str]) -> pa.Table:
+def _sample_cuts(
+    keys: DataFrame, group: Sequence[str], order: Sequence[str], total: int
+) -> pa.Table:
     """The sort keys at which a new block starts."""
     conf = keys.sparkSession.conf
     blocks = min(_BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
-    total = keys.count()
     block_rows = max(int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS))), total // blocks)
     if total <= block_rows:
         return to_arrow_schema(keys.schema).empty_table()
@@ -82,15 +83,23 @@ class OrderedRows:
     _in_cut_group: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], key: str | None = None) -> Self:
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        key: str | None = None,
+        row_count: int | None = None,
+    ) -> Self:
         """Order ``rows`` ascending within each value of ``key``, or as a whole without one.
 
         The key must not be null and the order must have no ties. The key and order columns are
         scanned more than once, so materialize an input that is costly to compute. Do so too after
         a join on the key, or Spark would keep all blocks of a group in that join's partition.
+        A known ``row_count`` saves one of those scans; it only sizes the blocks.
         """
         group = (key,) if key else ()
-        cuts = _sample_cuts(rows.select(*group, *order), group, order)
+        total = rows.count() if row_count is None else row_count
+        cuts = _sample_cuts(rows.select(*group, *order), group, order, total)
         in_cut_group = F.col(key).isin(cuts[key].unique().to_pylist()) if key else F.lit(True)
         sort_key = F.when(in_cut_group, F.struct(*group, *order))
         blocked = with_range_number(rows, _BLOCK, sort_key, cuts)

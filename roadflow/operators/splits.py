@@ -64,7 +64,7 @@ def hold_out(matrix: DataFrame, by: SplitOrder = "road", test_share: float = TES
     test_rows = _test_size(total, test_share)
     if test_rows == 0:
         return Split(matrix, F.lit(False), total, 0)
-    boundary = OrderedRows.of(keys, order).at(total - test_rows + 1)
+    boundary = OrderedRows.of(keys, order, row_count=total).at(total - test_rows + 1)
     (as_text,) = boundary.select([F.col(name).cast("string") for name in order]).collect()
     first_test = [F.lit(as_text[f.name]).cast(f.dataType).alias(f.name) for f in keys.schema]
     return Split(matrix, F.struct(*order) >= F.struct(first_test), total - test_rows, test_rows)
@@ -79,8 +79,9 @@ def numbered_split(matrix: DataFrame, test_share: float = TEST_SHARE) -> DataFra
         F.count("*").alias("road_rows"), F.min("seq").alias("first_seq")
     )
     roads = materialize(per_road, "road-sizes")
-    total = roads.agg(F.sum("road_rows")).first()[0] or 0
-    offsets = OrderedRows.of(roads, ["road_id"]).sum_before("rows_before", F.col("road_rows")).rows
+    road_count, total = roads.agg(F.count("*"), F.coalesce(F.sum("road_rows"), F.lit(0))).first()
+    in_order = OrderedRows.of(roads, ["road_id"], row_count=road_count)
+    offsets = in_order.sum_before("rows_before", F.col("road_rows")).rows
     row_no = F.col("rows_before") + F.col("seq") - F.col("first_seq") + 1
     return matrix.join(offsets, "road_id").select(
         *matrix.columns,

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadflow.operators.features import with_own_capacity
@@ -36,6 +37,20 @@ def test_all_lags_and_rolling_statistics_share_one_shuffle_and_sort(spark, data_
     assert (shuffles(built), plan.count("Sort ["), plan.count("Window [")) == (1, 1, 1)
 
 
+@pytest.mark.parametrize(
+    ("query", "scans_and_shuffles"),
+    # Histories read two tables, and each scan of the requests also shuffles to drop repeats.
+    [(features.lag_rolling_features, (2, 3)), (features.attach_request_history, (4, 5))],
+)
+def test_cut_roads_cost_one_more_scan_and_a_shuffle_of_their_tails(
+    spark, data_dir, tiny_blocks, query, scans_and_shuffles
+):
+    built = query(spark, data_dir)
+    plan = plan_of(built)
+    assert (plan.count("FileScan"), shuffles(built)) == scans_and_shuffles
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 def test_latest_rows_per_road_are_chosen_before_the_shuffle(spark, data_dir):
     for query in (analytics.route_advice, analytics.prediction_history):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, data_dir)))
