@@ -160,7 +160,7 @@ def _sample_splitters(texts: DataFrame, width: int, bucket_suffixes: int) -> np.
     size = sample.count()
     per_partition = size // shuffle_partitions(texts.sparkSession)
     stride = max(min(bucket_suffixes // one_in, per_partition), size // _MAX_SPLITTERS) + 1
-    ranked = OrderedRows.of(sample, ["key"]).numbered("rank").rows
+    ranked = OrderedRows.of(sample, ["key"], row_count=size).numbered("rank").rows
     keys = ranked.where(F.col("rank") % stride == 0).select("key").toArrow()["key"].to_pylist()
     return np.frombuffer(b"".join(sorted(keys)), np.uint8).reshape(-1, width + _POSITION_BYTES)
 
