@@ -4,13 +4,16 @@
 2. Inverting all shingles gives each its number of holders and its *leader*, the first of them.
 3. Two similar sets share one of the rarest shingles of each. So a set joins the *neighbourhood* of
    every leader of its rarest shingles. Most sets have only unique ones there, and are done.
-4. A neighbourhood is cut into blocks of bounded size. For each pair of blocks, a task indexes one
+4. Sets of one size that differ only in shingles that no other set has are a *family*, like the
+   pages of one template. They overlap alike with every set, so one of them is searched for all.
+5. A neighbourhood is cut into blocks of bounded size. For each pair of blocks, a task indexes one
    and searches it for the sets of the other with DivideSkip. Sets that meet in several
    neighbourhoods are compared only in the first.
-5. Tasks return link counts and a spanning forest, never pairs, and the forests are merged.
+6. Tasks return link counts and a spanning forest, never pairs, and the forests are merged.
 
-Shingles are compared by 64-bit hash. Exact copies cost nothing extra. Distinct near copies of one
-text cost time in the square of their number, spread over tasks, as every link is counted.
+Shingles are compared by 64-bit hash. Exact copies and the members of a family cost no search. Every
+link is counted, so the families of one text take time in the square of their number, over many
+tasks.
 """
 
 from collections.abc import Iterator
@@ -62,6 +65,9 @@ _HOME_POSTINGS = 4
 
 _BLOCK_SHINGLES = 500_000
 
+# What the sets of a family have in common; ``mark`` is a hash of their ``shared`` shingles.
+_FAMILY = ["size", "shared", "mark", "leaders"]
+
 _DEALT = "bucket int, base long, is_surplus boolean, postings binary"
 _LISTS = "shingle long, rows array<long>, is_whole boolean"
 
@@ -91,9 +97,11 @@ def with_similarity_groups(
     with scratch.scope(spark):
         sets = work_table(_distinct_sets(rows), "sets")
         lists = work_table(_shared_lists(rows, shingle_words), "inverted-lists")
-        routes = work_table(_routes(sets, _rarities(lists), min_percent, block_sets), "routes")
+        candidates = work_table(_candidates(sets, _rarities(lists), min_percent), "candidates")
+        families = work_table(_families(candidates, min_percent), "families")
+        routes = work_table(_routes(families, block_sets), "routes")
         found = work_table(_search(rows, routes, shingle_words, min_percent), "links")
-        groups = write_table(_groups(sets, found), path)
+        groups = write_table(_groups(sets, _linked_sets(candidates, families, found)), path)
     return unpacked(
         join_back(rows, groups, "digest", "left"),
         {
@@ -139,24 +147,43 @@ def _rarities(lists: DataFrame) -> DataFrame:
     return (
         lists.where("is_whole")
         .unionByName(completed)
-        .select(F.explode("rows").alias("row"), "holders", "leader")
+        .select(F.explode("rows").alias("row"), "holders", "leader", "shingle")
         .groupBy("row", "holders", "leader")
-        .agg(F.count("*").alias("shingles"))
+        .agg(F.count("*").alias("shingles"), F.bit_xor(F.xxhash64("shingle")).alias("mark"))
     )
 
 
-def _routes(sets: DataFrame, rarities: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """For each set that can have a link, its neighbourhoods and how many blocks each has."""
+def _candidates(sets: DataFrame, rarities: DataFrame, percent: int) -> DataFrame:
+    """The sets that can have a link, with the ``leaders`` of their rarest shingles."""
     commonest_first = Window.partitionBy("row").orderBy(F.desc("holders"), F.desc("leader"))
     # A shingle can be the rarest of a sufficient overlap only if enough others are no rarer.
-    members = work_table(
+    leader = F.when(100 * F.col("no_rarer") >= percent * F.col("size"), F.col("leader"))
+    return (
         rarities.join(sets.select("row", "size", "copies"), "row")
         .withColumn("no_rarer", F.sum("shingles").over(commonest_first))
-        .where(100 * F.col("no_rarer") >= percent * F.col("size"))
-        .select("leader", "row", "size", "copies")
-        .distinct(),
-        "members",
+        .groupBy("row", "size", "copies")
+        .agg(
+            F.sum("shingles").alias("shared"),
+            F.bit_xor("mark").alias("mark"),
+            F.sort_array(F.collect_set(leader)).alias("leaders"),
+        )
+        .where(F.size("leaders") > 0)
+    )
+
+
+def _families(candidates: DataFrame, percent: int) -> DataFrame:
+    """The ``row`` that stands for each family, and whether its sets link with one another."""
+    shared, size = F.col("shared"), F.col("size")
+    return (
+        candidates.groupBy(_FAMILY)
+        .agg(F.min("row").alias("row"), F.sum("copies").alias("copies"))
+        .withColumn("is_clique", 100 * shared >= percent * (2 * size - shared))
     )
+
+
+def _routes(families: DataFrame, block_sets: int) -> DataFrame:
+    """For each family that has neighbours, its neighbourhoods and how many blocks each has."""
+    members = families.select(F.explode("leaders").alias("leader"), "row", "size", "copies")
     count = F.count("*")
     blocks = F.least(count, F.ceil(F.greatest(count / block_sets, F.sum("size") / _BLOCK_SHINGLES)))
     sizes = members.groupBy("leader").agg(count.alias("members"), blocks.alias("blocks"))
@@ -196,18 +223,35 @@ def _search(rows: DataFrame, routes: DataFrame, width: int, percent: int) -> Dat
     )
 
 
-def _groups(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """For each set's ``digest``, the ``links`` of one of its rows and its component's ``first``."""
+def _linked_sets(candidates: DataFrame, families: DataFrame, found: DataFrame) -> DataFrame:
+    """For each set that links with another, its component's ``root`` and its ``links`` to them."""
     edges = found.where(F.col("reached") < F.col("row")).select("row", "reached")
     roots = connected_components(edges.toDF("node", "parent")).toDF("row", "root")
-    placed = work_table(
-        sets.join(roots, "row", "left")
-        .join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+    outward = found.groupBy("row").agg(F.sum("links").alias("outward"))
+    linked_families = (
+        families.join(roots, "row", "left")
+        .join(outward, "row", "left")
+        .where(F.col("is_clique") | F.col("outward").isNotNull())
         .select(
+            *_FAMILY,
+            "outward",
+            F.coalesce("root", "row").alias("root"),
+            F.when(F.col("is_clique"), F.col("copies")).alias("clique_rows"),
+        )
+    )
+    links = F.zeroifnull("outward") + F.zeroifnull(F.col("clique_rows") - F.col("copies"))
+    linked = candidates.join(work_table(linked_families, "linked-families"), _FAMILY)
+    return linked.select("row", "root", links.alias("links"))
+
+
+def _groups(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """For each set's ``digest``, the ``links`` of one of its rows and its component's ``first``."""
+    placed = work_table(
+        sets.join(linked, "row", "left").select(
             "digest",
             "first",
             F.coalesce("root", "row").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
         ),
         "placed-sets",
     )
