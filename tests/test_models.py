@@ -67,7 +67,7 @@ def assert_likeliest(row, code, tolerance):
     assert 0 <= min(chances) and chances[code] == max(chances)
 
 
-def test_the_production_settings():
+def test_the_production_settings(spark):
     chosen = standard_classifiers(1_000)
     forest, regression = chosen["random_forest"], chosen["logistic"].getStages()[-1].inner
     assert (regression.getMaxIter(), regression.getRegParam()) == (500, 0.001)
