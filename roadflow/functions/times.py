@@ -6,7 +6,7 @@ session's zone and would move a time that falls in a daylight-saving gap, so non
 
 import math
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import MAXYEAR, MINYEAR, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ HOURS_PER_DAY = 24
 
 # Counters are meant to report every half hour.
 READING_INTERVAL_SECONDS = 1800
+SLOTS_PER_DAY = 2 * HOURS_PER_DAY
 
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
 
@@ -26,17 +27,20 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
+def _parse_pattern(text: Column, pattern: str) -> Column:
+    options = {"timestampNTZFormat": pattern, "sep": "\x1f", "quote": ""}
+    parsed = F.from_csv(text, "ts timestamp_ntz", options)["ts"]
+    # The CSV parser stops at a line break, and a pattern also admits year 0 and signed years.
+    return F.when(~text.rlike(r"\p{Cntrl}") & F.year(parsed).between(MINYEAR, MAXYEAR), parsed)
+
+
 def parse_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
     """Read ``yyyy-MM-dd HH:mm[:ss]``, with a space or a ``T``; unreadable text gives null.
 
     ``other_formats`` are Spark datetime patterns to try next.
     """
     iso = F.when(text.rlike(_ISO_TIME), text.try_cast(TIME))
-    others = [
-        F.from_csv(text, "ts timestamp_ntz", {"timestampNTZFormat": pattern, "sep": "\x1f"})["ts"]
-        for pattern in other_formats
-    ]
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *[_parse_pattern(text, pattern) for pattern in other_formats])
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -63,6 +67,11 @@ def half_hour(ts: Column) -> Column:
     return ts.cast("date").cast(TIME) + F.make_dt_interval(hours=F.hour(ts), mins=minutes)
 
 
+def slots_later(ts: Column, slots: Column) -> Column:
+    """The wall-clock time a number of half-hours later."""
+    return ts + F.make_dt_interval(mins=F.lit(30)) * slots
+
+
 def day_name(weekday: Column) -> Column:
     """The English name of a weekday number, where Monday is 0."""
     return F.lit(list(DAY_NAMES))[weekday]

@@ -45,6 +45,14 @@ def test_other_time_formats_are_tried_after_iso(apply):
     assert parsed == [datetime(2025, 3, 9, 2, 30)] * 2 + [None] * 2
 
 
+def test_a_time_must_be_exactly_in_its_format(apply):
+    wrapped = [form.format("09/03/2025 02:30") for form in ('"{}"', " {}", "{} ", "{}\n", "{}:00")]
+    misspelt = ["9/3/2025 02:30", "09/03/25 02:30", "09/03/0000 02:30", "09/03/+12025 02:30"]
+    texts = [*wrapped, *misspelt, "09/03/2025 24:00", "2025-03-09", ""]
+    parsed = apply(lambda text: times.parse_time(text, ["dd/MM/yyyy HH:mm"]), "string", texts)
+    assert parsed == [None] * len(texts)
+
+
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
