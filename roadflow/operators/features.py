@@ -21,7 +21,7 @@ from roadflow.functions.traffic import (
 from roadflow.operators.categories import Vocabulary, with_road_codes
 from roadflow.operators.ordered import OrderedRows
 from roadflow.operators.ranking import RECORD_ORDER, newest_per_group
-from roadflow.schemas import STANDARD_CAPACITY
+from roadflow.schemas import RAW_READINGS, STANDARD_CAPACITY
 from roadflow.sources.scratch import materialize
 
 LAGS = (1, 2, 3, 6, 12)
@@ -202,8 +202,13 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
 
 
 def _in_road_order(readings: DataFrame) -> OrderedRows:
-    """Processed readings by road and time. They have no id, so their other columns break ties."""
-    others = [name for name in readings.columns if name not in ("road_id", "ts")]
+    """Processed readings by road and time.
+
+    They have no id, so their other columns break ties: the feed's own in the feed's order, however
+    a file arranges them, and then any others.
+    """
+    columns = dict.fromkeys([*RAW_READINGS.names, *readings.columns])
+    others = [n for n in columns if n in readings.columns and n not in ("road_id", "ts")]
     return OrderedRows.of(readings, ["ts", *others], key="road_id")
 
 

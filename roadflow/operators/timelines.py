@@ -1,10 +1,15 @@
-"""Stretches of a road's timeline: interruptions of its readings, and jams."""
+"""A road's timeline: interruptions of its readings, a regular grid for them, and jams."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadflow.functions.levels import HIGH
-from roadflow.functions.times import READING_INTERVAL_SECONDS, half_hour, seconds_between
+from roadflow.functions.levels import HIGH, LEVELS
+from roadflow.functions.times import (
+    READING_INTERVAL_SECONDS,
+    half_hour,
+    seconds_between,
+    slots_later,
+)
 from roadflow.operators.ordered import OrderedRows
 from roadflow.operators.ranking import RECORD_ORDER
 
@@ -33,6 +38,49 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def resample_readings(readings: DataFrame, max_gap_slots: int = 3) -> DataFrame:
+    """Processed readings on the half-hour grid: one row per road and ``slot_start``.
+
+    A slot has the mean count and speed of its readings and their most frequent level, the highest
+    on ties. Up to ``max_gap_slots`` empty slots in a row are bridged by linear interpolation, with
+    a ``reading_count`` of 0 and no level. Longer gaps get no rows. The window runs over slots, so
+    it sees at most 48 rows per road and day, however dense the road is.
+    """
+    if max_gap_slots < 0:
+        raise ValueError("the longest gap to bridge cannot be negative")
+    measures, level = ("vehicle_count", "average_speed"), F.col("congestion_level")
+    votes = [
+        F.struct(F.count_if(level == code).alias("votes"), F.lit(code).alias("code"))
+        for code in range(len(LEVELS))
+    ]
+    slots = readings.groupBy("road_id", half_hour(F.col("ts")).alias("slot_start")).agg(
+        F.count("*").alias("reading_count"),
+        *[F.avg(name).alias(name) for name in measures],
+        F.greatest(*votes)["code"].alias("congestion_level"),
+    )
+    start, step, span = F.col("slot_start"), F.col("step"), F.col("span")
+    in_order = Window.partitionBy("road_id").orderBy(start)
+    distance = seconds_between(start, F.col("next.slot_start")) / READING_INTERVAL_SECONDS
+    bridged = F.when(distance <= max_gap_slots + 1, distance).otherwise(1)
+    grid = (
+        slots.withColumn("next", F.lead(F.struct(start, *measures)).over(in_order))
+        .withColumn("span", bridged.cast("int"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
+    )
+
+    def interpolated(name: str) -> Column:
+        rise = (F.col("next")[name] - F.col(name)) * (step / span)
+        return F.when(step == 0, F.col(name)).otherwise(F.col(name) + rise).alias(name)
+
+    return grid.select(
+        "road_id",
+        slots_later(start, step).alias("slot_start"),
+        F.when(step == 0, F.col("reading_count")).otherwise(0).alias("reading_count"),
+        *map(interpolated, measures),
+        F.when(step == 0, level).alias("congestion_level"),
+    )
+
+
 def congestion_episodes(
     records: DataFrame, max_gap_seconds: int = READING_INTERVAL_SECONDS
 ) -> DataFrame:

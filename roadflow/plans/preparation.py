@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import time_literal
-from roadflow.operators import cleaning, features, splits
+from roadflow.operators import cleaning, features, splits, timelines
 from roadflow.operators.categories import Vocabulary, learn_road_codes
+from roadflow.schemas import DOUBLE, INT
 from roadflow.session import run_together
 from roadflow.sources.counter_files import read_counter_files
 from roadflow.sources.csv_files import read_feed
-from roadflow.sources.datasets import read_dataset
+from roadflow.sources.datasets import read_dataset, read_plain_csv
+from roadflow.sources.scratch import materialize
 from roadflow.sources.store import FileFormat, Store
 from roadflow.sources.tables import small_table
 
@@ -49,15 +51,21 @@ def prepare_readings(
     the feed to keep; they become features.
     """
     raw = read_feed(spark, feed_dir, multiline, extra_columns=extra_columns)
+    output = Store(spark, processed_dir)
+    _stage_processed(output, raw, time_formats, file_format)
+    return output.commit()
+
+
+def _stage_processed(
+    output: Store, raw: DataFrame, time_formats: Sequence[str], file_format: FileFormat
+) -> None:
     counted = cleaning.count_copies(raw, time_formats)
     audit = Observation()
     readings = cleaning.keep_processed(counted.observe(audit, *cleaning.audit_figures(counted)))
-    output = Store(spark, processed_dir)
     output.replace("readings", readings, file_format)
     figures = audit.get
     log.info("cleaning audit: %s", figures)
-    output.replace("audit", audit_table(spark, figures))
-    return output.commit()
+    output.replace("audit", audit_table(output.spark, figures))
 
 
 def audit_table(spark: SparkSession, figures: dict[str, int]) -> DataFrame:
@@ -93,6 +101,43 @@ def build_feature_matrix(
     return save_feature_matrix(readings, features_dir, file_format)
 
 
+def counter_files_to_features(
+    spark: SparkSession,
+    files_dir: str,
+    processed_dir: str,
+    features_dir: str,
+    time_formats: Sequence[str] = (),
+    extra_columns: Sequence[str] = (),
+) -> Store:
+    """Take portable counters' CSV files, whose headers differ, through cleaning to features.
+
+    ``processed_dir`` gets the ``readings`` as CSV, their ``audit`` and the ``rejected_lines``. The
+    ``matrix`` in ``features_dir`` is built from those CSV files alone. ``time_formats`` are Spark
+    datetime patterns to try after the ISO forms. ``extra_columns`` are further numeric columns that
+    become features; they are 0 in a file that lacks them.
+    """
+    imported = read_counter_files(spark, files_dir, extra_columns=extra_columns)
+    processed = Store(spark, processed_dir)
+    _stage_processed(processed, imported.readings.drop("file_name"), time_formats, "csv")
+    processed.replace("rejected_lines", imported.rejected)
+    types = {features.LABEL: INT} | dict.fromkeys(extra_columns, DOUBLE)
+    readings = read_plain_csv(spark, processed.commit().path("readings"), types)
+    return save_feature_matrix(materialize(readings, "readings"), features_dir, "csv")
+
+
+def resample_readings(
+    spark: SparkSession, processed_dir: str, output_dir: str, max_gap_slots: int = 3
+) -> Store:
+    """Put the processed readings on the half-hour grid, published as ``slots``.
+
+    Readings that share a slot are merged, and gaps of up to ``max_gap_slots`` are bridged.
+    """
+    readings = cleaning.encode_level(read_dataset(spark, processed_dir, "readings", once=True))
+    output = Store(spark, output_dir)
+    output.replace("slots", timelines.resample_readings(readings, max_gap_slots))
+    return output.commit()
+
+
 def ordered_split(
     spark: SparkSession, features_dir: str, output_dir: str, test_share: float = splits.TEST_SHARE
 ) -> Store:

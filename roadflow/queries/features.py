@@ -12,6 +12,7 @@ from roadflow.operators import categories, features, requests, splits
 from roadflow.operators.features import LABEL, MATRIX_KEYS
 from roadflow.plans import preparation
 from roadflow.queries.inputs import (
+    counter_files_folder,
     features_folder,
     processed,
     processed_folder,
@@ -45,12 +46,31 @@ def _saved(name: str, rows: DataFrame) -> DataFrame:
     return output.commit().read(name)
 
 
+def _regular_columns(matrix: DataFrame, *extra_columns: str) -> DataFrame:
+    """A matrix with the indicators of exactly the regular words, whether seen or not."""
+    unseen = {name: F.lit(0) for name in _regular_features() if name not in matrix.columns}
+    wanted = [*MATRIX_KEYS, LABEL, *_regular_features(), *extra_columns]
+    return matrix.withColumns(unseen).select(wanted)
+
+
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix as read back from its CSV files, with the indicators of regular words."""
     readings, output = processed_folder(spark, data_dir), new_path(spark, "features")
     matrix = preparation.build_feature_matrix(spark, readings, output).read("matrix")
-    unseen = {name: F.lit(0) for name in _regular_features() if name not in matrix.columns}
-    return matrix.withColumns(unseen).select(*MATRIX_KEYS, LABEL, *_regular_features())
+    return _regular_columns(matrix)
+
+
+def counter_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix of the portable counters' files, with their battery level as a feature."""
+    output = preparation.counter_files_to_features(
+        spark,
+        counter_files_folder(spark, data_dir),
+        new_path(spark, "processed"),
+        new_path(spark, "features"),
+        time_formats=["dd/MM/yyyy HH:mm"],
+        extra_columns=["battery_pct"],
+    )
+    return _regular_columns(output.read("matrix"), "battery_pct")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from roadflow.plans.preparation import build_feature_matrix
 from roadflow.plans.training import fit_and_save, read_split
 from roadflow.schemas import TableRules
 from roadflow.sources.csv_files import write_feed
+from roadflow.sources.replay import unpack_files
 from roadflow.sources.scratch import materialize, new_path
 from roadflow.sources.store import Store
 from roadflow.sources.tables import load, table_path
@@ -36,6 +37,13 @@ def feed_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def counter_files_folder(spark: SparkSession, data_dir: str) -> str:
+    """The archived files of the portable counters, as the folder in which they were dropped."""
+    folder = new_path(spark, "counter-files")
+    unpack_files(load(spark, data_dir, "feed_files"), folder)
+    return folder
+
+
 def processed_folder(spark: SparkSession, data_dir: str) -> str:
     output = Store(spark, new_path(spark, "processed"))
     output.replace("readings", processed(spark, data_dir))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import cleaning
+from roadflow.operators import cleaning, timelines
 from roadflow.plans import preparation
-from roadflow.queries.inputs import feed_folder, processed
-from roadflow.sources.replay import unpack_files
+from roadflow.queries.inputs import counter_files_folder, feed_folder, processed
 from roadflow.sources.scratch import new_path
 from roadflow.sources.tables import load
 
@@ -23,8 +22,7 @@ def prepare_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in the portable counters' files, typed and with the name of their file."""
-    folder = new_path(spark, "counter-files")
-    unpack_files(load(spark, data_dir, "feed_files"), folder)
+    folder = counter_files_folder(spark, data_dir)
     imported = preparation.import_counter_files(spark, folder, new_path(spark, "imported"))
     return imported.read("readings").withColumn("file_name", F.url_decode("file_name"))
 
@@ -73,3 +71,8 @@ def label_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw reading with a usable level where one is given or follows from the count."""
     labelled = cleaning.label_by_rule(_raw(spark, data_dir))
     return labelled.select("ts", "road_id", "vehicle_count", "congestion_level", "label_source")
+
+
+def resample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed readings on the half-hour grid, with gaps of up to three slots bridged."""
+    return timelines.resample_readings(processed(spark, data_dir))

@@ -76,3 +76,29 @@ SELECT ts, road_id, vehicle_count,
             ELSE 'none' END AS label_source
 FROM raw_readings r
 """
+
+RESAMPLE_READINGS = f"""
+WITH voted AS (
+    SELECT *, time_bucket(INTERVAL 30 MINUTE, ts) AS slot_start,
+           count(*) OVER (PARTITION BY road_id, slot_start, congestion_level) AS votes
+    FROM ({PREPARE_READINGS})
+),
+slots AS MATERIALIZED (
+    SELECT road_id, slot_start, count(*) AS reading_count, avg(vehicle_count) AS vehicle_count,
+           avg(average_speed) AS average_speed,
+           last(congestion_level ORDER BY votes, congestion_level) AS congestion_level
+    FROM voted GROUP BY road_id, slot_start
+),
+bridges AS (
+    SELECT a, b, date_diff('minute', a.slot_start, b.slot_start) // 30 AS span,
+           unnest(range(1, span)) AS step
+    FROM slots a ASOF JOIN slots b ON a.road_id = b.road_id AND a.slot_start < b.slot_start
+    WHERE span <= 4
+)
+SELECT * FROM slots
+UNION ALL
+SELECT a.road_id, a.slot_start + INTERVAL 30 MINUTE * step, 0,
+       a.vehicle_count + (b.vehicle_count - a.vehicle_count) * step / span,
+       a.average_speed + (b.average_speed - a.average_speed) * step / span, NULL
+FROM bridges
+"""

@@ -4,7 +4,7 @@ Spark's CSV reader applies one column order to all files. Here the files are rea
 lets Spark split a large file, and each line is joined to the column positions of its file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,41 +63,50 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(lines.where(F.col("line") != ""), "counter-lines")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file: where its header is, how wide it is and the index of each known column."""
+def _headers(lines: DataFrame, wanted: Iterable[str]) -> DataFrame:
+    """Per file: where its header is, how wide it is and the index of each wanted heading, or -1."""
+    indexes = [(F.array_position("headings", heading) - 1).cast("int") for heading in wanted]
     first = lines.groupBy("file_name").agg(F.min(F.struct("place", "line")).alias("first"))
     return first.withColumn("headings", _split_cells(F.col("first.line"))).select(
         "file_name",
         F.col("first.place").alias("header_place"),
         F.size("headings").alias("width"),
-        *[
-            (F.array_position("headings", heading) - 1).cast("int").alias(f"{name}_index")
-            for name, heading in FEED_HEADINGS.items()
-        ],
+        F.array(indexes).alias("indexes"),
     )
 
 
 def read_counter_files(
-    spark: SparkSession, folder: str, missing_words: Sequence[str] = MISSING_WORDS
+    spark: SparkSession,
+    folder: str,
+    missing_words: Sequence[str] = MISSING_WORDS,
+    extra_columns: Sequence[str] = (),
 ) -> CounterFiles:
     """Read a folder of UTF-8 files into one table of raw readings with their ``file_name``.
 
     Columns are matched by heading. Absent columns, the cells that a short line lacks, missing-value
-    words and unreadable numbers become null. Nothing is trimmed.
+    words and unreadable numbers become null. Nothing is trimmed. Of the columns beyond the feed's
+    own, the ``extra_columns`` are kept as numbers, and are 0 in a file whose header lacks them.
     """
+    taken = sorted({"file_name", *FEED_HEADINGS, *FEED_HEADINGS.values()} & set(extra_columns))
+    if taken:
+        raise ValueError(f"{taken} cannot be extra columns: every reading has them already")
+    headings = FEED_HEADINGS | {name: name for name in extra_columns}
+    kinds = {f.name: f.dataType for f in RAW_READINGS} | dict.fromkeys(extra_columns, DOUBLE)
     files.require(spark, folder, "folder of counter files")
     lines = _read_lines(spark, folder)
     data = (
-        lines.join(materialize(_headers(lines), "counter-headers"), "file_name")
+        lines.join(materialize(_headers(lines, headings.values()), "counter-headers"), "file_name")
         .where(F.col("place") != F.col("header_place"))
         .withColumn("cells", _split_cells(F.col("line")))
     )
+
+    def cell(position: int, name: str) -> Column:
+        index, absent = F.col("indexes")[position], "0" if name in extra_columns else None
+        return F.when(index >= 0, F.get("cells", index)).otherwise(absent).alias(name)
+
     fits = F.size("cells") <= F.col("width")
-    cells = data.where(fits).select(
-        "file_name",
-        *[F.get("cells", f"{name}_index").alias(name) for name in FEED_HEADINGS],
-    )
-    typed = {f.name: _typed(F.col(f.name), f.dataType, missing_words) for f in RAW_READINGS}
+    cells = data.where(fits).select("file_name", *[cell(*column) for column in enumerate(headings)])
+    typed = {name: _typed(F.col(name), kind, missing_words) for name, kind in kinds.items()}
     reason = F.lit("too_many_cells").alias("reason")
     return CounterFiles(
         readings=cells.withColumns(typed),

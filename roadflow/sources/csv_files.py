@@ -57,6 +57,13 @@ def feed_schema(headings: list[str]) -> T.StructType:
     return T.StructType([T.StructField(heading, TEXT) for heading in headings])
 
 
+def read_cells(spark: SparkSession, path: str, what: str, multiline: bool = False) -> DataFrame:
+    """A CSV file, or a folder of files that share one header, with every cell as text."""
+    files.require(spark, path, what)
+    reader = spark.read.options(**reader_options(multiline))
+    return reader.csv(path, feed_schema(reader.csv(path).columns))
+
+
 def _typed(cell: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.IntegralType):
         return parse_whole_number(cell, kind)
@@ -85,11 +92,8 @@ def read_feed(
     Cells that equal one of ``missing_words`` become null. Of the columns beyond the feed's own,
     the ``extra_columns`` are kept, as numbers.
     """
-    files.require(spark, path, "counter feed")
-    reader = spark.read.options(**reader_options(multiline))
-    headings = reader.csv(path).columns
-    if not set(headings) & set(FEED_HEADINGS.values()):
+    cells = read_cells(spark, path, "counter feed", multiline)
+    if not set(cells.columns) & set(FEED_HEADINGS.values()):
         raise ValueError(f"the counter feed at {path} has none of the feed's headings")
-    cells = reader.csv(path, feed_schema(headings))
     cells = cells.replace(list(missing_words), None) if missing_words else cells
     return type_feed(cells, extra_columns)

@@ -1,5 +1,7 @@
 """The inputs of jobs that take either an earlier job's output or plain files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,6 +18,16 @@ _KNOWN_TYPES = {
 }
 
 
+def read_plain_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType]) -> DataFrame:
+    """CSV files by their header. Only columns beyond the feed's and ``types`` cost an inference."""
+    reader, known = spark.read.options(**reader_options(multiline=True)), {**_KNOWN_TYPES, **types}
+    found = reader.csv(path)
+    if not known.keys() >= set(found.columns):
+        found = reader.csv(path, inferSchema=True)
+    fields = [T.StructField(f.name, known.get(f.name, f.dataType)) for f in found.schema]
+    return read_csv(spark, [path], T.StructType(fields))
+
+
 def read_dataset(spark: SparkSession, path: str, name: str, once: bool = False) -> DataFrame:
     """The table ``name`` of a job's output folder, or else a CSV or Parquet file or folder of it.
 
@@ -25,9 +37,7 @@ def read_dataset(spark: SparkSession, path: str, name: str, once: bool = False)
     if store.version or not files.exists(spark, path):
         return store.read(name) if once else store.read_columnar(name)
     if path.endswith(".csv") or files.last_match(spark, f"{path}/*.csv"):
-        guessed = spark.read.options(**reader_options(multiline=True)).csv(path, inferSchema=True)
-        kinds = {f.name: _KNOWN_TYPES.get(f.name, f.dataType) for f in guessed.schema}
-        rows = read_csv(spark, [path], T.StructType([T.StructField(*f) for f in kinds.items()]))
+        rows = read_plain_csv(spark, path, {})
         rows = rows if once else materialize(rows, name)
     else:
         rows = spark.read.parquet(path)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.functions.names import quoted
 from roadflow.session import run_together
 from roadflow.sources import files
 from roadflow.sources.csv_files import read_csv, write_csv
@@ -88,7 +89,7 @@ class Store:
         return next(iter(self._folders_of(name)))
 
     def read(self, name: str) -> DataFrame:
-        return self._read_with_parts(name).select(self._schema(name).names)
+        return self._read_with_parts(name).select(*map(quoted, self._schema(name).names))
 
     def read_columnar(self, name: str) -> DataFrame:
         """A table for repeated scans: if it is kept as CSV, its files are parsed only once."""
@@ -147,7 +148,7 @@ class Store:
         else:
             rows.write.parquet(folder)
         self._folders[name] = self._folders_of(name) | {folder: set()}
-        return self._scan(name, folder).select(rows.columns)
+        return self._scan(name, folder).select(*map(quoted, rows.columns))
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables, writing them side by side."""
