@@ -9,7 +9,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
-from roadflow.plans import end_to_end, maintenance, preparation, reports, scoring, training
+from roadflow.plans import (
+    end_to_end,
+    maintenance,
+    plain_files,
+    preparation,
+    reports,
+    retraining,
+    scoring,
+    training,
+)
 from roadflow.session import local_settings, open_session
 from roadflow.sources.store import Store
 from roadflow.streaming import predictions, readings
@@ -19,13 +28,18 @@ JOBS: tuple[Callable[..., Store], ...] = (
     preparation.import_counter_files,
     preparation.prepare_readings,
     preparation.build_feature_matrix,
+    preparation.counter_files_to_features,
+    preparation.resample_readings,
     preparation.ordered_split,
     preparation.refresh_features,
     training.train_models,
     training.evaluate_models,
     training.forecast_next_level,
     training.forecast_vehicle_count,
+    training.week_ahead_outlook,
     training.train_recurrent_classifier,
+    retraining.retrain_from_store,
+    plain_files.train_and_score_files,
     scoring.score_requests,
     scoring.predict_and_log,
     scoring.batch_predict,

@@ -24,6 +24,9 @@ from roadflow.sources.scratch import enable_checkpoints
 
 SEED = 42
 
+# What tells the rows of a feature matrix apart.
+_ROW_KEY = ("road_id", "seq")
+
 # Makes the named classifiers for a training set of the given size.
 ClassifierFactory = Callable[[int], Mapping[str, Estimator]]
 
@@ -75,6 +78,17 @@ def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
     }
 
 
+def choose(
+    make_classifiers: ClassifierFactory, train_rows: int, names: Sequence[str] = ()
+) -> dict[str, Estimator]:
+    """The named classifiers, or all. Unknown names are ignored as long as one is known."""
+    known = make_classifiers(max(train_rows, 1))
+    chosen = {name: known[name] for name in known if not names or name in names}
+    if not chosen:
+        raise ValueError(f"none of {list(names)} is a model; choose from {list(known)}")
+    return chosen
+
+
 def feature_vector(rows: DataFrame, names: Sequence[str]) -> Column:
     return array_to_vector(F.array(aligned_features(rows, names))).alias("features")
 
@@ -85,11 +99,11 @@ def level_label() -> Column:
     return F.col(LABEL).cast("double").alias("label", metadata=classes)
 
 
-def with_row_keys(rows: DataFrame, row_count: int) -> DataFrame:
-    """Add ``row_key``, a hash of road and ``seq``, to the training rows of a matrix."""
+def with_row_keys(rows: DataFrame, row_count: int, key: Sequence[str] = _ROW_KEY) -> DataFrame:
+    """Add ``row_key``, a hash of the ``key`` columns, to training rows."""
     if row_count == 0:
         raise ValueError("there are no training rows: no road has enough readings")
-    return rows.withColumn("row_key", F.xxhash64("road_id", "seq"))
+    return rows.withColumn("row_key", F.xxhash64(*key))
 
 
 def spread_evenly(keyed: DataFrame, tasks: int, *order: Column) -> DataFrame:
@@ -104,14 +118,19 @@ def draws_by_position(estimators: Iterable[Estimator]) -> bool:
 
 @contextmanager
 def training_examples(
-    rows: DataFrame, row_count: int, names: Sequence[str], label: Column, in_order: bool = True
+    rows: DataFrame,
+    row_count: int,
+    names: Sequence[str],
+    label: Column,
+    in_order: bool = True,
+    key: Sequence[str] = _ROW_KEY,
 ) -> Iterator[DataFrame]:
     """Feature vectors and labels, cached for as long as the block lasts.
 
     Only ``in_order`` are they shuffled and sorted, which gives every row a repeatable place.
     """
     enable_checkpoints(rows.sparkSession)
-    keyed = with_row_keys(rows, row_count)
+    keyed = with_row_keys(rows, row_count, key)
     if in_order:
         # Similar rows reach the same tree nodes, so keeping them together saves cache misses.
         count, hour = aligned_features(rows, ["vehicle_count", "hour_of_day"])

@@ -24,6 +24,7 @@ _PREFERRED = ("subsampled_boosting", "random_forest")
 
 _MODELS = "models/"
 _ROAD_CODES = "road_codes"
+_TRAIN_ROWS = "train_rows"
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class SavedModel:
     feature_names: list[str]
     road_codes: DataFrame
     folder: str
+    train_rows: int | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add class and probabilities. Missing features count as 0; other columns are kept."""
@@ -63,9 +65,16 @@ def load_feature_list(spark: SparkSession, folder: str) -> list[str]:
 
 
 def save_models(
-    store: Store, fitted: Mapping[str, PipelineModel], names: Sequence[str], road_codes: DataFrame
+    store: Store,
+    fitted: Mapping[str, PipelineModel],
+    names: Sequence[str],
+    road_codes: DataFrame,
+    train_rows: int,
 ) -> None:
-    """Stage models in place of older ones of the same name, and point the default at one."""
+    """Stage models in place of older ones of the same name.
+
+    The default is chosen anew only if there is none yet, or if a preferred model is among them.
+    """
 
     def save(model: PipelineModel, folder: str) -> None:
         model.save(f"{folder}/pipeline")
@@ -74,8 +83,14 @@ def save_models(
     saves = [partial(save, model, store.new_folder(_MODELS + n)) for n, model in fitted.items()]
     codes = {f"{_ROAD_CODES}/{name}": road_codes for name in fitted}
     run_together(store.spark, partial(store.replace_all, codes), *saves)
-    fallback = store.marks.get("default_model", next(iter(fitted)))
-    store.marks["default_model"] = next((n for n in _PREFERRED if has_model(store, n)), fallback)
+    store.marks.update({f"{_TRAIN_ROWS}/{name}": train_rows for name in fitted})
+    if "default_model" not in store.marks or fitted.keys() & _PREFERRED:
+        set_default(store, next(name for name in (*_PREFERRED, *fitted) if has_model(store, name)))
+
+
+def set_default(store: Store, name: str) -> None:
+    """Stage a move of the default alias. A model's feature list and road codes go with it."""
+    store.marks["default_model"] = name
 
 
 def default_name(store: Store) -> str:
@@ -97,4 +112,5 @@ def load_model(store: Store, name: str = DEFAULT) -> SavedModel:
         feature_names=load_feature_list(store.spark, folder),
         road_codes=store.read(f"{_ROAD_CODES}/{name}"),
         folder=folder,
+        train_rows=store.marks.get(f"{_TRAIN_ROWS}/{name}"),
     )

@@ -57,8 +57,15 @@ def _test_size(rows: int, test_share: float) -> int:
 
 
 def hold_out(matrix: DataFrame, by: SplitOrder = "road", test_share: float = TEST_SHARE) -> Split:
-    """Hold out the last share of the rows. The first test row is found without a full sort."""
-    order = _ORDERS[by]
+    """Hold out the last share of a feature matrix, by road or by time."""
+    return hold_out_last(matrix, _ORDERS[by], test_share)
+
+
+def hold_out_last(matrix: DataFrame, order: Sequence[str], test_share: float) -> Split:
+    """Hold out the last share of any rows, in an order that has no ties and no nulls.
+
+    The first test row is found without a full sort.
+    """
     keys = matrix.select(*order)
     total = keys.count()
     test_rows = _test_size(total, test_share)

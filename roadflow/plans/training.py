@@ -1,7 +1,8 @@
-"""Jobs that fit and evaluate models on the saved feature matrix."""
+"""Jobs that fit and evaluate models on the saved readings and their feature matrix."""
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.levels import PROBABILITY_COLUMNS
 from roadflow.models import classifiers, forecasting, registry
+from roadflow.models.outlook import outlook
 from roadflow.models.recurrent import RecurrentModel, fit_recurrent
 from roadflow.operators import evaluation
 from roadflow.operators.cleaning import encode_level
@@ -19,7 +21,7 @@ from roadflow.session import run_together
 from roadflow.sources.datasets import read_dataset
 from roadflow.sources.scratch import materialize
 from roadflow.sources.store import Store
-from roadflow.sources.tables import small_table
+from roadflow.sources.tables import read_parquet, small_table
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +71,17 @@ def against_actual(scored: DataFrame) -> DataFrame:
     return scored.select("road_id", "seq", actual, "predicted_class", *PROBABILITY_COLUMNS)
 
 
+def fit_models(
+    split: Split, names: Sequence[str], make_classifiers: classifiers.ClassifierFactory
+) -> dict[str, PipelineModel]:
+    """Fit the named classifiers, or all, on the training rows."""
+    columns, label = feature_names(split.matrix), classifiers.level_label()
+    chosen = classifiers.choose(make_classifiers, split.train_rows, names)
+    rows, in_order = (split.train, split.train_rows), classifiers.draws_by_position(chosen.values())
+    with classifiers.training_examples(*rows, columns, label, in_order) as examples:
+        return classifiers.fit_classifiers(examples, chosen)
+
+
 def fit_and_save(
     output: Store,
     split: Split,
@@ -77,15 +90,8 @@ def fit_and_save(
     make_classifiers: classifiers.ClassifierFactory = classifiers.standard_classifiers,
 ) -> dict[str, PipelineModel]:
     """Fit the named classifiers, or all, on the training rows and stage them in ``output``."""
-    columns, label = feature_names(split.matrix), classifiers.level_label()
-    known = make_classifiers(max(split.train_rows, 1))
-    chosen = {name: known[name] for name in known if not names or name in names}
-    if not chosen:
-        raise ValueError(f"none of {list(names)} is a model; choose from {list(known)}")
-    rows, in_order = (split.train, split.train_rows), classifiers.draws_by_position(chosen.values())
-    with classifiers.training_examples(*rows, columns, label, in_order) as examples:
-        fitted = classifiers.fit_classifiers(examples, chosen)
-    registry.save_models(output, fitted, columns, road_codes)
+    fitted = fit_models(split, names, make_classifiers)
+    registry.save_models(output, fitted, feature_names(split.matrix), road_codes, split.train_rows)
     return fitted
 
 
@@ -207,6 +213,26 @@ def forecast_vehicle_count(spark: SparkSession, features_dir: str, output_dir: s
     return output.commit()
 
 
+def week_ahead_outlook(
+    spark: SparkSession,
+    processed_dir: str,
+    holidays_path: str,
+    output_dir: str,
+    start: datetime,
+    days: int = 7,
+) -> Store:
+    """Forecast every road's count and level for each half-hour of the coming days.
+
+    Learns from the processed readings before ``start``, and publishes the ``outlook`` in place of
+    an earlier one.
+    """
+    readings = read_dataset(spark, processed_dir, "readings", once=True)
+    holidays = read_parquet(spark, holidays_path, "holidays")
+    output = Store(spark, output_dir)
+    output.replace("outlook", outlook(encode_level(readings), holidays, start, days))
+    return output.commit()
+
+
 def train_recurrent_classifier(
     spark: SparkSession,
     features_dir: str,

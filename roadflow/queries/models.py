@@ -1,24 +1,29 @@
 """Training, evaluating and applying models. Each query fits what it needs, at full settings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import level_name
 from roadflow.models.registry import load_model
 from roadflow.operators.features import LABEL, MATRIX_KEYS
-from roadflow.plans import end_to_end, scoring, training
+from roadflow.plans import end_to_end, maintenance, retraining, scoring, training
 from roadflow.queries.inputs import (
     RUN_TIME,
     features_folder,
     feed_folder,
     models_folder,
+    processed_folder,
     store_folder,
 )
-from roadflow.schemas import PREDICTIONS, ROADS
+from roadflow.schemas import PREDICTIONS, RECORDS, ROADS
 from roadflow.sources.scratch import new_path
 from roadflow.sources.store import Store
 from roadflow.sources.tables import table_path
 
+OUTLOOK_START = datetime(2025, 3, 3)
+
 
 def _requests_and_routes(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "scoring_requests"), table_path(data_dir, "alternate_routes")
@@ -131,3 +136,18 @@ def train_recurrent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fifth of the readings, with the level that the six before each one suggest."""
     features, output = features_folder(spark, data_dir), new_path(spark, "recurrent")
     return training.train_recurrent_classifier(spark, features, output).read("forecasts")
+
+
+def retrain_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a forest fitted on the corrected stored readings compares with that of the feed."""
+    store = store_folder(spark, data_dir, RECORDS)
+    maintenance.apply_record_edits(spark, table_path(data_dir, "record_edits"), store)
+    models = models_folder(spark, features_folder(spark, data_dir))
+    return retraining.retrain_from_store(spark, store, models).read("retraining_report")
+
+
+def week_ahead_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road's expected count and level in each half-hour of one week."""
+    inputs = processed_folder(spark, data_dir), table_path(data_dir, "holidays")
+    output = training.week_ahead_outlook(spark, *inputs, new_path(spark, "outlook"), OUTLOOK_START)
+    return output.read("outlook")
