@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import time_literal
+from roadflow.operators.joins import join_by_road
 from roadflow.operators.ordered import OrderedRows
 from roadflow.operators.ranking import RECORD_ORDER, newest, newest_per_group
 
@@ -96,7 +97,7 @@ def lookup_by_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def with_road_details(rows: DataFrame, roads: DataFrame) -> DataFrame:
     details = roads.drop("created_at")
     added = details.drop("road_id").columns
-    return rows.join(details, "road_id", "left").select(*rows.columns, *added)
+    return join_by_road(rows, details).select(*rows.columns, *added)
 
 
 def road_usage(tables: Mapping[str, DataFrame]) -> DataFrame:

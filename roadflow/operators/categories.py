@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.operators.joins import join_by_road
 from roadflow.operators.ordered import OrderedRows
 from roadflow.sources.scratch import materialize
 from roadflow.sources.tables import small_table
@@ -115,7 +116,7 @@ def with_road_codes(rows: DataFrame, road_codes: DataFrame) -> DataFrame:
     """
     digest = F.conv(F.substring(F.md5("road_id"), 1, 8), 16, 10).cast("long")
     code = F.col("road_id_enc")
-    return rows.join(road_codes, "road_id", "left").select(
+    return join_by_road(rows, road_codes).select(
         *rows.columns,
         code.isNotNull().alias("is_known"),
         F.coalesce(code, digest % FALLBACK_ROAD_CODES, F.lit(-1)).alias("road_id_enc"),

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from roadflow.functions.numbers import nan_to_null
 from roadflow.functions.times import parse_time
+from roadflow.operators.joins import join_by_road
 from roadflow.schemas import DOUBLE, TEXT, TIME, TableRules
 
 _MISSING_REASONS = {
@@ -46,7 +47,7 @@ def with_reason(rows: DataFrame, rules: TableRules, roads: DataFrame | None = No
     checked = rows
     if roads is not None:
         listed = roads.select("road_id", F.lit(True).alias("_listed"))
-        checked = rows.join(listed, "road_id", "left")
+        checked = join_by_road(rows, listed)
         problems.append(F.when(F.col("_listed").isNull(), "unknown_road"))
     return checked.select(*rows.columns, F.coalesce(*problems).alias("reason"))
 

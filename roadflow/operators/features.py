@@ -19,6 +19,7 @@ from roadflow.functions.traffic import (
     volume_capacity_ratio,
 )
 from roadflow.operators.categories import Vocabulary, with_road_codes
+from roadflow.operators.joins import join_by_road
 from roadflow.operators.ordered import OrderedRows
 from roadflow.operators.ranking import RECORD_ORDER, newest_per_group
 from roadflow.schemas import RAW_READINGS, STANDARD_CAPACITY
@@ -95,7 +96,7 @@ def with_own_capacity(rows: DataFrame, roads: DataFrame) -> DataFrame:
     """Add the load against the road's own capacity, or the standard one if it has no usable one."""
     capacities = roads.where(F.col("capacity") > 0).select("road_id", "capacity")
     capacity = F.coalesce("capacity", F.lit(STANDARD_CAPACITY))
-    return rows.join(capacities, "road_id", "left").select(
+    return join_by_road(rows, capacities).select(
         *rows.columns,
         capacity.alias("capacity_used"),
         volume_capacity_ratio(F.col("vehicle_count"), capacity).alias("own_capacity_ratio"),
@@ -180,9 +181,8 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
     the few records that lead up to it.
     """
     first_new = records.where(is_new).groupBy("road_id").agg(F.min("ts").alias("first_new"))
-    touched = records.select("id", "road_id", "ts", "vehicle_count", is_new.alias("is_new")).join(
-        materialize(first_new, "first-new"), "road_id"
-    )
+    counts = records.select("id", "road_id", "ts", "vehicle_count", is_new.alias("is_new"))
+    touched = join_by_road(counts, materialize(first_new, "first-new"), "inner")
     is_recent = F.col("ts") >= F.col("first_new")
     # Ranking by the join key itself would pin the join's partitioning, hot road and all.
     older = touched.where(~is_recent).withColumn("_road", F.col("road_id").cast("binary"))

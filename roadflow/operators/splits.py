@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.joins import join_by_road
 from roadflow.operators.ordered import OrderedRows
 from roadflow.sources.scratch import materialize
 
@@ -90,7 +91,7 @@ def numbered_split(matrix: DataFrame, test_share: float = TEST_SHARE) -> DataFra
     in_order = OrderedRows.of(roads, ["road_id"], row_count=road_count)
     offsets = in_order.sum_before("rows_before", F.col("road_rows")).rows
     row_no = F.col("rows_before") + F.col("seq") - F.col("first_seq") + 1
-    return matrix.join(offsets, "road_id").select(
+    return join_by_road(matrix, offsets, "inner").select(
         *matrix.columns,
         row_no.alias("row_no"),
         _side(row_no > total - _test_size(total, test_share)).alias("split"),

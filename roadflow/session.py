@@ -8,13 +8,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A trunk road may hold a third of all rows: splitting it is worth an extra shuffle.
+SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A trunk road may hold a third of all rows: splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS_SETTING: "true",
     # The JVM does not compile longer methods, and a feature matrix can be arbitrarily wide.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down building wide feature plans.
