@@ -1,5 +1,6 @@
 """Re-Pair grammars, and token shards read back whole and in part."""
 
+import string
 import zlib
 from pathlib import Path
 
@@ -75,6 +76,14 @@ def test_encoding_word_by_word_equals_encoding_the_text(encoders, words):
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*string.punctuation, *"asé 7\u0338", "the", "<|endoftext|>"])))
+def test_marks_are_cut_off_only_where_the_tokenizer_does_so(encoders, parts):
+    (encoder, library), text = encoders, "".join(parts) + "s".join(parts)
+    ids, _ = encoder.encode(Texts.of(pa.array([text])))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("tokenizer", ["word_tokenizer", "byte_tokenizer"])
 def test_documents_come_back_in_id_order(spark, tmp_path, request, tokenizer):
     tokenizer_file, docs = request.getfixturevalue(tokenizer), (in_order(TEXTS) + ODD_DOCS)[::-1]
