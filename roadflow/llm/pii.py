@@ -4,6 +4,8 @@ The protected entities are the addresses and numbers that patterns find. Masking
 enough, because the words around one, such as a surname or a street, can give it away. The corpus
 tells by how much. Let P(e) be the share of all words that stand near entity e. Naming e discloses
 -log P(e) bits, and a term t discloses its pointwise mutual information log(P(e | t) / P(e)).
+P(e | t) is smoothed towards P(e), so that thin evidence weighs less but is never ignored: a surname
+that stands once in a large corpus, beside an address, gives that address away.
 
 A term that discloses too large a share of an entity is replaced by the most specific of its
 generalisations that does not, or is removed if they all do.
@@ -32,14 +34,14 @@ class DisclosureRules:
     """When a term gives an entity away.
 
     ``context_words`` to either side of an entity, as far as the next entity, count as near it. A
-    term may disclose less than ``max_disclosure`` of an entity's bits. An estimate needs the two to
-    meet in ``min_texts`` different texts. A term is generalised to its first letters, by each of
-    ``prefix_lengths`` in turn.
+    term may disclose less than ``max_disclosure`` of an entity's bits. Each term is counted as if it
+    also stood at ``prior_words`` random places of the corpus. A term is generalised to its first
+    letters, by each of ``prefix_lengths`` in turn.
     """
 
     context_words: int = 10
     max_disclosure: float = 0.85
-    min_texts: int = 2
+    prior_words: float = 1.0
     prefix_lengths: tuple[int, ...] = (3, 1)
 
 
@@ -54,7 +56,7 @@ def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame
     - ``sanitized_text``, with tags such as ``[EMAIL]``; a span inside another leaves no tag.
 
     A null or empty text gives zeros, no spans and an empty text. Repeated rows are treated alike
-    and count as one text. Other columns pass through unless a result has their name.
+    and each is counted. Other columns pass through unless a result has their name.
     """
     rules = rules or DisclosureRules()
     spark, rows = docs.sparkSession, keyed(docs)
@@ -113,7 +115,6 @@ def _holders(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.explode(if_any).alias("entities")).select(
         "doc",
         "key",
-        F.xxhash64("text").alias("text_hash"),
         "entities",
         gaps(F.col("text"), F.col("entities")).alias("gaps"),
     )
@@ -123,20 +124,23 @@ def _contexts(holders: DataFrame, rules: DisclosureRules) -> DataFrame:
     """A row for each ``form`` of each word near an entity; ``level`` 0 is the term itself."""
     reach, at = rules.context_words, F.col("at")
 
-    def side(entity: Column, words: Column) -> Column:
-        return F.struct(entity["entity"].alias("entity"), F.slice(words, 1, reach).alias("near"))
+    def side(entity: Column, words: Column, count: Column | int) -> Column:
+        return F.struct(entity.alias("entity"), F.slice(words, 1, count).alias("near"))
 
+    before, after = F.get("entities", at - 1)["entity"], F.get("entities", at)["entity"]
+    # A word between two mentions of one entity is one piece of evidence, not two.
+    uncounted = F.when(before == after, F.greatest(F.size("words") - reach, F.lit(0)))
     sides = F.array(
-        side(F.get("entities", at - 1), F.col("words")),
-        side(F.get("entities", at), F.reverse("words")),
+        side(before, F.col("words"), reach),
+        side(after, F.reverse("words"), F.least(uncounted, F.lit(reach))),
     )
     return (
-        holders.select("key", "text_hash", "entities", F.posexplode("gaps").alias("at", "gap"))
+        holders.select("key", "entities", F.posexplode("gaps").alias("at", "gap"))
         .withColumn("words", _terms(F.col("gap.text")))
-        .select("key", "text_hash", F.inline(sides))
+        .select("key", F.inline(sides))
         .where(F.col("entity").isNotNull())
         .withColumn("word", F.explode("near"))
-        .select("key", "text_hash", "entity", F.lower("word").alias("term"))
+        .select("key", "entity", F.lower("word").alias("term"))
         .select("*", F.posexplode(_forms(F.col("term"), rules)).alias("level", "form"))
     )
 
@@ -152,13 +156,11 @@ def _revealing_forms(texts: DataFrame, contexts: DataFrame, rules: DisclosureRul
         .agg(F.sum("count").alias("anywhere"))
     )
     near = contexts.where(F.col("level") == 0).groupBy("entity").agg(F.count("*").alias("near"))
-    together = (
-        contexts.groupBy("entity", "form")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= rules.min_texts)
-    )
-    entity_bits = F.log2(all_words / F.col("near"))
-    disclosed_bits = entity_bits + F.log2(F.col("together") / F.col("anywhere"))
+    together = contexts.groupBy("entity", "form").agg(F.count("*").alias("together"))
+    share, prior = F.col("near") / all_words, rules.prior_words
+    share_given_form = (F.col("together") + prior * share) / (F.col("anywhere") + prior)
+    entity_bits = -F.log2(share)
+    disclosed_bits = entity_bits + F.log2(share_given_form)
     return (
         work_table(together, "co-occurrences")
         .join(work_table(near, "entity-sizes"), "entity")

@@ -17,7 +17,8 @@ PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-PATTERNS_ONLY = DisclosureRules(min_texts=10**9)
+PATTERNS_ONLY = DisclosureRules(max_disclosure=float("inf"))
+FILLER = [f"Ask at the harbour or write to us. Quite {prose(at, 80)}" for at in range(40)]
 
 
 def is_valid(kind, value):
@@ -74,7 +75,6 @@ def test_entities_become_tags(spark):
 
 
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
-    filler = [f"Ask at the harbour or write to us. Quite {prose(at, 80)}" for at in range(40)]
     far = " the" * 12
     texts = [
         f"Ask Harlow Quigg at jo@example.org{far} HARLOW",
@@ -83,16 +83,32 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
         "Copied al@example.org",
         "Copied al@example.org",
     ]
-    assert sanitized(spark, texts + filler) == [
+    assert sanitized(spark, texts + FILLER) == [
         f"Ask har* qui* at [EMAIL]{far} har*",
         "[REMOVED], or write to har*: [EMAIL] qui*",
-        "[REMOVED] [EMAIL] Once",
-        "Copied [EMAIL]",
-        "Copied [EMAIL]",
-        *filler,
+        "[REMOVED] [EMAIL] o*",
+        "[REMOVED] [EMAIL]",
+        "[REMOVED] [EMAIL]",
+        *FILLER,
     ]
 
 
+def test_a_rare_term_reveals_an_entity_that_only_one_text_holds(spark):
+    texts = ["Ask Harlow at jo@example.org", "Quigg at +1 (202) 555-0100", "Ask Harkness"]
+    assert sanitized(spark, texts + FILLER) == [
+        "Ask har* at [EMAIL]",
+        "qui* at [PHONE]",
+        "Ask Harkness",
+        *FILLER,
+    ]
+
+
+def test_a_word_between_two_mentions_of_an_entity_counts_once(spark):
+    between = "is where you can write, and once more it reads"
+    found = sanitized(spark, [f"jo@example.org {between} jo@example.org"])
+    assert found == [f"[EMAIL] {between} [EMAIL]"]
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     texts = ["a" * 300_000 + " @", "1 " * 100_000, "x@y" + ".z" * 50_000, "me@a.b " * 30_000]
     found = sanitize(documents(spark, in_order(texts)))

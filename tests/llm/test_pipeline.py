@@ -84,8 +84,8 @@ def write_tables(spark, folder, docs):
 def test_every_stage_takes_effect(spark, tmp_path, byte_tokenizer):
     clean = [(at, prose(at, 90)) for at in range(0, 120, 2)]
     odd = [(None, prose("no id", 60)), (300, None), (301, ""), (302, prose("twice", 60))]
-    # The address is made up.
-    letter, masked = (200, "write to jo@example.org"), (200, "write to [EMAIL]")
+    # The address is made up. The two words before it stand nowhere else, so they give it away.
+    letter, masked = (200, "write to jo@example.org"), (200, "[REMOVED] t* [EMAIL]")
     leaked = (201, f"{prose('essay', 90)} {prose('exam', 30)}")
     copies = [(202, clean[0][1]), (203, edited(clean[1][1], 0, 1)), odd[-1]]
     toxic = [(at, insulting(at, 90)) for at in range(1, 140, 2)]
