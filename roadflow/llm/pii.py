@@ -48,8 +48,8 @@ class DisclosureRules:
 def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame:
     """Mask personal data, and generalise the terms that would reveal it all the same.
 
-    A term that gives away an entity near it is replaced throughout that text, in any case. A text
-    with no entity is never changed. Adds:
+    A term that gives an entity away is replaced throughout every text that holds the entity, at any
+    distance and in any case. A text with no entity is never changed. Adds:
 
     - ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` and ``n_term``;
     - ``spans`` of ``kind``, ``start`` and ``end`` in code points, by start and then kind;
@@ -67,7 +67,7 @@ def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame
         holders = work_table(_holders(texts), "entity-holders")
         contexts = work_table(_contexts(holders, rules), "contexts")
         revealing = work_table(_revealing_forms(texts, contexts, rules), "revealing-forms")
-        replacements = work_table(_replacements(contexts, revealing, rules), "replacements")
+        replacements = work_table(_replacements(holders, revealing, rules), "replacements")
         found = holders.select("doc", "key").join(_spans(holders, replacements), "key")
         changed = write_table(found.drop("key"), path)
     untouched = rows.where(F.size(entities(text)) == 0).select("doc")
@@ -170,11 +170,18 @@ def _revealing_forms(texts: DataFrame, contexts: DataFrame, rules: DisclosureRul
     )
 
 
-def _replacements(contexts: DataFrame, revealing: DataFrame, rules: DisclosureRules) -> DataFrame:
+def _replacements(holders: DataFrame, revealing: DataFrame, rules: DisclosureRules) -> DataFrame:
     """For each text and revealing ``term`` in it, the first form that reveals nothing there."""
+    held = holders.select("key", F.explode(F.array_distinct("entities.entity")).alias("entity"))
+    words = _terms(F.array_join("gaps.text", " "))
+    terms = F.array_distinct(F.transform(words, lambda word: F.lower(word)))
     safe_form = F.get(_forms(F.col("term"), rules), F.col("last_level") + 1)
+    # By form first: a form can reveal only a few entities, but an entity may have very many forms.
     return (
-        contexts.join(revealing, ["entity", "form"])
+        holders.select("key", F.explode(terms).alias("term"))
+        .select("*", F.posexplode(_forms(F.col("term"), rules)).alias("level", "form"))
+        .join(revealing, "form")
+        .join(held, ["key", "entity"], "left_semi")
         .groupBy("key", "term")
         .agg(F.min("level").alias("first_level"), F.max("level").alias("last_level"))
         .where(F.col("first_level") == 0)

@@ -103,6 +103,26 @@ def test_a_rare_term_reveals_an_entity_that_only_one_text_holds(spark):
     ]
 
 
+def test_a_revealing_term_goes_at_any_distance_from_its_entity(spark):
+    far = " the" * 12
+    texts = [
+        "Ask Harlow at jo@example.org",
+        f"Harlow,{far} jo@example.org",
+        "Quigg at 192.0.2.1",
+        "Quigg al@example.org or 192.0.2.1",
+        f"Quigg,{far} jo@example.org",
+    ]
+    common = [*FILLER, "the " * 100_000]
+    assert sanitized(spark, texts + common) == [
+        "Ask har* at [EMAIL]",
+        f"har*,{far} [EMAIL]",
+        "qui* at [IP]",
+        "qui* [EMAIL] or [IP]",
+        f"Quigg,{far} [EMAIL]",
+        *common,
+    ]
+
+
 def test_a_word_between_two_mentions_of_an_entity_counts_once(spark):
     between = "is where you can write, and once more it reads"
     found = sanitized(spark, [f"jo@example.org {between} jo@example.org"])
