@@ -4,11 +4,13 @@ A gear hash rolls over each line, and the line is cut wherever the hash is the l
 bytes to either side. A cut depends on nothing but the bytes around it, so a passage falls into the
 same chunks wherever it stands, and an insertion changes only the chunks that it touches. Chunks
 are then compared by 128-bit digest.
+
+The chunks at both ends of a passage reach beyond it and match nothing. Where that could leave too
+little of a passage, as with very short words or periodic text, it gets a digest of its own.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from xxhash import xxh3_128_digest
 from roadflow.llm.arrays import merge_spans, scramble, sliding_min
 from roadflow.llm.corpus import Columns, flat_map, numbered, work_table
 from roadflow.llm.spans import without_spans
-from roadflow.llm.texts import Texts
+from roadflow.llm.texts import NOT_SPACE, Texts
 
 # One random number per byte value. With 16 bits, a byte has left the hash 16 bytes later.
 _GEAR = scramble(np.arange(1, 257)).astype(np.uint16)
@@ -28,18 +30,23 @@ _GEAR_BYTES = 16
 # The ranks of places to cut at: line starts come first, then word starts, then other characters.
 _ALWAYS, _INSIDE_WORD, _NEVER = -1, 1 << 16, 1 << 17
 
+# A chunk is at most this many times as long as the least distance between two forced cuts.
+_MAX_CHUNK_FACTOR = 4
+
 _CHUNKS = "digest binary, doc_id long, row long, start int, end int"
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, min_chunk_bytes: int = 16, min_run_bytes: int = 140
+    docs: DataFrame, min_chunk_bytes: int = 16, min_run_bytes: int = 140, min_run_words: int = 51
 ) -> DataFrame:
     """Keep the first occurrence of each passage and cut out the later ones.
 
     A chunk is a duplicate if it occurs earlier in its own text or in a row with a smaller
     ``doc_id``. Null ids come last, and of rows with one id, the one read first is first. Chunks
-    are about twice ``min_chunk_bytes`` long. Only runs of duplicate chunks of ``min_run_bytes`` or
-    more are cut, which leaves stock phrases alone and catches passages of about 40 words and more.
+    are about twice ``min_chunk_bytes`` long, and at most four times that or 64 bytes, whichever is
+    more. A run of duplicates is cut if it has ``min_run_bytes`` or ``min_run_words``, which leaves
+    stock phrases alone. Every passage of ``min_run_words`` that comes again is found, however
+    short its words are, though the parts of chunks at its ends may stay.
 
     Adds ``n_bytes``, ``n_removed``, the removed ``spans`` in UTF-8 bytes, and ``kept_text``; no
     character is ever cut in two. A null or empty text gives zeros and an empty text. Other columns
@@ -48,7 +55,7 @@ def remove_repeated_chunks(
     rows = work_table(numbered(docs), "documents")
     chunks = flat_map(
         rows.select("row", "doc.doc_id", "doc.text"),
-        partial(_chunks, radius=min_chunk_bytes),
+        partial(_chunks, radius=min_chunk_bytes, run_bytes=min_run_bytes, run_words=min_run_words),
         _CHUNKS,
     )
     # A batch sends each digest once, so even the most common chunk makes a small group. What the
@@ -58,11 +65,16 @@ def remove_repeated_chunks(
     place = F.row_number().over(alike.orderBy(F.asc_nulls_last("doc_id"), "row"))
     duplicates = chunks.withColumn("place", place).where(is_settled | (F.col("place") > 1))
     spans = work_table(duplicates.select("row", "start", "end"), "duplicate-chunks")
-    return without_spans(rows, spans, min_run_bytes, as_text=True)
+    return without_spans(rows, spans, min_run_bytes, as_text=True, min_words=min_run_words)
 
 
 def chunk_offsets(texts: Texts, radius: int) -> np.ndarray:
     """Where the chunks of all texts start in ``texts.data``, and where the last one ends."""
+    return _with_forced_cuts(*_natural_cuts(texts, radius), radius)
+
+
+def _natural_cuts(texts: Texts, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The line starts and the places that rank first within ``radius``, and all places' ranks."""
     data, gear = texts.data, _GEAR[texts.data]
     for step in (1, 2, 4, 8):
         gear[step:] += gear[:-step] << np.uint16(step)
@@ -76,31 +88,78 @@ def chunk_offsets(texts: Texts, radius: int) -> np.ndarray:
     ranks[line_starts] = _ALWAYS
     around = sliding_min(np.pad(ranks, radius, constant_values=_ALWAYS), radius)
     is_least = (ranks < around[: len(ranks)]) & (ranks <= around[radius + 1 :])
-    return np.flatnonzero(is_least | (ranks == _ALWAYS))
+    return np.flatnonzero(is_least | (ranks == _ALWAYS)), ranks
 
 
-def _chunks(batch: pa.RecordBatch, radius: int) -> Iterator[Columns]:
-    """The first occurrence of each chunk in the batch, then the spans of all later ones."""
+def _with_forced_cuts(cuts: np.ndarray, ranks: np.ndarray, radius: int) -> np.ndarray:
+    """Split overlong chunks at their best places, which keeps periodic text in step."""
+    least, forced = max(radius, _GEAR_BYTES), []
+    most = _MAX_CHUNK_FACTOR * least
+    for at in np.flatnonzero(np.diff(cuts) > most):
+        start, end = cuts[at : at + 2].tolist()
+        while end - start > most:
+            start += least + int(ranks[start + least : min(start + most, end - least) + 1].argmin())
+            forced.append(start)
+    return np.insert(cuts, np.searchsorted(cuts, forced), forced)
+
+
+def _elusive_passages(
+    texts: Texts, cuts: np.ndarray, radius: int, run_bytes: int, run_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of ``run_words`` words that are not sure to share ``run_bytes`` with their copies.
+
+    Only the natural cuts that a span's own bytes decide count, so all its copies are judged alike.
+    """
+    words = texts.runs(NOT_SPACE)
+    first = words.ngram_starts(run_words)
+    starts, ends = words.starts[first], words.ends[first + run_words - 1]
+    low = cuts.take(np.searchsorted(cuts, starts + _GEAR_BYTES + radius), mode="clip")
+    high = cuts.take(np.searchsorted(cuts, ends - radius) - 1, mode="clip")
+    is_elusive = high - low < run_bytes
+    return starts[is_elusive], ends[is_elusive]
+
+
+def _chunks(
+    batch: pa.RecordBatch, radius: int, run_bytes: int, run_words: int
+) -> Iterator[Columns]:
+    """The chunks of a batch, and the passages that they could miss."""
     batch = batch.sort_by([("doc_id", "ascending"), ("row", "ascending")])
-    texts = Texts.of(batch["text"])
-    lengths = np.concatenate([np.diff(chunk_offsets(part, radius)) for part in texts.slices()])
-    ends, data = np.cumsum(lengths), texts.data.tobytes()
-    digests = pa.array(
-        (xxh3_128_digest(data[start:end]) for start, end in pairwise([0, *ends.tolist()])),
-        pa.binary(),
-    )
-    text = np.searchsorted(texts.offsets, ends) - 1
-    rows, ends = batch["row"].to_numpy()[text], ends - texts.offsets[text]
-    starts = ends - lengths
+    texts, origin, chunks, passages = Texts.of(batch["text"]), 0, [], []
+    for part in texts.slices():
+        cuts, ranks = _natural_cuts(part, radius)
+        offsets = _with_forced_cuts(cuts, ranks, radius)
+        elusive = _elusive_passages(part, cuts, radius, run_bytes, run_words)
+        chunks.append(origin + np.array([offsets[:-1], offsets[1:]]))
+        passages.append(origin + np.array(elusive))
+        origin += len(part.data)
+    # Separate seeds keep a passage that is exactly one chunk from matching itself.
+    for seed, spans in enumerate([chunks, passages]):
+        yield from _occurrences(batch, texts, *np.hstack(spans), seed)
+
+
+def _occurrences(
+    batch: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray, seed: int
+) -> Iterator[Columns]:
+    """The first occurrence of each span's bytes in the batch, then the spans of all later ones."""
+    data, spans = texts.data.tobytes(), zip(starts.data, ends.data, strict=True)
+    digests = pa.array((xxh3_128_digest(data[at:end], seed) for at, end in spans), pa.binary())
     codes = digests.dictionary_encode().indices.to_numpy()
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    # In periodic text a passage overlaps its own first occurrence, and stays or goes with it.
+    first_ends = ends[is_first]
+    is_later = starts >= first_ends[codes]
+    overlaps = ~is_first & ~is_later
+    np.maximum.at(first_ends, codes[overlaps], ends[overlaps])
+    text = np.searchsorted(texts.offsets, ends) - 1
+    rows, origins = batch["row"].to_numpy()[text], texts.offsets[text]
+    starts, ends = starts - origins, ends - origins
     yield {
         "digest": digests.filter(is_first),
         "doc_id": batch["doc_id"].take(text[is_first]),
         "row": rows[is_first],
         "start": starts[is_first],
-        "end": ends[is_first],
+        "end": first_ends - origins[is_first],
     }
-    rows, starts, ends = merge_spans(rows[~is_first], starts[~is_first], ends[~is_first])
+    rows, starts, ends = merge_spans(rows[is_later], starts[is_later], ends[is_later])
     nothing = pa.nulls(len(rows))
     yield {"digest": nothing, "doc_id": nothing, "row": rows, "start": starts, "end": ends}

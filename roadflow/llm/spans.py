@@ -13,18 +13,23 @@ _RESULT = "n_bytes long, n_removed long, spans array<struct<start int, end int>>
 
 
 def without_spans(
-    rows: DataFrame, spans: DataFrame, min_bytes: int = 1, as_text: bool = False
+    rows: DataFrame,
+    spans: DataFrame,
+    min_bytes: int = 1,
+    as_text: bool = False,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut ``spans`` (row, start, end) out of the numbered ``rows``.
 
-    Spans that touch are joined first, and a joined span below ``min_bytes`` stays in the text.
-    What is left is ``kept_bytes``, or ``kept_text`` for spans that never split a character.
+    Spans that touch are joined first, and a joined span below ``min_bytes`` stays in the text,
+    unless it has ``min_words``. What is left is ``kept_bytes``, or ``kept_text`` for spans that
+    never split a character.
     """
     limit_batches(rows.sparkSession)
     schema = arrow_schema(_RESULT)
 
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return to_batch(_cut(Texts.of(texts), found, min_bytes), schema).to_struct_array()
+        return to_batch(_cut(Texts.of(texts), found, min_bytes, min_words), schema).to_struct_array()
 
     by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     result = F.arrow_udf(cut, _RESULT)("doc.text", "found")
@@ -34,10 +39,16 @@ def without_spans(
     return unpacked(join_back(rows, by_row, "row", "left"), results)
 
 
-def _cut(texts: Texts, found: pa.Array, min_bytes: int) -> Columns:
+def _cut(texts: Texts, found: pa.Array, min_bytes: int, min_words: int | None) -> Columns:
     pieces, offsets = from_lists(found)
     merged = merge_spans(owners(offsets), *[edge.to_numpy() for edge in pieces.flatten()])
-    text, starts, ends = np.array(merged)[:, merged[2] - merged[1] >= min_bytes]
+    text, starts, ends = merged
+    is_cut = ends - starts >= min_bytes
+    if min_words is not None:
+        for at in np.flatnonzero(~is_cut & (ends - starts >= 2 * min_words - 1)):
+            span = texts.data[texts.offsets[text[at]] :][starts[at] : ends[at]]
+            is_cut[at] = len(span.tobytes().split()) >= min_words
+    text, starts, ends = np.array(merged)[:, is_cut]
     span_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
     removed_before = offsets_of(ends - starts)[span_offsets]
     edges = (np.column_stack([starts, ends]) + texts.offsets[text, None]).ravel()

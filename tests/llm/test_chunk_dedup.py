@@ -1,5 +1,8 @@
 """Content-defined chunks, and their deduplication against one pass in id order."""
 
+import random
+import re
+import string
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -8,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadflow.llm import queries
-from roadflow.llm.chunk_dedup import chunk_offsets, remove_repeated_chunks
+from roadflow.llm.chunk_dedup import _natural_cuts, chunk_offsets, remove_repeated_chunks
 from roadflow.llm.texts import Texts
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_DOCS, documents, edited, in_order, prose, utf8
@@ -20,15 +23,33 @@ def chunks(*texts):
 
 
 def one_by_one(docs):
-    seen = set()
+    """Chunk after chunk, then every 51 words that their copies might share no long run with."""
+    seen, first_ends = set(), {}
 
     def is_duplicate(chunk):
         return chunk in seen or bool(seen.add(chunk))
 
-    for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0)):
-        runs = [(again, b"".join(run)) for again, run in groupby(chunks(text), is_duplicate)]
-        kept = b"".join(run for again, run in runs if not again or len(run) < 140)
-        yield doc_id, len(utf8(text)) - len(kept), kept.decode()
+    def is_elusive(passage):
+        cuts, _ = _natural_cuts(Texts.of(pa.array([passage])), 16)
+        sure = [cut for cut in cuts if 32 <= cut < len(passage) - 16]
+        return not sure or sure[-1] - sure[0] < 140
+
+    by_id = sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0))
+    for row, (doc_id, text) in enumerate(by_id):
+        data, marks = utf8(text), []
+        for chunk in chunks(text):
+            marks += [is_duplicate(chunk)] * len(chunk)
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        for (start, _), (_, end) in zip(words, words[50:], strict=False):
+            passage = data[start:end]
+            if first_ends.setdefault(passage, (row, end)) <= (row, start) and is_elusive(passage):
+                marks[start:end] = [True] * len(passage)
+        groups = groupby(zip(marks, data, strict=True), lambda pair: pair[0])
+        runs = [(again, bytes(byte for _, byte in run)) for again, run in groups]
+        kept = b"".join(
+            run for again, run in runs if not again or (len(run) < 140 and len(run.split()) < 51)
+        )
+        yield doc_id, len(data) - len(kept), kept.decode()
 
 
 @settings(deadline=None)
@@ -61,6 +82,35 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
             assert row.kept_text == row.text
 
 
+@pytest.mark.parametrize("period", ["x", "a ", "语😀", "to and fro "])
+def test_periodic_text_falls_into_bounded_chunks_that_other_lengths_share(period):
+    shorter, longer = chunks(period * 300), chunks(period * 431)
+    assert max(map(len, longer)) <= 64
+    assert "".join(chunk.decode() for chunk in longer) == period * 431
+    assert len(set(longer) - set(shorter)) <= 2
+
+
+def test_passages_of_very_short_words_are_cut_from_51_words_on(spark):
+    def short_words(seed, words, letters):
+        chance = random.Random(seed)
+        return " ".join(
+            "".join(chance.choices(string.ascii_uppercase, k=letters)) for _ in range(words)
+        )
+
+    passages = [short_words(seed, 51, 1 + seed % 4) for seed in range(40)]
+    passages += [" ".join("A" * 51), " ".join("B" * 53)]
+    phrase = short_words(99, 50, 1)
+    texts = [
+        f"{prose(at, 20)} before{at} {passage} after{at} {prose(-1 - at, 20)}"
+        for at, passage in enumerate([phrase, phrase, *passages, *passages])
+    ]
+    rows = remove_repeated_chunks(documents(spark, in_order(texts))).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows[: -len(passages)]] == texts[: -len(passages)]
+    for row, passage in zip(rows[-len(passages) :], passages, strict=True):
+        assert passage not in row.kept_text
+        assert min(len(passage), 140) <= row.n_removed <= len(passage) + 2
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_result_equals_one_pass_in_id_order(spark, partitions):
     base = prose("base", 300)
