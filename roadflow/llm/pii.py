@@ -34,8 +34,8 @@ class DisclosureRules:
     """When a term gives an entity away.
 
     ``context_words`` to either side of an entity, as far as the next entity, count as near it. A
-    term may disclose less than ``max_disclosure`` of an entity's bits. Each term is counted as if it
-    also stood at ``prior_words`` random places of the corpus. A term is generalised to its first
+    term may disclose less than ``max_disclosure`` of an entity's bits. Each term is counted as if
+    it also stood at ``prior_words`` random places of the corpus. A term is generalised to its first
     letters, by each of ``prefix_lengths`` in turn.
     """
 

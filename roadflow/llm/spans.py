@@ -29,7 +29,8 @@ def without_spans(
     schema = arrow_schema(_RESULT)
 
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return to_batch(_cut(Texts.of(texts), found, min_bytes, min_words), schema).to_struct_array()
+        columns = _cut(Texts.of(texts), found, min_bytes, min_words)
+        return to_batch(columns, schema).to_struct_array()
 
     by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     result = F.arrow_udf(cut, _RESULT)("doc.text", "found")
