@@ -8,14 +8,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import (
+    alignment,
     bpe,
     chunk_dedup,
     decontamination,
+    infilling,
     jaccard_join,
+    licenses,
     pii,
     repetition,
     suffix_dedup,
@@ -23,13 +27,15 @@ from roadflow.llm import (
     toxicity,
     warc,
 )
-from roadflow.llm.arrays import from_lists
+from roadflow.llm.arrays import from_lists, offsets_of
 from roadflow.llm.tables import load, load_documents
+from roadflow.llm.texts import Texts
 from roadflow.llm.vocabulary import tokenizer_path
 from roadflow.sources import scratch
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 # The pages table does not say when a page was fetched.
@@ -154,3 +160,61 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _groups_digest(
+    ids_a: pa.Array, ids_b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array
+) -> pa.Array:
+    """The SHA-256 of each row's groups written as ``a1,a2|b1;a3|b2,b3``; empty text without any."""
+    (in_a, groups), in_b = from_lists(sizes_a), sizes_b.flatten()
+    sides = np.column_stack([in_a, in_b]).ravel()
+    is_a, bounds = np.repeat(np.tile([True, False], len(in_a)), sides), offsets_of(sides)
+    ids = np.empty(len(is_a), np.int32)
+    ids[is_a], ids[~is_a] = ids_a.flatten(), ids_b.flatten()
+    numbers = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
+    spelt = Texts.of(pc.binary_join_element_wise(numbers, "", ",").take(ids))
+    data, ends = spelt.data.copy(), spelt.offsets[bounds]
+    data[ends[1::2] - 1], data[ends[2::2] - 1] = b"|;"
+    rows = [data[start:end][:-1] for start, end in pairwise(ends[2 * groups])]
+    return pa.array([hashlib.sha256(row).hexdigest() if len(row) else "" for row in rows])
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are in the corpus."""
+    tokenizers = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL)
+    digest = F.arrow_udf(_groups_digest, "string")
+    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_sizes_a"}
+    aligned = alignment.with_alignment(load_documents(spark, data_dir), *tokenizers).select(
+        *["doc_id", "pairs", "pair_links"],
+        *[F.size(column).cast("long").alias(name) for name, column in sizes.items()],
+        digest("ids_a", "ids_b", "group_sizes_a", "group_sizes_b").alias("groups_sha256"),
+    )
+    rated = alignment.link_statistics(aligned).docs
+    return rated.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, and which licences it names or carries a notice of."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    return licenses.with_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        F.size("notices").cast("long").alias("n_notices"),
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle example and of the text restored from that."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    return infilling.with_infilling(docs).select(
+        *["doc_id", "n", "form", "prefix_chars", "middle_chars"],
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )

@@ -17,6 +17,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _CACHE_BYTES = 48 << 20
 
+Definition = TypeVar("Definition")
 Built = TypeVar("Built")
 
 
@@ -33,6 +34,11 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return files.read_text(spark, path) if ":/" in path else Path(path).read_text("utf-8")
 
 
+def read_model(spark: SparkSession, path: str) -> bytes:
+    """The same for a binary file, such as a SentencePiece model."""
+    return files.read_bytes(spark, path) if ":/" in path else Path(path).read_bytes()
+
+
 class PerWorker(Generic[Built]):
     """What ``build`` makes of a tokenizer definition, built once in each Python worker.
 
@@ -40,7 +46,9 @@ class PerWorker(Generic[Built]):
     from one task to the next, and with it the built object and its cache.
     """
 
-    def __init__(self, spark: SparkSession, definition: str, build: Callable[[str], Built]) -> None:
+    def __init__(
+        self, spark: SparkSession, definition: Definition, build: Callable[[Definition], Built]
+    ) -> None:
         self._shared = spark.sparkContext.broadcast({"definition": definition})
         self._build = build
 

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from roadflow.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from roadflow.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER
 from roadflow.llm.vocabulary import tokenizer_path
 from tests.compare import rows_of
 from tests.llm.corpora import Doc
@@ -19,6 +19,11 @@ def word_tokenizer() -> str:
     return tokenizer_path(WORD_TOKENIZER)
 
 
+@pytest.fixture(scope="session")
+def piece_model() -> str:
+    return tokenizer_path(PIECE_MODEL)
+
+
 @pytest.fixture(scope="session")
 def sample_docs(data_dir: str) -> list[Doc]:
     return rows_of(pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"]))

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,12 @@ def documents(spark: SparkSession, docs: Iterable[Doc], partitions: int = 3) ->
     return small_table(spark, docs, "doc_id long, text string").coalesce(partitions)
 
 
+def write_documents(spark: SparkSession, folder: Path, docs: Iterable[Doc]) -> str:
+    """A data folder with just these documents."""
+    documents(spark, docs).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
 def in_order(texts: Sequence[str | None]) -> list[Doc]:
     return list(enumerate(texts))
 
