@@ -18,12 +18,14 @@ from roadflow.plans import (
     retraining,
     scoring,
     training,
+    upkeep,
 )
 from roadflow.session import local_settings, open_session
 from roadflow.sources.store import Store
 from roadflow.streaming import predictions, readings
+from roadflow.streaming.runner import StreamOutput
 
-JOBS: tuple[Callable[..., Store], ...] = (
+JOBS: tuple[Callable[..., Store | StreamOutput], ...] = (
     end_to_end.raw_to_predictions,
     preparation.import_counter_files,
     preparation.prepare_readings,
@@ -47,6 +49,7 @@ JOBS: tuple[Callable[..., Store], ...] = (
     reports.exploration_report,
     reports.dashboard_refresh,
     reports.export_records,
+    reports.read_records,
     maintenance.initialize_store,
     maintenance.validate_uploads,
     maintenance.bulk_load_records,
@@ -55,6 +58,8 @@ JOBS: tuple[Callable[..., Store], ...] = (
     maintenance.retire_roads,
     maintenance.delete_predictions,
     maintenance.purge_predictions,
+    upkeep.maintain_store,
+    upkeep.reorganize_records,
     readings.stream_prepare_readings,
     readings.stream_hourly_profile,
     readings.stream_road_state,
@@ -72,7 +77,7 @@ def _option_settings(annotation: Any) -> dict[str, Any]:
     if origin is typing.Literal:
         return {"choices": typing.get_args(annotation)}
     if origin is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", **_option_settings(*typing.get_args(annotation))}
     if annotation is bool:
         return {"action": "store_true"}
     return {"type": {int: int, float: float, datetime: datetime.fromisoformat}.get(annotation, str)}
@@ -102,11 +107,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and list what its output folder now holds."""
+    """Run one job and list what its output folder now holds, and what it no longer needs."""
     options = vars(build_parser().parse_args(arguments))
     job, is_local = options.pop("job"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roadflow").setLevel(logging.INFO)
     output = job(open_session(local_settings(os.cpu_count()) if is_local else None), **options)
     for name in output.names():
-        print(name, output.path(name), sep="\t")
+        print(name, *output.folders(name), sep="\t")
+    for folder, size in (output.superseded() if isinstance(output, Store) else {}).items():
+        print("may be removed", folder, f"{size} bytes", sep="\t")

@@ -20,6 +20,8 @@ HOURS_PER_DAY = 24
 READING_INTERVAL_SECONDS = 1800
 SLOTS_PER_DAY = 2 * HOURS_PER_DAY
 
+_EPOCH = datetime(1970, 1, 1)
+
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
 
 
@@ -49,7 +51,16 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 
 def epoch_seconds(ts: Column) -> Column:
-    return seconds_between(time_literal(datetime(1970, 1, 1)), ts).cast("double")
+    return seconds_between(time_literal(_EPOCH), ts).cast("double")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """A time as an exact whole number, which :func:`from_epoch_micros` turns back."""
+    return (seconds_between(time_literal(_EPOCH), ts) * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return time_literal(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
 def whole_minute(ts: Column) -> Column:

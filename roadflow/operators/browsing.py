@@ -1,6 +1,7 @@
 """Finding, listing and cross-checking rows of the stored tables."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from functools import reduce
 
@@ -11,6 +12,7 @@ from roadflow.functions.times import time_literal
 from roadflow.operators.joins import join_by_road
 from roadflow.operators.ordered import OrderedRows
 from roadflow.operators.ranking import RECORD_ORDER, newest, newest_per_group
+from roadflow.schemas import DATE, DAY, LONG, TEXT
 
 Bound = str | date | datetime | None
 
@@ -20,6 +22,8 @@ LOG_ORDER = ("created_at", "id")
 # Stands for the whole network where a report otherwise names a road.
 ALL_ROADS = "*"
 
+_MAX_PUSHED_KEYS = 1_000
+
 
 def _parse_bound(bound: str | date | datetime) -> tuple[datetime, bool]:
     """A bound as a time, and whether it came with a time of day."""
@@ -37,22 +41,29 @@ def filter_records(
     start: Bound = None,
     end: Bound = None,
     level: str | None = None,
+    ids: Sequence[int] = (),
 ) -> DataFrame:
     """Keep the records that pass every given test; an omitted or empty argument tests nothing.
 
-    Both bounds are inclusive, except that an end given as a bare date excludes that whole day.
+    Both bounds are inclusive, except that an end given as a bare date excludes that whole day. If
+    the records come with the ``day`` of their folder, the bounds prune by it, and it is dropped.
     """
+    ts = F.col("ts")
+    day = F.col(DAY) if DAY in records.columns else ts.cast("date")
     if road_id:
         records = records.where(F.col("road_id") == road_id)
     if level:
         records = records.where(F.col("congestion_level") == level)
+    if ids:
+        records = records.where(F.col("id").isin(*ids))
     if start:
-        records = records.where(F.col("ts") >= time_literal(_parse_bound(start)[0]))
+        moment, _ = _parse_bound(start)
+        records = records.where((ts >= time_literal(moment)) & (day >= moment.date()))
     if end:
         moment, inclusive = _parse_bound(end)
-        limit = time_literal(moment)
-        records = records.where(F.col("ts") <= limit if inclusive else F.col("ts") < limit)
-    return records
+        is_before = operator.le if inclusive else operator.lt
+        records = records.where(is_before(ts, time_literal(moment)) & is_before(day, moment.date()))
+    return records.drop(DAY)
 
 
 def latest_readings(records: DataFrame, limit: int = 500) -> DataFrame:
@@ -89,9 +100,29 @@ def list_roads(roads: DataFrame) -> DataFrame:
     return OrderedRows.of(roads, ["road_id"]).numbered("row_no").rows
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows that match ``keys`` in its columns, for a join with them to follow.
+
+    A few keys are handed to the scan, where Parquet's statistics and Bloom filters skip the row
+    groups that hold none of them. Many keys would rule out little, and leave the rows as they are.
+    """
+    few = keys.dropna().distinct().take(_MAX_PUSHED_KEYS + 1)
+    if len(few) <= _MAX_PUSHED_KEYS:
+        for name in [field.name for field in keys.schema if field.dataType in (LONG, TEXT, DATE)]:
+            rows = rows.where(F.col(name).isin([key[name] for key in few]))
+    return rows
+
+
 def lookup_by_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match ``keys`` in its columns. A repeated key gives its row only once."""
-    return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+    found = narrowed_to(rows, keys).join(keys.distinct(), keys.columns, "left_semi")
+    return found.select(rows.columns)
+
+
+def without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows`` whose key a much larger table does not hold."""
+    # Matching first lets a small batch be broadcast, where a bare anti join shuffles the table.
+    return rows.join(known.select(key).join(rows.select(key), key, "left_semi"), key, "left_anti")
 
 
 def with_road_details(rows: DataFrame, roads: DataFrame) -> DataFrame:

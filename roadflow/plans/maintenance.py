@@ -1,10 +1,12 @@
 """Jobs that change the stored roads, readings and predictions.
 
-Each job makes one commit, so its changes, its refusals and its progress appear together or not at
-all. Running a job again, after a stop or after success, applies nothing twice.
+A change either adds rows or writes the whole next table. Each job makes one commit, so its changes,
+its refusals and its progress appear together or not at all. Running a job again, after a stop or
+after success, applies nothing twice. The ``stage_`` functions do a job's work short of the commit.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -13,23 +15,17 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.times import time_literal
 from roadflow.operators import conformance, record_edits, road_edits
-from roadflow.operators.browsing import table_counts
+from roadflow.operators.browsing import lookup_by_key, table_counts, without_known
 from roadflow.operators.ranking import with_new_ids
-from roadflow.schemas import PREDICTIONS, RECORDS, ROADS, STORED_TABLES, TableRules
+from roadflow.schemas import DAY, PREDICTIONS, RECORDS, ROADS, STORED_TABLES, TableRules
 from roadflow.session import run_together
+from roadflow.sources import layout
 from roadflow.sources.scratch import materialize
-from roadflow.sources.store import Store, half_hours
+from roadflow.sources.store import Store
 from roadflow.sources.tables import read_parquet, small_table, table_path
 
 log = logging.getLogger(__name__)
 
-# Records are corrected by id and predictions expire by age, so that is how they are partitioned.
-_PARTITIONED_BY = {
-    ROADS.name: "hash(road_id)",
-    RECORDS.name: "id",
-    PREDICTIONS.name: half_hours("created_at"),
-}
-
 
 def stored_tables(store: Store) -> dict[str, DataFrame]:
     """Roads, records and predictions, in that order."""
@@ -51,18 +47,27 @@ def issue_ids(store: Store, rules: TableRules, rows: DataFrame, order: str) -> D
     return numbered
 
 
-def _partition(store: Store, rules: TableRules) -> bool:
-    return store.partition(rules.name, _PARTITIONED_BY[rules.name])
+def commit_and_report(store: Store) -> Store:
+    """Commit, with the folders that may then be removed, and their bytes, as mark ``superseded``."""
+    removable = store.marks["superseded"] = store.superseded()
+    store.commit()
+    for folder, size in removable.items():
+        log.info("removing %s would free %d bytes", folder, size)
+    return store
+
+
+def stage_remaining(store: Store, rules: TableRules, remaining: DataFrame) -> None:
+    """Stage the next version of a table that may have lost the row with its greatest id."""
+    last_issued_id(store, rules)
+    layout.save(store, rules, remaining)
 
 
 def _create_table(store: Store, rules: TableRules, seed_dir: str | None) -> None:
-    if seed_dir is None:
-        store.replace(rules.name, small_table(store.spark, [], rules.schema))
-        return
-    store.attach(rules.name, table_path(seed_dir, rules.name), rules.schema)
-    conformance.check_table(store.read(rules.name), rules)
-    if not _partition(store, rules):
-        store.replace(rules.name, store.read(rules.name))
+    rows = small_table(store.spark, [], rules.schema)
+    if seed_dir is not None:
+        rows = read_parquet(store.spark, table_path(seed_dir, rules.name), rules.name)
+        conformance.check_table(rows, rules)
+    layout.save(store, rules, rows)
 
 
 def initialize_store(
@@ -106,36 +111,43 @@ def validate_uploads(
             "quarantine": judged.where(~is_storable),
         }
     )
-    return output.commit()
+    return output.publish()
 
 
-def bulk_load_records(
-    spark: SparkSession, uploads_path: str, store_dir: str, run_time: datetime
-) -> Store:
-    """Append uploaded batches to the stored readings under new ids; one bad row rejects its batch.
-
-    ``loaded_uploads`` links each new id to its upload and keeps a batch from loading twice.
-    ``rejected_uploads`` holds this run's rejected batches, with a reason on each bad row.
-    """
-    store = Store(spark, store_dir)
-    uploads = read_parquet(spark, uploads_path, "record_uploads")
+def stage_uploads(store: Store, uploads: DataFrame, run_time: datetime) -> DataFrame:
+    """Stage the acceptable batches that are not loaded yet, and return their records."""
     if "loaded_uploads" in store:
         loaded = store.read("loaded_uploads").select("batch_id").distinct()
         uploads = uploads.join(materialize(loaded, "loaded-batches"), "batch_id", "left_anti")
     judged = conformance.with_reason(uploads, RECORDS, store.read(ROADS.name))
     spoilt = judged.where(F.col("reason").isNotNull()).select("batch_id").distinct()
     spoilt = materialize(spoilt, "spoilt-batches")
-    store.replace("rejected_uploads", judged.join(spoilt, "batch_id", "left_semi"))
 
     accepted = conformance.with_stored_types(uploads.join(spoilt, "batch_id", "left_anti"), RECORDS)
     stamped = accepted.withColumn("created_at", time_literal(run_time))
     records = issue_ids(store, RECORDS, stamped, "upload_id")
-    store.append_all(
-        {RECORDS.name: records, "loaded_uploads": records.select("id", "upload_id", "batch_id")}
+    store.marks["rows_loaded"], *_ = run_together(
+        store.spark,
+        records.count,
+        partial(layout.extend, store, RECORDS, records),
+        partial(store.append, "loaded_uploads", records.select("id", "upload_id", "batch_id")),
+        partial(store.replace, "rejected_uploads", judged.join(spoilt, "batch_id", "left_semi")),
     )
-    store.marks["rows_loaded"] = records.count()
     log.info("loaded %d rows", store.marks["rows_loaded"])
-    return store.commit()
+    return records
+
+
+def bulk_load_records(
+    spark: SparkSession, uploads_path: str, store_dir: str, run_time: datetime
+) -> Store:
+    """Append uploaded batches to the stored readings under new ids; one bad row rejects its batch.
+
+    ``loaded_uploads`` links each new id to its upload and keeps a batch from loading twice.
+    ``rejected_uploads`` holds this run's rejected batches, with a reason on each bad row.
+    """
+    store = Store(spark, store_dir)
+    stage_uploads(store, read_parquet(spark, uploads_path, "record_uploads"), run_time)
+    return commit_and_report(store)
 
 
 def _admit(store: Store, edits: DataFrame, kind: str, target: Column) -> DataFrame | None:
@@ -148,11 +160,12 @@ def _admit(store: Store, edits: DataFrame, kind: str, target: Column) -> DataFra
     first, last = edits.agg(F.min("edit_id"), F.max("edit_id")).first()
     if last is None:
         return None
-    store.partition(seen, by="edit_id")
     in_turn = edits
     if mark in store.marks and first <= store.marks[mark]:
-        edits = materialize(store.unseen(seen, edits, "edit_id"), "unseen-edits")
-        since = store.read(seen).where(F.col("edit_id") > first)
+        since = store.read(seen).where(F.col("edit_id") >= first)
+        edits = materialize(without_known(edits, since, "edit_id"), "unseen-edits")
+        if edits.isEmpty():
+            return None
         latest = since.groupBy("target").agg(F.max("edit_id").alias("latest"))
         is_overtaken = (target == F.col("target")) & (F.col("edit_id") < F.col("latest"))
         overtaken = edits.join(latest, is_overtaken, "left_semi")
@@ -163,34 +176,26 @@ def _admit(store: Store, edits: DataFrame, kind: str, target: Column) -> DataFra
     return in_turn
 
 
-def _refusals(judged: DataFrame, applied: tuple[str, ...]) -> DataFrame:
-    return judged.where(~F.col("outcome").isin(*applied)).withColumnRenamed("outcome", "reason")
+def _stage_outcomes(
+    store: Store, kind: str, judged: DataFrame, applied: tuple[str, ...], apply: Callable[[], None]
+) -> None:
+    """Stage the refusals among judged edits, and ``apply`` the others if there are any."""
+    has_effect = F.col("outcome").isin(*applied)
+    refused = judged.where(~has_effect).withColumnRenamed("outcome", "reason")
+    steps = [] if judged.where(has_effect).isEmpty() else [apply]
+    run_together(store.spark, partial(store.append, f"refused_{kind}", refused), *steps)
 
 
-def merge_record_edits(store: Store, edits: DataFrame) -> None:
-    """Stage edits of the stored readings. Only the partitions that they name are read."""
+def stage_record_edits(store: Store, edits: DataFrame) -> None:
+    """Stage corrections and deletions of the stored readings."""
     pending = _admit(store, edits, "record_edits", F.col("record_id"))
     if pending is None:
         return
-    _partition(store, RECORDS)
-    named = store.read_around(RECORDS.name, pending.select(F.col("record_id").alias("id")))
-    folded = record_edits.net_changes(pending, named)
-    changes, _ = run_together(
-        store.spark,
-        partial(materialize, folded, "record-changes"),
-        partial(last_issued_id, store, RECORDS),
-    )
-    refused = _refusals(record_edits.with_outcomes(pending, changes), record_edits.APPLIED)
-    run_together(
-        store.spark,
-        partial(store.append, "refused_record_edits", refused),
-        partial(
-            store.rewrite,
-            RECORDS.name,
-            affected=changes,
-            change=lambda records: record_edits.apply_changes(records, changes),
-        ),
-    )
+    records = store.read(RECORDS.name)
+    changes = materialize(record_edits.net_changes(pending, records), "record-changes")
+    judged = record_edits.with_outcomes(pending, changes)
+    apply = partial(stage_remaining, store, RECORDS, record_edits.apply_changes(records, changes))
+    _stage_outcomes(store, "record_edits", judged, record_edits.APPLIED, apply)
 
 
 def apply_record_edits(spark: SparkSession, edits_path: str, store_dir: str) -> Store:
@@ -199,8 +204,20 @@ def apply_record_edits(spark: SparkSession, edits_path: str, store_dir: str) ->
     Edits that have no effect are added to ``refused_record_edits`` with a reason.
     """
     store = Store(spark, store_dir)
-    merge_record_edits(store, read_parquet(spark, edits_path, "record_edits"))
-    return store.commit()
+    stage_record_edits(store, read_parquet(spark, edits_path, "record_edits"))
+    return commit_and_report(store)
+
+
+def stage_road_edits(store: Store, edits: DataFrame) -> None:
+    """Stage inserts, updates and deletes of roads."""
+    pending = _admit(store, edits, "road_edits", road_edits.target_road())
+    if pending is None:
+        return
+    roads, records, predictions = stored_tables(store).values()
+    judged = road_edits.with_outcomes(pending, roads, records, predictions)
+    judged = materialize(judged, "road-outcomes")
+    apply = partial(layout.save, store, ROADS, road_edits.apply_outcomes(roads, judged))
+    _stage_outcomes(store, "road_edits", judged, road_edits.APPLIED, apply)
 
 
 def apply_road_edits(spark: SparkSession, edits_path: str, store_dir: str) -> Store:
@@ -209,19 +226,8 @@ def apply_road_edits(spark: SparkSession, edits_path: str, store_dir: str) -> St
     Edits that have no effect are added to ``refused_road_edits`` with a reason.
     """
     store = Store(spark, store_dir)
-    edits = read_parquet(spark, edits_path, "road_edits")
-    pending = _admit(store, edits, "road_edits", road_edits.target_road())
-    if pending is None:
-        return store
-    roads, records, predictions = stored_tables(store).values()
-    judged = road_edits.with_outcomes(pending, roads, records, predictions)
-    judged = materialize(judged, "road-outcomes")
-    run_together(
-        spark,
-        partial(store.replace, ROADS.name, road_edits.apply_outcomes(roads, judged)),
-        partial(store.append, "refused_road_edits", _refusals(judged, road_edits.APPLIED)),
-    )
-    return store.commit()
+    stage_road_edits(store, read_parquet(spark, edits_path, "road_edits"))
+    return commit_and_report(store)
 
 
 def retire_roads(spark: SparkSession, edits_path: str, store_dir: str) -> Store:
@@ -233,34 +239,37 @@ def retire_roads(spark: SparkSession, edits_path: str, store_dir: str) -> Store:
     edits = read_parquet(spark, edits_path, "road_edits")
     decided = road_edits.retirements(edits, *stored_tables(store).values())
     retired = store.replace("retirements", decided).where(F.col("outcome") == "deleted")
-    store.remove_keys(ROADS.name, retired.select("road_id"))
-    return store.commit()
+    layout.save(store, ROADS, store.read(ROADS.name).join(retired, "road_id", "left_anti"))
+    return commit_and_report(store)
+
+
+def stage_deletion_report(store: Store, deletes: DataFrame) -> DataFrame:
+    """Stage ``prediction_deletions``, and return the ``id`` of each prediction that is to go."""
+    asked = deletes.select(F.col("prediction_id").alias("id"))
+    found = materialize(lookup_by_key(store.read(PREDICTIONS.name).select("id"), asked), "found")
+    report = asked.distinct().join(found.withColumn("outcome", F.lit("deleted")), "id", "left")
+    store.replace("prediction_deletions", report.toDF("prediction_id", "outcome").fillna("not_found"))
+    return found
 
 
 def delete_predictions(spark: SparkSession, deletes_path: str, store_dir: str) -> Store:
     """Remove the requested ids from the prediction log.
 
-    Publishes ``prediction_deletions``, which reports each id as ``deleted`` or ``not_found``.
+    Publishes ``prediction_deletions``, which reports each id as ``deleted`` or ``not_found``. The
+    log is rewritten only if an id was found.
     """
     store = Store(spark, store_dir)
-    deletes = read_parquet(spark, deletes_path, "prediction_deletes")
-    _partition(store, PREDICTIONS)
-    logged = store.read(PREDICTIONS.name).select("id")
-    outcome = F.when(F.col("id").isNull(), "not_found").otherwise("deleted")
-    report = (
-        deletes.select("prediction_id")
-        .distinct()
-        .join(logged, F.col("prediction_id") == F.col("id"), "left")
-        .select("prediction_id", outcome.alias("outcome"))
-    )
-    written, _ = run_together(
-        spark,
-        partial(store.replace, "prediction_deletions", report),
-        partial(last_issued_id, store, PREDICTIONS),
-    )
-    found = written.where(F.col("outcome") == "deleted")
-    store.remove_keys(PREDICTIONS.name, found.select(F.col("prediction_id").alias("id")))
-    return store.commit()
+    found = stage_deletion_report(store, read_parquet(spark, deletes_path, "prediction_deletes"))
+    if not found.isEmpty():
+        remaining = store.read(PREDICTIONS.name).join(found, "id", "left_anti")
+        stage_remaining(store, PREDICTIONS, remaining)
+    return commit_and_report(store)
+
+
+def is_expired(run_time: datetime, days: int) -> Column:
+    """Whether a row of the scanned log is older than ``days``. One without a time is not."""
+    cut_off, logged = run_time - timedelta(days=days), F.col("created_at")
+    return logged.isNotNull() & (F.col(DAY) <= cut_off.date()) & (logged < time_literal(cut_off))
 
 
 def purge_predictions(
@@ -268,16 +277,13 @@ def purge_predictions(
 ) -> Store:
     """Remove the predictions logged more than ``days`` before the run time.
 
-    Those without a logging time stay. The mark ``rows_purged`` tells how many went.
+    Those without a logging time stay. The mark ``rows_purged`` tells how many went. They are off
+    the disk once the folders in the mark ``superseded`` are removed.
     """
     store = Store(spark, store_dir)
-    _partition(store, PREDICTIONS)
-    logged = F.col("created_at")
-    is_expired = logged.isNotNull() & (logged < time_literal(run_time - timedelta(days=days)))
-    expired = store.read(PREDICTIONS.name).where(is_expired)
-    purged, _ = run_together(spark, expired.count, partial(last_issued_id, store, PREDICTIONS))
+    logged, expired = layout.scan(store, PREDICTIONS), is_expired(run_time, days)
+    purged = store.marks["rows_purged"] = logged.where(expired).count()
     if purged:
-        store.rewrite(PREDICTIONS.name, expired, lambda rows: rows.where(~is_expired))
-    store.marks["rows_purged"] = purged
+        stage_remaining(store, PREDICTIONS, logged.where(~expired))
     log.info("purged %d predictions", purged)
-    return store.commit()
+    return commit_and_report(store)

@@ -116,5 +116,5 @@ def train_and_score_files(
     tested = classifiers.with_predictions(split.test, model.pipeline, working)
     tally = tested.agg(evaluation.confusion_cells(F.col(LABEL), F.col("predicted_class")))
     output.replace("metrics", evaluation.classification_metrics(tally, "test_rows"))
-    output.replace("scored", score_cells(unscored, model), "csv")
-    return output.commit()
+    output.replace_as("scored", score_cells(unscored, model), "csv")
+    return output.publish()

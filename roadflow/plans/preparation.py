@@ -31,7 +31,7 @@ def import_counter_files(spark: SparkSession, files_dir: str, output_dir: str) -
     imported = read_counter_files(spark, files_dir)
     output = Store(spark, output_dir)
     output.replace_all({"readings": imported.readings, "rejected_lines": imported.rejected})
-    return output.commit()
+    return output.publish()
 
 
 def prepare_readings(
@@ -53,7 +53,7 @@ def prepare_readings(
     raw = read_feed(spark, feed_dir, multiline, extra_columns=extra_columns)
     output = Store(spark, processed_dir)
     _stage_processed(output, raw, time_formats, file_format)
-    return output.commit()
+    return output.publish()
 
 
 def _stage_processed(
@@ -62,7 +62,7 @@ def _stage_processed(
     counted = cleaning.count_copies(raw, time_formats)
     audit = Observation()
     readings = cleaning.keep_processed(counted.observe(audit, *cleaning.audit_figures(counted)))
-    output.replace("readings", readings, file_format)
+    output.replace_as("readings", readings, file_format)
     figures = audit.get
     log.info("cleaning audit: %s", figures)
     output.replace("audit", audit_table(output.spark, figures))
@@ -85,8 +85,8 @@ def save_feature_matrix(readings: DataFrame, features_dir: str, file_format: Fil
     output = Store(spark, features_dir)
     output.replace_all({"categories": vocabulary.to_table(spark), "road_codes": road_codes})
     matrix = features.feature_matrix(readings, vocabulary, output.read("road_codes"))
-    output.replace("matrix", matrix, file_format)
-    return output.commit()
+    output.replace_as("matrix", matrix, file_format)
+    return output.publish()
 
 
 def build_feature_matrix(
@@ -121,7 +121,7 @@ def counter_files_to_features(
     _stage_processed(processed, imported.readings.drop("file_name"), time_formats, "csv")
     processed.replace("rejected_lines", imported.rejected)
     types = {features.LABEL: INT} | dict.fromkeys(extra_columns, DOUBLE)
-    readings = read_plain_csv(spark, processed.commit().path("readings"), types)
+    readings = read_plain_csv(spark, processed.publish().path("readings"), types)
     return save_feature_matrix(materialize(readings, "readings"), features_dir, "csv")
 
 
@@ -135,7 +135,7 @@ def resample_readings(
     readings = cleaning.encode_level(read_dataset(spark, processed_dir, "readings", once=True))
     output = Store(spark, output_dir)
     output.replace("slots", timelines.resample_readings(readings, max_gap_slots))
-    return output.commit()
+    return output.publish()
 
 
 def ordered_split(
@@ -154,7 +154,7 @@ def ordered_split(
         labels = rows.select(*features.MATRIX_KEYS, features.LABEL, "row_no")
         inputs = rows.drop(features.LABEL)
         output.replace_all({f"{side}_features": inputs, f"{side}_labels": labels})
-    return output.commit()
+    return output.publish()
 
 
 def refresh_features(
@@ -162,8 +162,8 @@ def refresh_features(
 ) -> Store:
     """Bring the lag and rolling features of the stored readings up to the time ``as_of``.
 
-    The first run builds ``features`` from the records inserted before then. A later run upserts
-    only the rows that newly inserted records affect, and also publishes those rows as ``changes``.
+    The first run builds ``features`` from the records inserted before then. A later run computes
+    only the rows that newly inserted records affect, upserts them and publishes them as ``changes``.
     Corrections and deletions of old records are not noticed: rebuild in a new folder after them.
     """
     inserted = F.col("created_at")
@@ -178,7 +178,7 @@ def refresh_features(
             return output
         is_new = inserted.isNotNull() & (inserted >= time_literal(last_refresh))
         changes = output.replace("changes", features.affected_features(visible, is_new))
-        output.partition("features", by="id")
-        output.upsert("features", changes.drop("change_type"), ["id"])
+        unchanged = output.read("features").join(changes, "id", "left_anti")
+        output.replace("features", unchanged.unionByName(changes.drop("change_type")))
     output.marks["refreshed_at"] = as_of.isoformat()
-    return output.commit()
+    return output.publish()

@@ -1,6 +1,7 @@
 """Jobs that publish tables for people: the exploratory report, the dashboard and CSV exports."""
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,15 @@ from roadflow.operators.ranking import RECORD_ORDER
 from roadflow.plans.maintenance import stored_tables
 from roadflow.schemas import RECORDS
 from roadflow.session import run_together
+from roadflow.sources import layout
 from roadflow.sources.datasets import read_dataset
-from roadflow.sources.store import Store, Transform
+from roadflow.sources.store import Store
+from roadflow.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def _shape(readings: DataFrame) -> DataFrame:
     return readings.agg(F.count("*").alias("rows"), F.lit(len(readings.columns)).alias("columns"))
@@ -46,7 +51,7 @@ def exploration_report(spark: SparkSession, processed_dir: str, report_dir: str)
         output.replace(name, table(readings))
 
     run_together(spark, *[partial(write, *entry) for entry in _EXPLORATION_TABLES.items()])
-    return output.commit()
+    return output.publish()
 
 
 def dashboard_refresh(spark: SparkSession, store_dir: str, dashboard_dir: str) -> Store:
@@ -70,7 +75,7 @@ def dashboard_refresh(spark: SparkSession, store_dir: str, dashboard_dir: str) -
             "heatmap": profiles.hourly_heatmap(output.read("hourly_profile")),
         }
     )
-    return output.commit()
+    return output.publish()
 
 
 def export_records(
@@ -84,10 +89,42 @@ def export_records(
     limit: int = 500,
 ) -> Store:
     """Export the newest matching readings as ``records``: one UTF-8 CSV file, newest first."""
-    stored = Store(spark, store_dir).read(RECORDS.name)
+    stored = layout.scan(Store(spark, store_dir), RECORDS)
     matching = browsing.filter_records(stored, road_id, start, end, level)
     newest = matching.orderBy([F.desc(name) for name in RECORD_ORDER]).limit(limit)
     output = Store(spark, export_dir)
-    output.replace("records", newest, "csv")
-    log.info("exported to %s", output.commit().path("records"))
+    output.replace_as("records", newest, "csv")
+    log.info("exported to %s", output.publish().path("records"))
     return output
+
+
+def read_costs(table: DataFrame, reads: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named read of a table, the files and rows that it touches, next to the table's."""
+    spark = table.sparkSession
+    costs = run_together(spark, *[partial(layout.read_cost, rows) for rows in reads.values()])
+    whole = len(table.inputFiles()), table.count()
+    rows = [(name, *cost, *whole) for name, cost in zip(reads, costs, strict=True)]
+    log.info("of %d files and %d rows, the reads touched %s", *whole, dict(zip(reads, costs)))
+    figures = (*layout.ReadCost._fields, "table_files", "table_rows")
+    return small_table(spark, rows, ", ".join(["read_kind string", *[f"{n} long" for n in figures]]))
+
+
+def read_records(
+    spark: SparkSession,
+    store_dir: str,
+    output_dir: str,
+    road_id: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    level: str | None = None,
+    ids: Sequence[int] = (),
+) -> Store:
+    """Extract all stored readings of a road, period, level or list of ids; each test is optional.
+
+    Publishes the ``records``, and as ``read_cost`` how much of the table had to be read for them.
+    """
+    stored = layout.scan(Store(spark, store_dir), RECORDS)
+    matching = browsing.filter_records(stored, road_id, start, end, level, ids)
+    output = Store(spark, output_dir)
+    output.replace_all({"records": matching, "read_cost": read_costs(stored, {"records": matching})})
+    return output.publish()

@@ -134,7 +134,7 @@ def train_models(
     fitted = fit_and_save(output, split, road_codes, names, make_classifiers)
     checks = [partial(_summarise, output, split, *model) for model in fitted.items()]
     output.replace("training_summary", small_table(spark, run_together(spark, *checks), _SUMMARY))
-    return output.commit()
+    return output.publish()
 
 
 def _tally(scored: DataFrame, name: str) -> DataFrame:
@@ -179,14 +179,14 @@ def evaluate_models(
         }
     )
     output.marks["skipped_models"] = skipped
-    return output.commit()
+    return output.publish()
 
 
 def _publish_level_forecasts(output: Store, scored: DataFrame, name: str) -> Store:
     forecasts = output.replace("forecasts", against_actual(scored))
     metrics = evaluation.classification_metrics(_tally(forecasts, name), "test_rows")
     output.replace("metrics", metrics)
-    return output.commit()
+    return output.publish()
 
 
 def forecast_next_level(spark: SparkSession, features_dir: str, output_dir: str) -> Store:
@@ -210,7 +210,7 @@ def forecast_vehicle_count(spark: SparkSession, features_dir: str, output_dir: s
     written = output.replace("forecasts", forecasts.withColumnsRenamed(renamed))
     rivals = ["predicted_count", "previous_count"]
     output.replace("metrics", evaluation.regression_metrics(written, "actual_count", rivals))
-    return output.commit()
+    return output.publish()
 
 
 def week_ahead_outlook(
@@ -230,7 +230,7 @@ def week_ahead_outlook(
     holidays = read_parquet(spark, holidays_path, "holidays")
     output = Store(spark, output_dir)
     output.replace("outlook", outlook(encode_level(readings), holidays, start, days))
-    return output.commit()
+    return output.publish()
 
 
 def train_recurrent_classifier(

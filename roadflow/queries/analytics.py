@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import browsing, detours, profiles, timelines
 from roadflow.plans import reports
-from roadflow.queries.inputs import store_folder
-from roadflow.schemas import RECORDS, STORED_TABLES
+from roadflow.queries.inputs import laid_out_records, store_folder
+from roadflow.schemas import DAY, RECORDS, STORED_TABLES
 from roadflow.sources.scratch import new_path
 from roadflow.sources.tables import load
 
@@ -71,7 +71,7 @@ def filter_records(
     level: str | None = "High",
 ) -> DataFrame:
     """The stored readings of a road, period and level; by default, jams on the trunk road."""
-    return browsing.filter_records(_records(spark, data_dir), road_id, start, end, level)
+    return browsing.filter_records(laid_out_records(spark, data_dir), road_id, start, end, level)
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def export_records(
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings that pending edits name, with the details of their roads."""
     keys = load(spark, data_dir, "record_edits").select(F.col("record_id").alias("id"))
-    found = browsing.lookup_by_key(_records(spark, data_dir), keys)
+    found = browsing.lookup_by_key(laid_out_records(spark, data_dir).drop(DAY), keys)
     return browsing.with_road_details(found, load(spark, data_dir, "roads"))
 
 

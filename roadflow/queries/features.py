@@ -43,7 +43,7 @@ def _saved(name: str, rows: DataFrame) -> DataFrame:
     """An encoding table, as read back from a folder in which later scoring would look for it."""
     output = Store(rows.sparkSession, new_path(rows.sparkSession, "encodings"))
     output.replace(name, rows)
-    return output.commit().read(name)
+    return output.publish().read(name)
 
 
 def _regular_columns(matrix: DataFrame, *extra_columns: str) -> DataFrame:

@@ -9,7 +9,9 @@ from roadflow.operators.cleaning import process_readings
 from roadflow.operators.splits import Split
 from roadflow.plans.preparation import build_feature_matrix
 from roadflow.plans.training import fit_and_save, read_split
-from roadflow.schemas import TableRules
+from roadflow.plans.upkeep import reorganize_records
+from roadflow.schemas import RECORDS, TableRules
+from roadflow.sources import layout
 from roadflow.sources.csv_files import write_feed
 from roadflow.sources.replay import unpack_files
 from roadflow.sources.scratch import materialize, new_path
@@ -47,7 +49,7 @@ def counter_files_folder(spark: SparkSession, data_dir: str) -> str:
 def processed_folder(spark: SparkSession, data_dir: str) -> str:
     output = Store(spark, new_path(spark, "processed"))
     output.replace("readings", processed(spark, data_dir))
-    return output.commit().root
+    return output.publish().root
 
 
 def features_folder(spark: SparkSession, data_dir: str) -> str:
@@ -65,7 +67,7 @@ def models_folder(
     output = Store(spark, new_path(spark, "models"))
     road_codes = Store(spark, features_dir).read("road_codes")
     fit_and_save(output, split or read_split(spark, features_dir), road_codes, names)
-    return output.commit().root
+    return output.publish().root
 
 
 def store_folder(spark: SparkSession, data_dir: str, *tables: TableRules) -> str:
@@ -74,3 +76,15 @@ def store_folder(spark: SparkSession, data_dir: str, *tables: TableRules) -> str
     for rules in tables:
         store.attach(rules.name, table_path(data_dir, rules.name), rules.schema)
     return store.commit().root
+
+
+def stored_copy(spark: SparkSession, data_dir: str, *tables: TableRules) -> str:
+    """A store with files of its own, which hold the tables' rows as they come."""
+    store = Store(spark, new_path(spark, "store"))
+    store.replace_all({rules.name: load(spark, data_dir, rules.name) for rules in tables})
+    return store.commit().root
+
+
+def laid_out_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings as a store keeps them: by day, sorted by road and with Bloom filters of ids."""
+    return layout.scan(reorganize_records(spark, store_folder(spark, data_dir, RECORDS)), RECORDS)

@@ -1,12 +1,18 @@
 """The stored tables as they would be after each kind of pending change."""
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import conformance, record_edits, road_edits
-from roadflow.plans import maintenance
-from roadflow.queries.inputs import RUN_TIME, store_folder
+from roadflow.operators.browsing import filter_records
+from roadflow.operators.ordered import OrderedRows
+from roadflow.plans import maintenance, reports, upkeep
+from roadflow.queries.inputs import RUN_TIME, store_folder, stored_copy
 from roadflow.schemas import PREDICTIONS, RECORDS, ROADS, STORED_TABLES
+from roadflow.sources import layout
 from roadflow.sources.scratch import materialize, new_path
 from roadflow.sources.tables import load, table_path
 
@@ -79,3 +85,30 @@ def purge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log without what was logged more than 30 days ago."""
     store = store_folder(spark, data_dir, PREDICTIONS)
     return maintenance.purge_predictions(spark, store, RUN_TIME).read(PREDICTIONS.name)
+
+
+def maintain_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all pending changes and 30 days' retention, applied in one run, do to each road."""
+    store = stored_copy(spark, data_dir, *STORED_TABLES)
+    return upkeep.maintain_store(spark, store, data_dir, RUN_TIME).read("upkeep_report")
+
+
+def reorganize_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorganised readings, read whole and by the road, day and id of the middle one.
+
+    How much of the table each read touched is saved in the store as ``read_costs``.
+    """
+    store = upkeep.reorganize_records(spark, stored_copy(spark, data_dir, RECORDS))
+    records = layout.scan(store, RECORDS)
+    total, reads = records.count(), {"all": filter_records(records)}
+    by_id = OrderedRows.of(records.select("id", "road_id", "day"), ["id"], row_count=total)
+    for probe in by_id.at((total + 1) // 2).take(1):
+        reads |= {
+            "road": filter_records(records.where(F.col("road_id") == probe.road_id)),
+            "day": filter_records(records, start=probe.day, end=probe.day + timedelta(days=1)),
+            "id": filter_records(records, ids=[probe.id]),
+        }
+    store.replace("read_costs", reports.read_costs(records, reads))
+    store.commit()
+    named = [rows.select(F.lit(kind).alias("read_kind"), "*") for kind, rows in reads.items()]
+    return reduce(DataFrame.union, named)

@@ -154,3 +154,42 @@ DELETE_PREDICTIONS = "SELECT * FROM predictions ANTI JOIN prediction_deletes ON
 PURGE_PREDICTIONS = """
 SELECT * FROM predictions WHERE created_at IS NULL OR created_at >= '2025-02-16'
 """
+
+MAINTAIN_STORE = f"""
+WITH new_roads AS MATERIALIZED ({APPLY_ROAD_EDITS}),
+loaded AS MATERIALIZED (WITH roads AS (FROM new_roads) FROM ({BULK_LOAD_RECORDS})),
+offered AS MATERIALIZED (FROM traffic_records UNION ALL SELECT * EXCLUDE (upload_id) FROM loaded),
+kept AS MATERIALIZED (WITH traffic_records AS (FROM offered) FROM ({APPLY_RECORD_EDITS})),
+facts AS (
+    SELECT road_id, 'was_listed' AS fact FROM roads
+    UNION ALL SELECT road_id, 'is_listed' FROM new_roads
+    UNION ALL SELECT road_id, 'loaded' FROM loaded
+    UNION ALL SELECT road_id, 'removed' FROM offered ANTI JOIN kept USING (id)
+    UNION ALL
+    SELECT road_id, CASE WHEN id IN (SELECT prediction_id FROM prediction_deletes) THEN 'deleted'
+                         WHEN created_at < '2025-02-16' THEN 'purged' ELSE 'logged' END
+    FROM predictions
+    UNION ALL BY NAME SELECT road_id, 'kept' AS fact, vehicle_count, congestion_level FROM kept
+)
+SELECT road_id, bool_or(fact = 'was_listed') AS was_listed,
+       bool_or(fact = 'is_listed') AS is_listed,
+       count(*) FILTER (fact = 'loaded') AS records_loaded,
+       count(*) FILTER (fact = 'removed') AS records_deleted,
+       count(*) FILTER (fact = 'kept') AS records_left,
+       count(*) FILTER (congestion_level = 'High') AS high_records,
+       avg(vehicle_count) AS avg_vehicles,
+       count(*) FILTER (fact = 'deleted') AS predictions_deleted,
+       count(*) FILTER (fact = 'purged') AS predictions_purged,
+       count(*) FILTER (fact = 'logged') AS predictions_left
+FROM facts GROUP BY road_id
+"""
+
+REORGANIZE_RECORDS = """
+WITH probe AS (
+    FROM traffic_records QUALIFY row_number() OVER (ORDER BY id) = ceil(count(*) OVER () / 2)
+)
+SELECT 'all' AS read_kind, * FROM traffic_records
+UNION ALL SELECT 'road', * FROM traffic_records WHERE road_id = (SELECT road_id FROM probe)
+UNION ALL SELECT 'day', * FROM traffic_records WHERE ts::DATE = (SELECT ts::DATE FROM probe)
+UNION ALL SELECT 'id', * FROM probe
+"""

@@ -9,11 +9,15 @@ TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
+DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
 # Vehicles per half hour that a road carries unless it states a capacity of its own.
 STANDARD_CAPACITY = 700
 
+# The partition column of the stored tables that are laid out by date.
+DAY = "day"
+
 
 def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
@@ -85,18 +89,22 @@ TABLES = {
     "road_edits": _schema(edit_id=LONG, road_id=TEXT, op=TEXT, **ROAD_DETAILS, edited_at=TIME),
     "prediction_deletes": _schema(prediction_id=LONG, requested_at=TIME),
     "alternate_routes": _schema(road_id=TEXT, alt_road_id=TEXT, via_name=TEXT),
-    "holidays": _schema(holiday_date=T.DateType(), holiday_name=TEXT),
+    "holidays": _schema(holiday_date=DATE, holiday_name=TEXT),
 }
 
 
 @dataclass(frozen=True)
 class TableRules:
-    """The unique key of a stored table, its required columns and the defaults of the others."""
+    """The unique key of a stored table, its required columns and the defaults of the others.
+
+    A table that is ``dated_by`` a time column has a folder for each date of that column.
+    """
 
     name: str
     key: str
     required: tuple[str, ...]
     defaults: Mapping[str, object]
+    dated_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -118,11 +126,13 @@ RECORDS = TableRules(
     key="id",
     required=("road_id", "ts", "vehicle_count", "average_speed", "congestion_level"),
     defaults={"weather_condition": "Clear", "holiday_flag": 0, "special_events": "None"},
+    dated_by="ts",
 )
 PREDICTIONS = TableRules(
     name="predictions",
     key="id",
     required=("road_id", "ts", "predicted_level"),
     defaults={},
+    dated_by="created_at",
 )
 STORED_TABLES = (ROADS, RECORDS, PREDICTIONS)

@@ -17,6 +17,11 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     SPLIT_HOT_KEYS_SETTING: "true",
+    # The state of streams never expires, so it is kept on disk and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, and a feature matrix can be arbitrarily wide.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down building wide feature plans.

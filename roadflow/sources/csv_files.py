@@ -3,20 +3,23 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.functions.names import quoted
 from roadflow.functions.numbers import parse_whole_number
 from roadflow.schemas import DOUBLE, RAW_READINGS, TEXT, TIME
 from roadflow.sources import files
+from roadflow.sources.csv_records import has_quoted_line_breaks, whole_records
+from roadflow.sources.scratch import new_path
 
 # The heading of each reading column in a feed file.
 FEED_HEADINGS = {name: name for name in RAW_READINGS.fieldNames()} | {"ts": "timestamp"}
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
-# A file whose cells may hold line breaks cannot be split, so its size bounds a reader's task.
+# Streams and other tools cannot split a file whose cells may hold line breaks.
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -41,10 +44,53 @@ def reader_options(multiline: bool) -> dict[str, str]:
     }
 
 
-def read_csv(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Read back what :func:`write_csv` wrote; a damaged line is an error."""
-    reader = spark.read.options(**reader_options(multiline=True))
-    return reader.csv(paths, schema, mode="FAILFAST")
+class CsvFiles:
+    """A CSV file, or a folder of files that share one header, read by many tasks however large.
+
+    If quoted cells may hold line breaks, a first scan finds out whether any does. Only then are the
+    lines joined into records before they are parsed. Files that also have stray quotes are left to
+    Spark's own reader, which takes a task for each.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = True) -> None:
+        self._spark, self._path = spark, path
+        self._has_breaks = multiline and has_quoted_line_breaks(spark, path)
+        self._records = whole_records(spark, path) if self._has_breaks else None
+
+    def headings(self) -> list[str]:
+        return self._reader().csv(self._path).columns
+
+    def inferred_types(self) -> list[T.DataType]:
+        """The type of each column, as Spark infers it from all rows."""
+        reader, path = self._reader(), self._path
+        if self._records is not None:
+            # A cell with a line break is text, and stays so with a letter in its place.
+            reader, path = self._reader(multiline=False), new_path(self._spark, "one-line-cells")
+            cells = self.read(feed_schema(self.headings()))
+            flat = {name: F.translate(quoted(name), "\r\n", "rn") for name in cells.columns}
+            write_csv(cells.withColumns(flat).toDF(*map(str, range(len(flat)))), path)
+        return [field.dataType for field in reader.csv(path, inferSchema=True).schema]
+
+    def read(self, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
+        """The rows. A header that differs from ``schema`` is an error, as is a damaged line."""
+        if self._records is None:
+            return self._reader().csv(self._path, schema, mode=mode)
+        options = {"escape": '"', "nullValue": uuid.uuid4().hex}
+        headings = F.from_csv("text", feed_schema(schema.names).toDDL(), options)
+        found = self._records.where("is_header").select(headings).distinct().take(2)
+        if [list(names) for (names,) in found] != [schema.names]:
+            raise ValueError(f"the files at {self._path} must all have the header {schema.names}")
+        row = F.from_csv("text", schema.toDDL(), options | {"mode": mode}).alias("row")
+        data = self._records.where(~F.col("is_header")).orderBy("place")
+        return data.select(row).select("row.*")
+
+    def _reader(self, multiline: bool = True) -> DataFrameReader:
+        return self._spark.read.options(**reader_options(multiline and self._has_breaks))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote."""
+    return CsvFiles(spark, path).read(schema)
 
 
 def write_feed(readings: DataFrame, folder: str) -> None:
@@ -60,8 +106,8 @@ def feed_schema(headings: list[str]) -> T.StructType:
 def read_cells(spark: SparkSession, path: str, what: str, multiline: bool = False) -> DataFrame:
     """A CSV file, or a folder of files that share one header, with every cell as text."""
     files.require(spark, path, what)
-    reader = spark.read.options(**reader_options(multiline))
-    return reader.csv(path, feed_schema(reader.csv(path).columns))
+    source = CsvFiles(spark, path, multiline)
+    return source.read(feed_schema(source.headings()), mode="PERMISSIVE")
 
 
 def _typed(cell: Column, kind: T.DataType) -> Column:
@@ -88,7 +134,7 @@ def read_feed(
 ) -> DataFrame:
     """Read feed files that share one header; columns that the header lacks are left out.
 
-    Set ``multiline`` if quoted cells may hold line breaks. Otherwise large files are split.
+    Set ``multiline`` if quoted cells may hold line breaks, which takes one more scan.
     Cells that equal one of ``missing_words`` become null. Of the columns beyond the feed's own,
     the ``extra_columns`` are kept, as numbers.
     """

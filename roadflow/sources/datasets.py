@@ -7,9 +7,10 @@ from pyspark.sql import types as T
 
 from roadflow.schemas import RAW_READINGS, TIME
 from roadflow.sources import files
-from roadflow.sources.csv_files import FEED_HEADINGS, read_csv, reader_options
+from roadflow.sources.csv_files import FEED_HEADINGS, CsvFiles
 from roadflow.sources.scratch import materialize
 from roadflow.sources.store import Store
+from roadflow.sources.stream_tables import GrowingTable
 
 # The level may be a name or a code, so its type is inferred like those of unknown columns.
 _KNOWN_TYPES = {
@@ -20,22 +21,23 @@ _KNOWN_TYPES = {
 
 def read_plain_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType]) -> DataFrame:
     """CSV files by their header. Only columns beyond the feed's and ``types`` cost an inference."""
-    reader, known = spark.read.options(**reader_options(multiline=True)), {**_KNOWN_TYPES, **types}
-    found = reader.csv(path)
-    if not known.keys() >= set(found.columns):
-        found = reader.csv(path, inferSchema=True)
-    fields = [T.StructField(f.name, known.get(f.name, f.dataType)) for f in found.schema]
-    return read_csv(spark, [path], T.StructType(fields))
+    source, known = CsvFiles(spark, path), {**_KNOWN_TYPES, **types}
+    headings = source.headings()
+    if not known.keys() >= set(headings):
+        known = dict(zip(headings, source.inferred_types(), strict=True)) | known
+    return source.read(T.StructType([T.StructField(name, known[name]) for name in headings]))
 
 
 def read_dataset(spark: SparkSession, path: str, name: str, once: bool = False) -> DataFrame:
-    """The table ``name`` of a job's output folder, or else a CSV or Parquet file or folder of it.
+    """The table ``name`` in the output of a job or stream, or else plain CSV or Parquet files of it.
 
     CSV files need a header. Unless they are to be read only ``once``, they are parsed up front.
     """
     store = Store(spark, path)
     if store.version or not files.exists(spark, path):
         return store.read(name) if once else store.read_columnar(name)
+    if (streamed := GrowingTable(spark, f"{path}/{name}")).batches():
+        return streamed.read()
     if path.endswith(".csv") or files.last_match(spark, f"{path}/*.csv"):
         rows = read_plain_csv(spark, path, {})
         rows = rows if once else materialize(rows, name)

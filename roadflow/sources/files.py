@@ -42,6 +42,14 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -63,6 +71,7 @@ def draft_path(path: str) -> str:
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its name, refusing to replace an existing one."""
     system, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
@@ -79,33 +88,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
-def move(spark: SparkSession, source: str, target: str, merge: bool) -> None:
-    """Rename a folder in a way that can be repeated after a stop, and that overwrites nothing.
-
-    If the target exists, the move counts as done, or with ``merge`` adds what the target lacks.
-    """
-    system, start = _locate(spark, source)
-
-    def rename(old: JavaObject, new: JavaObject) -> None:
-        if not system.exists(new):
-            system.mkdirs(new.getParent())
-            if not system.rename(old, new):
-                raise OSError(f"could not move {old} to {new}")
-        elif merge and system.isDirectory(old):
-            for child in (status.getPath() for status in system.listStatus(old)):
-                rename(child, new.suffix(f"/{child.getName()}"))
-
-    if system.exists(start):
-        rename(start, _locate(spark, target)[1])
-
-
 class OwnFolder:
     """A path with a new, unique name, so that whatever is under it was put there by this run."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._spark = spark
         self._system, self._location = _locate(spark, self.path)
 
+    def rename(self, path: str) -> None:
+        """Give the finished folder a name that nothing has yet. It stays this run's own."""
+        publish(self._spark, self.path, path)
+        self.path, self._location = path, _locate(self._spark, path)[1]
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 

@@ -57,9 +57,12 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, and return a scan of the written result."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, and return a scan of the written result.
+
+    The scan may belong to another session. That of a stream with state has no adaptive execution.
+    """
+    spark = spark or rows.sparkSession
     path = new_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

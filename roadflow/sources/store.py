@@ -1,25 +1,20 @@
-"""An output folder whose tables change together, whole or not at all.
+"""Tables that change together, whole or not at all.
 
-Each table is a plain Parquet or CSV folder, ``<root>/<name>``, that any tool can read. A job has
-Spark write its changes to a staging folder, publishes one small commit file with the schemas, its
-progress marks and the renames that put the changes in place, and then does those renames. A job
-that stops before its commit leaves no visible trace, and one that stops after it has the renames
-finished by whoever opens the store next.
+Spark's ordinary writer puts each new table, and each addition to one, into a fresh folder under
+``<root>/_versions``. A commit is one small file that names the current folders. Until it is there,
+a job has changed nothing that anyone sees, and once it is there, nothing is left to finish. Readers
+only ever read.
 
-Replaced data is freed if the same job wrote it, as the earlier batches of a stream did. What other
-runs wrote is never deleted: it moves to ``<root>/_superseded``, which no reader looks at.
+A job frees the outdated folders that it wrote itself. Those of earlier runs stay until an operator
+removes them; :meth:`Store.superseded` lists them.
 """
 
 import json
-import time
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.functions.names import quoted
@@ -29,260 +24,156 @@ from roadflow.sources.csv_files import read_csv, write_csv
 from roadflow.sources.scratch import materialize
 
 FileFormat = Literal["parquet", "csv"]
-Transform = Callable[[DataFrame], DataFrame]
+Writer = Callable[[DataFrame, str], None]
 
-# A table that changes is cut into partitions of about this size, the unit of rewriting.
-PARTITION_BYTES_SETTING = "spark.roadflow.partitionBytes"
-_PARTITION_BYTES = 256 << 20
-_PART = "part"
-
-# How long a commit that is still being carried out is left to the job that made it.
-_PATIENCE_SECONDS = 30
-
-
-def half_hours(column: str) -> str:
-    """SQL that numbers the half-hours of a time column, to partition a table by time."""
-    return f"unix_date(date({column})) * 48 + hour({column}) * 2 + minute({column}) div 30"
+_WRITERS: dict[str, Writer] = {"parquet": lambda rows, to: rows.write.parquet(to), "csv": write_csv}
 
 
 class Store:
     """The tables of one folder as of its newest commit, plus the changes staged since.
 
-    One job writes to a store at a time: :meth:`commit` fails if another one got in between. A
-    DataFrame from a store is good until the next commit that changes its table.
+    ``marks`` are a job's notes on its progress, and are committed with the tables. One job writes
+    to a store at a time: :meth:`commit` fails if another one got in between.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._own: list[files.OwnFolder] = []
         newest = files.last_match(spark, f"{self.root}/_commits/*.json")
-        self._load(int(newest.removesuffix(".json")) if newest else 0)
+        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self.refresh()
 
     def refresh(self) -> Self:
-        """Catch up with the commits of other jobs, without listing the earlier ones."""
-        newest = self.version
-        while files.exists(self.spark, self._commit_path(newest + 1, "json")):
-            newest += 1
-        if newest > self.version:
-            self._load(newest)
+        """Catch up with the commits of other jobs, giving up whatever is staged."""
+        while files.exists(self.spark, self._commit_path(self.version + 1)):
+            self.version += 1
+        saved = {"marks": {}, "entries": {}}
+        if self.version:
+            saved = json.loads(files.read_text(self.spark, self._commit_path(self.version)))
+        self.marks: dict[str, Any] = saved["marks"]
+        self._entries: dict[str, dict[str, Any]] = saved["entries"]
+        self._committed = self._named_folders()
         return self
 
     def commit(self) -> Self:
-        """Publish all staged changes and marks at once."""
-        moves = [move for name in self._folders for move in self._moves(name)]
-        text = json.dumps({"marks": self.marks, "entries": self._entries, "moves": moves}, indent=1)
-        files.publish_text(self.spark, self._commit_path(self.version + 1, "json"), text)
+        """Make all staged changes and marks current at once. No file is moved."""
+        text = json.dumps({"marks": self.marks, "entries": self._entries}, indent=1)
+        files.publish_text(self.spark, self._commit_path(self.version + 1), text)
         self.version += 1
-        self._carry_out(moves)
-        self._staging.remove()
-        self._folders = {}
+        # Queries that started on the commit before may still be reading its folders.
+        in_use, self._committed = self._committed | self._named_folders(), self._named_folders()
+        for folder in [folder for folder in self._own if folder.path not in in_use]:
+            folder.remove()
+            self._own.remove(folder)
+        return self
+
+    def publish(self) -> Self:
+        """Commit, then put each replaced table at ``<root>/<name>``, where any tool can read it."""
+        fresh = {folder.path for folder in self._own} - self._committed
+        self.commit()
+        for name in self.names():
+            folders, plain = self.folders(name), f"{self.root}/{name}"
+            if len(folders) == 1 and folders[0] in fresh:
+                if files.exists(self.spark, plain):
+                    files.publish(self.spark, plain, self._unused_folder(name).path)
+                files.publish(self.spark, folders[0], plain)
         return self
 
+    def superseded(self) -> dict[str, int]:
+        """The folders of other runs that no table needs any more, with their sizes in bytes."""
+        needed = self._named_folders() | {folder.path for folder in self._own}
+        parent = f"{self.root}/_versions"
+        found = [f"{parent}/{name}" for name in files.names_in(self.spark, parent)]
+        return {folder: files.size(self.spark, folder) for folder in found if folder not in needed}
+
     def __contains__(self, name: str) -> bool:
         return name in self._entries
 
     def names(self) -> list[str]:
         return sorted(self._entries)
 
+    def folders(self, name: str) -> list[str]:
+        """Where a table is: the folder that last replaced it, then one for each addition."""
+        if name not in self:
+            raise FileNotFoundError(f"{name} not found in {self.root}: run the job that writes it")
+        first, *added = self._listed(name)
+        return [first if files.exists(self.spark, first) else f"{self.root}/{name}", *added]
+
     def path(self, name: str) -> str:
-        """Where an entry is: at ``<root>/<name>``, unless it is attached or not yet committed."""
-        return next(iter(self._folders_of(name)))
+        """The one folder of an entry that is only ever replaced."""
+        (folder,) = self.folders(name)
+        return folder
 
     def read(self, name: str) -> DataFrame:
-        return self._read_with_parts(name).select(*map(quoted, self._schema(name).names))
+        scans = [self._scan(name, folder) for folder in self.folders(name)]
+        return reduce(DataFrame.union, scans)
 
     def read_columnar(self, name: str) -> DataFrame:
         """A table for repeated scans: if it is kept as CSV, its files are parsed only once."""
         rows = self.read(name)
         return materialize(rows, name) if self._entries[name]["format"] == "csv" else rows
 
-    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
-        """The partitions of a table in which ``rows`` would lie."""
-        return self._read_parts(name, self._parts_of(name, rows))
-
-    def find_around(self, name: str, rows: DataFrame) -> DataFrame | None:
-        """The same for a table that may not exist yet."""
-        return self.read_around(name, rows) if name in self else None
-
-    def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold, or all if there is no such table."""
-        if name not in self:
-            return rows
-        # Matching first lets a small batch be broadcast, where a bare anti join shuffles the table.
-        seen = self.read_around(name, rows).select(key).join(rows.select(key), key, "left_semi")
-        return rows.join(seen, key, "left_anti")
-
     def attach(self, name: str, path: str, schema: T.StructType) -> None:
         """Start a table from Parquet files elsewhere, which are shared and never changed."""
         files.require(self.spark, path, f"table {name}")
-        source = files.qualified(self.spark, path)
-        self._declare(name, schema, "parquet", source=source)
-        self._folders[name][source] = set()
+        self._declare(name, schema, "parquet")
+        self._entries[name]["folders"].append(files.qualified(self.spark, path))
 
     def new_folder(self, name: str) -> str:
         """Replace an entry by a folder that the caller fills, for instance with a model."""
-        folder = self._unused_path()
-        self._entries[name], self._folders[name] = {}, {folder: set()}
-        return folder
+        self._entries[name] = {"folders": []}
+        return self._add_folder(name)
 
-    def replace(self, name: str, rows: DataFrame, file_format: FileFormat = "parquet") -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, write: Writer | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
+        self._declare(name, rows.schema, "parquet")
+        return self.append(name, rows, write)
+
+    def replace_as(self, name: str, rows: DataFrame, file_format: FileFormat) -> None:
+        """Make ``rows`` the whole table, in files of the given format."""
         self._declare(name, rows.schema, file_format)
-        return self.append(name, rows)
+        _WRITERS[file_format](rows, self._add_folder(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         run_together(self.spark, *[partial(self.replace, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, write: Writer | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
         if name not in self:
             self._declare(name, rows.schema, "parquet")
-        entry, folder, rows = self._entries[name], self._unused_path(), rows.to(self._schema(name))
-        if "partition" in entry:
-            placed = rows.withColumn(_PART, F.expr(entry["partition"])).hint("rebalance", _PART)
-            in_order = placed.sortWithinPartitions(_PART, F.expr(entry["order"]))
-            in_order.write.parquet(folder, partitionBy=_PART)
-        elif entry["format"] == "csv":
-            write_csv(rows, folder)
-        else:
-            rows.write.parquet(folder)
-        self._folders[name] = self._folders_of(name) | {folder: set()}
-        return self._scan(name, folder).select(*map(quoted, rows.columns))
-
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Append to several tables, writing them side by side."""
-        run_together(self.spark, *[partial(self.append, *table) for table in tables.items()])
-
-    def partition(self, name: str, by: str) -> bool:
-        """Cut a table that has outgrown one partition into ranges of ``by``, SQL for an integer.
-
-        This happens once, and the width of a range follows from the data. Tells whether it did.
-        """
-        if name not in self or "partition" in self._entries[name]:
-            return False
-        limit = int(self.spark.conf.get(PARTITION_BYTES_SETTING, str(_PARTITION_BYTES)))
-        size = sum(files.size(self.spark, folder) for folder in self._folders_of(name))
-        rows = self.read(name)
-        if size <= limit or rows.where(F.expr(by).isNotNull()).isEmpty():
-            return False
-        low, high = rows.agg(F.percentile_approx(F.expr(by), [0.01, 0.99])).first()[0]
-        ranges = f"coalesce(({by}) div {(high - low) * limit // size + 1}, 0)"
-        self._declare(name, rows.schema, "parquet", partition=ranges, order=by)
-        self.append(name, rows)
-        return True
-
-    def rewrite(self, name: str, affected: DataFrame, change: Transform) -> None:
-        """Pass the partitions in which ``affected`` rows would lie through ``change``."""
-        parts = self._parts_of(name, affected)
-        changed = change(self._read_parts(name, parts)).to(self._schema(name))
-        if parts is None:
-            self.replace(name, changed)
-        elif parts:
-            self._folders[name] = {at: gone | parts for at, gone in self._folders_of(name).items()}
-            self.append(name, changed)
-
-    def remove_keys(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows that equal a row of ``keys`` in all of its columns."""
-        found = self.read(name).join(keys, keys.columns, "left_semi")
-        self.rewrite(name, found, lambda rows: rows.join(keys, keys.columns, "left_anti"))
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows in place of any with the same key. A key must stay in its partition."""
-        if name not in self:
-            self.append(name, rows)
-            return
-        new = materialize(rows, "upserts")
-        self.rewrite(name, new, lambda old: old.join(new, [*key], "left_anti").unionByName(new))
+        folder, write = self._add_folder(name), write or _WRITERS[self._entries[name]["format"]]
+        write(rows.to(self._schema(name)), folder)
+        return self._scan(name, folder)
 
-    def _commit_path(self, version: int, suffix: str) -> str:
-        return f"{self.root}/_commits/{version:010d}.{suffix}"
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
 
-    def _unused_path(self) -> str:
-        return f"{self._staging.path}/{uuid.uuid4().hex}"
+    def _unused_folder(self, name: str) -> files.OwnFolder:
+        return files.OwnFolder(self.spark, f"{self.root}/_versions", name.replace("/", "-"))
 
-    def _load(self, version: int) -> None:
-        saved = {"marks": {}, "entries": {}}
-        if version:
-            saved = json.loads(files.read_text(self.spark, self._commit_path(version, "json")))
-        self.version = version
-        self.marks: dict[str, Any] = saved["marks"]
-        self._entries: dict[str, dict[str, str]] = saved["entries"]
-        # For each changed table, its folders and the partitions of each that no longer count.
-        self._folders: dict[str, dict[str, set[int]]] = {}
-        # The tables and partitions that hold nothing but what this object wrote.
-        self._own: set[str] = set()
-        self._staging = files.OwnFolder(self.spark, self.root, "_staging")
-        deadline = time.monotonic() + _PATIENCE_SECONDS
-        while version and not files.exists(self.spark, self._commit_path(version, "done")):
-            if time.monotonic() >= deadline:
-                self._carry_out(saved["moves"])
-            time.sleep(0.1)
-
-    def _moves(self, name: str) -> Iterator[tuple[str, str, bool]]:
-        """The renames that put a table in place: source, target and whether to merge into it."""
-        folders, home = self._folders[name], f"{self.root}/{name}"
-
-        def local(path: str) -> str:
-            return path.removeprefix(f"{self.root}/")
-
-        outdated = [f"{at}/{_PART}={part}" for at, gone in folders.items() for part in gone]
-        for path in outdated if home in folders else [*outdated, home]:
-            is_staged = path.startswith(self._staging.path)
-            if files.exists(self.spark, path):
-                is_own = is_staged or self._own & {home, path}
-                kept = f"_superseded/{self.version + 1}/{local(path)}"
-                yield local(path), local(self._unused_path()) if is_own else kept, False
-            if not is_staged:
-                self._own.add(path)
-        for folder in folders:
-            if folder.startswith(self._staging.path):
-                yield local(folder), name, True
-
-    def _carry_out(self, moves: Sequence[tuple[str, str, bool]]) -> None:
-        for source, target, merge in moves:
-            files.move(self.spark, f"{self.root}/{source}", f"{self.root}/{target}", merge)
-        with suppress(FileExistsError):
-            files.publish_text(self.spark, self._commit_path(self.version, "done"), "")
-
-    def _declare(self, name: str, schema: T.StructType, file_format: str, **details: str) -> None:
-        entry = {"format": file_format, "schema": schema.toNullable().json(), **details}
-        self._entries[name], self._folders[name] = entry, {}
+    def _add_folder(self, name: str) -> str:
+        folder = self._unused_folder(name)
+        self._own.append(folder)
+        self._entries[name]["folders"].append(folder.path.removeprefix(f"{self.root}/"))
+        return folder.path
+
+    def _listed(self, name: str) -> list[str]:
+        return [at if ":/" in at else f"{self.root}/{at}" for at in self._entries[name]["folders"]]
+
+    def _named_folders(self) -> set[str]:
+        return {folder for name in self._entries for folder in self._listed(name)}
+
+    def _declare(self, name: str, schema: T.StructType, file_format: str) -> None:
+        declared = schema.toNullable().json()
+        self._entries[name] = {"format": file_format, "schema": declared, "folders": []}
 
     def _schema(self, name: str) -> T.StructType:
         return T.StructType.fromJson(json.loads(self._entries[name]["schema"]))
 
-    def _folders_of(self, name: str) -> dict[str, set[int]]:
-        if name not in self:
-            raise FileNotFoundError(f"{name} not found in {self.root}: run the job that writes it")
-        if name in self._folders:
-            return self._folders[name]
-        source, home = self._entries[name].get("source"), f"{self.root}/{name}"
-        if source is None:
-            return {home: set()}
-        return {source: set(), home: set()} if files.exists(self.spark, home) else {source: set()}
-
-    def _parts_of(self, name: str, rows: DataFrame) -> set[int] | None:
-        """The partitions in which rows would lie; None if the table is all one."""
-        if "partition" not in self._entries.get(name, {}):
-            return None
-        parts = rows.select(F.expr(self._entries[name]["partition"])).distinct()
-        return {part for (part,) in parts.collect()}
-
-    def _read_parts(self, name: str, parts: set[int] | None) -> DataFrame:
-        if parts is None:
-            return self.read(name)
-        return self._read_with_parts(name).where(F.col(_PART).isin(parts)).drop(_PART)
-
-    def _read_with_parts(self, name: str) -> DataFrame:
-        scans = [(self._scan(name, at), gone) for at, gone in self._folders_of(name).items()]
-        current = [rows.where(~F.col(_PART).isin(gone)) if gone else rows for rows, gone in scans]
-        return reduce(DataFrame.unionByName, current)
-
     def _scan(self, name: str, folder: str) -> DataFrame:
-        entry, schema = self._entries[name], self._schema(name)
-        if entry["format"] == "csv":
-            return read_csv(self.spark, [folder], schema)
-        if "partition" in entry:
-            schema.add(_PART, T.LongType())
-        return self.spark.read.schema(schema).parquet(folder)
+        schema = self._schema(name)
+        if self._entries[name]["format"] == "csv":
+            return read_csv(self.spark, folder, schema)
+        return self.spark.read.schema(schema).parquet(folder).select(*map(quoted, schema.names))

@@ -1,112 +1,99 @@
-"""Streams of readings and of their corrections.
-
-Each job works off the files that have arrived and stops, or with ``every`` keeps polling for more.
-No row is ever dropped for being late, so what must be remembered is kept in stored tables rather
-than behind a watermark. A batch reads and rewrites only the partitions of them that its rows name.
-"""
+"""Streams of readings and of their corrections. No row is ever dropped for being late."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import cleaning, histories
+from roadflow.operators import cleaning
 from roadflow.operators.profiles import hourly_totals
-from roadflow.plans.maintenance import merge_record_edits
+from roadflow.plans.maintenance import stage_record_edits
 from roadflow.plans.preparation import audit_table
 from roadflow.sources import csv_files
 from roadflow.sources.scratch import materialize
-from roadflow.sources.store import Store, half_hours
-from roadflow.streaming.runner import (
-    BY_ROAD,
-    arriving,
-    require_id_order,
-    run_into_store,
-    source_options,
-)
+from roadflow.sources.store import Store
+from roadflow.streaming import road_state
+from roadflow.streaming.runner import StreamOutput, arriving, source_options
 
 log = logging.getLogger(__name__)
 
 
-def _append_new_readings(store: Store, raw: DataFrame) -> None:
-    """Stage the processed readings of a batch that the table lacks, and the batch's audit."""
-    counted = materialize(cleaning.count_copies(raw), "counted-readings")
-    audit = counted.agg(*cleaning.audit_figures(counted)).first().asDict()
-    fresh = cleaning.keep_processed(counted)
-    if "readings" in store:
-        store.partition("readings", by=half_hours("ts"))
-        fresh = fresh.join(store.read_around("readings", fresh), fresh.columns, "left_anti")
-    added = store.append("readings", fresh).count()
-    audit |= {"repeated": audit["repeated"] + audit["rows_out"] - added, "rows_out": added}
-    log.info("cleaning audit: %s", audit)
-    store.append("audit", audit_table(store.spark, audit))
-
-
 def stream_prepare_readings(
     spark: SparkSession,
     feed_dir: str,
     processed_dir: str,
     multiline: bool = False,
     every: str | None = None,
-) -> Store:
+) -> StreamOutput:
     """Clean feed files as they arrive, adding to ``readings`` only what it does not hold yet.
 
-    ``audit`` gains a row per batch with the number of rows that each step dropped.
+    A batch is compared with the stored readings of its own days. ``audit`` gains a row per batch
+    with the number of rows that each step dropped.
     """
     options = csv_files.reader_options(multiline) | source_options(spark, feed_dir)
     schema = csv_files.feed_schema(list(csv_files.FEED_HEADINGS.values()))
     feed = csv_files.type_feed(spark.readStream.options(**options).csv(feed_dir, schema))
-    return run_into_store(feed, processed_dir, "readings", _append_new_readings, every)
+
+    def append_new(raw: DataFrame, number: int) -> None:
+        counted = materialize(cleaning.count_copies(raw), "counted-readings")
+        audit = counted.agg(*cleaning.audit_figures(counted)).first().asDict()
+        fresh = cleaning.keep_processed(counted)
+        if (known := readings.around(fresh, number)) is not None:
+            fresh = fresh.join(known, fresh.columns, "left_anti")
+        readings.write(fresh, number)
+        added = readings.added_by(number).count()
+        audit |= {"repeated": audit["repeated"] + audit["rows_out"] - added, "rows_out": added}
+        log.info("cleaning audit: %s", audit)
+        audits.write(audit_table(spark, audit), number)
+
+    with StreamOutput(spark, processed_dir, every) as output:
+        readings, audits = output.growing_table("readings", "ts"), output.growing_table("audit")
+        output.for_each_batch("readings", feed, append_new)
+    return output
 
 
 def stream_hourly_profile(
     spark: SparkSession, records_dir: str, output_dir: str, every: str | None = None
-) -> Store:
+) -> StreamOutput:
     """Keep ``hourly_profile`` current: counts and means per road and hour of the day.
 
     This is a streaming aggregation with 24 groups per road; each batch upserts those it changed.
     """
-
-    def upsert(store: Store, changed: DataFrame) -> None:
-        store.partition("hourly_profile", BY_ROAD)
-        store.upsert("hourly_profile", changed, ["road_id", "hour_of_day"])
-
     totals = hourly_totals(arriving(spark, records_dir, "traffic_records"))
-    return run_into_store(totals, output_dir, "hourly_profile", upsert, every, "update")
+    with StreamOutput(spark, output_dir, every) as output:
+        profile = output.live_table("hourly_profile", ["road_id", "hour_of_day"])
+        output.for_each_batch("hourly_profile", totals, profile.upsert, "update")
+    return output
 
 
 def stream_road_state(
     spark: SparkSession, records_dir: str, output_dir: str, every: str | None = None
-) -> Store:
+) -> StreamOutput:
     """Keep ``road_state`` current: each road's latest reading and last twelve counts, by time."""
-
-    def upsert(store: Store, batch: DataFrame) -> None:
-        store.partition("road_state", BY_ROAD)
-        changed = histories.merge_road_states(batch, store.find_around("road_state", batch))
-        store.upsert("road_state", changed, ["road_id"])
-
-    records = arriving(spark, records_dir, "traffic_records")
-    return run_into_store(records, output_dir, "road_state", upsert, every)
+    states = road_state.live_states(arriving(spark, records_dir, "traffic_records"))
+    with StreamOutput(spark, output_dir, every) as output:
+        table = output.live_table("road_state", ["road_id"])
+        output.for_each_batch("road_state", states, table.upsert, "update")
+    return output
 
 
 def stream_history(
     spark: SparkSession, records_dir: str, output_dir: str, every: str | None = None
-) -> Store:
+) -> StreamOutput:
     """Append each arriving record to ``histories`` with its road's last twelve counts.
 
-    Deliveries must arrive in ``id`` order, or the job fails. A record that is out of time order is
-    flagged as late.
+    A road's deliveries must arrive in ``id`` order, or the job fails. A record that is out of time
+    order is flagged as late.
     """
+    records = arriving(spark, records_dir, "traffic_records", ordered=True)
+    stream = road_state.with_carried_counts(records.select("id", "road_id", "ts", "vehicle_count"))
 
-    def attach(store: Store, batch: DataFrame) -> None:
-        require_id_order(store, "histories", batch)
-        store.partition("carried", BY_ROAD)
-        carried = store.find_around("carried", batch)
-        written = store.append("histories", histories.with_history(batch, carried))
-        store.upsert("carried", histories.carried_state(written), ["road_id"])
+    def attach(batch: DataFrame, number: int) -> None:
+        histories.write(road_state.batch_histories(materialize(batch, "batch", spark)), number)
 
-    records = arriving(spark, records_dir, "traffic_records", ordered=True)
-    counts = records.select("id", "road_id", "ts", "vehicle_count")
-    return run_into_store(counts, output_dir, "histories", attach, every)
+    with StreamOutput(spark, output_dir, every) as output:
+        histories = output.growing_table("histories")
+        output.for_each_batch("histories", stream, attach)
+    return output
 
 
 def stream_record_edits(
@@ -115,7 +102,17 @@ def stream_record_edits(
     """Merge corrections and deletions into the stored readings as they arrive.
 
     Deliveries should arrive in ``edit_id`` order. An edit that a later one of the same record has
-    overtaken, and any that has no effect, is added to ``refused_record_edits`` with a reason.
+    overtaken, and any that has no effect, is added to ``refused_record_edits`` with a reason. A
+    batch that changes a record writes the whole next table, so let ``every`` gather many edits.
     """
-    edits = arriving(spark, edits_dir, "record_edits", ordered=True)
-    return run_into_store(edits, store_dir, "record_edits", merge_record_edits, every)
+    store = Store(spark, store_dir)
+
+    def merge(edits: DataFrame, _: int) -> None:
+        # The store notes every edit that it has seen, so a replayed batch changes nothing.
+        stage_record_edits(store.refresh(), edits)
+        store.commit()
+
+    with StreamOutput(spark, store_dir, every) as output:
+        edits = arriving(spark, edits_dir, "record_edits", ordered=True)
+        output.for_each_batch("record_edits", edits, merge)
+    return store.refresh()

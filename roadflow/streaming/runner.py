@@ -1,18 +1,19 @@
-"""Running a stream into a store, exactly once.
+"""Arriving files, and the folder into which a stream's queries write.
 
-Each micro-batch ends in one commit that holds its output, its state and its batch number. Spark's
-checkpoint replays an unfinished batch with the same files, and a batch whose number is already in
-the store is skipped, so a restart loses and repeats nothing.
+A job works off the files that have arrived and stops, or with ``every``, an interval such as
+"1 minute", keeps polling for more. Spark's checkpoints lie in ``<output>/_checkpoints``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadflow.schemas import TABLES
 from roadflow.sources import files, scratch
-from roadflow.sources.store import Store
+from roadflow.sources.stream_tables import GrowingTable, LiveTable
 
 # If set, a backlog is worked off and committed in batches of this size, oldest files first.
 MAX_BATCH_BYTES_SETTING = "spark.roadflow.maxBatchBytes"
@@ -20,9 +21,6 @@ MAX_BATCH_BYTES_SETTING = "spark.roadflow.maxBatchBytes"
 # Spark would ignore a file that is a week older than the newest, as one moved in can be.
 _NEVER_EXPIRE = {"maxFileAge": "100000d"}
 
-# Per-road state is partitioned by this once it is large.
-BY_ROAD = "hash(road_id)"
-
 
 def source_options(spark: SparkSession, inbox_dir: str, ordered: bool = False) -> dict[str, str]:
     """Options for a file stream. If the order of rows matters, a backlog is never cut, because the
@@ -33,45 +31,82 @@ def source_options(spark: SparkSession, inbox_dir: str, ordered: bool = False) -
     return _NEVER_EXPIRE | ({"maxBytesPerTrigger": limit} if limit and not ordered else {})
 
 
-def arriving(spark: SparkSession, inbox_dir: str, table: str, ordered: bool = False) -> DataFrame:
-    """Rows of the named table, as Parquet files of them arrive in a folder."""
+def arriving(
+    spark: SparkSession, inbox_dir: str, table: str | T.StructType, ordered: bool = False
+) -> DataFrame:
+    """Rows of a named table or a schema, as Parquet files of them arrive in a folder."""
     reader = spark.readStream.options(**source_options(spark, inbox_dir, ordered))
-    return reader.schema(TABLES[table]).parquet(inbox_dir)
-
-
-def require_id_order(store: Store, name: str, batch: DataFrame) -> None:
-    """Fail, rather than give wrong histories, if a batch has an id that was due earlier."""
-    mark = f"last_record/{name}"
-    first, last = batch.agg(F.min("id"), F.max("id")).first()
-    if last is None:
-        return
-    if mark in store.marks and first <= store.marks[mark]:
-        raise ValueError(f"records must arrive in id order: {first} came after {store.marks[mark]}")
-    store.marks[mark] = last
-
-
-def run_into_store(
-    stream: DataFrame,
-    store_dir: str,
-    name: str,
-    stage_batch: Callable[[Store, DataFrame], None],
-    every: str | None,
-    output_mode: str = "append",
-) -> Store:
-    """Work off what has arrived and return, or keep polling at an interval such as "1 minute"."""
-    store, mark = Store(stream.sparkSession, store_dir), f"last_batch/{name}"
-
-    def commit_batch(batch: DataFrame, number: int) -> None:
-        if number <= store.refresh().marks.get(mark, -1):
-            # Spark's own state for a replayed batch is complete only once its rows are consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch.scope(store.spark):
-            stage_batch(store, batch)
-        store.marks[mark] = number
-        store.commit()
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    timed.start(checkpointLocation=f"{store_dir}/_checkpoints/{name}").awaitTermination()
-    return store.refresh()
+    return reader.schema(TABLES[table] if isinstance(table, str) else table).parquet(inbox_dir)
+
+
+class StreamOutput:
+    """The queries of one streaming job and the tables that they write.
+
+    Without ``every``, each query has finished before the next one starts. With it, they all run
+    from the end of the ``with`` block until one of them fails or is stopped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, every: str | None = None) -> None:
+        self.spark, self.root, self._every = spark, files.qualified(spark, root), every
+        self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self._polling: list[StreamingQuery] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error: type | None, *details: object) -> None:
+        try:
+            while self._polling and error is None:
+                if any(query.awaitTermination(1) for query in self._polling):
+                    break
+        finally:
+            for query in self._polling:
+                query.stop()
+
+    def names(self) -> list[str]:
+        return sorted(self._readers)
+
+    def folders(self, name: str) -> list[str]:
+        return [f"{self.root}/{name}"]
+
+    def read(self, name: str) -> DataFrame:
+        return self._readers[name]()
+
+    def growing_table(self, name: str, dated_by: str | None = None) -> GrowingTable:
+        table = GrowingTable(self.spark, f"{self.root}/{name}", dated_by)
+        self._readers[name] = table.read
+        return table
+
+    def live_table(self, name: str, key: Sequence[str], dated_by: str | None = None) -> LiveTable:
+        table = LiveTable(self.spark, f"{self.root}/{name}", key, dated_by)
+        self._readers[name] = table.read
+        return table
+
+    def append(self, name: str, stream: DataFrame) -> DataFrame:
+        """Write a stream through Spark's exactly-once file sink, and return it as it is written."""
+        folder, schema = f"{self.root}/{name}", stream.schema
+        self._start(name, stream.writeStream.format("parquet").option("path", folder))
+        self._readers[name] = lambda: self.spark.read.schema(schema).parquet(folder)
+        return arriving(self.spark, folder, schema)
+
+    def for_each_batch(
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> None:
+        """Call ``handle`` with each batch and its number. After a stop, the last may come again."""
+
+        def in_scope(batch: DataFrame, number: int) -> None:
+            with scratch.scope(self.spark):
+                handle(batch, number)
+
+        self._start(name, stream.writeStream.outputMode(output_mode).foreachBatch(in_scope))
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
+        if self._every:
+            self._polling.append(writer.trigger(processingTime=self._every).start())
+        else:
+            writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,7 +1,6 @@
 """Comparing results without regard to row order, and running SQL over a folder of tables."""
 
 import math
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,10 +8,11 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadflow.schemas import TABLES
-from roadflow.sources.store import Store
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -72,16 +72,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(rows: DataFrame) -> int:
+    """How many rows the file scans of an adaptive query decoded when it last ran."""
+
+    def scanned(node: JavaObject) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(at)) for at in range(node.children().size()))
+
+    return scanned(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
-def state_reads() -> Iterator[dict[str, int]]:
-    """How many rows a job last read of each table whose scan had a partition filter."""
-    reads, read_around = {}, Store.read_around
-
-    def watched(store: Store, name: str, rows: DataFrame) -> DataFrame:
-        found = read_around(store, name, rows)
-        if re.search(r"PartitionFilters: \[[^]]*part#", plan_of(found)):
-            reads[name] = found.count()
-        return found
-
-    with patch.object(Store, "read_around", watched):
-        yield reads
+def started_queries() -> Iterator[list[StreamingQuery]]:
+    """The streaming queries that a job starts, in order."""
+    queries, start = [], DataStreamWriter.start
+
+    def watched(writer: DataStreamWriter) -> StreamingQuery:
+        queries.append(start(writer))
+        return queries[-1]
+
+    with patch.object(DataStreamWriter, "start", watched):
+        yield queries

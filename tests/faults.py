@@ -3,6 +3,7 @@
 from contextlib import AbstractContextManager
 from unittest.mock import patch
 
+from roadflow.sources.files import OwnFolder
 from roadflow.sources.store import Store
 
 
@@ -24,3 +25,19 @@ def stop_after_commit() -> AbstractContextManager:
         raise Stopped
 
     return patch.object(Store, "commit", commit_and_stop)
+
+
+def stop_before_batch() -> AbstractContextManager:
+    """A stream has moved its state and written its batch, but the batch is not visible."""
+    return patch.object(OwnFolder, "rename", side_effect=Stopped)
+
+
+def stop_after_batch() -> AbstractContextManager:
+    """One table has its batch, but any other has not, and Spark's checkpoint knows nothing."""
+    rename = OwnFolder.rename
+
+    def rename_and_stop(folder: OwnFolder, path: str) -> None:
+        rename(folder, path)
+        raise Stopped
+
+    return patch.object(OwnFolder, "rename", rename_and_stop)

@@ -152,7 +152,7 @@ def test_an_export_is_one_file_with_the_newest_record_first(spark, tmp_path):
 
 def test_the_report_takes_levels_as_names_too(spark, odd_dir, tmp_path):
     saved = Store(spark, str(tmp_path / "processed"))
-    saved.replace("readings", decode_level(processed(spark, odd_dir)), "csv")
+    saved.replace_as("readings", decode_level(processed(spark, odd_dir)), "csv")
     report = reports.exploration_report(spark, saved.commit().root, str(tmp_path / "report"))
     statements = {
         "summary_statistics": exploration_sql.DESCRIBE_READINGS,

@@ -156,8 +156,9 @@ def test_purging_from_the_command_line_keeps_the_row_at_the_cut_off(spark, tmp_p
     for purged in (1, 0):
         main(["purge_predictions", "--store-dir", folder, "--run-time", str(NOW), "--days", "7"])
         assert Store(spark, folder).marks["rows_purged"] == purged
-    assert_rows(spark.read.parquet(f"{folder}/predictions").select("id"), [(1,), (2,)])
-    assert f"predictions\t{folder}/predictions\n" in capsys.readouterr().out
+    current = Store(spark, folder).path("predictions")
+    assert_rows(spark.read.parquet(current).select("id"), [(1,), (2,)])
+    assert f"predictions\t{current}\n" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

@@ -25,12 +25,12 @@ from roadflow.queries.preparation_sql import CLEANING_AUDIT
 from roadflow.queries.streams_sql import STREAM_HISTORY
 from roadflow.schemas import PREDICTIONS, ROADS
 from roadflow.sources.replay import Inbox, replay
-from roadflow.sources.store import PARTITION_BYTES_SETTING, Store
+from roadflow.sources.store import Store
 from roadflow.sources.tables import load, table_path
 from roadflow.streaming import predictions
 from roadflow.streaming.runner import arriving
 from tests.builders import at, write_table
-from tests.compare import assert_rows, rows_of, run_sql, state_reads
+from tests.compare import assert_rows, rows_of, run_sql, started_queries
 
 
 def small_classifiers(train_rows):
@@ -212,17 +212,21 @@ def test_requests_are_logged_once_under_consecutive_ids(spark, models, odd_dir):
     assert_rows(log, rows_of(run_sql(expected, odd_dir)))
 
 
-def test_a_redelivered_stream_scores_like_a_batch(spark, models, model, odd_dir, tmp_path, setting):
-    setting(PARTITION_BYTES_SETTING, 3_000)
+def test_a_redelivered_stream_scores_like_a_batch(spark, models, model, odd_dir, tmp_path):
     requests = load(spark, odd_dir, "scoring_requests")
     inbox = Inbox(requests, F.col("request_id"))
     store = store_folder(spark, odd_dir, ROADS)
     inputs = table_path(odd_dir, "alternate_routes"), models.root, store
     job = partial(predictions.stream_scoring, spark, inbox.folder, *inputs, str(tmp_path))
     inbox.deliver(2)
-    with state_reads() as reads:
+    job()
+    # Each query has written its batch, but is stopped before its checkpoint says so.
+    for marker in tmp_path.glob("_checkpoints/*/commits/*"):
+        marker.unlink()
+    with started_queries() as queries:
         output = replay(job, inbox)
-    assert reads["log"] < output.read("log").count()
+    (state,) = queries[-4].lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsUpdated) == ("dedupe", 0)
     accepted, set_aside = triage(requests, load(spark, odd_dir, "roads"))
     routes = load(spark, odd_dir, "alternate_routes")
     at_once = log_entries(accepted, model, routes, F.col("received_at"))
@@ -230,6 +234,23 @@ def test_a_redelivered_stream_scores_like_a_batch(spark, models, model, odd_dir,
     assert_rows(output.read("set_aside"), rows_of(set_aside))
 
 
+def test_the_scoring_stream_splits_a_hot_road_in_its_joins(
+    spark, models, odd_dir, tmp_path, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    hot = load(spark, odd_dir, "roads").first().road_id
+    requests = [{"request_id": n, "road_id": hot, "ts": at(n)} for n in range(3_000)]
+    write_table(tmp_path / "in", "scoring_requests", requests)
+    store = store_folder(spark, odd_dir, ROADS)
+    inputs = str(tmp_path / "in"), table_path(odd_dir, "alternate_routes"), models.root, store
+    with started_queries() as queries:
+        output = predictions.stream_scoring(spark, *inputs, str(tmp_path / "out"))
+    assert output.read("log").count() == len(requests)
+    assert ["skew=true" in query._jsq.explainInternal(False) for query in queries[1:3]] == [True] * 2
+
+
 def test_live_predictions_use_the_real_history(spark, models, model, odd_dir, tmp_path):
     inbox = Inbox(load(spark, odd_dir, "traffic_records"), F.col("id"))
     folders = inbox.folder, models.root, str(tmp_path)

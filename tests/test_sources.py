@@ -12,14 +12,12 @@ import pytest
 
 from roadflow.queries.preparation import read_feed_files
 from roadflow.schemas import DOUBLE, LONG, RAW_READINGS, TEXT
-from roadflow.sources import files, scratch
+from roadflow.sources import scratch
 from roadflow.sources.counter_files import read_counter_files
 from roadflow.sources.csv_files import FEED_HEADINGS, read_csv, read_feed, write_csv
-from roadflow.sources.store import PARTITION_BYTES_SETTING, Store
 from roadflow.sources.tables import small_table
 from tests.builders import write_table
 from tests.compare import assert_rows
-from tests.faults import Stopped
 
 # Deliberately damaged files, made up for the test.
 DAMAGED_FILES = {
@@ -90,101 +88,13 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     rows = [(text, numbers[n % 6], moments[n % 3]) for n, text in enumerate(texts)]
     written = small_table(spark, rows, "text string, number double, ts timestamp_ntz")
     write_csv(written, str(tmp_path / "out"))
-    assert_rows(read_csv(spark, [str(tmp_path / "out")], written.schema), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), written.schema), rows)
 
 
 def pairs(spark, *rows):
     return small_table(spark, rows, "id long, note string").coalesce(1)
 
 
-def test_changes_are_invisible_until_committed(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    store.replace("notes", pairs(spark, (1, "old")))
-    store.commit()
-    store.replace_all({"notes": pairs(spark, (1, "new")), "other": pairs(spark)})
-    assert Store(spark, str(tmp_path)).names() == ["notes"]
-    assert_rows(Store(spark, str(tmp_path)).read("notes"), [(1, "old")])
-    store.commit()
-    assert_rows(Store(spark, str(tmp_path)).read("notes"), [(1, "new")])
-
-
-def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
-    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
-
-
-def partitioned_notes(spark, folder, setting):
-    setting(PARTITION_BYTES_SETTING, 1)
-    store = Store(spark, str(folder))
-    store.append("notes", pairs(spark, (1, "a"), (2, "b"), (None, "c")))
-    store.partition("notes", by="id")
-    return store.commit()
-
-
-def notes_on_disk(folder):
-    tables = map(pq.ParquetFile, folder.rglob("*.parquet"))
-    return sorted(note for table in tables for note in table.read()["note"].to_pylist())
-
-
-def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(spark, tmp_path, setting):
-    store = partitioned_notes(spark, tmp_path / "a folder é", setting)
-    before = set(store.read("notes").inputFiles())
-    store.upsert("notes", pairs(spark, (2, "changed"), (5, "new")), ["id"])
-    store.remove_keys("notes", pairs(spark, (5, "new")))
-    notes = spark.read.parquet(store.commit().path("notes")).drop("part")
-    assert_rows(notes, [(1, "a"), (2, "changed"), (None, "c")])
-    assert set(notes.inputFiles()) & before == {path for path in before if "part=2" not in path}
-
-
-def test_a_job_frees_what_it_wrote_itself_and_sets_aside_what_others_did(spark, tmp_path, setting):
-    store = Store(spark, partitioned_notes(spark, tmp_path, setting).root)
-    for note in "wxyz":
-        store.upsert("notes", pairs(spark, (2, note)), ["id"])
-        store.commit()
-    assert notes_on_disk(tmp_path) == ["a", "b", "c", "z"]
-    assert notes_on_disk(tmp_path / "_superseded") == ["b"]
-    assert len({path.stat().st_size for path in sorted(tmp_path.glob("_commits/*.json"))[2:]}) == 1
-
-
-@pytest.mark.parametrize("renames", range(4))
-def test_a_commit_cut_short_is_finished_later(spark, tmp_path, setting, monkeypatch, renames):
-    store = partitioned_notes(spark, tmp_path, setting)
-    move, left = files.move, iter(range(renames))
-
-    def move_or_stop(*arguments):
-        if next(left, None) is None:
-            raise Stopped
-        move(*arguments)
-
-    store.upsert("notes", pairs(spark, (1, "x"), (2, "y")), ["id"])
-    store.append("other", pairs(spark, (9, "z")))
-    monkeypatch.setattr("roadflow.sources.store._PATIENCE_SECONDS", 0)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(files, "move", move_or_stop)
-        store.commit()
-    reopened = Store(spark, str(tmp_path))
-    assert_rows(reopened.read("notes"), [(1, "x"), (2, "y"), (None, "c")])
-    assert_rows(reopened.read("other"), [(9, "z")])
-
-
-def test_attached_files_are_never_changed(spark, tmp_path):
-    rows, outside = pairs(spark, (1, "a"), (2, "b")), str(tmp_path / "outside")
-    rows.write.partitionBy("note").parquet(outside)
-    store = Store(spark, str(tmp_path / "store"))
-    store.attach("notes", outside, rows.schema)
-    store.append("notes", pairs(spark, (3, "c")))
-    store.commit().upsert("notes", pairs(spark, (1, "changed")), ["id"])
-    assert_rows(store.commit().read("notes"), [(1, "changed"), (2, "b"), (3, "c")])
-    assert_rows(spark.read.parquet(outside), [(1, "a"), (2, "b")])
-
-
-def test_a_missing_table_is_named(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="matrix not found"):
-        Store(spark, str(tmp_path)).read("matrix")
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with scratch.scope(spark):
         (uri,) = scratch.materialize(pairs(spark, (1, "a")), "notes").inputFiles()

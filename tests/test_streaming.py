@@ -1,18 +1,26 @@
 """Streams lose and repeat nothing, wherever they are stopped."""
 
 import os
+import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadflow.queries.streams_sql import STREAM_HISTORY, STREAM_ROAD_STATE
+from roadflow.sources import stream_tables
 from roadflow.sources.csv_files import write_feed
-from roadflow.sources.store import PARTITION_BYTES_SETTING
-from roadflow.streaming import predictions, readings
+from roadflow.sources.datasets import read_dataset
+from roadflow.sources.layout import read_cost
+from roadflow.sources.tables import small_table
+from roadflow.streaming import predictions, readings, road_state
 from roadflow.streaming.runner import MAX_BATCH_BYTES_SETTING
 from tests.builders import at, make_store, prediction, raw_reading, record, table, write_table
-from tests.compare import assert_rows, state_reads
-from tests.faults import stop_after_commit, stop_before_commit
+from tests.compare import assert_rows, rows_of, run_sql, started_queries
+from tests.faults import stop_after_batch, stop_after_commit, stop_before_batch, stop_before_commit
 
 DELIVERIES = [
     [record(1, ts=at(1), vehicle_count=10)],
@@ -21,15 +29,19 @@ DELIVERIES = [
 ]
 
 
+def stopped_then_run(run, faults=(stop_before_batch, stop_after_batch)):
+    for fault in faults:
+        with fault(), pytest.raises(StreamingQueryException, match="Stopped"):
+            run()
+    return run()
+
+
 def run_with_stops(spark, folder, job):
-    """Deliver three files; the batch of the second is stopped before and then after its commit."""
+    """Deliver three files; the batch of the second is stopped before and after it is visible."""
     run = partial(job, spark, str(folder / "inbox"), str(folder / "output"))
     for number, rows in enumerate(DELIVERIES):
         write_table(folder / "inbox", "traffic_records", rows, f"delivery-{number}")
-        for fault in (stop_before_commit, stop_after_commit) if number == 1 else ():
-            with fault(), pytest.raises(StreamingQueryException, match="Stopped"):
-                run()
-        output = run()
+        output = stopped_then_run(run) if number == 1 else run()
     return output
 
 
@@ -46,12 +58,91 @@ def test_hourly_totals_survive_stops(spark, tmp_path):
     assert_rows(output.read("hourly_profile"), [("A", 0, 4, 0, 26.3, 50.0)])
 
 
+def test_road_states_survive_stops(spark, tmp_path):
+    output = run_with_stops(spark, tmp_path, readings.stream_road_state)
+    assert_rows(output.read("road_state").select("id", "recent_counts"), [(4, [20, 10, 30, 45])])
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "state_function", "sql"),
+    [
+        (readings.stream_history, "histories", "_carry_counts", STREAM_HISTORY),
+        (readings.stream_road_state, "road_state", "_merge_newest", STREAM_ROAD_STATE),
+    ],
+    ids=["histories", "road_state"],
+)
+def test_a_hot_road_is_thinned_out_and_a_batch_touches_only_its_roads(
+    spark, tmp_path, monkeypatch, job, name, state_function, sql
+):
+    update = getattr(road_state, state_function)
+
+    def with_few_rows(key, chunks, state):
+        chunks = list(chunks)
+        if sum(map(len, chunks)) > 120:
+            raise ValueError("a whole road reached one task")
+        return update(key, chunks, state)
+
+    monkeypatch.setattr(road_state, state_function, with_few_rows)
+    chance, inbox = random.Random(0), tmp_path / "traffic_records.parquet"
+    rows = [
+        record(
+            number,
+            id=number**5,
+            road_id=chance.choice(["hot", f"R{chance.randrange(40)}"]),
+            ts=at(number // 3 + chance.choice([0, 0, 0, 0, 1, -2, -500])),
+            vehicle_count=2**60 + number,
+        )
+        for number in range(4_001)
+    ]
+    rows[700] |= {"road_id": "R1", "ts": datetime.max}
+    rows[900] |= {"road_id": "ancient", "ts": datetime.min}
+    for number, delivery in enumerate([rows[:2_000], rows[2_000:4_000], rows[4_000:]]):
+        for part in range(3):
+            write_table(inbox, "traffic_records", delivery[part::3], f"{number}-{part}")
+        with started_queries() as queries:
+            output = job(spark, str(inbox), str(tmp_path / "output"))
+    assert_rows(output.read(name), rows_of(run_sql(sql, str(tmp_path))))
+    (state,) = queries[0].lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (42, 1)
+    assert spark.read.parquet(f"{output.root}/{name}/batch=2").count() == 1
+
+
+def test_a_polling_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    with started_queries() as queries, ThreadPoolExecutor() as pool:
+        job = pool.submit(readings.stream_road_state, spark, str(inbox), str(output), "1 second")
+        for number, rows in enumerate(DELIVERIES[:2]):
+            os.rename(write_table(tmp_path, "traffic_records", rows), inbox / f"{number}.parquet")
+            while not (job.done() or (output / f"road_state/batch={number}").exists()):
+                time.sleep(0.1)
+        queries[0].stop()
+    assert_rows(job.result().read("road_state").select("recent_counts"), [([20, 10, 30],)])
+
+
+def test_a_live_table_is_read_from_its_newest_snapshot_and_by_day(spark, tmp_path, monkeypatch):
+    def row(key, value):
+        return small_table(spark, [(key, at(48 * key), value)], "key int, ts timestamp_ntz, n int")
+
+    monkeypatch.setattr(stream_tables, "SNAPSHOT_BATCHES", 2)
+    open_table = partial(stream_tables.LiveTable, spark, f"{tmp_path}/live", ["key"], "ts")
+    earlier_run, this_run = open_table(), open_table()
+    growing = stream_tables.GrowingTable(spark, f"{tmp_path}/growing", "ts")
+    for number, key in enumerate([0, 1, 2, 1, 2, 1, 2]):
+        (this_run if number else earlier_run).upsert(row(key, number), number)
+        growing.write(row(key, number), number)
+    assert_rows(this_run.read().drop("ts"), [(0, 0), (1, 5), (2, 6)])
+    assert_rows(this_run.around(row(2, None), 6).drop("ts"), [(2, 4)])
+    assert this_run.batches() == [0, 4, 5, 6]
+    assert read_cost(growing.around(row(2, None), 6))[1:] == (2, 2)
+
+
 def test_late_records_in_a_backlog_find_their_place_batch_by_batch(spark, tmp_path, setting):
     setting(MAX_BATCH_BYTES_SETTING, 1)
     for number, rows in enumerate(reversed(DELIVERIES)):
         write_table(tmp_path / "inbox", "traffic_records", rows, f"delivery-{number}")
     output = readings.stream_road_state(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
-    assert output.version == len(DELIVERIES)
+    assert len(list(tmp_path.glob("output/road_state/batch=*"))) == len(DELIVERIES)
     assert_rows(output.read("road_state").select("id", "recent_counts"), [(4, [20, 10, 30, 45])])
 
 
@@ -78,35 +169,15 @@ def test_a_delivery_of_several_files_is_never_cut_and_disorder_fails(spark, tmp_
         run()
 
 
-def test_a_batch_reads_only_the_partitions_that_it_names(spark, tmp_path, setting):
-    setting(PARTITION_BYTES_SETTING, 1)
-    store = make_store(spark, tmp_path, traffic_records=map(record, range(4)))
-    feed, logged, recorded, edits = (tmp_path / name for name in "abcd")
-
-    def deliver_and_run(name, numbers):
-        write_feed(table(spark, "raw_readings", map(raw_reading, numbers)), str(feed))
-        write_table(logged, "predictions", map(prediction, numbers[1:]), name)
-        write_table(recorded, "traffic_records", map(record, numbers), name)
-        log = [{"edit_id": 9 + n - len(numbers), "record_id": n, "op": "update"} for n in numbers]
-        write_table(edits, "record_edits", log, name)
-        readings.stream_prepare_readings(spark, str(feed), f"{tmp_path}/processed")
-        predictions.stream_prediction_outcomes(spark, str(logged), str(recorded), f"{tmp_path}/out")
-        readings.stream_record_edits(spark, str(edits), store)
-
-    deliver_and_run("all", range(4))
-    with state_reads() as reads:
-        deliver_and_run("one", [2])
-    assert reads == dict.fromkeys(["readings", "matches", "outcomes", "traffic_records"], 1)
-
-
 def test_a_reading_that_is_sent_again_later_is_dropped_and_counted(spark, tmp_path):
-    feed = str(tmp_path / "feed")
+    feed, processed = str(tmp_path / "feed"), str(tmp_path / "processed")
     again = raw_reading(0, ts="2025-01-06T00:00")
     for rows in ([raw_reading(0)], [again, raw_reading(1), raw_reading(2, ts="?")]):
         write_feed(table(spark, "raw_readings", rows), feed)
-        output = readings.stream_prepare_readings(spark, feed, str(tmp_path / "processed"))
+        output = stopped_then_run(partial(readings.stream_prepare_readings, spark, feed, processed))
     assert_rows(output.read("readings").select("ts"), [(at(0),), (at(1),)])
     assert_rows(output.read("audit"), [(1, 0, 0, 0, 0, 0, 1), (3, 1, 0, 1, 0, 0, 1)])
+    assert_rows(read_dataset(spark, processed, "readings"), rows_of(output.read("readings")))
 
 
 def test_an_edit_that_was_overtaken_is_refused_rather_than_lost(spark, tmp_path):
@@ -115,7 +186,8 @@ def test_an_edit_that_was_overtaken_is_refused_rather_than_lost(spark, tmp_path)
     for number in (5, 4):
         edit = {**update, "edit_id": number, "vehicle_count": number}
         write_table(inbox, "record_edits", [edit], f"delivery-{number}")
-        store = readings.stream_record_edits(spark, str(inbox), folder)
+        run = partial(readings.stream_record_edits, spark, str(inbox), folder)
+        store = stopped_then_run(run, faults=(stop_before_commit, stop_after_commit))
     assert_rows(store.read("traffic_records").select("vehicle_count"), [(5,)])
     refused = store.read("refused_record_edits").select("edit_id", "reason")
     assert_rows(refused, [(4, "out_of_order")])
@@ -133,5 +205,6 @@ def test_a_better_match_replaces_an_earlier_one_and_a_worse_does_not(spark, tmp_
     folders = [str(folder) for folder in (logged, recorded, tmp_path / "output")]
     for number, (rows, expected) in enumerate(steps):
         write_table(recorded, "traffic_records", rows, f"delivery-{number}")
-        outcomes = predictions.stream_prediction_outcomes(spark, *folders).read("outcomes")
+        run = partial(predictions.stream_prediction_outcomes, spark, *folders)
+        outcomes = (stopped_then_run(run) if number == 2 else run()).read("outcomes")
         assert_rows(outcomes.select("record_id", "is_right"), [expected])
