@@ -18,6 +18,7 @@ from roadflow.plans import (
     retraining,
     scoring,
     training,
+    tuning,
     upkeep,
 )
 from roadflow.session import local_settings, open_session
@@ -29,6 +30,7 @@ JOBS: tuple[Callable[..., Store | StreamOutput], ...] = (
     end_to_end.raw_to_predictions,
     preparation.import_counter_files,
     preparation.prepare_readings,
+    preparation.bucket_readings,
     preparation.build_feature_matrix,
     preparation.counter_files_to_features,
     preparation.resample_readings,
@@ -36,6 +38,8 @@ JOBS: tuple[Callable[..., Store | StreamOutput], ...] = (
     preparation.refresh_features,
     training.train_models,
     training.evaluate_models,
+    training.train_sparse_classifier,
+    tuning.tune_classifier,
     training.forecast_next_level,
     training.forecast_vehicle_count,
     training.week_ahead_outlook,
@@ -50,6 +54,8 @@ JOBS: tuple[Callable[..., Store | StreamOutput], ...] = (
     reports.dashboard_refresh,
     reports.export_records,
     reports.read_records,
+    reports.arrival_delays,
+    reports.feature_drift,
     maintenance.initialize_store,
     maintenance.validate_uploads,
     maintenance.bulk_load_records,

@@ -1,7 +1,7 @@
-"""NumPy inside Spark tasks, for the two learners that MLlib lacks.
+"""NumPy inside Spark tasks, for the recurrent network, which MLlib lacks.
 
 Training rows stay on the executors, packed into blocks of arrays. A pass over them returns only a
-sum of fixed size, such as a histogram or a set of weights, however many rows there are.
+sum of fixed size, such as a set of weights, however many rows there are.
 """
 
 import math
@@ -9,7 +9,7 @@ import operator
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import chain
-from typing import Self, TypeVar
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from roadflow.sources.scratch import enable_checkpoints
 cloudpickle.register_pickle_by_value(roadflow)
 
 Block = dict[str, np.ndarray]
-Result = TypeVar("Result")
 
 # The most partial sums that any one process adds up.
 _FAN_IN = 32
@@ -60,23 +59,10 @@ def matrix_function(function: Callable[[np.ndarray], np.ndarray]) -> Callable[[C
     return F.arrow_udf(apply, "array<double>")
 
 
-class TaskBlocks:
-    """The blocks of one task, with the operations of :class:`ArrayBlocks`."""
-
-    def __init__(self, blocks: Iterator[Block]) -> None:
-        self._blocks = list(blocks)
-
-    def update(self, function: Callable[[Block], Block]) -> None:
-        self._blocks = list(map(function, self._blocks))
-
-    def sum(self, function: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
-        return function(iter(self._blocks))
-
-
 class ArrayBlocks:
     """Blocks cached on the executors. Those of a lost executor are rebuilt from a checkpoint.
 
-    They are held in an RDD because a fit makes hundreds of passes, and a DataFrame would plan a
+    They are held in an RDD because a fit makes many passes, and a DataFrame would plan a
     query and convert the arrays anew for each.
     """
 
@@ -100,13 +86,6 @@ class ArrayBlocks:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    def update(self, function: Callable[[Block], Block]) -> None:
-        """Replace every block by what ``function`` makes of it."""
-        previous = self._blocks
-        self._blocks = previous.map(function).persist(StorageLevel.MEMORY_AND_DISK)
-        self._blocks.count()
-        previous.unpersist()
-
     def sum(self, function: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
         """Add up what ``function`` makes of the blocks of each partition that has any."""
 
@@ -117,9 +96,3 @@ class ArrayBlocks:
         sums = self._blocks.mapPartitions(run)
         levels = math.ceil(math.log(sums.getNumPartitions(), _FAN_IN))
         return sums.treeReduce(operator.add, depth=max(levels, 1))
-
-    def iterate(self, passes: Callable[[Self | TaskBlocks], Result]) -> Result:
-        """Run a loop of passes. If the rows fill just one task, that saves a job for each pass."""
-        if self._blocks.getNumPartitions() > 1:
-            return passes(self)
-        return self._blocks.mapPartitions(lambda blocks: [passes(TaskBlocks(blocks))]).first()

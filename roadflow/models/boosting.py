@@ -1,305 +1,58 @@
-"""Gradient-boosted trees for the three levels, from gradient histograms that Spark adds up.
+"""Gradient-boosted trees for the three levels, from MLlib's booster for two classes.
 
-MLlib's ``GBTClassifier`` knows two classes only, so three levels would take three ensembles. Here:
-
-* One tree serves all classes: its leaves hold a step for each class's softmax score.
-* Trees are symmetric, asking one question per level (Prokhorenkova et al., 2018), so a row's leaf
-  is found by a few vectorised comparisons.
-* Every level is chosen from the exact gradients after all earlier trees. A pass counts only the
-  rows on the smaller side of the last question, as the other side follows by subtraction.
-* A last pass gives each leaf its Newton step (Friedman, 2001).
+The levels are ordered, so two questions decide them: is it above Low, and is it above Medium? One
+ensemble is fitted to each question, on all training rows, and a level's probability is the
+difference between the answers on either side of it (Frank and Hall, 2001).
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import accumulate, pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import LEVELS
-from roadflow.models.blocks import (
-    ArrayBlocks,
-    Block,
-    TaskBlocks,
-    matrix_function,
-    task_count,
-    to_matrix,
-)
-
-_CLASSES = len(LEVELS)
-_MAX_BINS = 64
-_MAX_DEPTH = 10
-_MIN_TASK_ROWS = 50_000
-_L2_PENALTY = 1.0
-
-# For quantiles, values are counted in cells that are a fifth of a percent wide.
-_CELLS_PER_LOG_UNIT = 500
-
-# Finished trees are sent along with every pass until this many are folded into the cached scores.
-_TREES_PER_FOLD = 5
-
-
-@dataclass
-class Tree:
-    """Level ``i`` asks whether ``features[i]`` is above ``thresholds[i]``.
-
-    Read as binary digits, the answers number a leaf. ``steps`` has a row per leaf and a column per
-    class, and ``leaf_rows`` tells how many training rows reached each leaf.
-    """
-
-    features: list[int] = field(default_factory=list)
-    thresholds: list[float] = field(default_factory=list)
-    gains: list[float] = field(default_factory=list)
-    steps: list[list[float]] = field(default_factory=list)
-    leaf_rows: list[float] = field(default_factory=list)
-
-
-@dataclass
-class _Sapling:
-    """A tree in training: the features it may use, its row sample, and its cuts as bin numbers."""
-
-    candidates: np.ndarray
-    row_salt: np.uint64
-    tree: Tree = field(default_factory=Tree)
-    cuts: list[int] = field(default_factory=list)
-    fewer_are_above: bool = False
-
-
-def softmax(scores: np.ndarray, axis: int = 1) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis, keepdims=True))
-    return powers / powers.sum(axis, keepdims=True)
-
-
-def _leaves(columns: np.ndarray, features: Sequence[int], limits: Sequence[float]) -> np.ndarray:
-    leaves = np.zeros(columns.shape[1], np.uint16)
-    for feature, limit in zip(features, limits, strict=True):
-        leaves += leaves + (columns[feature] > limit)
-    return leaves
-
-
-def _binned(batch: pa.RecordBatch, edges: list[np.ndarray]) -> Block:
-    columns = to_matrix(batch["features"]).T
-    bins = [np.searchsorted(e, column) for e, column in zip(edges, columns, strict=True)]
-    return {
-        "bins": np.array(bins, np.uint8),
-        "labels": batch["label"].to_numpy().astype(np.uint8),
-        "keys": batch["row_key"].to_numpy().astype(np.uint64),
-        "scores": np.zeros((len(batch), _CLASSES)),
-    }
-
-
-def _with_trees(block: Block, finished: list[_Sapling]) -> Block:
-    scores = block["scores"].copy()
-    for sapling in finished:
-        leaves = _leaves(block["bins"], sapling.tree.features, sapling.cuts)
-        scores += np.take(sapling.tree.steps, leaves, axis=0)
-    return block | {"scores": scores}
-
-
-def _drawn(block: Block, sapling: _Sapling, row_fraction: float) -> np.ndarray:
-    return (block["keys"] * sapling.row_salt) >> np.uint64(32) < row_fraction * 2**32
+from roadflow.session import run_together
+from roadflow.sources.scratch import enable_checkpoints
 
+_ANSWERS = [f"above_{level.lower()}" for level in LEVELS[:-1]]
 
-def _gradients(block: Block, chosen: np.ndarray, unfolded: list[_Sapling]) -> list[np.ndarray]:
-    """The bins, the class probabilities and the residuals of the chosen rows, a column for each."""
-    rows = np.flatnonzero(chosen)
-    own = {"bins": block["bins"].take(rows, axis=1), "scores": block["scores"].take(rows, axis=0)}
-    chances = softmax(np.ascontiguousarray(_with_trees(own, unfolded)["scores"].T), axis=0)
-    return [own["bins"], chances, (block["labels"][rows] == np.arange(_CLASSES)[:, None]) - chances]
 
-
-@dataclass(frozen=True)
-class _Grower:
-    """What each pass sums on the executors, and what is then decided from the sums."""
-
-    edges: list[np.ndarray]
-    depth: int
-    learning_rate: float
-    row_fraction: float
-
-    def grow(self, saplings: list[_Sapling], blocks: "ArrayBlocks | TaskBlocks") -> list[Tree]:
-        unfolded = []
-        for sapling in saplings:
-            if len(unfolded) == _TREES_PER_FOLD:
-                blocks.update(partial(_with_trees, finished=unfolded))
-                unfolded = []
-            count = partial(self._histogram, sapling=sapling, unfolded=unfolded)
-            histogram = blocks.sum(count)
-            self._split(sapling, histogram)
-            for _ in range(1, self.depth):
-                fewer = blocks.sum(count)
-                sides = [histogram - fewer, fewer][:: 1 if sapling.fewer_are_above else -1]
-                histogram = np.stack(sides, axis=2).reshape(len(fewer), -1, fewer.shape[2])
-                self._split(sapling, histogram)
-            totals = blocks.sum(partial(self._leaf_totals, sapling=sapling, unfolded=unfolded))
-            self._finish(sapling.tree, totals)
-            unfolded.append(sapling)
-        return [sapling.tree for sapling in saplings]
-
-    def _bin_counts(self, sapling: _Sapling) -> list[int]:
-        return [len(self.edges[feature]) + 1 for feature in sapling.candidates]
-
-    def _histogram(
-        self, blocks: Iterator[Block], sapling: _Sapling, unfolded: list[_Sapling]
-    ) -> np.ndarray:
-        """Rows and residuals on the smaller side of the last cut, by earlier leaf and feature bin.
-
-        A row's residuals add up to 0, so that of the last class is left out.
-        """
-        width, counts = 2 ** len(sapling.cuts[:-1]), self._bin_counts(sapling)
-        sums = np.zeros((_CLASSES, sum(counts) * width))
-        by_feature = np.split(sums, width * np.cumsum(counts)[:-1], axis=1)
-        for block in blocks:
-            chosen = _drawn(block, sapling, self.row_fraction)
-            if sapling.cuts:
-                is_above = block["bins"][sapling.tree.features[-1]] > sapling.cuts[-1]
-                chosen &= is_above == sapling.fewer_are_above
-            bins, _, residuals = _gradients(block, chosen, unfolded)
-            leaves = _leaves(bins, sapling.tree.features[:-1], sapling.cuts[:-1])
-            for feature, own in zip(sapling.candidates, by_feature, strict=True):
-                cells = (bins[feature] * np.uint16(width) + leaves).astype(np.intp)
-                for total, weights in zip(own, (None, *residuals[:-1]), strict=True):
-                    total += np.bincount(cells, weights, len(total))
-        return np.ascontiguousarray(sums.reshape(_CLASSES, -1, width).swapaxes(1, 2))
-
-    def _leaf_totals(
-        self, blocks: Iterator[Block], sapling: _Sapling, unfolded: list[_Sapling]
-    ) -> np.ndarray:
-        sums = np.zeros((1 + 2 * _CLASSES, 2**self.depth))
-        for block in blocks:
-            chosen = _drawn(block, sapling, self.row_fraction)
-            bins, chances, residuals = _gradients(block, chosen, unfolded)
-            leaves = _leaves(bins, sapling.tree.features, sapling.cuts)
-            weights = (None, *residuals, *(chances * (1 - chances)))
-            sums += [np.bincount(leaves, weight, sums.shape[1]) for weight in weights]
-        return sums
-
-    def _finish(self, tree: Tree, sums: np.ndarray) -> None:
-        (rows,), residuals, curvature = np.split(sums, [1, 1 + _CLASSES])
-        tree.steps = (self.learning_rate * residuals / (curvature + _L2_PENALTY)).T.tolist()
-        tree.leaf_rows = rows.tolist()
-
-    def _split(self, sapling: _Sapling, histogram: np.ndarray) -> None:
-        """Add the cut that explains most of the squared residuals, summed over all leaves."""
-
-        def explained(sums: np.ndarray) -> np.ndarray:
-            squares = (sums[1:] ** 2).sum(axis=0) + sums[1:].sum(axis=0) ** 2
-            return (squares / (sums[0] + _L2_PENALTY)).sum(axis=0)
-
-        counts = self._bin_counts(sapling)
-        by_feature = np.split(histogram, np.cumsum(counts)[:-1], axis=2)
-        below = np.concatenate([bins.cumsum(axis=2) for bins in by_feature], axis=2)
-        everything = below[:, :, -1:]
-        gains = explained(below) + explained(everything - below) - explained(everything)
-        # In single precision, the order in which partitions were added cannot decide a tie.
-        best = int(gains.astype(np.float32).argmax())
-        feature = int(np.repeat(sapling.candidates, counts)[best])
-        cut = [cut for count in counts for cut in range(count)][best]
-        # The cut after the last bin sends every row one way; it wins only if no other helps.
-        limits = [*self.edges[feature], np.finfo(np.float64).max]
-        sapling.cuts.append(cut)
-        sapling.fewer_are_above = bool(2 * below[0, :, best].sum() > everything[0].sum())
-        sapling.tree.features.append(feature)
-        sapling.tree.thresholds.append(float(limits[cut]))
-        sapling.tree.gains.append(float(gains[best]))
-
-
-class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the vector ``probability`` to rows that have the vector ``features``."""
-
-    ensemble = Param(Params._dummy(), "ensemble", "the number of features and the fitted trees")
-
-    @property
-    def trees(self) -> list[Tree]:
-        return [Tree(**tree) for tree in self.getOrDefault(self.ensemble)["trees"]]
-
-    @property
-    def featureImportances(self) -> np.ndarray:
-        """Each feature's share of the gain of all splits, under the name that MLlib's trees use."""
-        gains = np.zeros(self.getOrDefault(self.ensemble)["feature_count"])
-        for tree in self.trees:
-            np.add.at(gains, tree.features, tree.gains)
-        return gains / (gains.sum() or 1.0)
+class LevelProbabilities(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns the boosters' answers into ``probability``, a vector with an entry per level."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees = [(tree.features, tree.thresholds, np.array(tree.steps)) for tree in self.trees]
-
-        @matrix_function
-        def probabilities(rows: np.ndarray) -> np.ndarray:
-            columns = np.ascontiguousarray(rows.T)
-            scores = np.zeros((len(rows), _CLASSES))
-            for features, thresholds, steps in trees:
-                scores += steps.take(_leaves(columns, features, thresholds), axis=0)
-            return softmax(scores)
-
-        chances = probabilities(vector_to_array("features"))
-        return dataset.withColumn("probability", array_to_vector(chances))
+        # The boosters are fitted apart, but no row can be likelier above Medium than above Low.
+        answers = accumulate([vector_to_array(name)[1] for name in _ANSWERS], F.least)
+        bounds = pairwise([F.lit(1.0), *answers, F.lit(0.0)])
+        chances = F.array([reached - passed for reached, passed in bounds])
+        return dataset.withColumn("probability", array_to_vector(chances)).drop(*_ANSWERS)
 
 
-class BoostedTreesClassifier(Estimator):
-    """Fits on ``features`` and ``label``. Rows are sampled by ``row_key``, a 64-bit hash.
+class OrdinalBoosting(Estimator):
+    """Fits a copy of ``booster`` for each question, side by side, to ``features`` and ``label``."""
 
-    Sampling by key makes a retried task, and any other partitioning, draw the same rows.
-    """
-
-    def __init__(
-        self,
-        trees: int,
-        depth: int,
-        learning_rate: float,
-        row_fraction: float = 1.0,
-        feature_fraction: float = 1.0,
-        seed: int = 0,
-    ) -> None:
+    def __init__(self, booster: GBTClassifier) -> None:
         super().__init__()
-        if not 1 <= depth <= _MAX_DEPTH:
-            raise ValueError(f"the depth must lie between 1 and {_MAX_DEPTH}")
-        self.trees, self.depth, self.learning_rate = trees, depth, learning_rate
-        self.row_fraction, self.feature_fraction, self.seed = row_fraction, feature_fraction, seed
-
-    def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        rows = dataset.select(vector_to_array("features").alias("features"), "label", "row_key")
-        tasks = task_count(rows.sparkSession, rows.count(), _MIN_TASK_ROWS)
-        edges = _bin_edges(rows)
-        grower = _Grower(edges, self.depth, self.learning_rate, self.row_fraction)
-        saplings = [self._sapling(number, len(edges)) for number in range(self.trees)]
-        with ArrayBlocks(rows.coalesce(tasks), partial(_binned, edges=edges)) as blocks:
-            trees = list(map(asdict, blocks.iterate(partial(grower.grow, saplings))))
-        model = BoostedTreesModel()
-        model.set(model.ensemble, {"feature_count": len(edges), "trees": trees})
-        return model
+        self.booster = booster
 
-    def _sapling(self, number: int, feature_count: int) -> _Sapling:
-        random = np.random.default_rng([self.seed, number])
-        size = max(1, round(self.feature_fraction * feature_count))
-        candidates = np.sort(random.choice(feature_count, size, replace=False))
-        return _Sapling(candidates, random.integers(2**64, dtype=np.uint64) | np.uint64(1))
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        enable_checkpoints(dataset.sparkSession)
+        # A fit runs a job for every level of every tree, and each would carry the rows' whole plan.
+        examples = dataset.select("features", F.col("label").alias("level")).checkpoint()
+        fits = [partial(self._fit_question, examples, *asked) for asked in enumerate(_ANSWERS)]
+        return PipelineModel([*run_together(dataset.sparkSession, *fits), LevelProbabilities()])
 
+    def _fit_question(self, examples: DataFrame, level: int, answer: str) -> GBTClassificationModel:
+        is_above = (F.col("level") > level).cast("double")
+        model = self.booster.copy().fit(examples.withColumn("label", is_above))
+        return model.setProbabilityCol(answer).setRawPredictionCol("").setPredictionCol("")
 
-def _bin_edges(rows: DataFrame) -> list[np.ndarray]:
-    """The thresholds to try for each feature: its distinct quantiles over all rows.
 
-    They come from counts on a logarithmic grid, whose size does not depend on the number of rows.
-    Unlike ``percentile_approx``, that gives the same thresholds whatever the partitioning.
-    """
-    value = F.col("value")
-    cell = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * _CELLS_PER_LOG_UNIT)
-    cells = (
-        rows.select(F.posexplode("features").alias("feature", "value"))
-        .groupBy("feature", cell)
-        .agg(F.struct(F.max(value).alias("top"), F.count("*").alias("rows")).alias("cell"))
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list("cell")))
-    )
-    shares, edges = np.arange(_MAX_BINS) / _MAX_BINS, []
-    for _, own in sorted(cells.collect()):
-        tops, counts = np.array(own).T
-        edges.append(np.unique(tops[np.searchsorted(counts.cumsum(), shares * counts.sum())]))
-    return edges
+def boosters_of(classifier: Transformer) -> list[GBTClassificationModel]:
+    """The ensembles of what :class:`OrdinalBoosting` fitted; none for any other classifier."""
+    return classifier.stages[:-1] if isinstance(classifier, PipelineModel) else []

@@ -7,9 +7,10 @@ adds ``probability``, a vector with an entry per level.
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import TypeVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.levels import LEVELS, PROBABILITY_COLUMNS
 from roadflow.models.blocks import task_count
-from roadflow.models.boosting import BoostedTreesClassifier
+from roadflow.models.boosting import OrdinalBoosting
+from roadflow.models.sparse import SparseIndicators
 from roadflow.operators.features import LABEL, aligned_features
 from roadflow.session import run_together
 from roadflow.sources.scratch import enable_checkpoints
@@ -27,6 +29,8 @@ SEED = 42
 # What tells the rows of a feature matrix apart.
 _ROW_KEY = ("road_id", "seq")
 
+Name = TypeVar("Name")
+
 # Makes the named classifiers for a training set of the given size.
 ClassifierFactory = Callable[[int], Mapping[str, Estimator]]
 
@@ -34,26 +38,36 @@ ClassifierFactory = Callable[[int], Mapping[str, Estimator]]
 class _InLargeTasks(Estimator):
     """Fits an estimator that makes many cheap passes on fewer, larger partitions."""
 
-    def __init__(self, inner: Estimator, rows: int) -> None:
+    def __init__(self, inner: Estimator, rows: int, min_task_rows: int = 100_000) -> None:
         super().__init__()
-        self.inner, self.rows = inner, rows
+        self.inner, self.rows, self.min_task_rows = inner, rows, min_task_rows
 
     def _fit(self, dataset: DataFrame) -> Transformer:
-        tasks = task_count(dataset.sparkSession, self.rows, min_task_rows=100_000)
+        tasks = task_count(dataset.sparkSession, self.rows, self.min_task_rows)
         return self.inner.fit(dataset.coalesce(tasks))
 
 
-def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
-    """The production settings. ``road_id_enc`` is a plain number to all of them."""
-    scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
+def linear_classifier(train_rows: int, features: str = "features") -> Estimator:
+    """Multinomial logistic regression with an L2 penalty, for dense or sparse vectors."""
     # MLlib averages the loss, so 1/n gives the summed loss plus half the squared weights.
     regression = LogisticRegression(
-        featuresCol="standardised",
+        featuresCol=features,
         family="multinomial",
         maxIter=500,
         regParam=1 / train_rows,
         standardization=False,
     )
+    return _InLargeTasks(regression, train_rows)
+
+
+def _boosting(train_rows: int, **settings: object) -> Estimator:
+    booster = GBTClassifier(stepSize=0.05, maxBins=64, minInstancesPerNode=5, seed=SEED, **settings)
+    return _InLargeTasks(OrdinalBoosting(booster), train_rows, min_task_rows=16_000)
+
+
+def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
+    """The production settings. ``road_id_enc`` is a plain number to all of them."""
+    scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
     forest = RandomForestClassifier(
         numTrees=200,
         maxDepth=12,
@@ -64,16 +78,11 @@ def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
         seed=SEED,
     )
     return {
-        "logistic": Pipeline(stages=[scaler, _InLargeTasks(regression, train_rows)]),
+        "logistic": Pipeline(stages=[scaler, linear_classifier(train_rows, "standardised")]),
         "random_forest": forest,
-        "boosted_trees": BoostedTreesClassifier(trees=200, depth=5, learning_rate=0.05, seed=SEED),
-        "subsampled_boosting": BoostedTreesClassifier(
-            trees=300,
-            depth=6,
-            learning_rate=0.05,
-            row_fraction=0.8,
-            feature_fraction=0.8,
-            seed=SEED,
+        "boosted_trees": _boosting(train_rows, maxIter=200, maxDepth=5),
+        "subsampled_boosting": _boosting(
+            train_rows, maxIter=300, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8"
         ),
     }
 
@@ -112,8 +121,9 @@ def spread_evenly(keyed: DataFrame, tasks: int, *order: Column) -> DataFrame:
 
 
 def draws_by_position(estimators: Iterable[Estimator]) -> bool:
-    """Whether a fit depends on the order of its rows, as the bootstrap of MLlib's forests does."""
-    return any(isinstance(estimator, RandomForestClassifier) for estimator in estimators)
+    """Whether a fit depends on the order of its rows, as the samples of MLlib's trees do."""
+    inner = [getattr(estimator, "inner", estimator) for estimator in estimators]
+    return any(isinstance(learner, RandomForestClassifier | OrdinalBoosting) for learner in inner)
 
 
 @contextmanager
@@ -145,8 +155,8 @@ def training_examples(
 
 
 def fit_classifiers(
-    examples: DataFrame, estimators: Mapping[str, Estimator]
-) -> dict[str, PipelineModel]:
+    examples: DataFrame, estimators: Mapping[Name, Estimator]
+) -> dict[Name, PipelineModel]:
     """Fit side by side, so that the cluster works on one model while another picks its splits."""
     stages = [e.getStages() if isinstance(e, Pipeline) else [e] for e in estimators.values()]
     fits = [partial(Pipeline(stages=steps).fit, examples) for steps in stages]
@@ -160,8 +170,19 @@ def prediction_columns(chances: Column) -> list[Column]:
     return [likeliest.cast("int").alias("predicted_class"), *probabilities]
 
 
-def with_predictions(rows: DataFrame, model: Transformer, names: Sequence[str]) -> DataFrame:
+def with_predictions(
+    rows: DataFrame,
+    model: Transformer,
+    names: Sequence[str],
+    indicators: SparseIndicators | None = None,
+) -> DataFrame:
     """Add the :func:`prediction_columns`, matching the model's features by name."""
-    inputs = rows.select(F.struct("*").alias("row"), feature_vector(rows, names))
+    row = F.struct("*").alias("row")
+    if indicators is None:
+        inputs = rows.select(row, feature_vector(rows, names))
+    else:
+        categories = [name for name in indicators.sizes if name in rows.columns]
+        narrow = rows.select(row, *categories, *aligned_features(rows, names))
+        inputs = indicators.with_vectors(narrow, [F.col(name) for name in names])
     scored = model.transform(inputs).select("row", vector_to_array("probability").alias("chances"))
     return scored.select("row.*", *prediction_columns(F.col("chances")))

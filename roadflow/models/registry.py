@@ -1,7 +1,7 @@
 """Saved classifiers, each with the ordered feature list and the road codes it was trained with."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -9,7 +9,9 @@ from typing import Self
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.models.boosting import boosters_of
 from roadflow.models.classifiers import with_predictions
+from roadflow.models.sparse import SparseIndicators
 from roadflow.session import run_together
 from roadflow.sources import files
 from roadflow.sources.scratch import materialize
@@ -24,7 +26,9 @@ _PREFERRED = ("subsampled_boosting", "random_forest")
 
 _MODELS = "models/"
 _ROAD_CODES = "road_codes"
+_VOCABULARIES = "vocabularies"
 _TRAIN_ROWS = "train_rows"
+_SPLIT = "split"
 
 
 @dataclass(frozen=True)
@@ -36,20 +40,27 @@ class SavedModel:
     road_codes: DataFrame
     folder: str
     train_rows: int | None
+    indicators: SparseIndicators | None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add class and probabilities. Missing features count as 0; other columns are kept."""
-        return with_predictions(rows, self.pipeline, self.feature_names)
+        return with_predictions(rows, self.pipeline, self.feature_names, self.indicators)
 
     def detached(self) -> Self:
         """A copy that goes on predicting after a new fit has replaced the saved files."""
-        return replace(self, road_codes=materialize(self.road_codes, "road-codes"))
+        road_codes, indicators = materialize(self.road_codes, "road-codes"), self.indicators
+        if indicators is not None:
+            vocabulary = materialize(indicators.vocabulary, "vocabulary")
+            indicators = replace(indicators, vocabulary=vocabulary)
+        return replace(self, road_codes=road_codes, indicators=indicators)
 
     def top_features(self, limit: int = 20) -> DataFrame:
         """The most important features of a tree model, ties by name; none for a linear model."""
-        shares = getattr(self.pipeline.stages[-1], "featureImportances", None)
-        named = enumerate([] if shares is None else self.feature_names)
-        ranked = sorted(((n, float(shares[i])) for i, n in named), key=lambda f: (-f[1], f[0]))
+        classifier = self.pipeline.stages[-1]
+        parts = boosters_of(classifier) or [classifier]
+        each = [p.featureImportances.toArray() for p in parts if hasattr(p, "featureImportances")]
+        named = zip(self.feature_names, sum(each) / len(each), strict=True) if each else []
+        ranked = sorted(named, key=lambda feature: (-feature[1], feature[0]))
         rows = [(place, *feature) for place, feature in enumerate(ranked[:limit], start=1)]
         schema = "row_no int, feature_name string, importance double"
         return small_table(self.road_codes.sparkSession, rows, schema)
@@ -88,6 +99,20 @@ def save_models(
         set_default(store, next(name for name in (*_PREFERRED, *fitted) if has_model(store, name)))
 
 
+def save_indicators(store: Store, name: str, indicators: SparseIndicators) -> None:
+    """Stage the vocabulary of a model that was fitted on sparse vectors."""
+    store.replace(f"{_VOCABULARIES}/{name}", indicators.vocabulary)
+
+
+def save_split(store: Store, names: Iterable[str], **options: object) -> None:
+    """Stage how the matrix was split for these models, so that each is tested on rows new to it."""
+    store.marks.update({f"{_SPLIT}/{name}": options for name in names})
+
+
+def split_options(store: Store, name: str) -> dict[str, object]:
+    return store.marks.get(f"{_SPLIT}/{name}", {})
+
+
 def set_default(store: Store, name: str) -> None:
     """Stage a move of the default alias. A model's feature list and road codes go with it."""
     store.marks["default_model"] = name
@@ -106,11 +131,12 @@ def load_model(store: Store, name: str = DEFAULT) -> SavedModel:
     name = store.marks.get("default_model", name) if name == DEFAULT else name
     if not has_model(store, name):
         raise FileNotFoundError(f"model {name} not found in {store.root}: run train_models first")
-    folder = store.path(_MODELS + name)
+    folder, vocabulary = store.path(_MODELS + name), f"{_VOCABULARIES}/{name}"
     return SavedModel(
         pipeline=PipelineModel.load(f"{folder}/pipeline"),
         feature_names=load_feature_list(store.spark, folder),
         road_codes=store.read(f"{_ROAD_CODES}/{name}"),
         folder=folder,
         train_rows=store.marks.get(f"{_TRAIN_ROWS}/{name}"),
+        indicators=SparseIndicators.of(store.read(vocabulary)) if vocabulary in store else None,
     )

@@ -2,9 +2,9 @@
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ REGULAR_VALUES = {
 
 FALLBACK_ROAD_CODES = 100
 
+# Spark's CSV reader takes 20,480 columns, and the matrix has a few beside its indicators.
+MAX_INDICATOR_COLUMNS = 20_000
+
 
 def indicator_name(category: str, value: str) -> str:
     """A column name for a value. Stray words get a digest, as ``Rainy`` and ``rainy`` differ."""
@@ -35,26 +38,33 @@ def indicator_name(category: str, value: str) -> str:
     return f"{PREFIXES[category]}_{readable}_{digest}"
 
 
-def category_values(readings: DataFrame) -> DataFrame:
-    """The distinct non-null ``value``s of each ``category`` that the readings have."""
-    present = [name for name in PREFIXES if name in readings.columns]
-    return readings.unpivot([], present, "category", "value").dropna().distinct()
+def value_counts(readings: DataFrame, categories: Iterable[str] = PREFIXES) -> DataFrame:
+    """How many ``rows`` have each non-null ``value`` of each ``category`` that is present."""
+    present = [name for name in categories if name in readings.columns]
+    values = readings.unpivot([], present, "category", "value").dropna()
+    return values.groupBy("category", "value").agg(F.count("*").alias("rows"))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The values of each category that get an indicator column, in code point order.
 
-    They are part of the matrix's schema. For free text, :func:`with_flag_arrays` is the better fit.
+    They are part of the matrix's schema. For free text, ``models.sparse`` is the better fit.
     """
 
     values: Mapping[str, Sequence[str]]
 
     @classmethod
-    def learn(cls, readings: DataFrame) -> Self:
-        present = [name for name in PREFIXES if name in readings.columns]
-        found = category_values(readings).collect() if present else []
-        return cls({name: sorted(r.value for r in found if r.category == name) for name in present})
+    def of(cls, counts: DataFrame) -> Self:
+        """All weather and event values of :func:`value_counts`, if a table can be that wide."""
+        listed = counts.where(F.col("category").isin(*PREFIXES)).select("category", "value")
+        found = listed.take(MAX_INDICATOR_COLUMNS + 1)
+        if len(found) > MAX_INDICATOR_COLUMNS:
+            raise ValueError(
+                f"over {MAX_INDICATOR_COLUMNS} weather and event values cannot each have a column; "
+                "train_sparse_classifier takes any number"
+            )
+        return cls({own: sorted(r.value for r in found if r.category == own) for own in PREFIXES})
 
     def indicators(self) -> dict[str, Column]:
         """One 0/1 column per value. A null or an unknown value gives zeros throughout."""
@@ -78,9 +88,9 @@ class Vocabulary:
 REGULAR_VOCABULARY = Vocabulary(REGULAR_VALUES)
 
 
-def rank_category_values(readings: DataFrame) -> DataFrame:
-    """:func:`category_values` with each value's zero-based ``position`` in its category."""
-    values = materialize(category_values(readings), "category-values")
+def rank_category_values(readings: DataFrame, categories: Iterable[str] = PREFIXES) -> DataFrame:
+    """Each ``category``'s distinct ``value``s, with their zero-based ``position`` in it."""
+    values = materialize(value_counts(readings, categories).drop("rows"), "category-values")
     ranked = OrderedRows.of(values, ["value"], key="category").numbered("position").rows
     return ranked.withColumn("position", F.col("position") - 1)
 
@@ -103,11 +113,31 @@ def with_flag_arrays(readings: DataFrame, ranked_values: DataFrame) -> DataFrame
 
 def learn_road_codes(readings: DataFrame) -> DataFrame:
     """Each ``road_id`` with ``road_id_enc``, its zero-based rank in code point order."""
-    roads = materialize(readings.select("road_id").dropna().distinct(), "road-ids")
-    ranked = OrderedRows.of(roads, ["road_id"]).numbered("road_id_enc").rows
+    return _ranked_roads(materialize(readings.select("road_id").dropna().distinct(), "road-ids"))
+
+
+def _ranked_roads(roads: DataFrame, road_count: int | None = None) -> DataFrame:
+    ranked = OrderedRows.of(roads, ["road_id"], row_count=road_count).numbered("road_id_enc").rows
     return ranked.withColumn("road_id_enc", F.col("road_id_enc") - 1)
 
 
+class Encodings(NamedTuple):
+    """All that a feature matrix must know of its readings beforehand."""
+
+    vocabulary: Vocabulary
+    road_codes: DataFrame
+    row_count: int
+
+
+def learn_encodings(readings: DataFrame) -> Encodings:
+    """The category values, road codes and number of processed readings, from one scan of them."""
+    counts = materialize(value_counts(readings, ["road_id", *PREFIXES]), "value-counts")
+    roads = counts.where(F.col("category") == "road_id").withColumnRenamed("value", "road_id")
+    road_count, row_count = roads.agg(F.count("*"), F.zeroifnull(F.sum("rows"))).first()
+    road_codes = _ranked_roads(roads.select("road_id"), road_count)
+    return Encodings(Vocabulary.of(counts), road_codes, row_count)
+
+
 def with_road_codes(rows: DataFrame, road_codes: DataFrame) -> DataFrame:
     """Add ``is_known`` and ``road_id_enc``.
 

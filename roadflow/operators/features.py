@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from roadflow.functions.numbers import ratio_or_zero, total
 from roadflow.functions.times import calendar_columns, cyclical_columns
@@ -33,6 +33,8 @@ HISTORY_LENGTH = max(LAGS + WINDOWS)
 MATRIX_KEYS = ("road_id", "seq", "ts")
 LABEL = "congestion_level"
 
+BLOCK_KEY = ("road_id", "block")
+
 _SEQUENCE_BLOCK_ROWS = 4_000
 
 
@@ -78,9 +80,10 @@ def feature_names(matrix: DataFrame) -> list[str]:
     return [name for name in matrix.columns if name not in (*MATRIX_KEYS, LABEL)]
 
 
-def with_calendar(rows: DataFrame) -> DataFrame:
-    """Add calendar and cyclical features. The counter's own ``day_of_week`` is replaced."""
-    return rows.withColumns(calendar_columns(F.col("ts")) | cyclical_columns(F.col("ts")))
+def with_calendar(rows: DataFrame, time_column: str = "ts") -> DataFrame:
+    """Add the calendar and cyclical features of a time. A ``day_of_week`` column is replaced."""
+    moment = F.col(time_column)
+    return rows.withColumns(calendar_columns(moment) | cyclical_columns(moment))
 
 
 def with_ratios(rows: DataFrame, formulas: Formulas = Formulas.TRAINING) -> DataFrame:
@@ -201,15 +204,18 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
     return affected.select("id", change_type.alias("change_type"), *features)
 
 
-def _in_road_order(readings: DataFrame) -> OrderedRows:
-    """Processed readings by road and time.
+def reading_order(readings: DataFrame) -> list[str]:
+    """The columns that order a road's processed readings.
 
-    They have no id, so their other columns break ties: the feed's own in the feed's order, however
-    a file arranges them, and then any others.
+    They have no id, so their other columns break ties in time: the feed's own in the feed's order,
+    however a file arranges them, and then any others.
     """
     columns = dict.fromkeys([*RAW_READINGS.names, *readings.columns])
-    others = [n for n in columns if n in readings.columns and n not in ("road_id", "ts")]
-    return OrderedRows.of(readings, ["ts", *others], key="road_id")
+    return ["ts", *[n for n in columns if n in readings.columns and n not in ("road_id", "ts")]]
+
+
+def _in_road_order(readings: DataFrame, row_count: int | None = None) -> OrderedRows:
+    return OrderedRows.of(readings, reading_order(readings), "road_id", row_count)
 
 
 def matrix_keys(readings: DataFrame) -> DataFrame:
@@ -218,27 +224,68 @@ def matrix_keys(readings: DataFrame) -> DataFrame:
     return numbered.where(F.col("seq") > HISTORY_LENGTH).select(*MATRIX_KEYS, LABEL)
 
 
-def with_full_history(readings: DataFrame, numbered: bool = True) -> DataFrame:
+def with_full_history(
+    readings: DataFrame, numbered: bool = True, row_count: int | None = None
+) -> DataFrame:
     """Add :func:`earlier_values`, and ``seq`` if ``numbered``; drop readings that lack some."""
-    ordered = _in_road_order(readings).look_back(HISTORY_LENGTH, earlier_values)
-    rows = (ordered.numbered("seq") if numbered else ordered).rows
+    ordered = _in_road_order(readings, row_count).look_back(HISTORY_LENGTH, earlier_values)
+    return _complete_histories((ordered.numbered("seq") if numbered else ordered).rows)
+
+
+def _complete_histories(lagged: DataFrame) -> DataFrame:
     lags = [lag_name(n) for n in range(1, HISTORY_LENGTH + 1)]
     # No null is left to fill, but knowing that keeps the generated code small enough to compile.
-    return rows.where(F.col(lags[-1]).isNotNull()).fillna(0, lags)
+    return lagged.where(F.col(lags[-1]).isNotNull()).fillna(0, lags)
 
 
-def feature_matrix(readings: DataFrame, vocabulary: Vocabulary, road_codes: DataFrame) -> DataFrame:
+def feature_matrix(
+    readings: DataFrame,
+    vocabulary: Vocabulary,
+    road_codes: DataFrame,
+    row_count: int | None = None,
+    text_columns: Sequence[str] = (),
+) -> DataFrame:
     """Keys, label and features of every processed reading that has a full history.
 
-    Numeric columns beyond the feed's own are carried along as features.
+    Numeric columns beyond the feed's own are carried along as features, and ``text_columns`` are
+    kept as they are. A known ``row_count`` of the readings saves a scan.
+    """
+    coded = with_road_codes(with_full_history(readings, row_count=row_count), road_codes)
+    return _matrix_columns(coded, readings.schema, vocabulary, text_columns)
+
+
+def history_blocks(readings: DataFrame, road_codes: DataFrame, row_count: int) -> DataFrame:
+    """Processed readings with their road's code, in blocks that each hold their whole history.
+
+    A block is named by ``BLOCK_KEY``. Most roads are one block, and a trunk road is many.
     """
+    blocks = _in_road_order(readings, row_count).self_contained(HISTORY_LENGTH)
+    return with_road_codes(blocks, road_codes).drop("is_known")
+
+
+def matrix_of_blocks(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The :func:`feature_matrix` from :func:`history_blocks`: one window and no other step.
+
+    If the blocks are bucketed by their key, this scans them once and shuffles nothing.
+    """
+    readings = blocks.drop("block", "rows_before", "is_lead_in", "road_id_enc")
+    window = Window.partitionBy(*BLOCK_KEY).orderBy(*reading_order(readings))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_own = ~F.col("is_lead_in")
+    seq = F.col("rows_before") + F.count_if(is_own).over(so_far)
+    lagged = blocks.withColumns(earlier_values(window) | {"seq": seq}).where(is_own)
+    return _matrix_columns(_complete_histories(lagged), readings.schema, vocabulary)
+
+
+def _matrix_columns(
+    coded: DataFrame, readings: StructType, vocabulary: Vocabulary, text_columns: Sequence[str] = ()
+) -> DataFrame:
     usual = (*MATRIX_KEYS, LABEL, *NUMERIC_FEATURES)
-    numeric = [field.name for field in readings.schema if isinstance(field.dataType, NumericType)]
-    coded = with_road_codes(with_full_history(readings), road_codes)
+    numeric = [field.name for field in readings if isinstance(field.dataType, NumericType)]
     rows = with_ratios(with_calendar(summarise_history(coded)))
     return rows.select(
         *[name for name in usual if name in rows.columns],
-        *[name for name in numeric if name not in usual],
+        *[name for name in (*numeric, *text_columns) if name not in usual],
         *[column.alias(name) for name, column in vocabulary.indicators().items()],
         "road_id_enc",
     )

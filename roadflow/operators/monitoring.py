@@ -1,13 +1,22 @@
-"""Yardsticks for the models: simple baselines, and the skew between their formulas."""
+"""Yardsticks for the models and their input: baselines, skew between formulas, and delays."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import code_by_rule
 from roadflow.functions.numbers import TOLERANCE
+from roadflow.functions.times import (
+    HOURS_PER_DAY,
+    READING_INTERVAL_SECONDS,
+    day_name,
+    seconds_between,
+)
 from roadflow.functions.traffic import Formulas
 from roadflow.operators import evaluation, features
+from roadflow.operators.ordered import OrderedRows
 from roadflow.operators.requests import with_history_features
+from roadflow.operators.statistics import exact_quantile
+from roadflow.sources.scratch import materialize
 
 # The column of the feature matrix to which each baseline applies the count thresholds.
 BASELINE_INPUTS = {
@@ -65,3 +74,33 @@ def training_serving_skew(readings: DataFrame) -> DataFrame:
     )
     served = features.with_ratios(with_history_features(trained), Formulas.SERVING)
     return evaluation.aggregate_to_rows(served, [summary(name) for name in _SKEWED_FEATURES])
+
+
+def arrival_delays(records: DataFrame, time_column: str = "created_at") -> DataFrame:
+    """Seconds from a reading to its insertion, by the weekday and hour of ``time_column``.
+
+    A record is late if that took longer than one reading interval. Records without either time are
+    left out. The percentiles are exact, from a histogram that stays distributed.
+    """
+    value, frequency = F.col("value"), F.col("frequency")
+    delays = features.with_calendar(records, time_column).select(
+        (F.col("day_of_week") * HOURS_PER_DAY + F.col("hour_of_day")).alias("hour_of_week"),
+        "day_of_week",
+        "hour_of_day",
+        seconds_between(F.col("ts"), F.col("created_at")).cast("double").alias("value"),
+    )
+    counted = delays.dropna().groupBy(delays.columns).agg(F.count("*").alias("frequency"))
+    histogram = materialize(counted, "delays")
+    sizes = histogram.groupBy("hour_of_week").agg(F.sum(frequency).alias("value_count"))
+    ranked = OrderedRows.of(histogram, ["value"], key="hour_of_week").sum_before("below", frequency)
+    return (
+        ranked.rows.join(F.broadcast(sizes), "hour_of_week")
+        .groupBy("day_of_week", day_name(F.col("day_of_week")).alias("day_name"), "hour_of_day")
+        .agg(
+            F.sum(frequency).alias("record_count"),
+            F.sum(frequency * (value > READING_INTERVAL_SECONDS).cast("int")).alias("late_records"),
+            exact_quantile(0.5).alias("median_delay"),
+            exact_quantile(0.99).alias("p99_delay"),
+            F.max(value).alias("max_delay"),
+        )
+    )

@@ -149,6 +149,23 @@ class OrderedRows:
         )
         return replace(self, _rows=padded.withColumns(added).where("_own").drop("_own"))
 
+    def self_contained(self, depth: int) -> DataFrame:
+        """The rows in blocks that each hold all that a window up to ``depth`` rows back needs.
+
+        Adds ``block`` and the group's ``rows_before`` it. Each block also gets copies of the rows
+        that precede it, which are marked ``is_lead_in``.
+        """
+        own = self._rows.withColumn("_carried", F.lit(None).cast("long"))
+        lead_in = self._rows.limit(0)
+        if self._in_cut_group is not None:
+            own = self._with_block_totals(F.lit(1), F.sum)
+            lead_in = self._lead_in(depth, F.lit(True))
+        both = own.withColumn("is_lead_in", F.lit(False)).unionByName(
+            lead_in.withColumn("is_lead_in", F.lit(True)), allowMissingColumns=True
+        )
+        added = F.col(_BLOCK).alias("block"), F.zeroifnull("_carried").alias("rows_before")
+        return both.select(*self.rows.columns, *added, "is_lead_in")
+
     def at(self, place: int) -> DataFrame:
         """The row at a place, from 1, of each group. Of a cut group, one block is sorted."""
         rows, before = self._rows, F.lit(0)

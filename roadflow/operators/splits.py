@@ -96,3 +96,10 @@ def numbered_split(matrix: DataFrame, test_share: float = TEST_SHARE) -> DataFra
         row_no.alias("row_no"),
         _side(row_no > total - _test_size(total, test_share)).alias("split"),
     )
+
+
+def with_folds(split: Split, folds: int) -> DataFrame:
+    """The training rows of a split by road, cut in that order into equal ``fold``s from 1."""
+    rows = max(split.train_rows, 1)
+    fold = F.expr(f"({folds} * row_no + {rows - 1}) div {rows}").cast("int")
+    return numbered_split(split.train).select(*split.matrix.columns, fold.alias("fold"))

@@ -31,14 +31,15 @@ def _histogram(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return counts.withColumns(numbers).unpivot("frequency", names, "column_name", "value").dropna()
 
 
-def _exact_quantile(share: float) -> Column:
-    """An aggregate over a ranked histogram: the quantile, interpolated between two values."""
-    position = share * (F.col("value_count") - 1)
+def value_at(place: Column) -> Column:
+    """An aggregate over a histogram with the rows ``below`` each value: that at a place from 0."""
+    covers = (F.col("below") <= place) & (place < F.col("below") + F.col("frequency"))
+    return F.max(F.when(covers, F.col("value")))
 
-    def value_at(place: Column) -> Column:
-        covers = (F.col("below") <= place) & (place < F.col("below") + F.col("frequency"))
-        return F.max(F.when(covers, F.col("value")))
 
+def exact_quantile(share: float) -> Column:
+    """The same for a quantile of ``value_count`` values, interpolated between two of them."""
+    position = share * (F.col("value_count") - 1)
     lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
@@ -66,7 +67,7 @@ def describe(rows: DataFrame) -> DataFrame:
         .agg(
             F.when(~F.col("column_name").isin(times), deviation).alias("std_value"),
             F.min(value).alias("min_value"),
-            *[_exact_quantile(share).alias(name) for name, share in QUARTILES.items()],
+            *[exact_quantile(share).alias(name) for name, share in QUARTILES.items()],
             F.max(value).alias("max_value"),
         )
     )

@@ -48,7 +48,7 @@ def issue_ids(store: Store, rules: TableRules, rows: DataFrame, order: str) -> D
 
 
 def commit_and_report(store: Store) -> Store:
-    """Commit, with the folders that may then be removed, and their bytes, as mark ``superseded``."""
+    """Commit, and mark as ``superseded`` the folders that may now be removed, with their bytes."""
     removable = store.marks["superseded"] = store.superseded()
     store.commit()
     for folder, size in removable.items():
@@ -248,7 +248,8 @@ def stage_deletion_report(store: Store, deletes: DataFrame) -> DataFrame:
     asked = deletes.select(F.col("prediction_id").alias("id"))
     found = materialize(lookup_by_key(store.read(PREDICTIONS.name).select("id"), asked), "found")
     report = asked.distinct().join(found.withColumn("outcome", F.lit("deleted")), "id", "left")
-    store.replace("prediction_deletions", report.toDF("prediction_id", "outcome").fillna("not_found"))
+    report = report.toDF("prediction_id", "outcome").fillna({"outcome": "not_found"})
+    store.replace("prediction_deletions", report)
     return found
 
 

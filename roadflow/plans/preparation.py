@@ -3,16 +3,15 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import time_literal
 from roadflow.operators import cleaning, features, splits, timelines
-from roadflow.operators.categories import Vocabulary, learn_road_codes
+from roadflow.operators.categories import Vocabulary, learn_encodings
 from roadflow.schemas import DOUBLE, INT
-from roadflow.session import run_together
+from roadflow.sources.buckets import Buckets
 from roadflow.sources.counter_files import read_counter_files
 from roadflow.sources.csv_files import read_feed
 from roadflow.sources.datasets import read_dataset, read_plain_csv
@@ -72,33 +71,64 @@ def audit_table(spark: SparkSession, figures: dict[str, int]) -> DataFrame:
     return small_table(spark, [figures.values()], ", ".join(f"{name} long" for name in figures))
 
 
-def learn_encodings(readings: DataFrame) -> tuple[Vocabulary, DataFrame]:
-    """The category values and the road codes of processed readings."""
-    learners = (partial(Vocabulary.learn, readings), partial(learn_road_codes, readings))
-    return tuple(run_together(readings.sparkSession, *learners))
+def _stage_encodings(output: Store, vocabulary: Vocabulary, road_codes: DataFrame) -> DataFrame:
+    """Stage ``categories`` and ``road_codes``, and return the codes as written."""
+    output.replace_all({"categories": vocabulary.to_table(output.spark), "road_codes": road_codes})
+    return output.read("road_codes")
 
 
 def save_feature_matrix(readings: DataFrame, features_dir: str, file_format: FileFormat) -> Store:
     """Publish the ``matrix`` of processed readings with its ``categories`` and ``road_codes``."""
-    spark = readings.sparkSession
-    vocabulary, road_codes = learn_encodings(readings)
-    output = Store(spark, features_dir)
-    output.replace_all({"categories": vocabulary.to_table(spark), "road_codes": road_codes})
-    matrix = features.feature_matrix(readings, vocabulary, output.read("road_codes"))
+    vocabulary, road_codes, row_count = learn_encodings(readings)
+    output = Store(readings.sparkSession, features_dir)
+    road_codes = _stage_encodings(output, vocabulary, road_codes)
+    matrix = features.feature_matrix(readings, vocabulary, road_codes, row_count)
     output.replace_as("matrix", matrix, file_format)
     return output.publish()
 
 
+def bucket_readings(spark: SparkSession, processed_dir: str, bucketed_dir: str) -> Store:
+    """Save the processed readings so that features can be built from them without a shuffle.
+
+    Publishes ``reading_blocks``, bucketed by road and block and sorted by time, with a bucket for
+    each of ``spark.sql.shuffle.partitions``, and their ``categories`` and ``road_codes``. Give the
+    folder to build_feature_matrix in place of the processed readings, as often as features change.
+    """
+    readings = read_dataset(spark, processed_dir, "readings")
+    vocabulary, road_codes, row_count = learn_encodings(readings)
+    output = Store(spark, bucketed_dir)
+    road_codes = _stage_encodings(output, vocabulary, road_codes)
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = Buckets(count, features.BLOCK_KEY, features.reading_order(readings))
+    blocks = features.history_blocks(readings, road_codes, row_count)
+    output.replace("reading_blocks", blocks, buckets.write)
+    output.marks["buckets"] = buckets
+    return output.publish()
+
+
+def bucketed_matrix(bucketed: Store, vocabulary: Vocabulary) -> DataFrame:
+    """The feature matrix of what :func:`bucket_readings` saved."""
+    folder, schema = bucketed.path("reading_blocks"), bucketed.read("reading_blocks").schema
+    blocks = Buckets(*bucketed.marks["buckets"]).read(bucketed.spark, folder, schema)
+    return features.matrix_of_blocks(blocks, vocabulary)
+
+
 def build_feature_matrix(
     spark: SparkSession, processed_dir: str, features_dir: str, file_format: FileFormat = "csv"
 ) -> Store:
     """Build the features of every processed reading that has a full history.
 
     Publishes ``matrix``, and the ``categories`` and ``road_codes`` that it was encoded with. The
-    readings may also be plain CSV or Parquet files.
+    readings may also be plain CSV or Parquet files, or what bucket_readings saved.
     """
-    readings = read_dataset(spark, processed_dir, "readings")
-    return save_feature_matrix(readings, features_dir, file_format)
+    saved = Store(spark, processed_dir)
+    if "reading_blocks" not in saved or "readings" in saved:
+        readings = read_dataset(spark, processed_dir, "readings")
+        return save_feature_matrix(readings, features_dir, file_format)
+    output, vocabulary = Store(spark, features_dir), Vocabulary.of(saved.read("categories"))
+    _stage_encodings(output, vocabulary, saved.read("road_codes"))
+    output.replace_as("matrix", bucketed_matrix(saved, vocabulary), file_format)
+    return output.publish()
 
 
 def counter_files_to_features(
@@ -163,7 +193,7 @@ def refresh_features(
     """Bring the lag and rolling features of the stored readings up to the time ``as_of``.
 
     The first run builds ``features`` from the records inserted before then. A later run computes
-    only the rows that newly inserted records affect, upserts them and publishes them as ``changes``.
+    only the rows that newly inserted records affect, upserts and also publishes them as ``changes``.
     Corrections and deletions of old records are not noticed: rebuild in a new folder after them.
     """
     inserted = F.col("created_at")

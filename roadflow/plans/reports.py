@@ -1,4 +1,4 @@
-"""Jobs that publish tables for people: the exploratory report, the dashboard and CSV exports."""
+"""Jobs that publish tables for people: reports, the dashboard, extracts and CSV exports."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -7,21 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import browsing, exploration, profiles, statistics
+from roadflow.operators import browsing, drift, exploration, monitoring, profiles, statistics
+from roadflow.operators.categories import REGULAR_VOCABULARY
 from roadflow.operators.cleaning import encode_level
+from roadflow.operators.features import full_feature_list
 from roadflow.operators.ranking import RECORD_ORDER
+from roadflow.operators.requests import request_features, scorable_requests
 from roadflow.plans.maintenance import stored_tables
+from roadflow.plans.training import read_road_codes, read_split
 from roadflow.schemas import RECORDS
 from roadflow.session import run_together
 from roadflow.sources import layout
 from roadflow.sources.datasets import read_dataset
 from roadflow.sources.store import Store
-from roadflow.sources.tables import small_table
+from roadflow.sources.tables import read_parquet, small_table
 
 log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_READ_COSTS = (
+    "read_kind string, files_opened long, rows_scanned long, rows_returned long, "
+    "table_files long, table_rows long"
+)
+
 
 def _shape(readings: DataFrame) -> DataFrame:
     return readings.agg(F.count("*").alias("rows"), F.lit(len(readings.columns)).alias("columns"))
@@ -104,9 +113,9 @@ def read_costs(table: DataFrame, reads: Mapping[str, DataFrame]) -> DataFrame:
     costs = run_together(spark, *[partial(layout.read_cost, rows) for rows in reads.values()])
     whole = len(table.inputFiles()), table.count()
     rows = [(name, *cost, *whole) for name, cost in zip(reads, costs, strict=True)]
-    log.info("of %d files and %d rows, the reads touched %s", *whole, dict(zip(reads, costs)))
-    figures = (*layout.ReadCost._fields, "table_files", "table_rows")
-    return small_table(spark, rows, ", ".join(["read_kind string", *[f"{n} long" for n in figures]]))
+    for row in rows:
+        log.info("read %s opened %d files and scanned %d rows for %d, of %d and %d", *row)
+    return small_table(spark, rows, _READ_COSTS)
 
 
 def read_records(
@@ -125,6 +134,33 @@ def read_records(
     """
     stored = layout.scan(Store(spark, store_dir), RECORDS)
     matching = browsing.filter_records(stored, road_id, start, end, level, ids)
-    output = Store(spark, output_dir)
-    output.replace_all({"records": matching, "read_cost": read_costs(stored, {"records": matching})})
+    output, extract = Store(spark, output_dir), {"records": matching}
+    output.replace_all(extract | {"read_cost": read_costs(stored, extract)})
+    return output.publish()
+
+
+def arrival_delays(
+    spark: SparkSession, store_dir: str, report_dir: str, time_column: str = "created_at"
+) -> Store:
+    """Publish ``arrival_delays``: how late readings reach the store, by weekday and hour.
+
+    ``time_column`` says whose weekday and hour: those of the insertion, or with ts the reading's.
+    """
+    records, output = Store(spark, store_dir).read(RECORDS.name), Store(spark, report_dir)
+    output.replace("arrival_delays", monitoring.arrival_delays(records, time_column))
+    return output.publish()
+
+
+def feature_drift(
+    spark: SparkSession, features_dir: str, requests_path: str, report_dir: str
+) -> Store:
+    """Publish ``feature_drift``: how far the waiting requests differ from the training rows.
+
+    It has a row for each regular feature, and warns of a stale model before any outcome is known.
+    """
+    split = read_split(spark, features_dir)
+    waiting = scorable_requests(read_parquet(spark, requests_path, "scoring_requests"))
+    requests = request_features(waiting, read_road_codes(spark, features_dir, split.matrix))
+    names, output = full_feature_list(REGULAR_VOCABULARY), Store(spark, report_dir)
+    output.replace("feature_drift", drift.feature_drift(split.train, requests, names))
     return output.publish()

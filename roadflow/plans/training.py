@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,18 @@ from roadflow.functions.levels import PROBABILITY_COLUMNS
 from roadflow.models import classifiers, forecasting, registry
 from roadflow.models.outlook import outlook
 from roadflow.models.recurrent import RecurrentModel, fit_recurrent
+from roadflow.models.sparse import SparseIndicators
 from roadflow.operators import evaluation
+from roadflow.operators.categories import PREFIXES, Vocabulary, learn_road_codes
 from roadflow.operators.cleaning import encode_level
-from roadflow.operators.features import LABEL, feature_names, lag_name, sequence_windows
+from roadflow.operators.features import (
+    LABEL,
+    aligned_features,
+    feature_matrix,
+    feature_names,
+    lag_name,
+    sequence_windows,
+)
 from roadflow.operators.splits import TEST_SHARE, Split, SplitOrder, hold_out
 from roadflow.session import run_together
 from roadflow.sources.datasets import read_dataset
@@ -26,6 +35,7 @@ from roadflow.sources.tables import read_parquet, small_table
 log = logging.getLogger(__name__)
 
 MODEL_NAMES = ("logistic", "random_forest", "boosted_trees", "subsampled_boosting")
+SPARSE_MODEL = "sparse_logistic"
 
 _SUMMARY = (
     "model string, is_default boolean, train_rows long, feature_count long, "
@@ -128,10 +138,11 @@ def train_models(
     matrix may also be plain CSV or Parquet files. Its last ``test_share`` is kept for evaluation.
     """
     output = Store(spark, models_dir)
-    output.marks["split"] = {"test_share": test_share, "label_column": label_column}
-    split = read_split(spark, features_dir, **output.marks["split"])
+    options = {"test_share": test_share, "label_column": label_column}
+    split = read_split(spark, features_dir, **options)
     road_codes = read_road_codes(spark, features_dir, split.matrix)
     fitted = fit_and_save(output, split, road_codes, names, make_classifiers)
+    registry.save_split(output, fitted, **options)
     checks = [partial(_summarise, output, split, *model) for model in fitted.items()]
     output.replace("training_summary", small_table(spark, run_together(spark, *checks), _SUMMARY))
     return output.publish()
@@ -151,11 +162,19 @@ def evaluate_models(
 ) -> Store:
     """Score the held-out rows with the saved classifiers; a missing one is reported and skipped.
 
+    Each model is tested on the share of the matrix that was held out from its own fit. If the
+    matrix has shrunk since, so that this share reaches into its training rows, the job fails.
     Publishes ``comparison``, ``confusion_matrices``, ``class_reports`` and the default model's
     ``top_features``.
     """
-    models = Store(spark, models_dir)
-    test_rows = read_split(spark, features_dir, **models.marks.get("split", {})).test
+    models, split_by = Store(spark, models_dir), cache(partial(read_split, spark, features_dir))
+
+    def tally(name: str, model: registry.SavedModel) -> DataFrame:
+        split = split_by(**registry.split_options(models, name))
+        if split.train_rows < model.train_rows:
+            raise ValueError(f"{name} was fitted on rows that are now test rows: train it again")
+        return _tally(against_actual(model.predict(split.test)), name)
+
     saved = [name for name in names if registry.has_model(models, name)]
     skipped = [name for name in names if name not in saved]
     if not saved:
@@ -164,17 +183,13 @@ def evaluate_models(
         log.warning("skipping models that %s lacks: %s", models_dir, skipped)
     loads = [partial(registry.load_model, models, name) for name in (registry.DEFAULT, *saved)]
     default, *loaded = run_together(spark, *loads)
-    tallies = [
-        _tally(against_actual(model.predict(test_rows)), name)
-        for name, model in zip(saved, loaded, strict=True)
-    ]
-    tally = materialize(reduce(DataFrame.union, tallies), "tally")
+    cells = materialize(reduce(DataFrame.union, map(tally, saved, loaded)), "tallies")
     output = Store(spark, report_dir)
     output.replace_all(
         {
-            "comparison": evaluation.classification_metrics(tally, "test_rows", with_support=True),
-            "confusion_matrices": evaluation.confusion_matrix(tally),
-            "class_reports": evaluation.class_report(tally),
+            "comparison": evaluation.classification_metrics(cells, "test_rows", with_support=True),
+            "confusion_matrices": evaluation.confusion_matrix(cells),
+            "class_reports": evaluation.class_report(cells),
             "top_features": default.top_features(),
         }
     )
@@ -182,6 +197,45 @@ def evaluate_models(
     return output.publish()
 
 
+def train_sparse_classifier(
+    spark: SparkSession,
+    processed_dir: str,
+    models_dir: str,
+    categories: Sequence[str] = (*PREFIXES, "road_id"),
+    test_share: float = TEST_SHARE,
+) -> Store:
+    """Fit a linear classifier with an indicator for every weather, event and road, however many.
+
+    It works from the processed readings, since no matrix could have a column for each. The model is
+    saved as ``sparse_logistic`` with its vocabulary, and scoring jobs take it by that name.
+    Publishes its ``sparse_predictions`` for the latest ``test_share`` of the readings, of which it
+    saw neither rows nor values, and their ``sparse_metrics``. A category that the readings lack is
+    skipped.
+    """
+    readings = read_dataset(spark, processed_dir, "readings")
+    categories = [name for name in categories if name in readings.columns]
+    road_codes = materialize(learn_road_codes(readings), "road-codes")
+    matrix = feature_matrix(readings, Vocabulary({}), road_codes, text_columns=categories)
+    split = hold_out(materialize(matrix, "matrix"), "time", test_share)
+    if split.train_rows == 0:
+        raise ValueError("there are no training rows: no road has enough readings")
+    names = feature_names(matrix.drop(*categories, "road_id_enc"))
+    indicators = SparseIndicators.learn(split.train, categories)
+    vectors = indicators.with_vectors(split.train, aligned_features(matrix, names))
+    examples = materialize(vectors.select("features", classifiers.level_label()), "examples")
+    learner = {SPARSE_MODEL: classifiers.linear_classifier(split.train_rows)}
+
+    output = Store(spark, models_dir)
+    fitted = classifiers.fit_classifiers(examples, learner)
+    registry.save_models(output, fitted, names, road_codes, split.train_rows)
+    registry.save_indicators(output, SPARSE_MODEL, indicators)
+    registry.save_split(output, fitted, by="time", test_share=test_share)
+    scored = registry.load_model(output, SPARSE_MODEL).predict(split.test)
+    tally = _tally(output.replace("sparse_predictions", against_actual(scored)), SPARSE_MODEL)
+    output.replace("sparse_metrics", evaluation.classification_metrics(tally, "test_rows"))
+    return output.publish()
+
+
 def _publish_level_forecasts(output: Store, scored: DataFrame, name: str) -> Store:
     forecasts = output.replace("forecasts", against_actual(scored))
     metrics = evaluation.classification_metrics(_tally(forecasts, name), "test_rows")
@@ -244,8 +298,8 @@ def train_recurrent_classifier(
     """Fit the recurrent network to predict a road's next level from its last few readings.
 
     Publishes the ``network``, its ``forecasts`` for the latest fifth of the readings, which it was
-    not fitted on, and their ``metrics``. The work is spread over ``replicas`` tasks, so raise that
-    number with the size of the data.
+    not fitted on, and their ``metrics``. The work is spread over ``replicas`` tasks at least, and
+    over one for each 250,000 sequences if that is more.
     """
     split = read_split(spark, features_dir, by="time")
     names = feature_names(split.matrix)

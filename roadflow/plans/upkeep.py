@@ -1,4 +1,4 @@
-"""Looking after the store as a whole: all pending changes at once, and the layout of its records."""
+"""Looking after the store as a whole: all pending changes at once, and its records' layout."""
 
 from datetime import datetime
 from functools import partial, reduce
@@ -37,7 +37,8 @@ def maintain_store(
     maintenance.stage_record_edits(store, record_edits)
 
     # Deletions and retention share one rewrite of the log.
-    requested = maintenance.stage_deletion_report(store, deletes).withColumn("fate", F.lit("deleted"))
+    found = maintenance.stage_deletion_report(store, deletes)
+    requested = found.withColumn("fate", F.lit("deleted"))
     fate = F.coalesce("fate", F.when(maintenance.is_expired(run_time, days), "purged"))
     old_log = layout.scan(store, PREDICTIONS).join(requested, "id", "left").withColumn("fate", fate)
     removed = old_log.where(F.col("fate").isNotNull())

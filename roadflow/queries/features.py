@@ -55,9 +55,10 @@ def _regular_columns(matrix: DataFrame, *extra_columns: str) -> DataFrame:
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix as read back from its CSV files, with the indicators of regular words."""
-    readings, output = processed_folder(spark, data_dir), new_path(spark, "features")
-    matrix = preparation.build_feature_matrix(spark, readings, output).read("matrix")
-    return _regular_columns(matrix)
+    readings, bucketed = processed_folder(spark, data_dir), new_path(spark, "bucketed")
+    preparation.bucket_readings(spark, readings, bucketed)
+    output = preparation.build_feature_matrix(spark, bucketed, new_path(spark, "features"))
+    return _regular_columns(output.read("matrix"))
 
 
 def counter_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's features as a vector in the order of the saved training feature list."""
-    vocabulary, codes = preparation.learn_encodings(processed(spark, data_dir))
+    vocabulary, codes, _ = categories.learn_encodings(processed(spark, data_dir))
     folder = new_path(spark, "feature-list")
     save_feature_list(spark, folder, features.full_feature_list(vocabulary))
     built = requests.request_features(_requests(spark, data_dir), codes)

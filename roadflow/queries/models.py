@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.levels import level_name
 from roadflow.models.registry import load_model
 from roadflow.operators.features import LABEL, MATRIX_KEYS
-from roadflow.plans import end_to_end, maintenance, retraining, scoring, training
+from roadflow.plans import end_to_end, maintenance, retraining, scoring, training, tuning
 from roadflow.queries.inputs import (
     RUN_TIME,
     features_folder,
@@ -57,6 +57,18 @@ def train_subsampled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_predictions(spark, data_dir, "subsampled_boosting")
 
 
+def train_sparse_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest readings as predicted with an indicator for every weather, event and road."""
+    readings, output = processed_folder(spark, data_dir), new_path(spark, "models")
+    return training.train_sparse_classifier(spark, readings, output).read("sparse_predictions")
+
+
+def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How forests of depth 4, 8 and 12 do on three folds, and the winner on the held-out rows."""
+    features, output = features_folder(spark, data_dir), new_path(spark, "models")
+    return tuning.tune_classifier(spark, features, output).read("tuning_report")
+
+
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of fitting, saving and reloading all four classifiers."""
     features, output = features_folder(spark, data_dir), new_path(spark, "models")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import evaluation, features, monitoring, outcomes
 from roadflow.operators.splits import hold_out
-from roadflow.queries.inputs import processed_table
-from roadflow.sources.scratch import materialize
-from roadflow.sources.tables import load
+from roadflow.plans import reports
+from roadflow.queries.inputs import features_folder, processed_table
+from roadflow.sources.scratch import materialize, new_path
+from roadflow.sources.tables import load, table_path
 
 
 def _logged(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame:
@@ -51,3 +52,16 @@ def count_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the feature formulas of scoring depart from those of training."""
     return monitoring.training_serving_skew(processed_table(spark, data_dir))
+
+
+def arrival_delays(
+    spark: SparkSession, data_dir: str, time_column: str = "created_at"
+) -> DataFrame:
+    """When readings reach the store and how late, by weekday and hour."""
+    return monitoring.arrival_delays(load(spark, data_dir, "traffic_records"), time_column)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the waiting requests has moved from the training rows."""
+    inputs = features_folder(spark, data_dir), table_path(data_dir, "scoring_requests")
+    return reports.feature_drift(spark, *inputs, new_path(spark, "drift")).read("feature_drift")

@@ -1,6 +1,6 @@
 """The results of the baseline and monitoring queries in DuckDB SQL."""
 
-from roadflow.queries.features_sql import BUILD_FEATURE_MATRIX
+from roadflow.queries.features_sql import BUILD_FEATURE_MATRIX, REQUEST_FEATURES
 from roadflow.queries.preparation_sql import LEVEL_NAMES
 
 _MATRIX = f"WITH matrix AS MATERIALIZED ({BUILD_FEATURE_MATRIX})"
@@ -133,3 +133,59 @@ TRAINING_SERVING_SKEW = _MATRIX + " UNION ALL ".join(
     """
     for name, served in _SERVED.items()
 )
+
+ARRIVAL_DELAYS = """
+SELECT (isodow(created_at) - 1)::INT AS day_of_week, dayname(created_at) AS day_name,
+       hour(created_at)::INT AS hour_of_day, count(*) AS record_count,
+       count(*) FILTER (delay > 1800) AS late_records, quantile_cont(delay, 0.5) AS median_delay,
+       quantile_cont(delay, 0.99) AS p99_delay, max(delay) AS max_delay
+FROM (SELECT created_at, (epoch_us(created_at) - epoch_us(ts)) / 1e6 AS delay FROM traffic_records)
+WHERE created_at IS NOT NULL GROUP BY ALL
+"""
+
+
+def _rows_by_bin(side: str) -> str:
+    return ", ".join(f"count(*) FILTER (side = '{side}' AND bin = {at})" for at in range(10))
+
+
+FEATURE_DRIFT = f"""
+{_MATRIX},
+train AS (
+    SELECT COLUMNS(* EXCLUDE (road_id, seq, ts, congestion_level))::DOUBLE FROM matrix
+    QUALIFY row_number() OVER (ORDER BY road_id DESC, seq DESC) > ceil(count(*) OVER () / 5)
+),
+cells AS (
+    FROM (
+        SELECT 'train' AS side, * FROM train
+        UNION ALL BY NAME
+        SELECT 'request' AS side, COLUMNS(* EXCLUDE (request_id))::DOUBLE FROM ({REQUEST_FEATURES})
+        UNION ALL BY NAME SELECT 'neither' AS side
+    ) UNPIVOT INCLUDE NULLS (value FOR feature_name IN (COLUMNS(* EXCLUDE (side))))
+),
+edges AS (
+    SELECT feature_name, [known[(k * len(known) + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (
+        SELECT feature_name, list(value ORDER BY value) FILTER (side = 'train') AS known
+        FROM cells GROUP BY ALL
+    )
+),
+binned AS (
+    SELECT feature_name, count(*) FILTER (side = 'train') AS train_rows,
+           count(*) FILTER (side = 'request') AS request_rows,
+           [{_rows_by_bin("train")}] AS train_bins, [{_rows_by_bin("request")}] AS request_bins
+    FROM (
+        SELECT *, len([edge FOR edge IN edges IF value - edge > 1e-9]) AS bin
+        FROM cells JOIN edges USING (feature_name)
+    )
+    GROUP BY feature_name
+)
+SELECT * EXCLUDE (p, q),
+       CASE WHEN least(train_rows, request_rows) > 0
+            THEN list_sum([(q[b] - p[b]) * ln(q[b] / p[b]) FOR b IN range(1, 11)])
+       END AS drift_score
+FROM (
+    SELECT *, [(n + 0.5) / (train_rows + 5) FOR n IN train_bins] AS p,
+           [(n + 0.5) / (request_rows + 5) FOR n IN request_bins] AS q
+    FROM binned
+)
+"""

@@ -24,8 +24,8 @@ _PLACE = ["split", "row"]
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether any cell of these files goes on beyond its line. This scan parses no cell."""
-    line = F.col("value")
-    return not spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_INSIDE_CELL)).isEmpty()
+    goes_on = F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE_CELL)
+    return not spark.read.text(path).where(goes_on).isEmpty()
 
 
 def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
@@ -45,7 +45,8 @@ def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
         F.max("is_header").alias("is_header"),
         F.array_join(F.sort_array(F.collect_list(F.struct(*_PLACE, line)))["line"], "\n"),
     )
-    whole = lines.where(~is_piece & ~_is_blank(line)).select(start.alias("place"), "is_header", line)
+    alone = lines.where(~is_piece & ~_is_blank(line))
+    whole = alone.select(start.alias("place"), "is_header", line)
     text = F.regexp_replace(line, r"\r\z", "").alias("text")
     return materialize(whole.union(joined).select("place", "is_header", text), "csv-records")
 

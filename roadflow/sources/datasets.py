@@ -29,7 +29,7 @@ def read_plain_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataTyp
 
 
 def read_dataset(spark: SparkSession, path: str, name: str, once: bool = False) -> DataFrame:
-    """The table ``name`` in the output of a job or stream, or else plain CSV or Parquet files of it.
+    """The table ``name`` that a job or stream wrote, or else plain CSV or Parquet files of it.
 
     CSV files need a header. Unless they are to be read only ``once``, they are parsed up front.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.traffic import Formulas
 from roadflow.operators import categories, features, requests, splits
 from roadflow.operators.cleaning import process_readings
-from roadflow.plans.preparation import learn_encodings, ordered_split, refresh_features
+from roadflow.plans.preparation import ordered_split, refresh_features
 from roadflow.queries.features_sql import LAG_ROLLING_FEATURES
 from roadflow.queries.inputs import store_folder
 from roadflow.schemas import RECORDS
@@ -33,7 +33,8 @@ def matrix(spark):
     rows = [raw_reading(n, road_id="R99", vehicle_count=count) for n, count in enumerate(COUNTS)]
     rows += [raw_reading(n, road_id="R100", weather_condition="clear") for n in range(12)]
     readings = process_readings(table(spark, "raw_readings", rows))
-    return materialize(features.feature_matrix(readings, *learn_encodings(readings)), "matrix")
+    encodings = categories.learn_encodings(readings)
+    return materialize(features.feature_matrix(readings, *encodings), "matrix")
 
 
 def test_lags_and_rolling_statistics_exclude_the_current_reading(series):
@@ -83,7 +84,7 @@ def test_encodings_come_from_all_readings_and_tell_spellings_apart(matrix):
 
 def test_every_value_of_a_category_gets_an_indicator_however_many_there_are(spark):
     readings = spark.range(5_001).select(F.hex("id").alias("special_events"))
-    assert len(categories.Vocabulary.learn(readings).indicators()) == 5_001
+    assert len(categories.Vocabulary.of(categories.value_counts(readings)).indicators()) == 5_001
 
 
 def test_the_label_is_never_among_the_features(spark, matrix, tmp_path):

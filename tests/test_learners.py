@@ -1,14 +1,17 @@
-"""The two learners that MLlib lacks, against direct calculations."""
+"""Boosting for three levels and the recurrent network, against direct calculations."""
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from roadflow.models.blocks import ArrayBlocks
-from roadflow.models.boosting import BoostedTreesClassifier, softmax
+from roadflow.models.boosting import LevelProbabilities, OrdinalBoosting, boosters_of
 from roadflow.models.lstm import Network
 from roadflow.sources.tables import small_table
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -19,72 +22,47 @@ def problem():
 
 
 def examples(spark, values, labels):
-    rows = zip(values.tolist(), labels.tolist(), range(len(labels)), strict=True)
-    return small_table(spark, rows, "values array<double>, label double, number long").select(
-        array_to_vector("values").alias("features"), "label", F.xxhash64("number").alias("row_key")
-    )
+    rows = zip(values.tolist(), labels.tolist(), strict=True)
+    table = small_table(spark, rows, "values array<double>, label double")
+    return table.select(array_to_vector("values").alias("features"), "label")
 
 
-def explained(leaves, residuals):
-    groups = [residuals[leaves == leaf] for leaf in np.unique(leaves)]
-    return sum((group.sum(axis=0) ** 2).sum() / (len(group) + 1) for group in groups)
+def boosted(rows, **settings):
+    booster = GBTClassifier(maxIter=12, maxDepth=2, seed=42, **settings)
+    return OrdinalBoosting(booster).fit(rows)
 
 
-def test_each_tree_is_the_best_newton_step_on_top_of_all_earlier_ones(spark, problem):
+def chances_of(model, rows):
+    return np.array(model.transform(rows).select(vector_to_array("probability")).collect())[:, 0]
+
+
+def test_two_boosted_questions_tell_three_levels_apart_after_reloading(spark, problem, tmp_path):
     values, labels = problem
     rows = examples(spark, values, labels)
-    model = BoostedTreesClassifier(trees=45, depth=2, learning_rate=0.2).fit(rows)
-
-    scores = np.zeros((len(labels), 3))
-    for tree in model.trees:
-        chances, leaves = softmax(scores), np.zeros(len(labels), int)
-        residuals = np.eye(3)[labels] - chances
-        for feature, threshold in zip(tree.features, tree.thresholds, strict=True):
-            others = [2 * leaves + (column > cut) for column in values.T for cut in range(10)]
-            leaves = 2 * leaves + (values[:, feature] > threshold)
-            best = max(explained(other, residuals) for other in others)
-            assert explained(leaves, residuals) == pytest.approx(best)
-        for leaf in range(4):
-            inside = leaves == leaf
-            residual = residuals[inside].sum(axis=0)
-            curvature = (chances * (1 - chances))[inside].sum(axis=0)
-            scores[inside] += 0.2 * residual / (curvature + 1)
-
-    found = model.transform(rows).select(vector_to_array("probability")).collect()
-    assert len(model.trees) == 45
-    np.testing.assert_allclose([row[0] for row in found], softmax(scores), atol=1e-9)
-    assert (scores.argmax(axis=1) == labels).all()
-    assert model.featureImportances[:2].sum() == pytest.approx(1, abs=0.01)
-
-
-def test_a_seeded_fit_draws_the_same_rows_and_trees_whatever_the_partitioning(spark, monkeypatch):
-    values = np.random.default_rng(0).normal(size=(20_000, 4))
-    rows = examples(spark, values, values[:, :3].argmax(axis=1))
-    learner = BoostedTreesClassifier(3, 2, 0.1, row_fraction=0.8, feature_fraction=0.75, seed=42)
-    first = learner.fit(rows).trees
-    monkeypatch.setattr("roadflow.models.boosting._MIN_TASK_ROWS", 4_000)
-    second = learner.fit(rows.repartition(5)).trees
-    drawn = [sum(tree.leaf_rows) for tree in first]
-    assert drawn == pytest.approx([16_000] * 3, abs=200)
-    assert len(set(drawn)) > 1
-    assert [tree.thresholds for tree in first] == [tree.thresholds for tree in second]
-    np.testing.assert_allclose([tree.steps for tree in first], [tree.steps for tree in second])
-
-
-def test_thresholds_come_from_all_rows(spark):
-    rare = F.col("id") == 123_456
-    rows = spark.range(200_000).select(
-        array_to_vector(F.array(F.when(rare, -1.0).otherwise(1.0))).alias("features"),
-        rare.cast("double").alias("label"),
-        F.xxhash64("id").alias("row_key"),
-    )
-    assert BoostedTreesClassifier(1, 1, 0.1).fit(rows).trees[0].thresholds == [-1.0]
+    boosted(rows.repartition(3)).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    assert [booster.getNumTrees for booster in boosters_of(model)] == [12, 12]
+    assert (chances_of(model, rows).argmax(axis=1) == labels).all()
+    assert "Python" not in plan_of(model.transform(rows))
+
+
+def test_a_seeded_fit_repeats_and_copes_with_a_missing_level(spark, problem):
+    rows = examples(spark, problem[0], np.minimum(problem[1], 1)).coalesce(2)
+    first, second = (chances_of(boosted(rows, subsamplingRate=0.8), rows) for _ in range(2))
+    np.testing.assert_allclose(first, second)
+    assert (first.argmax(axis=1) == np.minimum(problem[1], 1)).all()
+
+
+def test_answers_that_contradict_each_other_still_give_probabilities(spark):
+    answers = small_table(spark, [(0.9, 0.2), (0.3, 0.6)], "above_low double, above_medium double")
+    vectors = {name: array_to_vector(F.array(1 - F.col(name), name)) for name in answers.columns}
+    found = chances_of(LevelProbabilities(), answers.withColumns(vectors))
+    np.testing.assert_allclose(found, [[0.1, 0.7, 0.2], [0.7, 0.0, 0.3]])
 
 
 def test_blocks_are_summed_over_many_partitions_even_after_the_cache_is_lost(spark):
     rows = spark.range(0, 30, numPartitions=40)
-    with ArrayBlocks(rows, lambda batch: {"id": batch["id"].to_numpy()}) as blocks:
-        blocks.update(lambda block: {"id": block["id"] * 2})
+    with ArrayBlocks(rows, lambda batch: {"id": batch["id"].to_numpy() * 2}) as blocks:
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         assert blocks.sum(lambda part: sum(block["id"].sum() for block in part)) == 29 * 30

@@ -4,20 +4,23 @@ The run uses small ensembles, which must already reach the accuracy expected of
 """
 
 import math
+import random
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import CLEAR_ADVICE, DELAY_ADVICE, ICONS, LEVELS, PROBABILITY_COLUMNS
 from roadflow.models import registry
+from roadflow.models.boosting import boosters_of
 from roadflow.models.classifiers import standard_classifiers
 from roadflow.models.forecasting import known_beforehand
 from roadflow.models.scoring import answer_requests, classify_requests, log_entries
 from roadflow.operators.features import aligned_features
 from roadflow.operators.requests import request_features, scorable_requests, triage
-from roadflow.plans import scoring, training
+from roadflow.plans import scoring, training, tuning
 from roadflow.plans.end_to_end import raw_to_predictions
 from roadflow.queries.features_sql import BUILD_FEATURE_MATRIX
 from roadflow.queries.inputs import RUN_TIME, feed_folder, store_folder
@@ -36,7 +39,8 @@ from tests.compare import assert_rows, rows_of, run_sql, started_queries
 def small_classifiers(train_rows):
     chosen = standard_classifiers(train_rows)
     chosen["random_forest"].setNumTrees(10)
-    chosen["boosted_trees"].trees = chosen["subsampled_boosting"].trees = 15
+    for name in ("boosted_trees", "subsampled_boosting"):
+        chosen[name].inner.booster.setMaxIter(15)
     return chosen
 
 
@@ -73,10 +77,11 @@ def test_the_production_settings(spark):
     assert (regression.getMaxIter(), regression.getRegParam()) == (500, 0.001)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 12, 42)
     assert forest.getMinWeightFractionPerNode() == 0
+    settings = "maxIter maxDepth stepSize subsamplingRate featureSubsetStrategy seed".split()
     assert [
-        (b.trees, b.depth, b.learning_rate, b.row_fraction, b.feature_fraction, b.seed)
-        for b in (chosen["boosted_trees"], chosen["subsampled_boosting"])
-    ] == [(200, 5, 0.05, 1, 1, 42), (300, 6, 0.05, 0.8, 0.8, 42)]
+        tuple(map(chosen[name].inner.booster.getOrDefault, settings))
+        for name in ("boosted_trees", "subsampled_boosting")
+    ] == [(200, 5, 0.05, 1, "all", 42), (300, 6, 0.05, 0.8, "0.8", 42)]
 
 
 def test_a_restart_repeats_no_finished_stage(spark, run):
@@ -146,6 +151,38 @@ def test_a_plain_file_trains_and_a_refitted_subset_leaves_the_default_alone(spar
     assert scored.where("jam = predicted_congestion").count() >= 190
 
 
+def test_refitting_one_model_never_changes_the_test_rows_of_another(spark, tmp_path):
+    plain, chance = tmp_path / "features.csv", random.Random(0)
+    lines = ["noise,congestion_level", *[f"{chance.random()},{n % 3}" for n in range(300)]]
+    plain.write_text("\n".join(lines))
+    folders, reports = (str(plain), str(tmp_path / "models")), []
+    evaluate = partial(training.evaluate_models, spark, *folders, str(tmp_path / "report"))
+    for name, share in {"random_forest": 0.2, "logistic": 0.5}.items():
+        training.train_models(spark, *folders, [name], share, make_classifiers=small_classifiers)
+        reports.append({row.model: row for row in evaluate().read("comparison").collect()})
+    assert reports[1]["random_forest"] == reports[0]["random_forest"]
+    assert [reports[1][name].test_rows for name in ("random_forest", "logistic")] == [60, 150]
+    plain.write_text("\n".join(lines[:200]))
+    with pytest.raises(ValueError, match="now test rows"):
+        evaluate()
+
+
+def test_tuning_picks_the_least_depth_that_suffices_whatever_the_test_labels(spark, tmp_path):
+    plain = tmp_path / "features.csv"
+    # Three bands need two questions. The last 20 rows, which are held out, are labelled wrongly.
+    lines = [f"{n % 3},{(n + (n >= 80)) % 3}" for n in range(100)]
+    plain.write_text("\n".join(["load,congestion_level", *lines]))
+    models = tuning.tune_classifier(
+        spark, str(plain), f"{tmp_path}/models", [5, 0, 2], 3, make_classifiers=small_classifiers
+    )
+    report = models.read("tuning_report")
+    folds = [(1, 26, 8, 26), (2, 27, 9, 27), (3, 27, 9, 27)]
+    assert_rows(report.where("max_depth = 2"), [(2, *fold, True, 0.0) for fold in folds])
+    assert_rows(report.where("max_depth = 5"), [(5, *fold, False, None) for fold in folds])
+    saved = registry.load_model(Store(spark, models.root), tuning.TUNED_MODEL)
+    assert (saved.pipeline.stages[-1].getMaxDepth(), saved.feature_names) == (2, ["load"])
+
+
 def test_scoring_needs_a_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="train_models"):
         scoring.score_requests(spark, "requests", "routes", str(tmp_path), str(tmp_path / "out"))
@@ -248,7 +285,8 @@ def test_the_scoring_stream_splits_a_hot_road_in_its_joins(
     with started_queries() as queries:
         output = predictions.stream_scoring(spark, *inputs, str(tmp_path / "out"))
     assert output.read("log").count() == len(requests)
-    assert ["skew=true" in query._jsq.explainInternal(False) for query in queries[1:3]] == [True] * 2
+    _, judging, answering, _ = queries
+    assert all("skew=true" in query._jsq.explainInternal(False) for query in (judging, answering))
 
 
 def test_live_predictions_use_the_real_history(spark, models, model, odd_dir, tmp_path):
@@ -293,14 +331,11 @@ def test_forest_contributions_add_up_to_the_probability(spark, models, odd_dir,
 
 def test_boosting_contributions_add_up_to_the_score(spark, models, odd_dir, tmp_path):
     saved, rows = explained(spark, models, odd_dir, tmp_path, "subsampled_boosting")
-    trees = saved.pipeline.stages[-1].trees
     for row in rows:
-        score = 0
-        for tree in trees:
-            questions = zip(tree.features, tree.thresholds, strict=True)
-            answers = "".join(str(int(row[saved.feature_names[f]] > t)) for f, t in questions)
-            score += tree.steps[int(answers, 2)][row.predicted_class]
-        assert row.score == pytest.approx(score)
+        vector = Vectors.dense([row[name] for name in saved.feature_names])
+        margins = [b.predictRaw(vector)[1] for b in boosters_of(saved.pipeline.stages[-1])]
+        reached, passed = [0, *margins, 0][row.predicted_class : row.predicted_class + 2]
+        assert row.score == pytest.approx(reached - passed)
 
 
 def test_linear_contributions_add_up_to_the_score(spark, models, odd_dir, tmp_path):

@@ -1,14 +1,21 @@
 """The properties of the plans that matter at full scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators.features import with_own_capacity
+from roadflow.operators.categories import learn_encodings
+from roadflow.operators.features import feature_matrix, with_own_capacity
+from roadflow.operators.ordered import OrderedRows
+from roadflow.plans.preparation import bucket_readings, bucketed_matrix
 from roadflow.queries import analytics, features, monitoring, preparation
+from roadflow.queries.inputs import processed_folder
 from roadflow.session import SPLIT_HOT_KEYS_SETTING
-from tests.compare import plan_of
+from roadflow.sources.datasets import read_dataset
+from roadflow.sources.store import Store
+from tests.compare import assert_rows, plan_of, rows_of
 
 
 def shuffles(rows):
@@ -21,6 +28,7 @@ def test_filters_reach_the_scan(spark, data_dir, setting):
     pushed = re.search(r"PushedFilters: \[(.*)\]", plan)
     for test in ("EqualTo(road_id,KD7)", "EqualTo(congestion_level", "OrEqual(ts", "LessThan(ts"):
         assert test in pushed[1]
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 2025-01-06[^]]* < 2025-02-03", plan)
 
 
 def test_a_summary_reads_only_its_columns(spark, data_dir):
@@ -52,6 +60,22 @@ def test_cut_roads_cost_one_more_scan_and_a_shuffle_of_their_tails(
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_bucketed_readings_give_the_same_features_in_one_scan_without_a_shuffle(
+    spark, odd_dir, tmp_path, tiny_blocks, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    processed = processed_folder(spark, odd_dir)
+    folder = bucket_readings(spark, processed, str(tmp_path / "Ann's readings é")).root
+    readings = read_dataset(spark, processed, "readings")
+    encodings = learn_encodings(readings)
+    with patch.object(OrderedRows, "of", side_effect=AssertionError("a sample was taken")):
+        built = bucketed_matrix(Store(spark, folder), encodings.vocabulary)
+    plan = plan_of(built)
+    assert [plan.count(step) for step in ("FileScan", "Window [", "Exchange")] == [1, 1, 0]
+    assert_rows(built, rows_of(feature_matrix(readings, *encodings)))
+    assert not Store(spark, folder).read("reading_blocks").where("is_lead_in").isEmpty()
+
+
 def test_latest_rows_per_road_are_chosen_before_the_shuffle(spark, data_dir):
     for query in (analytics.route_advice, analytics.prediction_history):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, data_dir)))

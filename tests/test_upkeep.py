@@ -75,7 +75,8 @@ def test_each_step_works_on_what_the_last_left_and_frees_what_it_removed(
 def test_a_rerun_after_an_unnoticed_commit_applies_nothing_twice(spark, store_dir, changes_dir):
     with stop_after_commit(), pytest.raises(Stopped):
         upkeep.maintain_store(spark, store_dir, changes_dir, NOW)
-    first, second = Store(spark, store_dir), upkeep.maintain_store(spark, store_dir, changes_dir, NOW)
+    first = Store(spark, store_dir)
+    second = upkeep.maintain_store(spark, store_dir, changes_dir, NOW)
     assert contents(second) == contents(first)
     assert second.read("refused_record_edits").count() == 1
 
