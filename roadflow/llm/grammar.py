@@ -1,6 +1,7 @@
 """Re-Pair (Larsson and Moffat, 2000) for the token ids of one shard."""
 
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -11,15 +12,13 @@ from roadflow.llm.arrays import offsets_of, ranges, scramble
 _MIN_PAIR_COUNT = 5
 # Each pass replaces the pairs down to this fraction of the count that the one before went down to.
 _BAND = 1 / 8
-# Once the rarest pairs are taken, a pass that shortens the sequence by less is the last.
-_MIN_GAIN = 0.02
 
 _MIN_TABLE_BITS = 10
 
 
-def symbol_type(vocabulary_size: int) -> np.dtype:
-    """Two bytes a symbol if that leaves room for some thousand rules, else four."""
-    return np.dtype("<u2" if vocabulary_size <= 60_000 else "<u4")
+def symbol_type(symbols: int) -> np.dtype:
+    """Two bytes a symbol if so many ids and rules fit into them, else four."""
+    return np.dtype("<u2" if symbols <= 1 << 16 else "<u4")
 
 
 @dataclass(frozen=True)
@@ -35,21 +34,23 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray, vocabulary_size: int) -> Self:
-        """Replace the most frequent pairs by new symbols, again and again."""
-        kind = symbol_type(vocabulary_size)
-        sequence, rules = ids.astype(kind), np.empty((0, 2), kind)
-        lengths = np.ones(vocabulary_size, "<u4")
-        least = len(sequence)
-        while len(sequence) > _MIN_PAIR_COUNT:
-            table = _PairTable(sequence)
+        """Replace the most frequent pairs by new symbols, until no pair is worth a rule.
+
+        Where a pair is rare, so is any later pair across the same gap, as each of its occurrences
+        is one of that pair. So such a gap is closed for good, and a pass counts only the open ones.
+        """
+        sequence, rules = ids.astype("<u4"), np.empty((0, 2), "<u4")
+        lengths, least = np.ones(vocabulary_size, "<u4"), len(sequence)
+        is_open, seeds = np.arange(len(sequence)) < len(sequence) - 1, count(1)
+        while len(gaps := np.flatnonzero(is_open)):
+            table = _PairTable(sequence, gaps, next(seeds))
+            is_open[table.rare_places()] = False
             least = max(min(least, table.counts.max()) * _BAND, _MIN_PAIR_COUNT)
-            chosen = table.frequent(least)[: np.iinfo(kind).max + 1 - len(lengths)]
-            shorter, added = _replace(sequence, *table.occurrences(chosen), len(lengths))
-            rules = np.concatenate([rules, added])
+            at, ranks = _without_overlaps(*table.occurrences(least))
+            sequence, added = _replace(sequence, at, ranks, len(lengths))
+            is_open, rules = np.delete(is_open, at), np.concatenate([rules, added])
             lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=lengths.dtype)])
-            gain, sequence = 1 - len(shorter) / len(sequence), shorter
-            if least == _MIN_PAIR_COUNT and gain < _MIN_GAIN:
-                break
+        rules, sequence = (part.astype(symbol_type(len(lengths))) for part in (rules, sequence))
         return cls(vocabulary_size, rules, lengths[vocabulary_size:], sequence)
 
     def expand(self, start: int, stop: int) -> np.ndarray:
@@ -84,45 +85,47 @@ class _PairTable:
     others wait for a later pass, which hashes differently.
     """
 
-    def __init__(self, sequence: np.ndarray) -> None:
-        wide = np.dtype(f"<u{2 * sequence.itemsize}")
-        pairs = np.ndarray(len(sequence) - 1, wide, sequence, strides=sequence.itemsize).copy()
+    def __init__(self, sequence: np.ndarray, places: np.ndarray, seed: int) -> None:
+        pairs = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=sequence.itemsize)[places]
         bits = max(len(pairs).bit_length() - 1, _MIN_TABLE_BITS)
-        factor = scramble(np.array([len(pairs)])).astype(wide) | 1
-        slots = (pairs * factor >> 8 * wide.itemsize - bits).astype(np.intp)
-        held = np.empty(1 << bits, wide)
+        slots = (pairs * (scramble(np.array([seed])) | 1) >> 64 - bits).view(np.intp) + 1
+        held = np.empty((1 << bits) + 1, pairs.dtype)
         held[slots] = pairs
         # Slot 0 takes the pairs that have to wait.
         slots *= held.take(slots) == pairs
-        self._slots, self.counts = slots, np.bincount(slots)
+        self._places, self._slots, self.counts = places, slots, np.bincount(slots)
         self.counts[0] = 0
 
-    def frequent(self, least: float) -> np.ndarray:
-        """The slots with at least this count, most frequent first."""
-        slots = np.flatnonzero(self.counts >= least)
-        return slots[np.argsort(-self.counts[slots], kind="stable")]
+    def rare_places(self) -> np.ndarray:
+        """Where the pairs stand that were counted and are too rare for a rule."""
+        is_rare = (self.counts > 0) & (self.counts < _MIN_PAIR_COUNT)
+        return self._places.compress(is_rare.take(self._slots))
 
-    def occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the pairs of the chosen slots stand, and their ranks among those from 1."""
+    def occurrences(self, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pairs with at least this count stand, and their ranks by count from 1."""
+        chosen = np.flatnonzero(self.counts >= least)
+        chosen = chosen[np.argsort(-self.counts[chosen], kind="stable")]
         by_slot = np.zeros(len(self.counts), np.min_scalar_type(len(chosen)))
         by_slot[chosen] = np.arange(1, len(chosen) + 1)
         ranks = by_slot.take(self._slots)
         at = np.flatnonzero(ranks > 0)
-        return at, ranks.take(at).astype(np.intp)
+        return self._places.take(at), ranks.take(at).astype(np.intp)
 
 
-def _replace(
-    sequence: np.ndarray, at: np.ndarray, ranks: np.ndarray, next_symbol: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence with new symbols for the pairs ``at`` these places, and the symbols' rules."""
-    # Where occurrences overlap, the more frequent pair wins; in a run of one symbol, every other.
+def _without_overlaps(at: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of pairs that overlap, the more frequent wins; in a run of one symbol, every other."""
     order = 2 * ranks + (at & 1)
     apart = np.diff(at) > 1
     wins = np.ones(len(at), bool)
     wins[1:] &= apart | (order[1:] < order[:-1])
     wins[:-1] &= apart | (order[:-1] < order[1:])
-    at, ranks = at.compress(wins), ranks.compress(wins)
+    return at.compress(wins), ranks.compress(wins)
+
 
+def _replace(
+    sequence: np.ndarray, at: np.ndarray, ranks: np.ndarray, next_symbol: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence with new symbols for the pairs ``at`` these places, and the symbols' rules."""
     examples = np.full(ranks.max(initial=0) + 1, -1)
     examples[ranks] = at
     is_used = examples >= 0

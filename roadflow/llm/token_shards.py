@@ -4,7 +4,8 @@
 shard's Re-Pair rules, their expansion lengths and the remaining sequence, all as little-endian
 unsigned integers, and the id and length of each document. Every range of ``doc_id`` is a *part*
 that one task writes, counting ids from 0. ``<folder>/index.json`` is published last: it says at
-which id of the whole stream each part starts, and without it the folder counts as unwritten.
+which id of the whole stream each part starts, and without it the folder counts as unwritten. The
+next run then moves any shards that it finds to a hidden name.
 """
 
 import json
@@ -48,11 +49,15 @@ def write_token_shards(
     Null ids come last, and rows with one id are ordered by a hash of their text. Repeated rows are
     all written. A null or empty text is just ``end_id``, and a text of more than ``shard_tokens``
     is a shard of its own. Other columns are ignored. An empty table gives an empty stream. A folder
-    that already holds shards is refused.
+    that already has an index is refused, and a job that stopped short of it can be run again.
     """
     if end_id < 0:
         raise ValueError("end_id must not be negative")
-    spark = docs.sparkSession
+    spark, shards = docs.sparkSession, f"{folder}/shards"
+    if files.exists(spark, f"{folder}/index.json"):
+        raise FileExistsError(f"{folder} already holds token shards")
+    if files.exists(spark, shards):
+        files.publish(spark, shards, files.draft_path(shards))
     limit_batches(spark)
     encoder = PerWorker(spark, read_definition(spark, tokenizer_file), WordEncoder)
     parts, schema = shuffle_partitions(spark), arrow_schema(_SHARDS)
@@ -74,7 +79,7 @@ def write_token_shards(
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         .mapInArrow(compress, _SHARDS)
         .write.options(**_PARQUET_OPTIONS)
-        .parquet(f"{folder}/shards", compression="zstd")
+        .parquet(shards, compression="zstd")
     )
     sizes = dict(_scan(spark, folder).groupBy("part").max("end").collect())
     starts = list(accumulate((sizes.get(part, 0) for part in range(parts)), initial=0))
@@ -173,10 +178,11 @@ def _shard(documents: pa.RecordBatch, first: int, first_rule: int) -> Columns:
 
 
 def _grammar(shard: dict) -> Grammar:
-    kind = symbol_type(shard["first_rule"])
+    lengths = np.frombuffer(shard["lengths"], "<u4")
+    kind = symbol_type(shard["first_rule"] + len(lengths))
     return Grammar(
         shard["first_rule"],
         np.frombuffer(shard["rules"], kind).reshape(-1, 2),
-        np.frombuffer(shard["lengths"], "<u4"),
+        lengths,
         np.frombuffer(shard["sequence"], kind),
     )

@@ -2,14 +2,16 @@
 
 import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from roadflow.llm import queries
@@ -17,7 +19,9 @@ from roadflow.llm.grammar import Grammar
 from roadflow.llm.texts import Texts
 from roadflow.llm.token_shards import read_token_range, read_token_shards, write_token_shards
 from roadflow.llm.word_encoder import WordEncoder
+from roadflow.sources import files
 from tests.compare import assert_rows, rows_of
+from tests.faults import Stopped
 from tests.llm.corpora import ODD_DOCS, documents, in_order, prose
 
 TEXTS = [
@@ -55,13 +59,23 @@ def test_rules_are_built_from_rules():
     assert grammar.lengths.max() >= 64
 
 
-def test_compression_stops_when_the_symbols_run_out():
+def highest_pair_count(grammar):
+    return max(Counter(pairwise(grammar.sequence.tolist())).values(), default=0)
+
+
+def test_symbols_are_widened_when_two_bytes_run_out():
     ids = np.tile(np.random.default_rng(0).integers(0, 60_000, 30_000), 6)
     grammar = Grammar.compress(ids, 60_000)
-    assert len(grammar.rules) <= 2**16 - 60_000
+    assert len(grammar.rules) > 2**16 - 60_000 and grammar.sequence.itemsize == 4
+    assert highest_pair_count(grammar) < 5
     assert (grammar.expand(0, len(ids)) == ids).all()
 
 
+def test_no_frequent_pair_is_left():
+    grammar = Grammar.compress(np.random.default_rng(0).zipf(1.3, 200_000) % 5_000, 5_000)
+    assert highest_pair_count(grammar) == 4 and grammar.sequence.itemsize == 2
+
+
 @pytest.fixture(scope="module")
 def encoders(word_tokenizer):
     return WordEncoder(Path(word_tokenizer).read_text("utf-8")), Tokenizer.from_file(word_tokenizer)
@@ -111,10 +125,22 @@ def test_an_empty_stream_is_written_once_and_only_once(spark, tmp_path, word_tok
         read_token_shards(spark, str(tmp_path))
     write_token_shards(documents(spark, []), str(tmp_path), word_tokenizer, 2)
     assert read_token_shards(spark, str(tmp_path)).count() == 0
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already holds"):
         write_token_shards(documents(spark, []), str(tmp_path), word_tokenizer, 2)
 
 
+def test_a_job_stopped_before_its_index_runs_again(spark, tmp_path, word_tokenizer):
+    docs = documents(spark, in_order(TEXTS)).selectExpr("*", "'mine' AS tie", "'mine' AS part")
+    # This end id leaves no room for rules in two bytes.
+    arguments = docs, str(tmp_path), word_tokenizer, 2**16 - 1
+    with patch.object(files, "publish_text", side_effect=Stopped), pytest.raises(Stopped):
+        write_token_shards(*arguments)
+    write_token_shards(*arguments)
+    plain = encoded(word_tokenizer, in_order(TEXTS))
+    expected = [(at, [*ids[:-1], 2**16 - 1]) for at, ids in plain]
+    assert_rows(read_token_shards(spark, str(tmp_path)).drop("start"), expected)
+
+
 def test_the_query_round_trips_the_sample_documents(spark, data_dir, sample_docs, word_tokenizer):
     expected, start = [], 0
     for doc_id, ids in encoded(word_tokenizer, sorted(sample_docs)):
