@@ -1,9 +1,11 @@
 """Toxicity scores from a convolutional classifier, and a threshold on them for each language.
 
 The network is fitted on a bounded sample of labelled texts and then scores every whole text in one
-narrow pass. A score depends on the text alone. Thresholds are calibrated on all labelled rows.
+narrow pass. A score depends on the text alone. Thresholds are calibrated on labelled rows that
+the network was not fitted on, as it is surer of the others than it will be of new texts.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +16,15 @@ from roadflow.llm.corpus import text_columns, unpacked, work_table
 from roadflow.llm.text_cnn import CnnSettings, TextCnn, hashed_words
 from roadflow.llm.texts import Texts
 from roadflow.sources import scratch
+from roadflow.sources.tables import small_table
+
+log = logging.getLogger(__name__)
 
 DEFAULT_THRESHOLD = 0.7
 
+# One in so many labels is kept out of the fit, for the thresholds.
+_CALIBRATION_ONE_IN = 8
+
 _THRESHOLD_STEPS = 100
 # Moving a threshold a tenth from the default must spare one labelled row a wrong verdict.
 _ERRORS_PER_UNIT_MOVED = 10
@@ -25,7 +33,8 @@ _ERRORS_PER_UNIT_MOVED = 10
 @dataclass(frozen=True)
 class SampleBounds:
     """The most that a fit takes: ``texts_per_class`` toxic and as many clean texts, drawn by a hash
-    of their ids, and of these as many whole texts as fit into ``total_bytes``.
+    of their ids, and of these as many whole texts as fit into ``total_bytes``. A text that does not
+    fit any more is skipped, and later ones are still taken.
     """
 
     texts_per_class: int = 6_000
@@ -66,10 +75,15 @@ def fit_network(
             "labelled-texts",
         )
         sizes = drawn.select("lot", "bytes").orderBy("lot").limit(2 * bounds.texts_per_class)
-        lots, sizes = (column.to_numpy() for column in sizes.toArrow().columns)
-        fitting = lots[np.cumsum(sizes) <= bounds.total_bytes].tolist()
-        sample = drawn.where(F.col("lot") <= fitting[-1] if fitting else F.lit(False)).toArrow()
+        room, fitting = bounds.total_bytes, []
+        for own_lot, size in sizes.collect():
+            if size <= room:
+                room -= size
+                fitting.append((own_lot,))
+        chosen = small_table(docs.sparkSession, fitting, "lot long")
+        sample = drawn.join(F.broadcast(chosen), "lot", "left_semi").toArrow()
     if len(sample["toxic"].unique()) < 2:
+        log.warning("the sample lacks toxic or clean texts, so every text will score 0.5")
         return TextCnn.undecided()
     sample = sample.sort_by("lot")
     parts = map(hashed_words, Texts.of(sample["text"].combine_chunks()).slices())
@@ -96,8 +110,9 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
     Distance from the default counts against a threshold, so a few labels cannot move it far.
     """
     step, toxic = F.col("step"), F.col("toxic")
+    scaled = F.floor(F.col("score") * _THRESHOLD_STEPS)
     counted = (
-        scored.select("doc_id", "lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step"))
+        scored.select("doc_id", _language(scored), scaled.alias("step"))
         .join(_one_label_each(labels), "doc_id")
         .groupBy("lang", "step")
         .agg(F.sum(2 * toxic - 1).alias("surplus"))
@@ -122,10 +137,10 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
 def with_verdicts(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add the ``threshold`` of each row's ``lang``, and whether the score has it ``rejected``.
 
-    A null language, or one without a threshold, has the default. Other columns pass through unless
-    a result has their name.
+    A language that is null, absent or without a threshold has the default. Other columns pass
+    through unless a result has their name.
     """
-    rows = scored.select(F.struct("*").alias("doc"), "lang")
+    rows = scored.select(F.struct("*").alias("doc"), _language(scored))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return unpacked(
         rows.join(work_table(thresholds, "thresholds"), "lang", "left"),
@@ -136,9 +151,14 @@ def with_verdicts(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 def classify(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
     """Fit, score every row once, calibrate and judge, learning nothing from held-out labels."""
     known = labels.where(~is_held_out(F.col("doc_id")))
-    scored = with_scores(docs, fit_network(docs, known))
+    calibrates = F.pmod(F.hash(F.col("doc_id").cast("string")), F.lit(_CALIBRATION_ONE_IN)) == 0
+    scored = with_scores(docs, fit_network(docs, known.where(~calibrates)))
     scored = work_table(scored if keep_text else scored.drop("text"), "toxicity-scores")
-    return with_verdicts(scored, calibrate(scored, known))
+    return with_verdicts(scored, calibrate(scored, known.where(calibrates)))
+
+
+def _language(rows: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in rows.columns else F.lit(None).cast("string")).alias("lang")
 
 
 def _one_label_each(labels: DataFrame) -> DataFrame:

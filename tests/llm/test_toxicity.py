@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,68 @@ def test_without_both_classes_the_network_is_undecided(spark, known, total_bytes
     assert fitted.scores(texts_of(["", insulting(0, 9)])).tolist() == [0.5, 0.5]
 
 
+def test_texts_too_large_for_the_sample_keep_no_others_out(spark):
+    oversize = [(at, f"{at} " * 100_000) for at in range(1_000, 1_010)]
+    known = labels(spark, LABELS + [(at, 0) for at, _ in oversize])
+    bounds, probes = toxicity.SampleBounds(total_bytes=490_000), texts_of([insulting(-1, 50), "ka"])
+    with_them, without = (
+        toxicity.fit_network(documents(spark, docs), known, bounds).scores(probes)
+        for docs in (DOCS + oversize, DOCS)
+    )
+    assert with_them.tolist() == without.tolist() and with_them[0] >= 0.7
+
+
+@pytest.fixture
+def random_network():
+    chance = np.random.default_rng(0)
+    embeddings = chance.normal(size=(9, 2)) * (np.arange(9) > 0)[:, None]
+    dense = [chance.normal(size=shape) / 3 for shape in [(4, 6), 4, 4, 1]]
+    return TextCnn(chance.integers(0, 9, 1 << 22), embeddings, *dense)
+
+
+def test_scores_equal_a_plain_loop_over_all_windows(random_network):
+    slots, embeddings, filters, biases, weights, (intercept,) = vars(random_network).values()
+    texts, expected = ["", "one", prose(1, 9), prose(2, 17_000)], []
+    for text in texts:
+        words = [embeddings[slots[own]].sum(axis=0) for own in hashed_words(texts_of([text]))[0]]
+        padded = [*np.zeros((3, 2)), *words, *np.zeros((2, 2))]
+        responses = [filters @ np.concatenate(padded[at : at + 3]) for at in range(len(padded) - 2)]
+        pooled = np.maximum(np.max(responses, axis=0) + biases, 0)
+        expected.append(1 / (1 + np.exp(-(pooled @ weights + intercept))))
+    assert random_network.scores(texts_of(texts)) == pytest.approx(expected)
+
+
+def test_gradients_equal_finite_differences(random_network):
+    texts, truth = texts_of([prose(seed, 6) for seed in range(4)]), np.array([0, 1, 0, 1])
+    slots, embeddings, *dense = vars(random_network).values()
+    hashes, counts = hashed_words(texts)
+    touched, slopes, gradients = random_network._gradients(slots[hashes], counts, truth)
+    of_embeddings = np.zeros_like(embeddings)
+    np.add.at(of_embeddings, touched, slopes)
+
+    def loss_after(values, at, nudge):
+        values[at] += nudge
+        scores = random_network.scores(texts)
+        values[at] -= nudge
+        return -np.log(np.where(truth, scores, 1 - scores)).mean()
+
+    for values, gradient in zip([embeddings, *dense], [of_embeddings, *gradients], strict=True):
+        for at, slope in np.ndenumerate(np.reshape(gradient, values.shape)):
+            rise = loss_after(values, at, 1e-6) - loss_after(values, at, -1e-6)
+            assert slope == pytest.approx(rise / 2e-6, abs=1e-6)
+
+
+def test_thresholds_come_from_other_labels_than_the_network_and_need_no_language(spark):
+    with (
+        patch.object(toxicity, "fit_network", wraps=toxicity.fit_network) as fit,
+        patch.object(toxicity, "calibrate", wraps=toxicity.calibrate) as calibrate,
+    ):
+        judged = toxicity.classify(documents(spark, DOCS), labels(spark))
+    fitted, calibrated = (set(rows_of(step.call_args.args[1])) for step in (fit, calibrate))
+    assert fitted and calibrated and not fitted & calibrated
+    assert_rows(judged.select("threshold").distinct(), [(toxicity.DEFAULT_THRESHOLD,)])
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     scores = [("strict", 0.1, 0.405), ("lax", 0.855, 0.95), ("plain", 0.1, 0.9), (None, 0.1, 0.4)]
     rows = [(lang, pair[toxic], toxic) for lang, *pair in scores for toxic in (0, 1)] * 20
