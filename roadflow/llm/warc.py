@@ -212,7 +212,7 @@ def _read(
 ) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         rows, held_bytes, count = [], 0, 0
-        for fields, block in read_file(folder, entry["file"]):
+        for fields, block in read_file(folder, entry["file"], entry["sha256"]):
             if fields["WARC-Type"] != "warcinfo":
                 rows.append({**_page(fields, block), "file": entry["file"]})
                 held_bytes, count = held_bytes + len(block) + _HEADER_BYTES, count + 1

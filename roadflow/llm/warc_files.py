@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 _VERSION = b"WARC/1.1\r\n"
 _END_OF_RECORD = b"\r\n\r\n"
@@ -81,10 +81,26 @@ def write_files(
         serial += 1
 
 
-def read_file(folder: str, name: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Stream the fields and the block of each record, checking every block against its digest."""
+class _Hashed:
+    """A stream that keeps the SHA-256 of what has been read from it."""
+
+    def __init__(self, stream: NativeFile) -> None:
+        self._stream, self.digest = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.digest.update(data)
+        return data
+
+
+def read_file(folder: str, name: str, sha256: str) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Stream the fields and the block of each record, checking every block against its digest.
+
+    No block digest covers a record's header, so at its end the whole file must have ``sha256``.
+    """
     system, root = _file_system(folder)
-    with system.open_input_stream(f"{root}/{name}", compression=None) as raw:
+    with system.open_input_stream(f"{root}/{name}", compression=None) as opened:
+        raw = _Hashed(opened)
         stream = gzip.GzipFile(fileobj=raw, mode="rb")
         while version := stream.readline():
             fields = parse_fields(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
@@ -93,3 +109,5 @@ def read_file(folder: str, name: str) -> Iterator[tuple[dict[str, str], bytes]]:
             if found != (_VERSION, fields.get("WARC-Block-Digest"), _END_OF_RECORD):
                 raise ValueError(f"{name} has a damaged record: {fields.get('WARC-Record-ID')}")
             yield fields, block
+    if raw.digest.hexdigest() != sha256:
+        raise ValueError(f"{name} is not the file that the manifest lists")

@@ -94,12 +94,16 @@ def test_a_stopped_job_shows_nothing_and_can_be_run_again(spark, tmp_path, monke
         write_warc(pages(spark, PAGES), str(tmp_path), CAPTURED)
 
 
-def test_a_damaged_record_is_noticed(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [((b"<p>", b"<q>"), "damaged record"), ((b"Page-ID: 1", b"Page-ID: 7"), "the manifest lists")],
+)
+def test_a_damaged_block_or_header_is_noticed(spark, tmp_path, damage, complaint):
     write_warc(pages(spark, PAGES[:2]), str(tmp_path), CAPTURED)
     ((name, data),) = archives(tmp_path).items()
     # The damage is made up for this test.
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"<p>", b"<q>")))
-    with pytest.raises(PythonException, match="damaged record"):
+    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(*damage)))
+    with pytest.raises(PythonException, match=complaint):
         read_warc(spark, str(tmp_path)).collect()
 
 
