@@ -4,6 +4,9 @@ Toxic documents go, then all but one of each group of near copies, then those th
 text. What is left has its personal data masked and is encoded. Every stage is written as Parquet
 and read again by the next, so none is computed twice and none depends on a live executor.
 
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the
+last return exactly the columns that they are given, whatever these are called.
+
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
@@ -18,7 +21,7 @@ from roadflow.llm.queries import BYTE_TOKENIZER
 from roadflow.llm.tables import load, load_documents
 from roadflow.llm.vocabulary import tokenizer_path
 from roadflow.session import open_session
-from roadflow.sources import scratch
+from roadflow.sources import files, scratch
 
 _INPUTS = ("doc_id", "text", "lang")
 
@@ -34,25 +37,38 @@ def _with_columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the threshold of their language."""
+    """Keep the documents that score below the threshold of their language.
+
+    A null text scores as an empty one, a null or absent language has the default threshold, and
+    repeated rows stay or go together.
+    """
     judged = toxicity.classify(_shielded(docs), load(spark, sf_dir, "labels"))
     return _with_columns_of(docs, judged.where(~F.col("rejected")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group. Those without words form no group."""
+    """Keep the document with the least id of each group; of repeated rows, one stays.
+
+    A null id comes last. Null texts and others without words form no group, so they all stay.
+    """
     grouped = jaccard_join.with_similarity_groups(_shielded(docs))
     return _with_columns_of(docs, grouped.where("is_first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which less than a twentieth of the words are benchmark text."""
+    """Keep the documents in which less than a twentieth of the words are benchmark text.
+
+    Null and empty texts stay, whatever their id, and repeated rows stay or go together.
+    """
     judged = decontamination.with_contamination(_shielded(docs), load(spark, sf_dir, "benchmark"))
     return _with_columns_of(docs, judged.where(~F.col("contaminated")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sanitise the texts that hold personal data and update their ``n_chars``. No row goes."""
+    """Sanitise the texts that hold personal data and update their ``n_chars``. No row goes.
+
+    Any other text stays as it is, also a null one, and repeated rows are changed alike.
+    """
     is_changed, sanitized = F.size("spans") > 0, F.col("sanitized_text")
     updates = {"text": sanitized, "n_chars": F.length(sanitized)}
     shielded = _shielded(docs)
@@ -88,13 +104,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the documents of ``sf_dir``, and return the last one's result.
 
     Each stage is kept under its name in ``output_dir``, by default a folder that lasts as long as
-    the application. A stage's work tables are freed as soon as it is written.
+    the application. A stage's work tables are freed as soon as it is written. A stage that is there
+    already is not run again, so a stopped run goes on where it was; new input needs a new folder.
     """
     output_dir = output_dir or scratch.new_path(spark, "corpus")
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch.scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        path = f"{output_dir}/{name}"
+        if not files.exists(spark, path):
+            draft = files.OwnFolder(spark, output_dir, f"{name}-draft")
+            with scratch.scope(spark):
+                write_table(stage(spark, docs, sf_dir), draft.path)
+            draft.rename(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

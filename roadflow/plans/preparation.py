@@ -193,7 +193,7 @@ def refresh_features(
     """Bring the lag and rolling features of the stored readings up to the time ``as_of``.
 
     The first run builds ``features`` from the records inserted before then. A later run computes
-    only the rows that newly inserted records affect, upserts and also publishes them as ``changes``.
+    only the rows that newly inserted records affect, upserts and publishes them as ``changes``.
     Corrections and deletions of old records are not noticed: rebuild in a new folder after them.
     """
     inserted = F.col("created_at")
