@@ -81,8 +81,8 @@ def write_tables(spark, folder, docs):
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path, byte_tokenizer):
-    clean = [(at, prose(at, 90)) for at in range(0, 120, 2)]
+def test_every_stage_takes_effect_across_a_stop(spark, tmp_path, byte_tokenizer, monkeypatch):
+    clean = [(at, prose(at, 90)) for at in range(0, 120, 2)] + [(303, "ka lo " * 60_000)]
     odd = [(None, prose("no id", 60)), (300, None), (301, ""), (302, prose("twice", 60))]
     # The address is made up. The two words before it stand nowhere else, so they give it away.
     letter, masked = (200, "write to jo@example.org"), (200, "[REMOVED] t* [EMAIL]")
@@ -91,6 +91,16 @@ def test_every_stage_takes_effect(spark, tmp_path, byte_tokenizer):
     toxic = [(at, insulting(at, 90)) for at in range(1, 140, 2)]
     tables = write_tables(spark, tmp_path, [*copies, *clean, *odd, letter, leaked, *toxic])
 
+    def stop(spark, docs, sf_dir):
+        return docs.select(F.raise_error("text").cast("string").alias("text"))
+
+    # The first run stops while it writes the third stage. The second must not need the first two.
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, tables, f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
     tokens = corpus_pipeline.run(spark, tables, f"{tmp_path}/out")
 
     kept = {
