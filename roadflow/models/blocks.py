@@ -32,9 +32,12 @@ _MAX_TASK_ROWS = 1_000_000
 _MAX_BLOCK_ROWS = 16_000
 
 
-def task_count(spark: SparkSession, rows: int, min_task_rows: int = 4_000) -> int:
-    """Tasks for a pass over training rows: each worth its scheduling, and none too large."""
-    worthwhile = min(max(rows // min_task_rows, 1), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: int, min_task_rows: int = 4_000, fits: int = 1) -> int:
+    """Tasks for a pass over training rows: each worth its scheduling, and none too large.
+
+    So many ``fits`` share the cluster's cores.
+    """
+    worthwhile = max(min(rows // min_task_rows, spark.sparkContext.defaultParallelism // fits), 1)
     return max(worthwhile, math.ceil(rows / _MAX_TASK_ROWS))
 
 

@@ -38,12 +38,12 @@ ClassifierFactory = Callable[[int], Mapping[str, Estimator]]
 class _InLargeTasks(Estimator):
     """Fits an estimator that makes many cheap passes on fewer, larger partitions."""
 
-    def __init__(self, inner: Estimator, rows: int, min_task_rows: int = 100_000) -> None:
+    def __init__(self, inner: Estimator, rows: int, min_task_rows: int, fits: int = 1) -> None:
         super().__init__()
-        self.inner, self.rows, self.min_task_rows = inner, rows, min_task_rows
+        self.inner, self._sizing = inner, (rows, min_task_rows, fits)
 
     def _fit(self, dataset: DataFrame) -> Transformer:
-        tasks = task_count(dataset.sparkSession, self.rows, self.min_task_rows)
+        tasks = task_count(dataset.sparkSession, *self._sizing)
         return self.inner.fit(dataset.coalesce(tasks))
 
 
@@ -57,12 +57,12 @@ def linear_classifier(train_rows: int, features: str = "features") -> Estimator:
         regParam=1 / train_rows,
         standardization=False,
     )
-    return _InLargeTasks(regression, train_rows)
+    return _InLargeTasks(regression, train_rows, min_task_rows=100_000)
 
 
 def _boosting(train_rows: int, **settings: object) -> Estimator:
     booster = GBTClassifier(stepSize=0.05, maxBins=64, minInstancesPerNode=5, seed=SEED, **settings)
-    return _InLargeTasks(OrdinalBoosting(booster), train_rows, min_task_rows=16_000)
+    return _InLargeTasks(OrdinalBoosting(booster), train_rows, min_task_rows=16_000, fits=2)
 
 
 def standard_classifiers(train_rows: int) -> dict[str, Estimator]:

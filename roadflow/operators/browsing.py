@@ -48,8 +48,8 @@ def filter_records(
     Both bounds are inclusive, except that an end given as a bare date excludes that whole day. If
     the records come with the ``day`` of their folder, the bounds prune by it, and it is dropped.
     """
-    ts = F.col("ts")
-    day = F.col(DAY) if DAY in records.columns else ts.cast("date")
+    ts, has_day = F.col("ts"), (DAY, "date") in records.dtypes
+    day = F.col(DAY) if has_day else ts.cast("date")
     if road_id:
         records = records.where(F.col("road_id") == road_id)
     if level:
@@ -63,7 +63,7 @@ def filter_records(
         moment, inclusive = _parse_bound(end)
         is_before = operator.le if inclusive else operator.lt
         records = records.where(is_before(ts, time_literal(moment)) & is_before(day, moment.date()))
-    return records.drop(DAY)
+    return records.drop(DAY) if has_day else records
 
 
 def latest_readings(records: DataFrame, limit: int = 500) -> DataFrame:

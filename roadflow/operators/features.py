@@ -204,6 +204,20 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
     return affected.select("id", change_type.alias("change_type"), *features)
 
 
+def with_corrections(saved: DataFrame, records: DataFrame) -> DataFrame:
+    """Saved :func:`lag_rolling_features`, after some of their records were corrected or deleted.
+
+    A row is stale if no record has its id and count any more. Each road is computed anew from its
+    earliest stale row onwards, and all other rows stay as they are.
+    """
+    stale = saved.join(records.select("id", "vehicle_count"), ["id", "vehicle_count"], "left_anti")
+    since = materialize(stale.groupBy("road_id").agg(F.min("ts").alias("since")), "first-stale")
+    is_redone = F.coalesce(F.col("ts") >= F.col("since"), F.lit(False))
+    redone = affected_features(join_by_road(records, since, "inner"), is_redone)
+    kept = join_by_road(saved, since).where(~is_redone)
+    return kept.select(saved.columns).unionByName(redone.drop("change_type"))
+
+
 def reading_order(readings: DataFrame) -> list[str]:
     """The columns that order a road's processed readings.
 

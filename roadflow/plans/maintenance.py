@@ -26,6 +26,8 @@ from roadflow.sources.tables import read_parquet, small_table, table_path
 
 log = logging.getLogger(__name__)
 
+_MAX_LEDGER_FOLDERS = 32
+
 
 def stored_tables(store: Store) -> dict[str, DataFrame]:
     """Roads, records and predictions, in that order."""
@@ -62,6 +64,16 @@ def stage_remaining(store: Store, rules: TableRules, remaining: DataFrame) -> No
     layout.save(store, rules, remaining)
 
 
+def add_to_ledger(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Append to a table that notes what jobs did, and return the rows as written.
+
+    A stream adds a little with every batch, so the folders are gathered into one now and then.
+    """
+    if name in store and len(store.folders(name)) >= _MAX_LEDGER_FOLDERS:
+        store.replace(name, store.read(name).hint("rebalance"))
+    return store.append(name, rows)
+
+
 def _create_table(store: Store, rules: TableRules, seed_dir: str | None) -> None:
     rows = small_table(store.spark, [], rules.schema)
     if seed_dir is not None:
@@ -86,8 +98,10 @@ def initialize_store(
     run_together(spark, *[partial(_create_table, store, rules, seed_dir) for rules in absent])
     if starters_path is not None:
         starters = read_parquet(spark, starters_path, "road_edits")
-        added = store.append(ROADS.name, road_edits.missing_roads(store.read(ROADS.name), starters))
-        store.append("added_roads", added.select("road_id"))
+        missing = materialize(road_edits.missing_roads(store.read(ROADS.name), starters), "missing")
+        add_to_ledger(store, "added_roads", missing.select("road_id"))
+        if not missing.isEmpty():
+            layout.extend(store, ROADS, missing)
     counts = store.replace("row_counts", table_counts(stored_tables(store)))
     log.info("stored rows: %s", dict(counts.collect()))
     return store.commit()
@@ -126,11 +140,12 @@ def stage_uploads(store: Store, uploads: DataFrame, run_time: datetime) -> DataF
     accepted = conformance.with_stored_types(uploads.join(spoilt, "batch_id", "left_anti"), RECORDS)
     stamped = accepted.withColumn("created_at", time_literal(run_time))
     records = issue_ids(store, RECORDS, stamped, "upload_id")
+    links = records.select("id", "upload_id", "batch_id")
     store.marks["rows_loaded"], *_ = run_together(
         store.spark,
         records.count,
         partial(layout.extend, store, RECORDS, records),
-        partial(store.append, "loaded_uploads", records.select("id", "upload_id", "batch_id")),
+        partial(add_to_ledger, store, "loaded_uploads", links),
         partial(store.replace, "rejected_uploads", judged.join(spoilt, "batch_id", "left_semi")),
     )
     log.info("loaded %d rows", store.marks["rows_loaded"])
@@ -169,9 +184,10 @@ def _admit(store: Store, edits: DataFrame, kind: str, target: Column) -> DataFra
         latest = since.groupBy("target").agg(F.max("edit_id").alias("latest"))
         is_overtaken = (target == F.col("target")) & (F.col("edit_id") < F.col("latest"))
         overtaken = edits.join(latest, is_overtaken, "left_semi")
-        refused = overtaken.withColumn("reason", F.lit("out_of_order"))
-        in_turn = edits.join(store.append(f"refused_{kind}", refused), "edit_id", "left_anti")
-    store.append(seen, edits.select("edit_id", target.alias("target")))
+        reasoned = overtaken.withColumn("reason", F.lit("out_of_order"))
+        refused = add_to_ledger(store, f"refused_{kind}", reasoned)
+        in_turn = edits.join(refused, "edit_id", "left_anti")
+    add_to_ledger(store, seen, edits.select("edit_id", target.alias("target")))
     store.marks[mark] = max(last, store.marks.get(mark, last))
     return in_turn
 
@@ -183,7 +199,7 @@ def _stage_outcomes(
     has_effect = F.col("outcome").isin(*applied)
     refused = judged.where(~has_effect).withColumnRenamed("outcome", "reason")
     steps = [] if judged.where(has_effect).isEmpty() else [apply]
-    run_together(store.spark, partial(store.append, f"refused_{kind}", refused), *steps)
+    run_together(store.spark, partial(add_to_ledger, store, f"refused_{kind}", refused), *steps)
 
 
 def stage_record_edits(store: Store, edits: DataFrame) -> None:

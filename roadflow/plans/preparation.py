@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.times import time_literal
 from roadflow.operators import cleaning, features, splits, timelines
 from roadflow.operators.categories import Vocabulary, learn_encodings
-from roadflow.schemas import DOUBLE, INT
+from roadflow.schemas import DOUBLE, INT, RECORDS
 from roadflow.sources.buckets import Buckets
 from roadflow.sources.counter_files import read_counter_files
 from roadflow.sources.csv_files import read_feed
@@ -194,21 +194,25 @@ def refresh_features(
 
     The first run builds ``features`` from the records inserted before then. A later run computes
     only the rows that newly inserted records affect, upserts and publishes them as ``changes``.
-    Corrections and deletions of old records are not noticed: rebuild in a new folder after them.
+    If the stored table has been rewritten since, corrected and deleted records are followed too.
     """
-    inserted = F.col("created_at")
-    records = Store(spark, store_dir).read("traffic_records")
+    store, inserted = Store(spark, store_dir), F.col("created_at")
+    records, last_rewrite = store.read(RECORDS.name), store.folders(RECORDS.name)[0]
     visible = records.where(inserted.isNull() | (inserted < time_literal(as_of)))
     output = Store(spark, features_dir)
     if "features" not in output:
         output.replace("features", features.lag_rolling_features(visible))
     else:
         last_refresh = datetime.fromisoformat(output.marks["refreshed_at"])
-        if as_of <= last_refresh:
+        is_rewritten = output.marks["last_rewrite"] != last_rewrite
+        if as_of < last_refresh or (as_of == last_refresh and not is_rewritten):
             return output
         is_new = inserted.isNotNull() & (inserted >= time_literal(last_refresh))
         changes = output.replace("changes", features.affected_features(visible, is_new))
-        unchanged = output.read("features").join(changes, "id", "left_anti")
+        saved = output.read("features")
+        if is_rewritten:
+            saved = features.with_corrections(saved, visible)
+        unchanged = saved.join(changes, "id", "left_anti")
         output.replace("features", unchanged.unionByName(changes.drop("change_type")))
-    output.marks["refreshed_at"] = as_of.isoformat()
+    output.marks.update(refreshed_at=as_of.isoformat(), last_rewrite=last_rewrite)
     return output.publish()

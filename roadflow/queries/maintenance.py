@@ -1,6 +1,6 @@
 """The stored tables as they would be after each kind of pending change."""
 
-from datetime import timedelta
+from datetime import datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,9 +103,10 @@ def reorganize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     total, reads = records.count(), {"all": filter_records(records)}
     by_id = OrderedRows.of(records.select("id", "road_id", "day"), ["id"], row_count=total)
     for probe in by_id.at((total + 1) // 2).take(1):
+        end_of_day = datetime.combine(probe.day, time.max)
         reads |= {
             "road": filter_records(records.where(F.col("road_id") == probe.road_id)),
-            "day": filter_records(records, start=probe.day, end=probe.day + timedelta(days=1)),
+            "day": filter_records(records, start=probe.day, end=end_of_day),
             "id": filter_records(records, ids=[probe.id]),
         }
     store.replace("read_costs", reports.read_costs(records, reads))
