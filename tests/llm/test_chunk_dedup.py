@@ -52,6 +52,34 @@ def one_by_one(docs):
         yield doc_id, len(data) - len(kept), kept.decode()
 
 
+def split_mix(value):
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+@settings(deadline=None)
+@given(st.text("ab c\né语", max_size=60), st.integers(0, 120))
+def test_cuts_are_where_a_byte_by_byte_gear_hash_is_least(head, words):
+    data, always, never = utf8(head + prose(words, words)), (-1, 0), (2, 0)
+    ranks, gear, line_start = [always], 0, 0
+    for at, (before, after) in enumerate(pairwise(data), start=1):
+        gear = (2 * gear + split_mix(before + 1)) % 2**16
+        if before == ord("\n") != after:
+            ranks, line_start = [*ranks, always], at
+        elif at - line_start < 16 or after & 0xC0 == 0x80:
+            ranks.append(never)
+        else:
+            ranks.append((before != ord(" "), gear))
+    padded = [always] * 16 + ranks + [always] * 17
+    expected = [
+        at
+        for at, rank in enumerate(padded[16 : len(data) + 17])
+        if rank == always or min(padded[at : at + 16]) > rank <= min(padded[at + 17 : at + 33])
+    ]
+    assert _natural_cuts(Texts.of(pa.array([data])), 16)[0].tolist() == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab c\né语😀", max_size=150), min_size=1))
 def test_chunks_are_whole_characters_and_ignore_other_texts(texts):

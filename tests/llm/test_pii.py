@@ -1,8 +1,11 @@
 """Personal data by pattern and by disclosure. All names, addresses and numbers are made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import takewhile
 
 from pyspark.sql import functions as F
 
@@ -151,3 +154,51 @@ def test_the_query_reports_the_sample_documents(spark, data_dir, sample_docs):
 
     found = queries.personal_data(spark, data_dir).drop("spans", "n_term", "text")
     assert_rows(found, [(doc_id, *summary(by_pattern(text))) for doc_id, text in sample_docs])
+
+
+def sanitized_by_counting(texts, reach, max_disclosure):
+    """Texts of blank-separated words, in which the entities are the words with an at sign."""
+
+    def forms(word):
+        return [word, *[f"{word[:length]}*" for length in (3, 1) if len(word) > length]]
+
+    def neighbours(words, places):
+        return list(takewhile(lambda at: "@" not in words[at], places))[:reach]
+
+    docs, near, together = [text.lower().split() for text in texts], Counter(), Counter()
+    terms = re.findall(r"\w+", " ".join(texts).lower())
+    anywhere = Counter(form for term in terms for form in forms(term))
+    for words in docs:
+        evidence = {
+            (entity, place)
+            for at, entity in enumerate(words)
+            if "@" in entity
+            for side in (range(at - 1, -1, -1), range(at + 1, len(words)))
+            for place in neighbours(words, side)
+        }
+        near.update(entity for entity, _ in evidence)
+        together.update((entity, form) for entity, at in evidence for form in forms(words[at]))
+
+    def reveals(form, entity):
+        share = near[entity] / len(terms)
+        given_form = (together[entity, form] + share) / (anywhere[form] + 1)
+        return share and math.log(given_form / share) >= -max_disclosure * math.log(share)
+
+    def replaced(word, entities):
+        own = [*forms(word.lower()), "[REMOVED]"]
+        unsafe = [at for at, form in enumerate(own) if any(reveals(form, e) for e in entities)]
+        return "[EMAIL]" if "@" in word else own[unsafe[-1] + 1] if 0 in unsafe else word
+
+    for text, words in zip(texts, docs, strict=True):
+        yield " ".join(replaced(word, [w for w in words if "@" in w]) for word in text.split())
+
+
+def test_disclosure_equals_counting_every_word_by_hand(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcDeFgh", k=chance.randint(1, 6))) for _ in range(400)]
+    addresses = [f"user{number}@example.org" for number in range(25)]
+    weights = [*[1 / rank for rank in range(1, 401)], *[0.01] * 25]
+    texts = [" ".join(chance.choices(words + addresses, weights, k=25)) for _ in range(120)]
+    expected = list(sanitized_by_counting(texts, reach=3, max_disclosure=0.35))
+    assert all(mark in " ".join(expected) for mark in ("*", "[REMOVED]", "[EMAIL]"))
+    assert sanitized(spark, texts, DisclosureRules(3, max_disclosure=0.35)) == expected

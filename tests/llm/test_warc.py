@@ -5,13 +5,15 @@ import hashlib
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from roadflow.llm.queries import warc_round_trip
 from roadflow.llm.warc import read_manifest, read_warc, write_warc
 from roadflow.sources import files
 from roadflow.sources.tables import small_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import prose, utf8
 
 CAPTURED = datetime(2024, 5, 6, 7, 8, 9)
@@ -110,3 +112,14 @@ def test_a_damaged_block_or_header_is_noticed(spark, tmp_path, damage, complaint
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path), CAPTURED)
     assert read_warc(spark, str(tmp_path)).count() == 0
+
+
+def test_the_query_equals_one_pass_over_the_sample_pages(spark, data_dir):
+    sample = pq.read_table(f"{data_dir}/pages.parquet", columns=["page_id", "html"])
+    first_with, expected = {}, []
+    for page_id, html in sorted(rows_of(sample)):
+        payload = utf8(html)
+        first = first_with.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert_rows(warc_round_trip(spark, data_dir), expected)
