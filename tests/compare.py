@@ -1,7 +1,8 @@
 """Comparing results without regard to row order, and running SQL over a folder of tables."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -97,3 +98,10 @@ def started_queries() -> Iterator[list[StreamingQuery]]:
 
     with patch.object(DataStreamWriter, "start", watched):
         yield queries
+
+
+def wait_until(condition: Callable[[], bool], seconds: float = 180) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "the stream did not get there in time"
+        time.sleep(0.1)

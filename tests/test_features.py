@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.traffic import Formulas
 from roadflow.operators import categories, features, requests, splits
 from roadflow.operators.cleaning import process_readings
+from roadflow.plans.maintenance import apply_record_edits
 from roadflow.plans.preparation import ordered_split, refresh_features
 from roadflow.queries.features_sql import LAG_ROLLING_FEATURES
 from roadflow.queries.inputs import store_folder
@@ -15,8 +16,8 @@ from roadflow.schemas import RECORDS
 from roadflow.sources.scratch import materialize
 from roadflow.sources.store import Store
 from roadflow.sources.tables import small_table
-from tests.builders import at, raw_reading, record, table
-from tests.compare import assert_matches_sql, assert_rows
+from tests.builders import at, make_store, raw_reading, record, table, write_table
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 COUNTS = [100, 200, 0, 400, 500, 600, 300, 300, 300, 100, 200, 0, 350, 700]
 
@@ -141,3 +142,15 @@ def test_refreshing_in_steps_or_twice_equals_a_full_rebuild(spark, odd_dir, tmp_
     for as_of in (datetime(2025, 2, 16), datetime(2025, 3, 2), datetime.max, datetime.max):
         output = refresh_features(spark, store, str(tmp_path), as_of)
     assert_matches_sql(output.read("features"), LAG_ROLLING_FEATURES, odd_dir)
+
+
+def test_a_refresh_follows_corrected_and_deleted_records(spark, tmp_path):
+    rows = [record(n, road_id="ABC"[n % 3], vehicle_count=n, created_at=at(n)) for n in range(150)]
+    store, output = make_store(spark, tmp_path, traffic_records=rows), str(tmp_path / "features")
+    refresh_features(spark, store, output, at(120))
+    correction = {"op": "update", "set_fields": ["vehicle_count"], "vehicle_count": -1}
+    log = [{"edit_id": 1, "record_id": 60, **correction}]
+    log += [{"edit_id": number, "record_id": number, "op": "delete"} for number in (4, 118, 140)]
+    edited = apply_record_edits(spark, write_table(tmp_path, "record_edits", log), store)
+    rebuilt = features.lag_rolling_features(edited.read(RECORDS.name))
+    assert_rows(refresh_features(spark, store, output, at(150)).read("features"), rows_of(rebuilt))

@@ -123,6 +123,15 @@ def test_road_edits_are_applied_once_and_a_road_in_use_stays(spark, tmp_path):
     assert_rows(refused, [(1, "not_found"), (3, "in_use")])
 
 
+def test_a_ledger_keeps_all_its_rows_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "_MAX_LEDGER_FOLDERS", 3)
+    store = Store(spark, str(tmp_path))
+    for number in range(7):
+        maintenance.add_to_ledger(store, "seen", small_table(spark, [(number,)], "edit_id long"))
+        assert len(store.commit().folders("seen")) <= 3
+    assert_rows(store.read("seen"), [(number,) for number in range(7)])
+
+
 def test_only_unused_roads_are_retired(spark, tmp_path):
     folder = make_store(spark, tmp_path, roads=map(road, "ABC"), traffic_records=[record(1)])
     marked = [edit(number, "delete", road_id=name) for number, name in enumerate("ABZ")]

@@ -4,7 +4,9 @@ The run uses small ensembles, which must already reach the accuracy expected of
 """
 
 import math
+import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -33,7 +35,7 @@ from roadflow.sources.tables import load, table_path
 from roadflow.streaming import predictions
 from roadflow.streaming.runner import arriving
 from tests.builders import at, write_table
-from tests.compare import assert_rows, rows_of, run_sql, started_queries
+from tests.compare import assert_rows, rows_of, run_sql, started_queries, wait_until
 
 
 def small_classifiers(train_rows):
@@ -271,6 +273,24 @@ def test_a_redelivered_stream_scores_like_a_batch(spark, models, model, odd_dir,
     assert_rows(output.read("set_aside"), rows_of(set_aside))
 
 
+def test_the_queries_of_a_polling_scorer_run_and_stop_together(spark, models, odd_dir, tmp_path):
+    listed, inbox = load(spark, odd_dir, "roads").first().road_id, tmp_path / "in"
+    request = write_table(tmp_path, "scoring_requests", [{"road_id": listed, "ts": at(0)}])
+    store = store_folder(spark, odd_dir, ROADS)
+    inputs = str(inbox), table_path(odd_dir, "alternate_routes"), models.root, store
+    inbox.mkdir()
+    with started_queries() as queries, ThreadPoolExecutor() as pool:
+        job = pool.submit(predictions.stream_scoring, spark, *inputs, f"{tmp_path}/out", "1 second")
+        try:
+            wait_until(lambda: len(queries) == 4)
+            os.rename(request, inbox / "request.parquet")
+            wait_until((tmp_path / "out/_checkpoints/log/commits/0").exists)
+        finally:
+            queries[0].stop()
+    assert_rows(job.result().read("log").select("road_id"), [(listed,)])
+    assert not any(query.isActive for query in queries)
+
+
 def test_the_scoring_stream_splits_a_hot_road_in_its_joins(
     spark, models, odd_dir, tmp_path, setting
 ):

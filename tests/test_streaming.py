@@ -2,7 +2,6 @@
 
 import os
 import random
-import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
@@ -19,7 +18,7 @@ from roadflow.sources.tables import small_table
 from roadflow.streaming import predictions, readings, road_state
 from roadflow.streaming.runner import MAX_BATCH_BYTES_SETTING
 from tests.builders import at, make_store, prediction, raw_reading, record, table, write_table
-from tests.compare import assert_rows, rows_of, run_sql, started_queries
+from tests.compare import assert_rows, rows_of, run_sql, started_queries, wait_until
 from tests.faults import stop_after_batch, stop_after_commit, stop_before_batch, stop_before_commit
 
 DELIVERIES = [
@@ -112,11 +111,13 @@ def test_a_polling_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
     inbox.mkdir()
     with started_queries() as queries, ThreadPoolExecutor() as pool:
         job = pool.submit(readings.stream_road_state, spark, str(inbox), str(output), "1 second")
-        for number, rows in enumerate(DELIVERIES[:2]):
-            os.rename(write_table(tmp_path, "traffic_records", rows), inbox / f"{number}.parquet")
-            while not (job.done() or (output / f"road_state/batch={number}").exists()):
-                time.sleep(0.1)
-        queries[0].stop()
+        try:
+            for number, rows in enumerate(DELIVERIES[:2]):
+                delivery = write_table(tmp_path, "traffic_records", rows)
+                os.rename(delivery, inbox / f"{number}.parquet")
+                wait_until((output / f"road_state/batch={number}").exists)
+        finally:
+            queries[0].stop()
     assert_rows(job.result().read("road_state").select("recent_counts"), [([20, 10, 30],)])
 
 
