@@ -14,14 +14,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from roadflow.llm.arrays import merge_spans, scramble, sliding_min
-from roadflow.llm.corpus import Columns, flat_map, numbered, work_table
+from roadflow.llm.corpus import Columns, flat_map, numbered, work_table, write_table
 from roadflow.llm.spans import without_spans
 from roadflow.llm.texts import NOT_SPACE, Texts
+from roadflow.sources import scratch
 
 # One random number per byte value. With 16 bits, a byte has left the hash 16 bytes later.
 _GEAR = scramble(np.arange(1, 257)).astype(np.uint16)
@@ -58,16 +59,29 @@ def remove_repeated_chunks(
         partial(_chunks, radius=min_chunk_bytes, run_bytes=min_run_bytes, run_words=min_run_words),
         _CHUNKS,
     )
-    # A batch sends each digest once, so even the most common chunk makes a small group. What the
-    # batch itself found to be duplicate has no digest and is spread by row.
-    is_settled = F.col("digest").isNull()
-    alike = Window.partitionBy("digest", F.when(is_settled, F.col("row")))
-    place = F.row_number().over(alike.orderBy(F.asc_nulls_last("doc_id"), "row"))
-    duplicates = chunks.withColumn("place", place).where(is_settled | (F.col("place") > 1))
-    spans = work_table(duplicates.select("row", "start", "end"), "duplicate-chunks")
+    path = scratch.new_path(docs.sparkSession, "duplicate-chunks")
+    with scratch.scope(docs.sparkSession):
+        spans = write_table(_later_occurrences(work_table(chunks, "chunks")), path)
     return without_spans(rows, spans, min_run_bytes, as_text=True, min_words=min_run_words)
 
 
+def _later_occurrences(chunks: DataFrame) -> DataFrame:
+    """The spans of all chunks but the first with each digest.
+
+    What a batch itself found to be duplicate has no digest. The rest is aggregated in every task
+    before it is shuffled, so no task gathers all occurrences of a common chunk.
+    """
+    is_settled = F.col("digest").isNull()
+    counts = chunks.where(~is_settled).groupBy("digest").count()
+    repeated = work_table(counts.where(F.col("count") > 1).select("digest"), "repeated-digests")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    rivals = work_table(chunks.join(repeated, "digest", "left_semi"), "repeated-chunks")
+    firsts = rivals.groupBy("digest").agg(F.min(place)["row"].alias("first_row"))
+    later = rivals.join(work_table(firsts, "first-chunks"), "digest").where("row != first_row")
+    span = ["row", "start", "end"]
+    return later.select(span).union(chunks.where(is_settled).select(span))
+
+
 def chunk_offsets(texts: Texts, radius: int) -> np.ndarray:
     """Where the chunks of all texts start in ``texts.data``, and where the last one ends."""
     return _with_forced_cuts(*_natural_cuts(texts, radius), radius)
