@@ -8,9 +8,11 @@ P(e | t) is smoothed towards P(e), so that thin evidence weighs less but is neve
 that stands once in a large corpus, beside an address, gives that address away.
 
 A term that discloses too large a share of an entity is replaced by the most specific of its
-generalisations that does not, or is removed if they all do.
+generalisations that does not, or is removed if they all do. That happens in every text about the
+entity: one that holds it, or one with a term that *identifies* it, because many different passages
+have the term beside the entity and few have it anywhere else.
 
-The corpus is only scanned. Just word counts and the texts with entities are written and shuffled.
+The corpus is only scanned. Just word counts and the texts about entities are written and shuffled.
 """
 
 from dataclasses import dataclass
@@ -28,6 +30,9 @@ REMOVED = "[REMOVED]"
 _KIND_NAMES = (*[kind.name for kind in KINDS], TERM_KIND)
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
+# Two mentions are in the same passage if this many characters to either side are equal.
+_PASSAGE_CHARS = 80
+
 
 @dataclass(frozen=True)
 class DisclosureRules:
@@ -37,19 +42,26 @@ class DisclosureRules:
     term may disclose less than ``max_disclosure`` of an entity's bits. Each term is counted as if
     it also stood at ``prior_words`` random places of the corpus. A term is generalised to its first
     letters, by each of ``prefix_lengths`` in turn.
+
+    A revealing term identifies its entity if it is near it in ``min_passages`` different passages,
+    and these are ``min_certainty`` of its uses. Copies of a passage count once here, so a page that
+    was copied a thousand times does not turn its ordinary words into names.
     """
 
     context_words: int = 10
     max_disclosure: float = 0.85
     prior_words: float = 1.0
     prefix_lengths: tuple[int, ...] = (3, 1)
+    min_passages: int = 3
+    min_certainty: float = 0.75
 
 
 def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame:
     """Mask personal data, and generalise the terms that would reveal it all the same.
 
     A term that gives an entity away is replaced throughout every text that holds the entity, at any
-    distance and in any case. A text with no entity is never changed. Adds:
+    distance and in any case, and throughout every text with a term that identifies the entity. A
+    text with neither an entity nor such a term is never changed. Adds:
 
     - ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` and ``n_term``;
     - ``spans`` of ``kind``, ``start`` and ``end`` in code points, by start and then kind;
@@ -62,15 +74,23 @@ def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame
     spark, rows = docs.sparkSession, keyed(docs)
     text = F.make_valid_utf8(F.coalesce("doc.text", F.lit("")))
     texts = rows.withColumn("text", text)
-    path = scratch.new_path(spark, "personal-data")
+    path, keys_path = (scratch.new_path(spark, name) for name in ("personal-data", "exposed-keys"))
+    untouched = rows.where(F.size(entities(text)) == 0)
     with scratch.scope(spark):
         holders = work_table(_holders(texts), "entity-holders")
         contexts = work_table(_contexts(holders, rules), "contexts")
         revealing = work_table(_revealing_forms(texts, contexts, rules), "revealing-forms")
-        replacements = work_table(_replacements(holders, revealing, rules), "replacements")
+        names = work_table(_identifying_terms(contexts, revealing, rules), "identifying-terms")
+        about = _held_entities(holders)
+        if not names.isEmpty():
+            named = work_table(_named_entities(texts, names), "named-entities")
+            keys = write_table(named.select("key").subtract(holders.select("key")), keys_path)
+            exposed = texts.join(keys, "key", "left_semi").withColumn("entities", entities(text))
+            holders = holders.unionByName(work_table(_with_gaps(exposed), "exposed-texts"))
+            about, untouched = about.unionByName(named), untouched.join(keys, "key", "left_anti")
+        replacements = work_table(_replacements(holders, about, revealing, rules), "replacements")
         found = holders.select("doc", "key").join(_spans(holders, replacements), "key")
         changed = write_table(found.drop("key"), path)
-    untouched = rows.where(F.size(entities(text)) == 0).select("doc")
     spans = F.coalesce("spans", F.array())
     counts = {
         f"n_{name}": F.size(spans) - F.size(F.array_remove(spans["kind"], place)).cast("long")
@@ -86,7 +106,7 @@ def sanitize(docs: DataFrame, rules: DisclosureRules | None = None) -> DataFrame
     )
     sanitized = F.when(F.size(spans) > 0, _rewritten(text, spans)).otherwise(text)
     return unpacked(
-        changed.unionByName(untouched, allowMissingColumns=True),
+        changed.unionByName(untouched.select("doc"), allowMissingColumns=True),
         {**counts, "spans": named, "sanitized_text": sanitized},
     )
 
@@ -112,11 +132,25 @@ def _holders(texts: DataFrame) -> DataFrame:
     """The rows that have entities, with those ``entities`` and the ``gaps`` around them."""
     # Unlike a filter on the size, a generator does not make Spark search every text twice.
     if_any = F.filter(F.array(entities(F.col("text"))), lambda found: F.size(found) > 0)
-    return texts.select("*", F.explode(if_any).alias("entities")).select(
-        "doc",
-        "key",
-        "entities",
-        gaps(F.col("text"), F.col("entities")).alias("gaps"),
+    return _with_gaps(texts.select("*", F.explode(if_any).alias("entities")))
+
+
+def _with_gaps(texts: DataFrame) -> DataFrame:
+    around = gaps(F.col("text"), F.col("entities"))
+    return texts.select("doc", "key", "entities", around.alias("gaps"))
+
+
+def _held_entities(holders: DataFrame) -> DataFrame:
+    return holders.select("key", F.explode(F.array_distinct("entities.entity")).alias("entity"))
+
+
+def _named_entities(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The ``key`` of each text that has an identifying term, with the ``entity`` that it names."""
+    return (
+        texts.select("key", F.explode(_terms(F.col("text"))).alias("word"))
+        .join(names, F.lower("word") == F.col("term"))
+        .select("key", "entity")
+        .distinct()
     )
 
 
@@ -124,23 +158,31 @@ def _contexts(holders: DataFrame, rules: DisclosureRules) -> DataFrame:
     """A row for each ``form`` of each word near an entity; ``level`` 0 is the term itself."""
     reach, at = rules.context_words, F.col("at")
 
-    def side(entity: Column, words: Column, count: Column | int) -> Column:
-        return F.struct(entity.alias("entity"), F.slice(words, 1, count).alias("near"))
+    def in_passage(found: Column, place: Column) -> Column:
+        left, right = (F.col("gaps")[gap]["text"] for gap in (place, place + 1))
+        chars = F.lit(_PASSAGE_CHARS)
+        passage = F.xxhash64(F.right(left, chars), F.left(right, chars))
+        return F.struct(found["entity"].alias("entity"), passage.alias("passage"))
+
+    def side(mention: Column, words: Column, count: Column | int) -> Column:
+        return F.struct(mention.alias("mention"), F.slice(words, 1, count).alias("near"))
 
-    before, after = F.get("entities", at - 1)["entity"], F.get("entities", at)["entity"]
+    before, after = F.get("mentions", at - 1), F.get("mentions", at)
     # A word between two mentions of one entity is one piece of evidence, not two.
-    uncounted = F.when(before == after, F.greatest(F.size("words") - reach, F.lit(0)))
+    is_again = before["entity"] == after["entity"]
+    uncounted = F.when(is_again, F.greatest(F.size("words") - reach, F.lit(0)))
     sides = F.array(
         side(before, F.col("words"), reach),
         side(after, F.reverse("words"), F.least(uncounted, F.lit(reach))),
     )
     return (
-        holders.select("key", "entities", F.posexplode("gaps").alias("at", "gap"))
+        holders.withColumn("mentions", F.transform("entities", in_passage))
+        .select("key", "mentions", F.posexplode("gaps").alias("at", "gap"))
         .withColumn("words", _terms(F.col("gap.text")))
         .select("key", F.inline(sides))
-        .where(F.col("entity").isNotNull())
+        .where(F.col("mention").isNotNull())
         .withColumn("word", F.explode("near"))
-        .select("key", "entity", F.lower("word").alias("term"))
+        .select("key", "mention.*", F.lower("word").alias("term"))
         .select("*", F.posexplode(_forms(F.col("term"), rules)).alias("level", "form"))
     )
 
@@ -166,13 +208,32 @@ def _revealing_forms(texts: DataFrame, contexts: DataFrame, rules: DisclosureRul
         .join(work_table(near, "entity-sizes"), "entity")
         .join(work_table(anywhere, "form-counts"), "form")
         .where(disclosed_bits >= rules.max_disclosure * entity_bits)
-        .select("entity", "form")
+        .select("entity", "form", (F.col("anywhere") - F.col("together")).alias("elsewhere"))
+    )
+
+
+def _identifying_terms(
+    contexts: DataFrame, revealing: DataFrame, rules: DisclosureRules
+) -> DataFrame:
+    """The revealing terms that give their ``entity`` away even in a text that does not hold it."""
+    passages = F.col("passages")
+    supported = (
+        contexts.where(F.col("level") == 0)
+        .groupBy("entity", "form")
+        .agg(F.count_distinct("passage").alias("passages"))
+        .where(passages >= rules.min_passages)
+    )
+    return (
+        supported.join(revealing, ["entity", "form"])
+        .where(passages >= rules.min_certainty * (passages + F.col("elsewhere")))
+        .select("entity", F.col("form").alias("term"))
     )
 
 
-def _replacements(holders: DataFrame, revealing: DataFrame, rules: DisclosureRules) -> DataFrame:
+def _replacements(
+    holders: DataFrame, about: DataFrame, revealing: DataFrame, rules: DisclosureRules
+) -> DataFrame:
     """For each text and revealing ``term`` in it, the first form that reveals nothing there."""
-    held = holders.select("key", F.explode(F.array_distinct("entities.entity")).alias("entity"))
     words = _terms(F.array_join("gaps.text", " "))
     terms = F.array_distinct(F.transform(words, lambda word: F.lower(word)))
     safe_form = F.get(_forms(F.col("term"), rules), F.col("last_level") + 1)
@@ -181,7 +242,7 @@ def _replacements(holders: DataFrame, revealing: DataFrame, rules: DisclosureRul
         holders.select("key", F.explode(terms).alias("term"))
         .select("*", F.posexplode(_forms(F.col("term"), rules)).alias("level", "form"))
         .join(revealing, "form")
-        .join(held, ["key", "entity"], "left_semi")
+        .join(about, ["key", "entity"], "left_semi")
         .groupBy("key", "term")
         .agg(F.min("level").alias("first_level"), F.max("level").alias("last_level"))
         .where(F.col("first_level") == 0)

@@ -126,6 +126,30 @@ def test_a_revealing_term_goes_at_any_distance_from_its_entity(spark):
     ]
 
 
+def test_a_name_that_many_passages_tie_to_an_entity_goes_from_texts_without_it(spark):
+    letters = [f"{prose(at, 5)} Harlow Quigg jo@example.org" for at in range(30)]
+    strays = ["😀 HARLOW Quigg was in hospital"] * 2 + ["Quigg," + " the" * 12 + " 192.0.2.1"]
+    clean = ["Harkness was in hospital", None, *FILLER * 3, "the " * 100_000]
+    docs = documents(spark, in_order(letters + strays + clean))
+    rows = sanitize(docs).orderBy("doc_id").collect()
+    assert [row.sanitized_text for row in rows[30:]] == [
+        *["😀 har* qui* was in hospital"] * 2,
+        "qui*," + " the" * 12 + " [IP]",
+        *[text or "" for text in clean],
+    ]
+    assert [tuple(span) for span in rows[30].spans] == [("term", 2, 8), ("term", 9, 14)]
+
+
+def test_copies_of_one_passage_and_words_common_elsewhere_identify_nobody(spark):
+    far = " the" * 30
+    copies = [f"Harlow jo@example.org{far} {prose(at, 5)}" for at in range(30)]
+    letters = [f"{prose(at, 5)} Quigg al@example.org" for at in range(6)]
+    clean = ["Harlow was in hospital", *["Quigg was in hospital"] * 3, "the " * 100_000]
+    found = sanitized(spark, copies + letters + clean)
+    assert not re.search("Harlow|Quigg", " ".join(found[:36]))
+    assert found[36:] == clean
+
+
 def test_a_word_between_two_mentions_of_an_entity_counts_once(spark):
     between = "is where you can write, and once more it reads"
     found = sanitized(spark, [f"jo@example.org {between} jo@example.org"])
