@@ -6,17 +6,20 @@
    every leader of its rarest shingles. Most sets have only unique ones there, and are done.
 4. Sets of one size that differ only in shingles that no other set has are a *family*, like the
    pages of one template. They overlap alike with every set, so one of them is searched for all.
-5. A neighbourhood is cut into blocks of bounded size. For each pair of blocks, a task indexes one
-   and searches it for the sets of the other with DivideSkip. Sets that meet in several
-   neighbourhoods are compared only in the first.
-6. Tasks return link counts and a spanning forest, never pairs, and the forests are merged.
-
-Shingles are compared by 64-bit hash. Exact copies and the members of a family cost no search. Every
-link is counted, so the families of one text take time in the square of their number, over many
-tasks.
+5. A neighbourhood is cut into blocks of bounded size, and each is searched for a few pivots with
+   DivideSkip. The sets close to one pivot form a *circle*. Jaccard distance is a metric, so within
+   half the allowed distance of a pivot, all sets link with each other and need no comparing.
+6. For each pair of blocks that do not lie in one circle, a task indexes one and searches it for the
+   sets of the other with DivideSkip. Sets that meet in several neighbourhoods are compared only in
+   the first.
+7. Tasks return link counts and a spanning forest, never pairs, and the forests are merged.
+
+Shingles are compared by 64-bit hash. Exact copies and the members of a family cost no search, and a
+circle costs in proportion to its size. Each neighbour outside it is searched against all of it.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from roadflow.llm import neighbourhoods
 from roadflow.llm.arrays import (
     from_lists,
     from_planes,
@@ -52,6 +56,7 @@ from roadflow.llm.corpus import (
     write_table,
 )
 from roadflow.llm.divide_skip import InvertedIndex
+from roadflow.llm.neighbourhoods import required_overlap, sets_of
 from roadflow.llm.texts import NOT_SPACE, Texts
 from roadflow.sources import scratch
 
@@ -63,8 +68,6 @@ _BUCKET_POSTINGS = 2_000_000
 # A batch sends this many postings of a shingle to its bucket, and any more to a bucket of its own.
 _HOME_POSTINGS = 4
 
-_BLOCK_SHINGLES = 500_000
-
 # What the sets of a family have in common; ``mark`` is a hash of their ``shared`` shingles.
 _FAMILY = ["size", "shared", "mark", "leaders"]
 
@@ -73,7 +76,11 @@ _LISTS = "shingle long, rows array<long>, is_whole boolean"
 
 
 def with_similarity_groups(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, block_sets: int = 500
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 75,
+    block_sets: int = 500,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
 
@@ -86,10 +93,13 @@ def with_similarity_groups(
       and among equal ids the one read first.
 
     Other columns pass through unless a result has their name. ``block_sets`` sizes tasks only.
+    Without ``count_links`` there is no ``n_links``. The components are the same, but loose groups
+    take less work, since a circle can then hold every set that links with its pivot.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    spark = docs.sparkSession
+    spark, similarity = docs.sparkSession, Fraction(min_percent) / 100
+    closeness = (1 + similarity) / 2 if count_links else similarity
     summarize = partial(_summarize, width=shingle_words)
     summary = text_columns(spark, F.col("doc.text"), summarize, "digest binary, size long")
     rows = work_table(numbered(docs).withColumns(summary), "documents")
@@ -99,18 +109,22 @@ def with_similarity_groups(
         lists = work_table(_shared_lists(rows, shingle_words), "inverted-lists")
         candidates = work_table(_candidates(sets, _rarities(lists), min_percent), "candidates")
         families = work_table(_families(candidates, min_percent), "families")
-        routes = work_table(_routes(families, block_sets), "routes")
-        found = work_table(_search(rows, routes, shingle_words, min_percent), "links")
-        groups = write_table(_groups(sets, _linked_sets(candidates, families, found)), path)
-    return unpacked(
-        join_back(rows, groups, "digest", "left"),
-        {
-            "n_shingles": F.col("size"),
-            "component_id": F.coalesce("first.doc_id", "doc.doc_id"),
-            "n_links": F.coalesce("links", F.lit(0)),
-            "is_first": F.coalesce("first.row", "row") == F.col("row"),
-        },
-    )
+        members = work_table(neighbourhoods.memberships(families, block_sets), "members")
+        shingled = work_table(_shingled(rows, members, shingle_words), "shingle-sets")
+        circles = work_table(neighbourhoods.circles(members, shingled, closeness), "circles")
+        routes = work_table(neighbourhoods.routes(members, circles, block_sets), "routes")
+        searched = _search(shingled, routes, similarity)
+        found = work_table(searched.unionByName(neighbourhoods.links_within(circles)), "links")
+        groups = work_table(_groups(sets, _linked_sets(candidates, families, found)), "groups")
+        # Texts are joined by row, so that a large group of copies makes no hot key of them.
+        grouped = write_table(rows.select("row", "digest").join(groups, "digest"), path)
+    results = {
+        "n_shingles": F.col("size"),
+        "component_id": F.coalesce("first.doc_id", "doc.doc_id"),
+        **({"n_links": F.zeroifnull("links")} if count_links else {}),
+        "is_first": F.coalesce("first.row", "row") == F.col("row"),
+    }
+    return unpacked(join_back(rows, grouped.drop("digest"), "row", "left"), results)
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -181,44 +195,35 @@ def _families(candidates: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _routes(families: DataFrame, block_sets: int) -> DataFrame:
-    """For each family that has neighbours, its neighbourhoods and how many blocks each has."""
-    members = families.select(F.explode("leaders").alias("leader"), "row", "size", "copies")
-    count = F.count("*")
-    blocks = F.least(count, F.ceil(F.greatest(count / block_sets, F.sum("size") / _BLOCK_SHINGLES)))
-    sizes = members.groupBy("leader").agg(count.alias("members"), blocks.alias("blocks"))
-    return (
-        members.join(work_table(sizes.where(F.col("members") > 1), "neighbourhoods"), "leader")
-        .groupBy("row", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("leader", "blocks"))).alias("places"))
-    )
-
-
-def _search(rows: DataFrame, routes: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each set and pair of blocks in which it has ``links``, the least row that it reaches."""
+def _shingled(rows: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """The packed ``shingles`` of each ``row`` that has neighbours."""
 
     def pack(texts: Texts) -> Columns:
         return {"shingles": [shingles.tobytes() for shingles in _shingle_sets(texts, width)]}
 
-    blocks = F.col("place.blocks")
+    texts = join_back(rows.select("row", "doc.text"), members, "row", "left_semi")
+    packed = text_columns(rows.sparkSession, F.col("text"), pack, "shingles binary")
+    return texts.withColumns(packed).drop("text")
+
+
+def _search(shingled: DataFrame, routes: DataFrame, similarity: Fraction) -> DataFrame:
+    """For each set and pair of blocks in which it has ``links``, the least row that it reaches."""
     tiles = (
-        join_back(rows.select("row", "doc.text"), routes, "row")
-        .withColumns(text_columns(rows.sparkSession, F.col("text"), pack, "shingles binary"))
+        join_back(shingled, routes, "row")
         .select("*", F.posexplode("places").alias("earlier", "place"))
-        .withColumn("block", F.pmod(F.xxhash64("row"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("place.partners") - 1)))
         .select(
             "place.leader",
-            F.least("block", "other").alias("indexed"),
-            F.greatest("block", "other").alias("asking"),
+            F.least("place.block", "other").alias("indexed"),
+            F.greatest("place.block", "other").alias("asking"),
             F.slice("places.leader", 1, "earlier").alias("earlier_leaders"),
-            *["block", "row", "copies", "shingles"],
+            *["place.block", "row", "copies", "circle", "shingles"],
         )
     )
     return map_groups(
         tiles,
         ["leader", "indexed", "asking"],
-        partial(_search_blocks, percent=percent),
+        partial(_search_blocks, similarity=similarity),
         "row long, reached long, links long",
     )
 
@@ -245,14 +250,12 @@ def _linked_sets(candidates: DataFrame, families: DataFrame, found: DataFrame) -
 
 
 def _groups(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each set's ``digest``, the ``links`` of one of its rows and its component's ``first``."""
+    """For each ``digest`` whose rows have ``links``, their number and the component's ``first``."""
+    links = F.col("copies") - 1 + F.zeroifnull("links")
     placed = work_table(
-        sets.join(linked, "row", "left").select(
-            "digest",
-            "first",
-            F.coalesce("root", "row").alias("root"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
-        ),
+        sets.join(linked, "row", "left")
+        .select("digest", "first", F.coalesce("root", "row").alias("root"), links.alias("links"))
+        .where(F.col("links") > 0),
         "placed-sets",
     )
     firsts = work_table(placed.groupBy("root").agg(F.min("first").alias("first")), "components")
@@ -320,10 +323,11 @@ def _invert(dealt: pa.Table) -> Columns:
     }
 
 
-def _search_blocks(tile: pa.Table, percent: int) -> Columns:
-    rows, copies, blocks = (tile[name].to_numpy() for name in ("row", "copies", "block"))
-    sets = [np.frombuffer(blob, np.uint64) for blob in tile["shingles"].to_pylist()]
-    sizes = np.array(list(map(len, sets)))
+def _search_blocks(tile: pa.Table, similarity: Fraction) -> Columns:
+    rows, copies, blocks, circles = (
+        tile[name].to_numpy() for name in ("row", "copies", "block", "circle")
+    )
+    sets, sizes = sets_of(tile)
     indexed_block, asking_block = tile["indexed"][0].as_py(), tile["asking"][0].as_py()
     indexed = np.flatnonzero(blocks == indexed_block)
     index = InvertedIndex([sets[at] for at in indexed])
@@ -333,7 +337,8 @@ def _search_blocks(tile: pa.Table, percent: int) -> Columns:
     for query in np.flatnonzero(blocks == asking_block):
         wanted = (np.arange(len(rows)) < query) | (indexed_block != asking_block)
         wanted[followers[np.isin(leaders, leaders[offsets[query] : offsets[query + 1]])]] = False
-        required = -(-percent * (sizes[indexed] + sizes[query]) // (100 + percent))
+        wanted &= circles != circles[query]
+        required = required_overlap(similarity, sizes[indexed] + sizes[query])
         found = indexed[index.search(sets[query], required, wanted[indexed])]
         if len(found):
             links[query] += copies[found].sum()
