@@ -51,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null id comes last. Null texts and others without words form no group, so they all stay.
     """
-    grouped = jaccard_join.with_similarity_groups(_shielded(docs))
+    grouped = jaccard_join.with_similarity_groups(_shielded(docs), count_links=False)
     return _with_columns_of(docs, grouped.where("is_first"))
 
 
