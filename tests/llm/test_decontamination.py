@@ -1,7 +1,9 @@
 """Benchmark decontamination against trying every window at every word."""
 
+import hashlib
 import re
 
+from roadflow.llm import queries
 from roadflow.llm.decontamination import with_contamination
 from roadflow.sources.tables import small_table
 from tests.compare import assert_rows
@@ -83,3 +85,16 @@ def test_partial_containment_finds_edited_passages(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = with_contamination(documents(spark, [(1, "some words")]), benchmark(spark, []))
     assert_rows(found, [(1, "some words", 2, 0, [], False)])
+
+
+def test_the_query_digests_the_item_ids_in_text_order(spark, tmp_path):
+    items = [(9, " ".join(ITEM)), (10, " ".join(ITEM[5:25])), (100, "q1 q2"), (7, "absent")]
+    docs = in_order([" ".join(ITEM), f"{prose(0, 90)} Q1, q2", prose(1, 40), "", None])
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, items).write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = [
+        (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), verdict)
+        for *counts, found, verdict in by_brute_force(docs, items)
+    ]
+    assert expected[0][4] == hashlib.sha256(b"10,100,9").hexdigest()
+    assert_rows(queries.benchmark_contamination(spark, str(tmp_path)), expected)

@@ -153,6 +153,26 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     )
 
 
+def test_thresholds_equal_trying_every_one_on_every_row(spark):
+    chance, middles = random.Random(0), {"low": 0.3, "even": 0.5, "high": 0.9}
+    drawn = [(lang, chance.random()) for lang in middles for _ in range(400)]
+    rows = [
+        (at, lang, score, int(chance.gauss(score, 0.1) > middles[lang]))
+        for at, (lang, score) in enumerate(drawn)
+    ]
+
+    def cost(language, threshold):
+        own = [(score, toxic) for _, lang, score, toxic in rows if lang == language]
+        errors = sum((score >= threshold) != toxic for score, toxic in own)
+        return errors + toxicity._ERRORS_PER_UNIT_MOVED * abs(threshold - 0.7)
+
+    scored = small_table(spark, rows, "doc_id long, lang string, score double, toxic int")
+    chosen = dict(rows_of(toxicity.calibrate(scored, scored)))
+    for lang in middles:
+        least = min(cost(lang, step / 100) for step in range(1, 100))
+        assert cost(lang, chosen[lang]) == pytest.approx(least)
+
+
 def test_held_out_labels_have_no_effect(spark):
     docs = documents(spark, DOCS).selectExpr("*", "'xx' AS lang")
     flipped = [(at, toxic ^ (zlib.crc32(b"%d" % at) % 3 == 1)) for at, toxic in LABELS]
