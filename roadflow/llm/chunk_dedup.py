@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -34,6 +34,9 @@ _ALWAYS, _INSIDE_WORD, _NEVER = -1, 1 << 16, 1 << 17
 # A chunk is at most this many times as long as the least distance between two forced cuts.
 _MAX_CHUNK_FACTOR = 4
 
+# A chunk that more batches than this hold is too common to be ranked within one task.
+_COMMON_BATCHES = 1_000
+
 _CHUNKS = "digest binary, doc_id long, row long, start int, end int"
 
 
@@ -61,25 +64,36 @@ def remove_repeated_chunks(
     )
     path = scratch.new_path(docs.sparkSession, "duplicate-chunks")
     with scratch.scope(docs.sparkSession):
-        spans = write_table(_later_occurrences(work_table(chunks, "chunks")), path)
+        spans = write_table(_later_occurrences(chunks), path)
     return without_spans(rows, spans, min_run_bytes, as_text=True, min_words=min_run_words)
 
 
 def _later_occurrences(chunks: DataFrame) -> DataFrame:
     """The spans of all chunks but the first with each digest.
 
-    What a batch itself found to be duplicate has no digest. The rest is aggregated in every task
-    before it is shuffled, so no task gathers all occurrences of a common chunk.
+    A batch sends each digest once, and what it found to be duplicate itself has no digest. A first
+    pass finds the common digests. Their occurrences stay spread by row, and an aggregate picks the
+    first. All others are ranked in small groups. Both ways give the same spans, so the passes need
+    not be cut into the same batches.
     """
-    is_settled = F.col("digest").isNull()
+    is_settled, is_common = F.col("digest").isNull(), F.col("count").isNotNull()
     counts = chunks.where(~is_settled).groupBy("digest").count()
-    repeated = work_table(counts.where(F.col("count") > 1).select("digest"), "repeated-digests")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    rivals = work_table(chunks.join(repeated, "digest", "left_semi"), "repeated-chunks")
-    firsts = rivals.groupBy("digest").agg(F.min(place)["row"].alias("first_row"))
-    later = rivals.join(work_table(firsts, "first-chunks"), "digest").where("row != first_row")
-    span = ["row", "start", "end"]
-    return later.select(span).union(chunks.where(is_settled).select(span))
+    common = work_table(counts.where(F.col("count") > _COMMON_BATCHES), "common-digests")
+    alike = Window.partitionBy("digest", F.when(is_settled | is_common, F.col("row")))
+    place = F.row_number().over(alike.orderBy(F.asc_nulls_last("doc_id"), "row"))
+    # A join on a key of its own spreads the settled rows, and the window cannot reuse its layout.
+    lookup = F.coalesce("digest", F.col("row").cast("string").cast("binary"))
+    ranked = work_table(
+        chunks.join(common.withColumnRenamed("digest", "key"), lookup == F.col("key"), "left")
+        .withColumn("is_later", is_settled | (place > 1))
+        .where(F.col("is_later") | is_common),
+        "ranked-chunks",
+    )
+    rivals, span = ranked.where(~F.col("is_later")), ["row", "start", "end"]
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    firsts = rivals.groupBy("digest").agg(F.min(order)["row"].alias("first_row"))
+    beaten = rivals.join(work_table(firsts, "first-chunks"), "digest").where("row != first_row")
+    return ranked.where("is_later").select(span).union(beaten.select(span))
 
 
 def chunk_offsets(texts: Texts, radius: int) -> np.ndarray:

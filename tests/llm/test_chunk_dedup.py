@@ -151,3 +151,16 @@ def test_the_result_equals_one_pass_in_id_order(spark, partitions):
 def test_the_query_deduplicates_the_sample_documents(spark, data_dir, sample_docs):
     found = queries.repeated_chunks(spark, data_dir).select("doc_id", "n_removed", "text")
     assert_rows(found, one_by_one(sample_docs))
+
+
+def test_common_chunks_lose_the_same_spans_as_rare_ones(spark, monkeypatch):
+    texts = [f"{prose(at, 30)}\n{prose(at % 2 and at % 24, 80)}" for at in range(1, 49)]
+    docs = documents(spark, [*in_order(texts), (None, texts[1])]).repartition(6, "doc_id")
+    expected = [tuple(row) for row in removed_from(docs).collect()]
+    assert sum(n_removed > 0 for _, n_removed, _ in expected) > 30
+    monkeypatch.setattr("roadflow.llm.chunk_dedup._COMMON_BATCHES", 2)
+    assert_rows(removed_from(docs), expected)
+
+
+def removed_from(docs):
+    return remove_repeated_chunks(docs).select("doc_id", "n_removed", "kept_text")
