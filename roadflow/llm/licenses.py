@@ -11,12 +11,14 @@ so a notice is found however it is wrapped, commented out or lightly reworded. T
 4. *Positional filter.* From the word at which they meet, both need that many words left.
 5. What remains is verified by intersecting the two sets.
 
-No filter can lose a match. Everything is built-in functions, and the texts are scanned three times.
+No filter can lose a match. Everything is built-in functions. The texts are scanned twice, and once
+more for each size of block that the templates need; the standard notices need one.
 """
 
+import re
 import string
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,8 +53,10 @@ def with_licenses(
     """Find every block of each whole text that has ``min_percent`` of the words of a template.
 
     A block starts every ``stride_words`` and is twice as long, so any passage of up to that many
-    words lies wholly in one. ``phrases`` map lower-case names, matched word for word, to labels.
-    Places count words from 0. Adds:
+    words lies wholly in one. For a longer template, such as the full text of a licence, the stride
+    is doubled until the template fits. So every copy of a template is found, wherever it stands.
+    ``phrases`` map lower-case names, matched word for word, to labels. Places count words from 0.
+    Adds:
 
     - ``n_words``, and ``mentions``: the ``word`` at which each phrase starts, and its ``label``;
     - ``notices``: each matching block's ``first_word`` and ``end_word``, the ``template`` by its
@@ -69,11 +73,17 @@ def with_licenses(
     if not 0 < min_percent <= 100 or stride_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and stride_words at least 1")
     rows = keyed(docs).withColumn("words", words_of(F.col("doc.text")))
-    listed = _template_words(docs.sparkSession, templates)
+    strides = [_stride_for(template, stride_words) for template in templates]
+    listed = _template_words(docs.sparkSession, templates, strides)
     ranks = work_table(_ranks(rows, listed), "word-ranks")
     prefixes = work_table(_prefixes(listed, ranks, min_percent), "template-prefixes")
-    blocks = _ranked_blocks(rows, ranks, prefixes, stride_words)
-    found = work_table(_notices(_matches(blocks, prefixes)), "notices")
+
+    def matches_at(stride: int) -> DataFrame:
+        own = prefixes.where(F.col("stride") == stride)
+        return _matches(_ranked_blocks(rows, ranks, own, stride), own)
+
+    matches = map(matches_at, sorted(set(strides)) or [stride_words])
+    found = work_table(_notices(reduce(DataFrame.union, matches)), "notices")
 
     counted = rows.select(
         "doc",
@@ -112,13 +122,23 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.sort_array(F.concat(none, *places))
 
 
-def _template_words(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _stride_for(template: Template, stride: int) -> int:
+    _, text = template
+    length = len(re.findall(_WORD, text.lower()))
+    while stride < length:
+        stride *= 2
+    return stride
+
+
+def _template_words(
+    spark: SparkSession, templates: Sequence[Template], strides: Sequence[int]
+) -> DataFrame:
     if sum(len(label) + len(text) for label, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    listed = small_table(spark, numbered, "template int, label string, text string").coalesce(1)
+    numbered = [(number, strides[number], *template) for number, template in enumerate(templates)]
+    listed = small_table(spark, numbered, "template int, stride int, label string, text string")
     word = F.explode(F.array_distinct(words_of(F.col("text"))))
-    return listed.select("template", "label", word.alias("word"))
+    return listed.coalesce(1).select("template", "stride", "label", word.alias("word"))
 
 
 def _ranks(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -139,7 +159,7 @@ def _prefixes(listed: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
     size, needed = F.size("wanted"), F.col("needed")
     return (
         listed.join(F.broadcast(ranks), "word")
-        .groupBy("template", "label")
+        .groupBy("template", "stride", "label")
         .agg(F.sort_array(F.collect_list("rank")).alias("wanted"))
         .withColumn("needed", F.ceil(size * percent / 100).cast("int"))
         .select("*", F.posexplode(F.slice("wanted", 1, size - needed + 1)).alias("place", "rank"))
@@ -197,6 +217,6 @@ def _notices(matches: DataFrame) -> DataFrame:
         (F.size(common) / F.size("wanted")).alias("containment"),
         (~F.exists("rivals", says_more)).alias("is_specific"),
     )
-    rivals = F.collect_list(common).over(Window.partitionBy("key", "first_word"))
+    rivals = F.collect_list(common).over(Window.partitionBy("key", "stride", "first_word"))
     in_order = F.sort_array(F.collect_list(notice)).alias("notices")
     return matches.withColumn("rivals", rivals).groupBy("key").agg(in_order)
