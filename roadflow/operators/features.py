@@ -187,10 +187,8 @@ def affected_features(records: DataFrame, is_new: Column) -> DataFrame:
     counts = records.select("id", "road_id", "ts", "vehicle_count", is_new.alias("is_new"))
     touched = join_by_road(counts, materialize(first_new, "first-new"), "inner")
     is_recent = F.col("ts") >= F.col("first_new")
-    # Ranking by the join key itself would pin the join's partitioning, hot road and all.
-    older = touched.where(~is_recent).withColumn("_road", F.col("road_id").cast("binary"))
-    lead_up = newest_per_group(older, "_road", RECORD_ORDER, HISTORY_LENGTH).select(touched.columns)
-    stretch = touched.where(is_recent).union(lead_up).drop("first_new")
+    lead_up = newest_per_group(touched.where(~is_recent), "road_id", RECORD_ORDER, HISTORY_LENGTH)
+    stretch = touched.where(is_recent).union(lead_up.select(touched.columns)).drop("first_new")
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         reach = window.rowsBetween(-HISTORY_LENGTH, Window.currentRow)

@@ -1,18 +1,18 @@
 """Looking up what is known about a road, for rows of which one road may hold a third."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadflow.session import SPLIT_HOT_KEYS_SETTING
+_KEY = "_road_bytes"
 
 
 def join_by_road(rows: DataFrame, per_road: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table with one row per road, without handing a hot road to one task.
+    """A left or inner join to a table with one row per road, that hands no hot road to one task.
 
-    Spark broadcasts ``per_road`` while it is small. Beyond that it splits a hot key, but by default
-    not if a later step could reuse the join's partitions. So this turns splitting on for the
-    session, unless the session has made its own choice.
+    Spark broadcasts ``per_road`` while it is small. Beyond that it splits a hot key, but only in a
+    join that shares its partitions with no step before or after it. So the sides meet on the bytes
+    of the id, by which nothing else is partitioned.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(SPLIT_HOT_KEYS_SETTING, None) is None:
-        settings.set(SPLIT_HOT_KEYS_SETTING, "true")
-    return rows.join(per_road, "road_id", how)
+    as_bytes = F.col("road_id").cast("string").cast("binary")
+    known = per_road.withColumn(_KEY, as_bytes).drop("road_id")
+    return rows.withColumn(_KEY, as_bytes).join(known, _KEY, how).drop(_KEY)

@@ -96,23 +96,27 @@ def test_sequences_do_not_inherit_a_joins_partitioning_by_road(spark, data_dir,
     assert re.search(r"hashpartitioning\(road_id#\d+, block#", plan)
 
 
-@pytest.mark.parametrize(("own_choice", "is_split"), [(None, True), (True, True), (False, False)])
+@pytest.mark.parametrize("is_aggregated", [False, True])
+@pytest.mark.parametrize("own_choice", [None, "true", "false"])
 def test_a_hot_road_is_split_when_the_road_list_is_too_large_to_broadcast(
-    spark, setting, own_choice, is_split
+    spark, setting, own_choice, is_aggregated
 ):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    setting(SPLIT_HOT_KEYS_SETTING, bool(own_choice))
+    setting(SPLIT_HOT_KEYS_SETTING, own_choice or "false")
     if own_choice is None:
         spark.conf.unset(SPLIT_HOT_KEYS_SETTING)
     road_id = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 999).alias("road_id")
     records = spark.range(200_000).select(road_id, F.xxhash64("id").alias("vehicle_count"))
     roads = spark.range(999).select(F.col("id").alias("road_id"), F.col("id").alias("capacity"))
+    if is_aggregated:
+        roads = records.groupBy("road_id").agg(F.count("*").alias("capacity"))
     rated = with_own_capacity(records, roads)
     assert rated.toArrow().num_rows == 200_000
     assert "skew=true" in plan_of(rated)
-    # Grouping by road could reuse the join's partitions, which is when Spark would not split.
+    # If grouping by road could reuse the join's partitions, Spark would not split.
     peaks = rated.groupBy("road_id").max("own_capacity_ratio")
     assert peaks.toArrow().num_rows == 999
-    assert ("skew=true" in plan_of(peaks)) == is_split
+    assert "skew=true" in plan_of(peaks)
+    assert spark.conf.get(SPLIT_HOT_KEYS_SETTING, None) == own_choice
