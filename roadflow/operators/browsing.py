@@ -23,6 +23,7 @@ LOG_ORDER = ("created_at", "id")
 ALL_ROADS = "*"
 
 _MAX_PUSHED_KEYS = 1_000
+_MAX_PUSHED_RANGES = 32
 
 
 def _parse_bound(bound: str | date | datetime) -> tuple[datetime, bool]:
@@ -100,16 +101,39 @@ def list_roads(roads: DataFrame) -> DataFrame:
     return OrderedRows.of(roads, ["road_id"]).numbered("row_no").rows
 
 
+def covering_ranges(keys: DataFrame, column: str, count: int) -> list[tuple[int, int]]:
+    """At most ``count`` inclusive ranges, in order, that hold every value of an integer column.
+
+    They are cut at the widest gaps between values, so no other choice covers fewer numbers, and a
+    stray value far from the others costs one range. Only the ends of the ranges are collected.
+    """
+    key, previous = F.col("key"), F.col("previous")
+    values = keys.select(F.col(column).alias("key")).dropna()
+    size, first, last = values.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if not size:
+        return []
+    steps = OrderedRows.of(values.distinct(), ["key"], row_count=size).max_before("previous", key)
+    gaps = steps.rows.select(previous, key, (key.cast("decimal(20)") - previous).alias("width"))
+    widest = sorted(gaps.where(F.col("width") > 1).orderBy(F.desc("width"), key).take(count - 1))
+    starts, ends = [gap["key"] for gap in widest], [gap["previous"] for gap in widest]
+    return list(zip([first, *starts], [*ends, last], strict=True))
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least those rows that match ``keys`` in its columns, for a join with them to follow.
 
     A few keys are handed to the scan, where Parquet's statistics and Bloom filters skip the row
-    groups that hold none of them. Many keys would rule out little, and leave the rows as they are.
+    groups that hold none of them. Of many ids, the scan gets the ranges that cover them. Ids are
+    issued as rows arrive, so a batch of any size about a few days reads only those days.
     """
     few = keys.dropna().distinct().take(_MAX_PUSHED_KEYS + 1)
-    if len(few) <= _MAX_PUSHED_KEYS:
-        for name in [field.name for field in keys.schema if field.dataType in (LONG, TEXT, DATE)]:
-            rows = rows.where(F.col(name).isin([key[name] for key in few]))
+    for field in keys.schema:
+        column = F.col(field.name)
+        if len(few) <= _MAX_PUSHED_KEYS and field.dataType in (LONG, TEXT, DATE):
+            rows = rows.where(column.isin([key[field.name] for key in few]))
+        elif field.dataType == LONG:
+            ranges = covering_ranges(keys, field.name, _MAX_PUSHED_RANGES)
+            rows = rows.where(reduce(operator.or_, [column.between(*ends) for ends in ranges]))
     return rows
 
 
