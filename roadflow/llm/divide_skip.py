@@ -1,20 +1,35 @@
-"""T-occurrence search by DivideSkip (Li, Lu and Lu, 2008) over one block of sets."""
+"""T-occurrence search by DivideSkip (Li, Lu and Lu, 2008) over one block of sets.
+
+Each query's lists are divided by length. The short ones are merged, skipping the pages that too few
+of them are on, and the long ones are only probed for the candidates. Many queries take each step
+together, so that no step runs Python code per list or per pair.
+"""
 
-import math
-from bisect import bisect_left
 from collections.abc import Sequence
-from heapq import heappop, heappush
 
 import numpy as np
 
-from roadflow.llm.arrays import offsets_of, owners, run_offsets
+from roadflow.llm.arrays import offsets_of, owners, ranges, row_slices, run_offsets
 
 # The paper's cost ratio of probing to merging, which decides how many lists count as long.
 _MU = 0.0085
 
-# The heap steps through pages of set numbers, and NumPy counts within a page.
+# The merge skips whole pages of set numbers, and counts within the others.
 _PAGE = 64
-_PROBES_AT_ONCE = 1 << 13
+_ENTRIES_AT_ONCE = 1 << 18
+
+# An entry is the number of a set or query, followed by the rank of one of its lists.
+_RANK_BITS = 32
+_RANK_MASK = (1 << _RANK_BITS) - 1
+_WORD_BITS = 6
+
+
+def _as_words(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted entries as the numbers of the 64-bit words that they fall into, and those words."""
+    numbers = entries >> _WORD_BITS
+    starts = run_offsets(numbers)[:-1]
+    bits = np.uint64(1) << (entries & (1 << _WORD_BITS) - 1).astype(np.uint64)
+    return numbers[starts], np.bitwise_or.reduceat(bits, starts)
 
 
 class InvertedIndex:
@@ -24,64 +39,84 @@ class InvertedIndex:
         self._sizes = np.array([len(shingles) for shingles in sets], np.int64)
         shingles = np.concatenate([np.empty(0, np.uint64), *sets])
         order = np.argsort(shingles, kind="stable")
-        self._bounds = run_offsets(shingles[order])
-        self._shingles = shingles[order[self._bounds[:-1]]]
-        self._holders = owners(offsets_of(self._sizes))[order]
-        # All lists as one sorted array, so that one call probes many of them.
-        self._entries = owners(self._bounds) * len(sets) + self._holders
+        bounds = run_offsets(shingles[order])
+        self._shingles, self._lengths = shingles[order[bounds[:-1]]], np.diff(bounds)
+        self._holders, lists = owners(offsets_of(self._sizes))[order], owners(bounds)
+        # Short lists rank first. Lists of the same sets rank together, and so share their words.
+        self._by_rank = np.lexsort((self._holders[bounds[:-1]], self._lengths))
+        self._ranks = np.argsort(self._by_rank)
+        entries = np.sort(self._holders << _RANK_BITS | self._ranks[lists])
+        self._word_numbers, self._words = _as_words(entries)
+        # A run is the part of one list that lies on one page.
+        self._runs = run_offsets(lists * len(sets) + self._holders // _PAGE)
+        self._first_runs = np.searchsorted(self._runs, bounds)
 
     def search(self, query: np.ndarray, required: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Those of the ``wanted`` sets that share their ``required`` overlap with the query."""
-        wanted = wanted & (required <= np.minimum(self._sizes, len(query)))
-        if not wanted.any():
-            return np.empty(0, np.int64)
-        threshold = int(required[wanted].min())
-        lists = np.searchsorted(self._shingles, query).clip(max=len(self._shingles) - 1)
-        lists = lists[self._shingles[lists] == query]
-        if len(lists) < threshold:
-            return np.empty(0, np.int64)
-
-        lengths = self._bounds[lists + 1] - self._bounds[lists]
-        n_long = min(int(threshold / (_MU * math.log2(lengths.max()) + 1)), threshold - 1)
-        short, long = np.split(lists[np.argsort(lengths, kind="stable")], [len(lists) - n_long])
-        counts = self._merge_skip(short, threshold - n_long, int(np.flatnonzero(wanted)[-1]))
-        candidates = np.flatnonzero(wanted & (counts + n_long >= required))
-        return self._probe(long, candidates, (required - counts)[candidates])
-
-    def _merge_skip(self, lists: np.ndarray, needed: int, last_set: int) -> np.ndarray:
+        return self.search_all([query], required[None], wanted[None])[1]
+
+    def search_all(
+        self, queries: Sequence[np.ndarray], required: np.ndarray, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The query and the set of each ``wanted`` pair that has its ``required`` overlap.
+
+        Both arguments have a row for each query and a column for each set.
+        """
+        sizes = np.array([len(query) for query in queries], np.int64)
+        wanted = wanted & (required <= np.minimum(self._sizes, sizes[:, None]))
+        asking = np.flatnonzero(wanted.any(axis=1))
+        if not len(asking):
+            return asking, asking
+        shingles = np.concatenate([queries[at] for at in asking])
+        lists = np.searchsorted(self._shingles, shingles).clip(max=len(self._shingles) - 1)
+        entries = np.repeat(asking, sizes[asking]) << _RANK_BITS | self._ranks[lists]
+        entries = np.sort(entries[self._shingles[lists] == shingles])
+        askers, lists = entries >> _RANK_BITS, self._by_rank[entries & _RANK_MASK]
+        n_lists = np.bincount(askers, minlength=len(queries))
+        wanted &= required <= n_lists[:, None]
+
+        thresholds = np.where(wanted, required, n_lists[:, None] + 1).min(axis=1)
+        longest = np.ones(len(queries), np.int64)
+        np.maximum.at(longest, askers, self._lengths[lists])
+        n_long = np.minimum(thresholds / (_MU * np.log2(longest) + 1), thresholds - 1).astype(int)
+        is_long = np.arange(len(entries)) >= (np.cumsum(n_lists) - n_long)[askers]
+        counts = self._merge_skip(askers[~is_long], lists[~is_long], thresholds - n_long, wanted)
+        missing = required - counts
+        asked, candidates = np.nonzero(wanted & (missing <= n_long[:, None]))
+        is_found = self._probe(entries[is_long], asked, candidates) >= missing[asked, candidates]
+        return asked[is_found], candidates[is_found]
+
+    def _merge_skip(
+        self, askers: np.ndarray, lists: np.ndarray, needed: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
         """Count each set's occurrences, jumping over the pages that too few lists are on."""
-        holders, heap, counted = memoryview(self._holders), [], [self._holders[:0]]
-
-        def advance(at: int, end: int, page: int) -> int:
-            at = bisect_left(holders, page * _PAGE, at, end)
-            if at < end and holders[at] <= last_set:
-                heappush(heap, (holders[at] // _PAGE, at, end))
-            return at
-
-        for start, end in self._bounds[lists[:, None] + [0, 1]].tolist():
-            advance(start, end, 0)
-        while len(heap) >= needed:
-            page, popped = heap[0][0], []
-            while heap and (heap[0][0] == page or len(popped) < needed - 1):
-                popped.append(heappop(heap))
-            if len(popped) >= needed:
-                counted += [self._holders[at : advance(at, end, page + 1)] for _, at, end in popped]
-            else:
-                next_possible = heap[0][0]
-                for _, at, end in popped:
-                    advance(at, end, next_possible)
-        return np.bincount(np.concatenate(counted), minlength=len(self._sizes))
-
-    def _probe(self, lists: np.ndarray, candidates: np.ndarray, missing: np.ndarray) -> np.ndarray:
-        """Look candidates up by binary search until each has its overlap or cannot reach it."""
-        found = []
-        while True:
-            found.append(candidates[missing <= 0])
-            is_open = (missing > 0) & (missing <= len(lists))
-            candidates, missing = candidates[is_open], missing[is_open]
-            if not len(candidates):
-                return np.concatenate(found)
-            probed, lists = np.split(lists, [_PROBES_AT_ONCE // len(candidates) + 1])
-            probes = probed[:, None] * len(self._sizes) + candidates
-            hits = self._entries.take(np.searchsorted(self._entries, probes), mode="clip") == probes
-            missing = missing - hits.sum(axis=0)
+        is_open = np.logical_or.reduceat(wanted, np.arange(0, len(self._sizes), _PAGE), axis=1)
+        n_runs = self._first_runs[lists + 1] - self._first_runs[lists]
+        runs, askers = ranges(self._first_runs[lists], n_runs), np.repeat(askers, n_runs)
+        pages = askers * is_open.shape[1] + self._holders[self._runs[runs]] // _PAGE
+        lists_on_page = np.bincount(pages, minlength=is_open.size).reshape(is_open.shape)
+        is_read = (is_open & (lists_on_page >= needed[:, None])).ravel()[pages]
+        runs, rows = runs[is_read], askers[is_read] * len(self._sizes)
+        starts, lengths = self._runs[runs], self._runs[runs + 1] - self._runs[runs]
+        counts = np.zeros(wanted.size, np.int64)
+        for part in row_slices(offsets_of(lengths), _ENTRIES_AT_ONCE):
+            holders = self._holders[ranges(starts[part], lengths[part])]
+            np.add.at(counts, np.repeat(rows[part], lengths[part]) + holders, 1)
+        return counts.reshape(wanted.shape)
+
+    def _probe(self, entries: np.ndarray, asked: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """On how many of its query's lists each candidate is; one binary search covers 64 lists."""
+        numbers, words = _as_words(entries)
+        shift = _RANK_BITS - _WORD_BITS
+        bounds = np.searchsorted(numbers, np.arange(asked.max(initial=0) + 2) << shift)
+        starts, lengths = bounds[asked], np.diff(bounds)[asked]
+        hits = np.zeros(len(asked), np.int64)
+        for part in row_slices(offsets_of(lengths), _ENTRIES_AT_ONCE):
+            own = ranges(starts[part], lengths[part])
+            moves = (candidates[part] - asked[part]) << shift
+            probes = numbers[own] + np.repeat(moves, lengths[part])
+            at = np.searchsorted(self._word_numbers, probes).clip(max=len(self._words) - 1)
+            shared = np.bitwise_count(self._words[at] & words[own])
+            shared[self._word_numbers[at] != probes] = 0
+            hits[part] = np.diff(offsets_of(shared.astype(np.int64))[offsets_of(lengths[part])])
+        return hits

@@ -18,7 +18,7 @@ Shingles are compared by 64-bit hash. Exact copies and the members of a family c
 circle costs in proportion to its size. Each neighbour outside it is searched against all of it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -35,6 +35,7 @@ from roadflow.llm.arrays import (
     from_planes,
     offsets_of,
     owners,
+    ranges,
     repeats,
     run_offsets,
     scramble,
@@ -68,6 +69,8 @@ _BUCKET_POSTINGS = 2_000_000
 # A batch sends this many postings of a shingle to its bucket, and any more to a bucket of its own.
 _HOME_POSTINGS = 4
 
+_PAIRS_AT_ONCE = 1 << 17
+
 # What the sets of a family have in common; ``mark`` is a hash of their ``shared`` shingles.
 _FAMILY = ["size", "shared", "mark", "leaders"]
 
@@ -331,18 +334,48 @@ def _search_blocks(tile: pa.Table, similarity: Fraction) -> Columns:
     indexed_block, asking_block = tile["indexed"][0].as_py(), tile["asking"][0].as_py()
     indexed = np.flatnonzero(blocks == indexed_block)
     index = InvertedIndex([sets[at] for at in indexed])
-    leaders, offsets = from_lists(tile["earlier_leaders"].combine_chunks())
-    leaders, followers = leaders.to_numpy(), owners(offsets)
-    reached, links = rows.copy(), np.zeros(len(rows), np.int64)
-    for query in np.flatnonzero(blocks == asking_block):
-        wanted = (np.arange(len(rows)) < query) | (indexed_block != asking_block)
-        wanted[followers[np.isin(leaders, leaders[offsets[query] : offsets[query + 1]])]] = False
-        wanted &= circles != circles[query]
-        required = required_overlap(similarity, sizes[indexed] + sizes[query])
-        found = indexed[index.search(sets[query], required, wanted[indexed])]
-        if len(found):
-            links[query] += copies[found].sum()
-            links[found] += copies[query]
-            merged = reached[np.append(found, query)]
-            reached[np.isin(reached, merged)] = merged.min()
-    return {"row": rows[links > 0], "reached": reached[links > 0], "links": links[links > 0]}
+    asking = np.flatnonzero(blocks == asking_block)
+    have_met = _meetings(tile["earlier_leaders"].combine_chunks(), indexed)
+    roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+    for queries in np.array_split(asking, len(asking) * len(indexed) // _PAIRS_AT_ONCE + 1):
+        wanted = (indexed < queries[:, None]) | (indexed_block != asking_block)
+        wanted &= ~have_met(queries) & (circles[indexed] != circles[queries, None])
+        required = required_overlap(similarity, sizes[indexed] + sizes[queries, None])
+        asked, found = index.search_all([sets[at] for at in queries], required, wanted)
+        asked, found = queries[asked], indexed[found]
+        np.add.at(links, asked, copies[found])
+        np.add.at(links, found, copies[asked])
+        roots = _united(roots, asked, found)
+    least, is_linked = rows.copy(), links > 0
+    np.minimum.at(least, roots, rows)
+    return {"row": rows[is_linked], "reached": least[roots[is_linked]], "links": links[is_linked]}
+
+
+def _meetings(leader_lists: pa.Array, indexed: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """For some of a tile's sets, which of the ``indexed`` ones share a leader with each."""
+    leaders, offsets = from_lists(leader_lists)
+    distinct, leaders = np.unique(leaders.to_numpy(), return_inverse=True)
+    counts = np.diff(offsets)
+    places = owners(offsets_of(counts[indexed]))
+    cells = leaders[ranges(offsets[indexed], counts[indexed])], places // 8
+    followers = np.zeros((len(distinct), len(indexed) // 8 + 1), np.uint8)
+    np.bitwise_or.at(followers, cells, (128 >> places % 8).astype(np.uint8))
+
+    def have_met(queries: np.ndarray) -> np.ndarray:
+        own = counts[queries]
+        met = np.zeros((len(queries), followers.shape[1]), np.uint8)
+        listed = followers[leaders[ranges(offsets[queries], own)]]
+        met[own > 0] = np.bitwise_or.reduceat(listed, offsets_of(own[own > 0])[:-1])
+        return np.unpackbits(met, axis=1, count=len(indexed)).view(bool)
+
+    return have_met
+
+
+def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The root of each set, once the sets of these pairs are in the same trees."""
+    while (is_apart := roots[one] != roots[other]).any():
+        one, other = roots[one[is_apart]], roots[other[is_apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
