@@ -1,20 +1,17 @@
 """Re-Pair (Larsson and Moffat, 2000) for the token ids of one shard."""
 
 from dataclasses import dataclass
-from itertools import count
 from typing import Self
 
 import numpy as np
 
-from roadflow.llm.arrays import offsets_of, ranges, scramble
+from roadflow.llm.arrays import offsets_of, ranges, run_offsets
 
 # A rule costs two symbols and a length, so a rarer pair would save nothing.
 _MIN_PAIR_COUNT = 5
 # Each pass replaces the pairs down to this fraction of the count that the one before went down to.
 _BAND = 1 / 8
 
-_MIN_TABLE_BITS = 10
-
 
 def symbol_type(symbols: int) -> np.dtype:
     """Two bytes a symbol if so many ids and rules fit into them, else four."""
@@ -37,19 +34,29 @@ class Grammar:
         """Replace the most frequent pairs by new symbols, until no pair is worth a rule.
 
         Where a pair is rare, so is any later pair across the same gap, as each of its occurrences
-        is one of that pair. So such a gap is closed for good, and a pass counts only the open ones.
+        is one of that pair. So such a gap is closed for good, and a pass touches only the symbols
+        that stand beside an open one.
         """
         sequence, rules = ids.astype("<u4"), np.empty((0, 2), "<u4")
         lengths, least = np.ones(vocabulary_size, "<u4"), len(sequence)
-        is_open, seeds = np.arange(len(sequence)) < len(sequence) - 1, count(1)
+        symbols, places, stays = sequence.copy(), np.arange(len(ids)), np.ones(len(ids), bool)
+        is_open = places < len(ids) - 1
         while len(gaps := np.flatnonzero(is_open)):
-            table = _PairTable(sequence, gaps, next(seeds))
-            is_open[table.rare_places()] = False
-            least = max(min(least, table.counts.max()) * _BAND, _MIN_PAIR_COUNT)
+            table = _PairTable(symbols, gaps)
+            is_open = np.zeros(len(symbols), bool)
+            is_open[table.places] = True
+            least = max(min(least, table.counts.max(initial=0)) * _BAND, _MIN_PAIR_COUNT)
             at, ranks = _without_overlaps(*table.occurrences(least))
-            sequence, added = _replace(sequence, at, ranks, len(lengths))
-            is_open, rules = np.delete(is_open, at), np.concatenate([rules, added])
+            symbols[at], added = _new_symbols(symbols, at, ranks, len(lengths))
+            sequence[places[at]], stays[places[at + 1]] = symbols[at], False
+            rules = np.concatenate([rules, added])
             lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=lengths.dtype)])
+            is_open[at] = is_open[at + 1]
+            is_active = is_open | np.roll(is_open, 1)
+            is_active[at + 1] = False
+            active = np.flatnonzero(is_active)
+            symbols, places, is_open = symbols[active], places[active], is_open[active]
+        sequence = sequence.compress(stays)
         rules, sequence = (part.astype(symbol_type(len(lengths))) for part in (rules, sequence))
         return cls(vocabulary_size, rules, lengths[vocabulary_size:], sequence)
 
@@ -79,37 +86,35 @@ class Grammar:
 
 
 class _PairTable:
-    """The counts of neighbouring pairs, in a hash table with room for one pair per slot.
-
-    A slot goes to the last pair that lands in it, and so mostly to its most frequent one. The
-    others wait for a later pass, which hashes differently.
-    """
-
-    def __init__(self, sequence: np.ndarray, places: np.ndarray, seed: int) -> None:
-        pairs = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=sequence.itemsize)[places]
-        bits = max(len(pairs).bit_length() - 1, _MIN_TABLE_BITS)
-        slots = (pairs * (scramble(np.array([seed])) | 1) >> 64 - bits).view(np.intp) + 1
-        held = np.empty((1 << bits) + 1, pairs.dtype)
-        held[slots] = pairs
-        # Slot 0 takes the pairs that have to wait.
-        slots *= held.take(slots) == pairs
-        self._places, self._slots, self.counts = places, slots, np.bincount(slots)
-        self.counts[0] = 0
-
-    def rare_places(self) -> np.ndarray:
-        """Where the pairs stand that were counted and are too rare for a rule."""
-        is_rare = (self.counts > 0) & (self.counts < _MIN_PAIR_COUNT)
-        return self._places.compress(is_rare.take(self._slots))
+    """The ``counts`` of the neighbouring pairs that are worth a rule, and their ``places``."""
+
+    def __init__(self, symbols: np.ndarray, gaps: np.ndarray) -> None:
+        symbol_bits, place_bits = int(symbols.max()).bit_length(), len(symbols).bit_length()
+        pairs = symbols[gaps].astype(np.int64)
+        pairs <<= symbol_bits
+        pairs |= symbols[1:][gaps]
+        if 2 * symbol_bits + place_bits >= 64:
+            pairs = np.unique(pairs, return_inverse=True)[1]
+        # Sorting plain numbers that end in the place is much faster than an indirect sort.
+        pairs <<= place_bits
+        pairs |= gaps
+        pairs.sort()
+        bounds = run_offsets(pairs >> place_bits)
+        counts = np.diff(bounds)
+        frequent = np.flatnonzero(counts >= _MIN_PAIR_COUNT)
+        self.counts, self._size = counts[frequent], len(symbols)
+        self.places = pairs[ranges(bounds[frequent], self.counts)] & (1 << place_bits) - 1
 
     def occurrences(self, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Where the pairs with at least this count stand, and their ranks by count from 1."""
         chosen = np.flatnonzero(self.counts >= least)
         chosen = chosen[np.argsort(-self.counts[chosen], kind="stable")]
-        by_slot = np.zeros(len(self.counts), np.min_scalar_type(len(chosen)))
-        by_slot[chosen] = np.arange(1, len(chosen) + 1)
-        ranks = by_slot.take(self._slots)
+        by_pair = np.zeros(len(self.counts), np.min_scalar_type(len(chosen)))
+        by_pair[chosen] = np.arange(1, len(chosen) + 1)
+        ranks = np.zeros(self._size, by_pair.dtype)
+        ranks[self.places] = np.repeat(by_pair, self.counts)
         at = np.flatnonzero(ranks > 0)
-        return self._places.take(at), ranks.take(at).astype(np.intp)
+        return at, ranks[at].astype(np.intp)
 
 
 def _without_overlaps(at: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,13 +127,11 @@ def _without_overlaps(at: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np
     return at.compress(wins), ranks.compress(wins)
 
 
-def _replace(
-    sequence: np.ndarray, at: np.ndarray, ranks: np.ndarray, next_symbol: int
+def _new_symbols(
+    symbols: np.ndarray, at: np.ndarray, ranks: np.ndarray, next_symbol: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence with new symbols for the pairs ``at`` these places, and the symbols' rules."""
+    """The symbols that replace the pairs ``at`` these places, and the symbols' rules."""
     examples = np.full(ranks.max(initial=0) + 1, -1)
     examples[ranks] = at
     is_used = examples >= 0
-    replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
-    replaced[at], stays[at + 1] = (next_symbol + np.cumsum(is_used) - 1)[ranks], False
-    return replaced.compress(stays), sequence[examples[is_used, None] + [0, 1]]
+    return (next_symbol + np.cumsum(is_used) - 1)[ranks], symbols[examples[is_used, None] + [0, 1]]

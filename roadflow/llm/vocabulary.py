@@ -16,6 +16,7 @@ from roadflow.sources import files
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _CACHE_BYTES = 48 << 20
+_USE_DECAY = 0.75
 
 Definition = TypeVar("Definition")
 Built = TypeVar("Built")
@@ -60,12 +61,16 @@ class PerWorker(Generic[Built]):
 
 
 class PieceCache:
-    """The ids of the pieces met first, and so of the frequent ones, up to a fixed size."""
+    """The ids of the pieces that were met most often of late, up to a fixed size.
+
+    A full cache makes room, so that it follows a corpus whose language or subject changes.
+    """
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
         self._encode = encode
         self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._uses = np.empty(0, np.float32)
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in order, and the offsets of each piece among them."""
@@ -75,10 +80,22 @@ class PieceCache:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         unseen = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(unseen))
-        known_ids = pa.concat_arrays([self._ids, self._encode(unseen)])
-        if self._pieces.nbytes + unseen.nbytes + known_ids.nbytes <= _CACHE_BYTES:
-            self._pieces, self._ids = pa.concat_arrays([self._pieces, unseen]), known_ids
-        ids, offsets = from_lists(known_ids.take(places).take(coded.indices))
+        self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
+        self._pieces = pa.concat_arrays([self._pieces, unseen])
+        self._uses = np.pad(self._uses, (0, len(unseen)))
+        self._uses[places] += 1
+        own_ids = self._ids.take(places)
+        while self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._make_room()
+        ids, offsets = from_lists(own_ids.take(coded.indices))
         # Arrow would hold on to its hash tables' memory for as long as the worker lives.
         pa.default_memory_pool().release_unused()
         return ids.to_numpy(), offsets
+
+    def _make_room(self) -> None:
+        """Forget the least used quarter of the pieces, and let earlier uses count for less."""
+        last = len(self._uses) // 4
+        kept = np.sort(np.argpartition(self._uses, last)[last + 1 :])
+        self._pieces = self._pieces.take(kept)
+        self._ids = self._ids.take(kept)
+        self._uses = self._uses[kept] * _USE_DECAY

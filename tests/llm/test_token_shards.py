@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roadflow.llm import queries
+from roadflow.llm import queries, vocabulary
 from roadflow.llm.grammar import Grammar
 from roadflow.llm.texts import Texts
 from roadflow.llm.token_shards import read_token_range, read_token_shards, write_token_shards
@@ -71,6 +71,27 @@ def test_symbols_are_widened_when_two_bytes_run_out():
     assert (grammar.expand(0, len(ids)) == ids).all()
 
 
+def test_a_full_cache_learns_the_words_of_a_new_subject(monkeypatch):
+    def lengths(pieces):
+        asked.append(len(pieces))
+        return pa.array([[len(piece)] for piece in pieces.to_pylist()], pa.list_(pa.int32()))
+
+    monkeypatch.setattr(vocabulary, "_CACHE_BYTES", 10_000)
+    cache, asked = vocabulary.PieceCache(lengths), []
+    for subject in ["old"] * 3 + ["new"] * 6:
+        words = [f"{subject}{number}".encode() for number in range(300)]
+        ids, _ = cache.encode(pa.array(words, pa.large_binary()))
+        assert ids.tolist() == list(map(len, words))
+    assert (asked[:4], asked[-1]) == ([300, 0, 0, 300], 0)
+
+
+def test_pairs_of_large_ids_in_a_long_shard_are_told_apart():
+    ids = (1 << 23) + np.random.default_rng(0).integers(0, 50, 70_000)
+    grammar = Grammar.compress(ids, (1 << 23) + 50)
+    assert highest_pair_count(grammar) < 5
+    assert (grammar.expand(0, len(ids)) == ids).all()
+
+
 def test_no_frequent_pair_is_left():
     grammar = Grammar.compress(np.random.default_rng(0).zipf(1.3, 200_000) % 5_000, 5_000)
     assert highest_pair_count(grammar) == 4 and grammar.sequence.itemsize == 2
