@@ -1,4 +1,4 @@
-"""NumPy inside Spark tasks, for the recurrent network, which MLlib lacks.
+"""NumPy inside Spark tasks, for the recurrent network and the random forest.
 
 Training rows stay on the executors, packed into blocks of arrays. A pass over them returns only a
 sum of fixed size, such as a set of weights, however many rows there are.
@@ -9,7 +9,7 @@ import operator
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import chain
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from roadflow.sources.scratch import enable_checkpoints
 cloudpickle.register_pickle_by_value(roadflow)
 
 Block = dict[str, np.ndarray]
+Result = TypeVar("Result")
 
 # The most partial sums that any one process adds up.
 _FAN_IN = 32
@@ -66,17 +67,22 @@ class ArrayBlocks:
     """Blocks cached on the executors. Those of a lost executor are rebuilt from a checkpoint.
 
     They are held in an RDD because a fit makes many passes, and a DataFrame would plan a
-    query and convert the arrays anew for each.
+    query and convert the arrays anew for each. Blocks stay in the partition of their rows, unless
+    a number of ``tasks`` is given to deal them to.
     """
 
-    def __init__(self, rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block]) -> None:
+    def __init__(
+        self, rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block], tasks: int | None = None
+    ) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), _MAX_BLOCK_ROWS):
                     block = to_block(batch.slice(start, _MAX_BLOCK_ROWS))
                     yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-        blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        packed = rows.mapInArrow(pack, "block binary")
+        packed = packed.repartition(tasks) if tasks else packed
+        blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         enable_checkpoints(rows.sparkSession)
         self._blocks.checkpoint()
@@ -99,3 +105,31 @@ class ArrayBlocks:
         sums = self._blocks.mapPartitions(run)
         levels = math.ceil(math.log(sums.getNumPartitions(), _FAN_IN))
         return sums.treeReduce(operator.add, depth=max(levels, 1))
+
+    def count_by_key(
+        self,
+        count: Callable[[list[Block]], Iterator[tuple[int, np.ndarray]]],
+        finish: Callable[[int, np.ndarray], Result],
+        tasks: int,
+    ) -> dict[int, Result]:
+        """What ``finish`` makes of each key's total of the partitions' 32-bit counts.
+
+        The counts are shuffled to so many ``tasks``, compressed, and never reach the driver.
+        """
+
+        def send(blocks: Iterator[Block]) -> Iterator[tuple[int, tuple[bytes, int]]]:
+            for key, counts in count(list(blocks)):
+                yield key, (pa.compress(counts, "zstd", asbytes=True), counts.nbytes)
+
+        def add(sent: Iterator[tuple[int, tuple[bytes, int]]]) -> list[tuple[int, Result]]:
+            totals = {}
+            for key, (packed, size) in sent:
+                counts = np.frombuffer(pa.decompress(packed, size, "zstd"), np.int32)
+                if key in totals:
+                    totals[key] += counts
+                else:
+                    totals[key] = counts.astype(np.int64)
+            return [(key, finish(key, total)) for key, total in totals.items()]
+
+        sent = self._blocks.mapPartitions(send).partitionBy(tasks, int)
+        return sent.mapPartitions(add).collectAsMap()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.levels import LEVELS, PROBABILITY_COLUMNS
 from roadflow.models.blocks import task_count
 from roadflow.models.boosting import OrdinalBoosting
+from roadflow.models.forest import CompactForest
 from roadflow.models.sparse import SparseIndicators
 from roadflow.operators.features import LABEL, aligned_features
 from roadflow.session import run_together
@@ -68,15 +69,8 @@ def _boosting(train_rows: int, **settings: object) -> Estimator:
 def standard_classifiers(train_rows: int) -> dict[str, Estimator]:
     """The production settings. ``road_id_enc`` is a plain number to all of them."""
     scaler = StandardScaler(inputCol="features", outputCol="standardised", withMean=True)
-    forest = RandomForestClassifier(
-        numTrees=200,
-        maxDepth=12,
-        featureSubsetStrategy="sqrt",
-        # No node of under five rows splits.
-        minInstancesPerNode=3,
-        cacheNodeIds=True,
-        seed=SEED,
-    )
+    # With three rows in each child, no node of under five rows splits.
+    forest = CompactForest(numTrees=200, maxDepth=12, minInstancesPerNode=3, seed=SEED)
     return {
         "logistic": Pipeline(stages=[scaler, linear_classifier(train_rows, "standardised")]),
         "random_forest": forest,
@@ -123,7 +117,13 @@ def spread_evenly(keyed: DataFrame, tasks: int, *order: Column) -> DataFrame:
 def draws_by_position(estimators: Iterable[Estimator]) -> bool:
     """Whether a fit depends on the order of its rows, as the samples of MLlib's trees do."""
     inner = [getattr(estimator, "inner", estimator) for estimator in estimators]
-    return any(isinstance(learner, RandomForestClassifier | OrdinalBoosting) for learner in inner)
+    trees = [one for one in inner if isinstance(one, RandomForestClassifier | OrdinalBoosting)]
+    return not all(isinstance(learner, CompactForest) for learner in trees)
+
+
+def need_cached_rows(estimators: Iterable[Estimator]) -> bool:
+    """Whether any fit is one that does not keep a compact copy of the rows itself."""
+    return not all(isinstance(estimator, CompactForest) for estimator in estimators)
 
 
 @contextmanager
@@ -134,8 +134,9 @@ def training_examples(
     label: Column,
     in_order: bool = True,
     key: Sequence[str] = _ROW_KEY,
+    cached: bool = True,
 ) -> Iterator[DataFrame]:
-    """Feature vectors and labels, cached for as long as the block lasts.
+    """Feature vectors and labels, by default ``cached`` for as long as the block lasts.
 
     Only ``in_order`` are they shuffled and sorted, which gives every row a repeatable place.
     """
@@ -146,9 +147,12 @@ def training_examples(
         count, hour = aligned_features(rows, ["vehicle_count", "hour_of_day"])
         tasks = task_count(rows.sparkSession, row_count)
         keyed = spread_evenly(keyed, tasks, F.col(LABEL), F.floor(count / 100), hour)
-    examples = keyed.select(feature_vector(rows, names), label, "row_key").persist()
+    examples = keyed.select(feature_vector(rows, names), label, "row_key")
+    if not cached:
+        yield examples
+        return
     try:
-        examples.count()
+        examples.persist().count()
         yield examples
     finally:
         examples.unpersist()

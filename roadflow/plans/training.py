@@ -88,7 +88,8 @@ def fit_models(
     columns, label = feature_names(split.matrix), classifiers.level_label()
     chosen = classifiers.choose(make_classifiers, split.train_rows, names)
     rows, in_order = (split.train, split.train_rows), classifiers.draws_by_position(chosen.values())
-    with classifiers.training_examples(*rows, columns, label, in_order) as examples:
+    cached = classifiers.need_cached_rows(chosen.values())
+    with classifiers.training_examples(*rows, columns, label, in_order, cached=cached) as examples:
         return classifiers.fit_classifiers(examples, chosen)
 
 
