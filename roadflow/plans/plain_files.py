@@ -103,9 +103,11 @@ def train_and_score_files(
     rows, working = _examples(cells, names, order_column, target_column), _by_position(names)
     split = hold_out_last(rows, _ORDER, test_share)
     chosen = classifiers.choose(make_classifiers, split.train_rows, [kind])
-    label, key = classifiers.level_label(), ["order_text", *working]
+    label, cached = classifiers.level_label(), classifiers.need_cached_rows(chosen.values())
+    # The forest samples rows by their key, so repeated lines need keys of their own.
+    key = ["order_text", *working, *([] if cached else ["place"])]
     with classifiers.training_examples(
-        split.train, split.train_rows, working, label, key=key
+        split.train, split.train_rows, working, label, in_order=cached, key=key, cached=cached
     ) as examples:
         fitted = classifiers.fit_classifiers(examples, chosen)
     output = Store(spark, output_dir)
