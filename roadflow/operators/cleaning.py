@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from roadflow.functions.levels import LEVELS, code_by_rule, level_code, level_name
 from roadflow.functions.numbers import is_finite
 from roadflow.functions.times import parse_time
+from roadflow.operators.partitions import dealt_by
 from roadflow.schemas import TEXT
 
 LEVEL = "congestion_level"
@@ -73,16 +74,18 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
     return readings.where(_is_complete(readings))
 
 
-def drop_repeats(readings: DataFrame) -> DataFrame:
+def drop_repeats(readings: DataFrame, row_count: int = 0) -> DataFrame:
     """Keep one of each set of equal rows.
 
     Stored readings are compared without ``id`` and ``created_at``, and the lowest id is kept.
+    A known ``row_count`` sizes the tasks, as in :func:`count_copies`.
     """
     if "id" not in readings.columns:
-        return readings.distinct()
+        return dealt_by(readings, readings.columns, row_count).distinct()
     content = [name for name in readings.columns if name not in ("id", "created_at")]
     kept = [F.min_by(name, "id").alias(name) for name in readings.columns if name not in content]
-    return readings.groupBy(content).agg(*kept).select(readings.columns)
+    dealt = dealt_by(readings, content, row_count)
+    return dealt.groupBy(content).agg(*kept).select(readings.columns)
 
 
 def drop_negative(readings: DataFrame) -> DataFrame:
@@ -90,9 +93,12 @@ def drop_negative(readings: DataFrame) -> DataFrame:
     return readings.where(_is_possible(readings))
 
 
-def clean_readings(readings: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+def clean_readings(
+    readings: DataFrame, other_formats: Sequence[str] = (), row_count: int = 0
+) -> DataFrame:
     """All four cleaning steps. Rows that share only their road and time all stay."""
-    return drop_repeats(drop_negative(drop_incomplete(parse_timestamps(readings, other_formats))))
+    valid = drop_negative(drop_incomplete(parse_timestamps(readings, other_formats)))
+    return drop_repeats(valid, row_count)
 
 
 def encode_level(readings: DataFrame) -> DataFrame:
@@ -108,18 +114,25 @@ def decode_level(readings: DataFrame) -> DataFrame:
     return readings.withColumn(LEVEL, level_name(F.col(LEVEL)))
 
 
-def process_readings(raw: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+def process_readings(
+    raw: DataFrame, other_formats: Sequence[str] = (), row_count: int = 0
+) -> DataFrame:
     """The processed readings: cleaned, with the level as a code."""
-    return clean_readings(encode_level(raw), other_formats)
+    return clean_readings(encode_level(raw), other_formats, row_count)
 
 
-def count_copies(raw: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+def count_copies(
+    raw: DataFrame, other_formats: Sequence[str] = (), row_count: int = 0
+) -> DataFrame:
     """Each distinct reading once, time parsed, with its number of ``copies``.
 
     Both the audit and the processed readings follow from this, so one shuffle yields the two.
+    Nearly all readings are distinct, so a task holds every row that it gets. A known ``row_count``,
+    which may be rough, keeps that number bounded.
     """
     parsed = _with_parsed_time(raw, other_formats)
-    return parsed.groupBy(parsed.columns).agg(F.count("*").alias("copies"))
+    dealt = dealt_by(parsed, parsed.columns, row_count)
+    return dealt.groupBy(parsed.columns).agg(F.count("*").alias("copies"))
 
 
 def audit_figures(counted: DataFrame) -> list[Column]:
@@ -146,7 +159,7 @@ def keep_processed(counted: DataFrame) -> DataFrame:
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row that accounts for every raw reading."""
-    counted = count_copies(raw)
+    counted = count_copies(raw, row_count=raw.count())
     return counted.agg(*audit_figures(counted))
 
 

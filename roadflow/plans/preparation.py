@@ -11,6 +11,7 @@ from roadflow.functions.times import time_literal
 from roadflow.operators import cleaning, features, splits, timelines
 from roadflow.operators.categories import Vocabulary, learn_encodings
 from roadflow.schemas import DOUBLE, INT, RECORDS
+from roadflow.sources import files
 from roadflow.sources.buckets import Buckets
 from roadflow.sources.counter_files import read_counter_files
 from roadflow.sources.csv_files import read_feed
@@ -21,6 +22,9 @@ from roadflow.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# A short line of a feed. It tells how many tasks the files need without reading them.
+_FEED_LINE_BYTES = 50
+
 
 def import_counter_files(spark: SparkSession, files_dir: str, output_dir: str) -> Store:
     """Read portable counters' CSV files, whose headers differ, into one typed table.
@@ -51,14 +55,15 @@ def prepare_readings(
     """
     raw = read_feed(spark, feed_dir, multiline, extra_columns=extra_columns)
     output = Store(spark, processed_dir)
-    _stage_processed(output, raw, time_formats, file_format)
+    _stage_processed(output, raw, feed_dir, time_formats, file_format)
     return output.publish()
 
 
 def _stage_processed(
-    output: Store, raw: DataFrame, time_formats: Sequence[str], file_format: FileFormat
+    output: Store, raw: DataFrame, source: str, time_formats: Sequence[str], file_format: FileFormat
 ) -> None:
-    counted = cleaning.count_copies(raw, time_formats)
+    row_count = files.size(output.spark, source) // _FEED_LINE_BYTES
+    counted = cleaning.count_copies(raw, time_formats, row_count)
     audit = Observation()
     readings = cleaning.keep_processed(counted.observe(audit, *cleaning.audit_figures(counted)))
     output.replace_as("readings", readings, file_format)
@@ -148,7 +153,7 @@ def counter_files_to_features(
     """
     imported = read_counter_files(spark, files_dir, extra_columns=extra_columns)
     processed = Store(spark, processed_dir)
-    _stage_processed(processed, imported.readings.drop("file_name"), time_formats, "csv")
+    _stage_processed(processed, imported.readings.drop("file_name"), files_dir, time_formats, "csv")
     processed.replace("rejected_lines", imported.rejected)
     types = {features.LABEL: INT} | dict.fromkeys(extra_columns, DOUBLE)
     readings = read_plain_csv(spark, processed.publish().path("readings"), types)

@@ -24,7 +24,8 @@ RUN_TIME = datetime(2025, 3, 18)
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed readings, for a query that scans them once."""
-    return process_readings(load(spark, data_dir, "raw_readings"))
+    raw = load(spark, data_dir, "raw_readings")
+    return process_readings(raw, row_count=raw.count())
 
 
 def processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
