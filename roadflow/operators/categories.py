@@ -144,10 +144,14 @@ def with_road_codes(rows: DataFrame, road_codes: DataFrame) -> DataFrame:
     A road that training never saw gets a code from its MD5 digest, which is the same in every run
     and process. A null road gets -1.
     """
-    digest = F.conv(F.substring(F.md5("road_id"), 1, 8), 16, 10).cast("long")
-    code = F.col("road_id_enc")
     return join_by_road(rows, road_codes).select(
         *rows.columns,
-        code.isNotNull().alias("is_known"),
-        F.coalesce(code, digest % FALLBACK_ROAD_CODES, F.lit(-1)).alias("road_id_enc"),
+        F.col("road_id_enc").isNotNull().alias("is_known"),
+        code_or_fallback().alias("road_id_enc"),
     )
+
+
+def code_or_fallback() -> Column:
+    """The code that :func:`with_road_codes` gives a row that is joined to the codes already."""
+    digest = F.conv(F.substring(F.md5("road_id"), 1, 8), 16, 10).cast("long")
+    return F.coalesce("road_id_enc", digest % FALLBACK_ROAD_CODES, F.lit(-1))

@@ -18,7 +18,7 @@ from roadflow.functions.traffic import (
     speed_drop_rate,
     volume_capacity_ratio,
 )
-from roadflow.operators.categories import Vocabulary, with_road_codes
+from roadflow.operators.categories import Vocabulary, code_or_fallback, with_road_codes
 from roadflow.operators.joins import join_by_road
 from roadflow.operators.ordered import OrderedRows
 from roadflow.operators.ranking import RECORD_ORDER, newest_per_group
@@ -237,11 +237,20 @@ def matrix_keys(readings: DataFrame) -> DataFrame:
 
 
 def with_full_history(
-    readings: DataFrame, numbered: bool = True, row_count: int | None = None
+    readings: DataFrame,
+    numbered: bool = True,
+    row_count: int | None = None,
+    per_road: DataFrame | None = None,
 ) -> DataFrame:
-    """Add :func:`earlier_values`, and ``seq`` if ``numbered``; drop readings that lack some."""
-    ordered = _in_road_order(readings, row_count).look_back(HISTORY_LENGTH, earlier_values)
-    return _complete_histories((ordered.numbered("seq") if numbered else ordered).rows)
+    """Add :func:`earlier_values`, and ``seq`` if ``numbered``; drop readings that lack some.
+
+    The columns of ``per_road`` are added too, at no further shuffle of the readings.
+    """
+    row_count = readings.count() if row_count is None else row_count
+    ordered = _in_road_order(readings, row_count)
+    ordered = ordered.look_back(HISTORY_LENGTH, earlier_values, row_count=row_count)
+    ordered = ordered.numbered("seq") if numbered else ordered
+    return _complete_histories((ordered if per_road is None else ordered.joined(per_road)).rows)
 
 
 def _complete_histories(lagged: DataFrame) -> DataFrame:
@@ -262,7 +271,8 @@ def feature_matrix(
     Numeric columns beyond the feed's own are carried along as features, and ``text_columns`` are
     kept as they are. A known ``row_count`` of the readings saves a scan.
     """
-    coded = with_road_codes(with_full_history(readings, row_count=row_count), road_codes)
+    lagged = with_full_history(readings, row_count=row_count, per_road=road_codes)
+    coded = lagged.withColumn("road_id_enc", code_or_fallback())
     return _matrix_columns(coded, readings.schema, vocabulary, text_columns)
 
 

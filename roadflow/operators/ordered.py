@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from roadflow.operators.partitions import dealt_by
+
 # Below this many rows, cutting a group costs more than it saves.
 MIN_BLOCK_ROWS_SETTING = "spark.roadflow.minBlockRows"
 _MIN_BLOCK_ROWS = 25_000
@@ -81,6 +83,7 @@ class OrderedRows:
     _group: tuple[str, ...]
     _order: tuple[str, ...]
     _in_cut_group: Column | None
+    _cuts: pa.Table
 
     @classmethod
     def of(
@@ -103,7 +106,7 @@ class OrderedRows:
         in_cut_group = F.col(key).isin(cuts[key].unique().to_pylist()) if key else F.lit(True)
         sort_key = F.when(in_cut_group, F.struct(*group, *order))
         blocked = with_range_number(rows, _BLOCK, sort_key, cuts)
-        return cls(blocked, group, tuple(order), in_cut_group if len(cuts) else None)
+        return cls(blocked, group, tuple(order), in_cut_group if len(cuts) else None, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -134,21 +137,43 @@ class OrderedRows:
         depth: int,
         columns: Callable[[WindowSpec], Mapping[str, Column]],
         counted: Column | None = None,
+        row_count: int = 0,
     ) -> Self:
         """Add window expressions that reach at most ``depth`` rows back.
 
         If the expressions skip rows, as ``lag ... ignore nulls`` does, ``counted`` must tell which
-        rows they do not skip.
+        rows they do not skip. A known ``row_count`` keeps the tasks that sort them small.
         """
-        added = dict(columns(self._window))
+        added, block = dict(columns(self._window)), [*self._group, _BLOCK]
         if self._in_cut_group is None:
-            return self.with_columns(added)
+            return replace(self, _rows=dealt_by(self._rows, block, row_count).withColumns(added))
         lead_in = self._lead_in(depth, F.lit(True) if counted is None else counted)
         padded = self._rows.withColumn("_own", F.lit(True)).unionByName(
             lead_in.withColumn("_own", F.lit(False))
         )
+        padded = dealt_by(padded, block, row_count)
         return replace(self, _rows=padded.withColumns(added).where("_own").drop("_own"))
 
+    def per_block(self, per_group: DataFrame, block: str = _BLOCK) -> DataFrame:
+        """A table with a row per group, with that row repeated for each ``block`` of the group.
+
+        A join on group and block has no hot key, and shares its shuffle with the windows.
+        """
+        (key,), spark = self._group, per_group.sparkSession
+        if self._in_cut_group is None:
+            return per_group.withColumn(block, F.explode(F.lit([0]))).hint("shuffle_hash")
+        numbers = pa.array(range(len(self._cuts)), pa.int32())
+        cuts = spark.createDataFrame(pa.table({key: self._cuts[key], block: numbers}))
+        spans = cuts.groupBy(key).agg(F.sequence(F.min(block), F.max(block) + 1).alias(block))
+        listed = per_group.join(F.broadcast(spans), key, "left")
+        blocks = F.explode(F.coalesce(block, F.lit([0])))
+        return listed.withColumn(block, blocks).hint("shuffle_hash")
+
+    def joined(self, per_group: DataFrame) -> Self:
+        """Add the columns of a table with a row per group; null for a group that it lacks."""
+        rows = self._rows.join(self.per_block(per_group), [*self._group, _BLOCK], "left")
+        return replace(self, _rows=rows)
+
     def self_contained(self, depth: int) -> DataFrame:
         """The rows in blocks that each hold all that a window up to ``depth`` rows back needs.
 

@@ -83,6 +83,25 @@ def numbered_split(matrix: DataFrame, test_share: float = TEST_SHARE) -> DataFra
 
     ``seq`` already numbers the rows of a road, so only the list of roads has to be sorted.
     """
+    return _numbered(matrix, *_road_offsets(matrix, test_share))
+
+
+def numbered_sides(matrix: DataFrame, test_share: float = TEST_SHARE) -> dict[str, DataFrame]:
+    """The ``train`` and ``test`` rows of :func:`numbered_split`; each joins only its own roads."""
+    offsets, train_rows = _road_offsets(matrix, test_share)
+    offsets, road = materialize(offsets, "road-offsets"), F.col("road_id")
+    (border,) = offsets.where(F.col("rows_before") <= train_rows).agg(F.max(road)).first()
+
+    def side(name: str, is_own: Column) -> DataFrame:
+        numbered = _numbered(matrix.where(is_own), offsets.where(is_own), train_rows)
+        return numbered.where(F.col("split") == name).drop("split")
+
+    is_late = F.lit(True) if border is None else road >= border
+    return {"train": side("train", road <= border), "test": side("test", is_late)}
+
+
+def _road_offsets(matrix: DataFrame, test_share: float) -> tuple[DataFrame, int]:
+    """Each road's ``first_seq`` and the ``rows_before`` it, and the number of training rows."""
     per_road = matrix.groupBy("road_id").agg(
         F.count("*").alias("road_rows"), F.min("seq").alias("first_seq")
     )
@@ -90,11 +109,15 @@ def numbered_split(matrix: DataFrame, test_share: float = TEST_SHARE) -> DataFra
     road_count, total = roads.agg(F.count("*"), F.coalesce(F.sum("road_rows"), F.lit(0))).first()
     in_order = OrderedRows.of(roads, ["road_id"], row_count=road_count)
     offsets = in_order.sum_before("rows_before", F.col("road_rows")).rows
+    return offsets, total - _test_size(total, test_share)
+
+
+def _numbered(matrix: DataFrame, offsets: DataFrame, train_rows: int) -> DataFrame:
     row_no = F.col("rows_before") + F.col("seq") - F.col("first_seq") + 1
     return join_by_road(matrix, offsets, "inner").select(
         *matrix.columns,
         row_no.alias("row_no"),
-        _side(row_no > total - _test_size(total, test_share)).alias("split"),
+        _side(row_no > train_rows).alias("split"),
     )
 
 

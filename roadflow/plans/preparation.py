@@ -182,10 +182,8 @@ def ordered_split(
     have the keys and ``row_no`` in common.
     """
     matrix = read_dataset(spark, features_dir, "matrix")
-    numbered = splits.numbered_split(matrix, test_share)
     output = Store(spark, output_dir)
-    for side in ("train", "test"):
-        rows = numbered.where(F.col("split") == side).drop("split")
+    for side, rows in splits.numbered_sides(matrix, test_share).items():
         labels = rows.select(*features.MATRIX_KEYS, features.LABEL, "row_no")
         inputs = rows.drop(features.LABEL)
         output.replace_all({f"{side}_features": inputs, f"{side}_labels": labels})
