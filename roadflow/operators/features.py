@@ -18,9 +18,10 @@ from roadflow.functions.traffic import (
     speed_drop_rate,
     volume_capacity_ratio,
 )
-from roadflow.operators.categories import Vocabulary, code_or_fallback, with_road_codes
+from roadflow.operators.categories import Vocabulary, code_or_fallback
 from roadflow.operators.joins import join_by_road
 from roadflow.operators.ordered import OrderedRows
+from roadflow.operators.partitions import dealt_by
 from roadflow.operators.ranking import RECORD_ORDER, newest_per_group
 from roadflow.schemas import RAW_READINGS, STANDARD_CAPACITY
 from roadflow.sources.scratch import materialize
@@ -276,13 +277,17 @@ def feature_matrix(
     return _matrix_columns(coded, readings.schema, vocabulary, text_columns)
 
 
-def history_blocks(readings: DataFrame, road_codes: DataFrame, row_count: int) -> DataFrame:
+def history_blocks(
+    readings: DataFrame, road_codes: DataFrame, row_count: int, depth: int = HISTORY_LENGTH
+) -> DataFrame:
     """Processed readings with their road's code, in blocks that each hold their whole history.
 
     A block is named by ``BLOCK_KEY``. Most roads are one block, and a trunk road is many.
     """
-    blocks = _in_road_order(readings, row_count).self_contained(HISTORY_LENGTH)
-    return with_road_codes(blocks, road_codes).drop("is_known")
+    ordered = _in_road_order(readings, row_count)
+    blocks = dealt_by(ordered.self_contained(depth), BLOCK_KEY, row_count)
+    coded = blocks.join(ordered.per_block(road_codes, "block"), list(BLOCK_KEY), "left")
+    return coded.select(*blocks.columns, code_or_fallback().alias("road_id_enc"))
 
 
 def matrix_of_blocks(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import time_literal
-from roadflow.operators import cleaning, features, splits, timelines
+from roadflow.operators import cleaning, features, partitions, splits, timelines
 from roadflow.operators.categories import Vocabulary, learn_encodings
 from roadflow.schemas import DOUBLE, INT, RECORDS
 from roadflow.sources import files
@@ -95,15 +95,17 @@ def save_feature_matrix(readings: DataFrame, features_dir: str, file_format: Fil
 def bucket_readings(spark: SparkSession, processed_dir: str, bucketed_dir: str) -> Store:
     """Save the processed readings so that features can be built from them without a shuffle.
 
-    Publishes ``reading_blocks``, bucketed by road and block and sorted by time, with a bucket for
-    each of ``spark.sql.shuffle.partitions``, and their ``categories`` and ``road_codes``. Give the
-    folder to build_feature_matrix in place of the processed readings, as often as features change.
+    Publishes ``reading_blocks``, bucketed by road and block and sorted by time, in buckets that a
+    task can sort in memory, and their ``categories`` and ``road_codes``. Give the folder to
+    build_feature_matrix in place of the processed readings, as often as features change.
     """
     readings = read_dataset(spark, processed_dir, "readings")
     vocabulary, road_codes, row_count = learn_encodings(readings)
     output = Store(spark, bucketed_dir)
     road_codes = _stage_encodings(output, vocabulary, road_codes)
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # With a bucket for each task that builds the blocks, they need no second shuffle.
+    tasks = partitions.task_count(spark, row_count)
+    count = tasks if tasks > 1 else int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = Buckets(count, features.BLOCK_KEY, features.reading_order(readings))
     blocks = features.history_blocks(readings, road_codes, row_count)
     output.replace("reading_blocks", blocks, buckets.write)
@@ -119,12 +121,13 @@ def bucketed_matrix(bucketed: Store, vocabulary: Vocabulary) -> DataFrame:
 
 
 def build_feature_matrix(
-    spark: SparkSession, processed_dir: str, features_dir: str, file_format: FileFormat = "csv"
+    spark: SparkSession, processed_dir: str, features_dir: str, file_format: FileFormat = "csv.gz"
 ) -> Store:
     """Build the features of every processed reading that has a full history.
 
     Publishes ``matrix``, and the ``categories`` and ``road_codes`` that it was encoded with. The
-    readings may also be plain CSV or Parquet files, or what bucket_readings saved.
+    readings may also be plain CSV or Parquet files, or what bucket_readings saved. As text, the
+    matrix is several times the size of the feed, so its CSV files are gzipped by default.
     """
     saved = Store(spark, processed_dir)
     if "reading_blocks" not in saved or "readings" in saved:

@@ -19,14 +19,19 @@ FEED_HEADINGS = {name: name for name in RAW_READINGS.fieldNames()} | {"ts": "tim
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
-# Streams and other tools cannot split a file whose cells may hold line breaks.
+# Streams and other tools cannot split a file that is gzipped or whose cells may hold line breaks.
 _ROWS_PER_FILE = 1_000_000
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+
+def write_csv(
+    rows: DataFrame, folder: str, mode: str = "errorifexists", gzip: bool = False
+) -> None:
     """Write files with a header. A null is an empty cell and empty text is a pair of quotes."""
     times = {f.name: F.col(f.name).cast(TEXT) for f in rows.schema if f.dataType == TIME}
     writer = rows.withColumns(times).write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+    writer = writer.options(**_GZIP) if gzip else writer
     writer.csv(folder, mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

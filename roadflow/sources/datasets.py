@@ -38,7 +38,7 @@ def read_dataset(spark: SparkSession, path: str, name: str, once: bool = False)
         return store.read(name) if once else store.read_columnar(name)
     if (streamed := GrowingTable(spark, f"{path}/{name}")).batches():
         return streamed.read()
-    if path.endswith(".csv") or files.last_match(spark, f"{path}/*.csv"):
+    if path.endswith((".csv", ".csv.gz")) or files.last_match(spark, path + "/*.{csv,csv.gz}"):
         rows = read_plain_csv(spark, path, {})
         rows = rows if once else materialize(rows, name)
     else:

@@ -23,10 +23,14 @@ from roadflow.sources import files
 from roadflow.sources.csv_files import read_csv, write_csv
 from roadflow.sources.scratch import materialize
 
-FileFormat = Literal["parquet", "csv"]
+FileFormat = Literal["parquet", "csv", "csv.gz"]
 Writer = Callable[[DataFrame, str], None]
 
-_WRITERS: dict[str, Writer] = {"parquet": lambda rows, to: rows.write.parquet(to), "csv": write_csv}
+_WRITERS: dict[str, Writer] = {
+    "parquet": lambda rows, to: rows.write.parquet(to),
+    "csv": write_csv,
+    "csv.gz": partial(write_csv, gzip=True),
+}
 
 
 class Store:
@@ -112,7 +116,7 @@ class Store:
     def read_columnar(self, name: str) -> DataFrame:
         """A table for repeated scans: if it is kept as CSV, its files are parsed only once."""
         rows = self.read(name)
-        return materialize(rows, name) if self._entries[name]["format"] == "csv" else rows
+        return materialize(rows, name) if self._entries[name]["format"] != "parquet" else rows
 
     def attach(self, name: str, path: str, schema: T.StructType) -> None:
         """Start a table from Parquet files elsewhere, which are shared and never changed."""
@@ -174,6 +178,6 @@ class Store:
 
     def _scan(self, name: str, folder: str) -> DataFrame:
         schema = self._schema(name)
-        if self._entries[name]["format"] == "csv":
+        if self._entries[name]["format"] != "parquet":
             return read_csv(self.spark, folder, schema)
         return self.spark.read.schema(schema).parquet(folder).select(*map(quoted, schema.names))

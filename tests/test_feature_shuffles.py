@@ -1,5 +1,7 @@
 """Wide feature rows are not shuffled where the narrow readings will do."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from roadflow.operators import features, splits
 from roadflow.operators.categories import Vocabulary
 from roadflow.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from roadflow.operators.partitions import TASK_ROWS_SETTING
+from roadflow.plans.preparation import bucket_readings, build_feature_matrix
+from roadflow.sources.datasets import read_dataset
 from roadflow.sources.scratch import materialize
 from roadflow.sources.tables import small_table
 from tests.builders import at
@@ -54,3 +58,15 @@ def test_each_side_of_a_split_scans_only_its_own_roads(spark, setting, share):
     train, test = (rows.withColumn("split", F.lit(name)) for name, rows in sides.items())
     assert "GreaterThanOrEqual(road_id" in plan_of(test)
     assert_rows(train.union(test), rows_of(splits.numbered_split(matrix, share)))
+
+
+def test_the_saved_matrix_is_gzipped_csv_with_a_header(spark, readings, codes, tmp_path):
+    readings.write.parquet(f"{tmp_path}/readings")
+    bucketed = bucket_readings(spark, f"{tmp_path}/readings", f"{tmp_path}/bucketed").root
+    matrix = build_feature_matrix(spark, bucketed, f"{tmp_path}/features").read("matrix")
+    written = list((tmp_path / "features/matrix").glob("*.csv.gz"))
+    headers = {gzip.decompress(file.read_bytes()).decode().splitlines()[0] for file in written}
+    assert headers == {",".join(matrix.columns)}
+    expected = rows_of(features.feature_matrix(readings, Vocabulary({}), codes))
+    assert_rows(matrix, expected)
+    assert_rows(read_dataset(spark, f"{tmp_path}/features/matrix", "matrix"), expected)
