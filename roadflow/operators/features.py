@@ -266,12 +266,18 @@ def feature_matrix(
     road_codes: DataFrame,
     row_count: int | None = None,
     text_columns: Sequence[str] = (),
+    overlap: int = 0,
 ) -> DataFrame:
     """Keys, label and features of every processed reading that has a full history.
 
     Numeric columns beyond the feed's own are carried along as features, and ``text_columns`` are
-    kept as they are. A known ``row_count`` of the readings saves a scan.
+    kept as they are. A known ``row_count`` of the readings saves a scan. An ``overlap`` leaves
+    the rows in overlapping blocks, as :func:`matrix_of_blocks` describes.
     """
+    if overlap:
+        row_count = readings.count() if row_count is None else row_count
+        blocks = history_blocks(readings, road_codes, row_count, HISTORY_LENGTH + overlap)
+        return matrix_of_blocks(blocks, vocabulary, text_columns, overlapping=True)
     lagged = with_full_history(readings, row_count=row_count, per_road=road_codes)
     coded = lagged.withColumn("road_id_enc", code_or_fallback())
     return _matrix_columns(coded, readings.schema, vocabulary, text_columns)
@@ -290,18 +296,28 @@ def history_blocks(
     return coded.select(*blocks.columns, code_or_fallback().alias("road_id_enc"))
 
 
-def matrix_of_blocks(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def matrix_of_blocks(
+    blocks: DataFrame,
+    vocabulary: Vocabulary,
+    text_columns: Sequence[str] = (),
+    overlapping: bool = False,
+) -> DataFrame:
     """The :func:`feature_matrix` from :func:`history_blocks`: one window and no other step.
 
-    If the blocks are bucketed by their key, this scans them once and shuffles nothing.
+    If the blocks are bucketed by their key, this scans them once and shuffles nothing. If
+    ``overlapping``, rows keep their ``block`` and ``place`` in it, and the copies that lead into a
+    block stay as far as they have a full history, with a null ``seq``.
     """
     readings = blocks.drop("block", "rows_before", "is_lead_in", "road_id_enc")
     window = Window.partitionBy(*BLOCK_KEY).orderBy(*reading_order(readings))
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_own = ~F.col("is_lead_in")
     seq = F.col("rows_before") + F.count_if(is_own).over(so_far)
-    lagged = blocks.withColumns(earlier_values(window) | {"seq": seq}).where(is_own)
-    return _matrix_columns(_complete_histories(lagged), readings.schema, vocabulary)
+    numbers = {"seq": F.when(is_own, seq), "place": F.row_number().over(window)}
+    lagged = blocks.withColumns(earlier_values(window) | (numbers if overlapping else {"seq": seq}))
+    rows = _complete_histories(lagged if overlapping else lagged.where(is_own))
+    kept = (*text_columns, "block", "place") if overlapping else text_columns
+    return _matrix_columns(rows, readings.schema, vocabulary, kept)
 
 
 def _matrix_columns(
@@ -324,25 +340,31 @@ def aligned_features(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return [(F.col(n).cast("double") if n in present else F.lit(0.0)).alias(n) for n in names]
 
 
-def sequence_windows(matrix: DataFrame, steps: int = 6) -> DataFrame:
+def sequence_windows(matrix: DataFrame, steps: int = 6, overlap: int = 0) -> DataFrame:
     """For each matrix row, the feature vectors of its road's ``steps`` previous rows, oldest first.
 
-    ``seq`` has no holes, so a road is cut into blocks by arithmetic alone, and the last rows of a
-    block are also sent to the next one. Sequences never run from one road into another.
+    Sequences never run from one road into another. A :func:`feature_matrix` that was built with an
+    ``overlap`` is already in the blocks that this needs, so its wide rows are not shuffled at all.
     """
-    size = max(_SEQUENCE_BLOCK_ROWS, steps)
-    own_block = F.expr(f"seq div {size}")
-    vectors = matrix.select(
-        *MATRIX_KEYS,
-        LABEL,
-        F.array(aligned_features(matrix, feature_names(matrix))).alias("vector"),
-        F.explode(F.sequence(own_block, F.expr(f"(seq + {steps}) div {size}"))).alias("block"),
-    )
-    window = Window.partitionBy("road_id", "block").orderBy("seq")
+    if 0 < overlap < steps:
+        raise ValueError("the blocks must overlap by at least as many rows as a sequence has")
+    placing = ("block", "place") if overlap else ()
+    vector = F.array(aligned_features(matrix, feature_names(matrix.drop(*placing))))
+    vectors = matrix.select(*MATRIX_KEYS, LABEL, *placing, vector.alias("vector"))
+    vectors = vectors if overlap else _in_overlapping_blocks(vectors, steps)
+    window = Window.partitionBy(*BLOCK_KEY).orderBy("place")
     previous = [F.lag("vector", back).over(window) for back in range(steps, 0, -1)]
     return (
-        vectors.repartition("road_id", "block")
-        .withColumn("time_steps", F.array(previous))
-        .where((F.col("block") == own_block) & F.col("time_steps")[0].isNotNull())
+        vectors.withColumn("time_steps", F.array(previous))
+        .where(F.col("seq").isNotNull() & F.col("time_steps")[0].isNotNull())
         .select(*MATRIX_KEYS, LABEL, "time_steps")
     )
+
+
+def _in_overlapping_blocks(rows: DataFrame, overlap: int) -> DataFrame:
+    """``seq`` has no holes, so a road is cut into blocks by arithmetic alone."""
+    size = max(_SEQUENCE_BLOCK_ROWS, overlap)
+    own_block = F.expr(f"seq div {size}")
+    block = F.explode(F.sequence(own_block, F.expr(f"(seq + {overlap}) div {size}")))
+    placed = rows.withColumns({"place": F.col("seq"), "block": block}).repartition(*BLOCK_KEY)
+    return placed.withColumn("seq", F.when(F.col("block") == own_block, F.col("seq")))

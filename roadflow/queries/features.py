@@ -171,5 +171,5 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six steps of regular features on a road, labelled with the level that follows."""
     readings = processed_table(spark, data_dir)
     codes = categories.learn_road_codes(readings)
-    matrix = features.feature_matrix(readings, categories.REGULAR_VOCABULARY, codes)
-    return features.sequence_windows(matrix).drop("ts")
+    matrix = features.feature_matrix(readings, categories.REGULAR_VOCABULARY, codes, overlap=6)
+    return features.sequence_windows(matrix, steps=6, overlap=6).drop("ts")

@@ -70,3 +70,13 @@ def test_the_saved_matrix_is_gzipped_csv_with_a_header(spark, readings, codes, t
     expected = rows_of(features.feature_matrix(readings, Vocabulary({}), codes))
     assert_rows(matrix, expected)
     assert_rows(read_dataset(spark, f"{tmp_path}/features/matrix", "matrix"), expected)
+
+
+@pytest.mark.parametrize("block_rows", [10, 1_000])
+def test_sequences_are_built_where_the_lags_are(readings, codes, setting, block_rows):
+    setting(MIN_BLOCK_ROWS_SETTING, block_rows)
+    blocks = features.feature_matrix(readings, Vocabulary({}), codes, overlap=6)
+    sequences = features.sequence_windows(blocks, overlap=6)
+    assert_not_shuffled_after_the_lags(sequences)
+    plain = features.sequence_windows(features.feature_matrix(readings, Vocabulary({}), codes))
+    assert_rows(sequences, rows_of(plain))
