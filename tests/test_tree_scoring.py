@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from roadflow.functions.levels import PROBABILITY_COLUMNS
 from roadflow.models import classifiers, registry
+from roadflow.models.boosting import OrdinalBoosting
 from roadflow.models.forest import CompactForest
 from roadflow.sources.store import Store
 from tests.fitting import chances_of, keyed_examples
@@ -40,3 +42,8 @@ def assert_scored_like_mllib(spark, folder, estimator, tolerance):
 
 def test_a_forest_gives_exactly_mllibs_probabilities(spark, tmp_path):
     assert_scored_like_mllib(spark, tmp_path, CompactForest(numTrees=9, maxDepth=5, seed=1), 0)
+
+
+def test_boosted_trees_give_mllibs_probabilities(spark, tmp_path):
+    booster = GBTClassifier(maxIter=4, maxDepth=3, seed=1)
+    assert_scored_like_mllib(spark, tmp_path, OrdinalBoosting(booster), 1e-12)
