@@ -126,8 +126,9 @@ def draws_by_position(estimators: Iterable[Estimator]) -> bool:
 
 def need_cached_rows(estimators: Iterable[Estimator]) -> bool:
     """Whether any fit is one that does not keep a compact copy of the rows itself."""
-    inner = [getattr(estimator, "inner", estimator) for estimator in estimators]
-    return not all(isinstance(e, CompactForest | OrdinalBoosting) for e in inner)
+    last = [e.getStages()[-1] if isinstance(e, Pipeline) else e for e in estimators]
+    inner = [getattr(estimator, "inner", estimator) for estimator in last]
+    return not all(isinstance(e, CompactForest | OrdinalBoosting | NewtonLogistic) for e in inner)
 
 
 @contextmanager

@@ -1,12 +1,16 @@
 """The linear fit reaches the least loss in few passes, on features that are much alike."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from roadflow.models.classifiers import linear_classifier
+from roadflow.models.classifiers import linear_classifier, standard_classifiers
 from roadflow.models.sparse import SparseIndicators
+from roadflow.operators.splits import Split
+from roadflow.plans import training
 from roadflow.sources.scratch import materialize
 from tests.fitting import chances_of, counted_passes, keyed_examples
 
@@ -34,3 +38,24 @@ def test_sparse_vectors_get_mllibs_optimum_in_few_passes(spark, problem):
     usual = LogisticRegression(maxIter=500, regParam=1 / ROWS, standardization=False, tol=1e-9)
     expected = chances_of(usual.fit(examples), examples)
     np.testing.assert_allclose(chances_of(model, examples), expected, atol=1e-3)
+
+
+def test_the_standardised_fit_ends_where_the_loss_is_flat_without_caching_vectors(spark, problem):
+    values, labels = problem
+    loads = [f"values[{place}] load_{place}" for place in range(6)]
+    rows = keyed_examples(spark, values, labels)
+    matrix = rows.selectExpr("'A' road_id", "id seq", "int(label) congestion_level", *loads)
+    with (
+        counted_passes() as passes,
+        patch.object(type(matrix), "persist", side_effect=AssertionError("vectors were cached")),
+    ):
+        split = Split(matrix, F.lit(False), ROWS, 0)
+        fitted = training.fit_models(split, ["logistic"], standard_classifiers)
+    assert 0 < passes.call_count <= 12
+    regression = fitted["logistic"].stages[-1]
+    standardised = (values - values.mean(axis=0)) / np.maximum(values.std(axis=0, ddof=1), 1e-9)
+    weights = regression.coefficientMatrix.toArray()
+    powers = np.exp(standardised @ weights.T + regression.interceptVector.toArray())
+    misses = powers / powers.sum(axis=1, keepdims=True) - np.eye(3)[labels]
+    np.testing.assert_allclose(misses.T @ standardised + weights, 0, atol=0.05)
+    np.testing.assert_allclose(misses.sum(axis=0), 0, atol=0.05)
