@@ -40,3 +40,20 @@ def test_both_questions_get_mllibs_trees_in_one_pass_per_level(problem, monkeypa
 def test_a_setting_that_boosting_would_ignore_is_refused(problem):
     with pytest.raises(ValueError, match="minInfoGain"):
         OrdinalBoosting(GBTClassifier(minInfoGain=0.1)).fit(problem[1])
+
+
+def test_each_round_draws_its_own_share_of_rows_however_they_are_partitioned(problem):
+    def watched(*arguments):
+        fits.append(boosted_trees.boost(*arguments))
+        return fits[-1]
+
+    settings = {"subsamplingRate": 0.8, "featureSubsetStrategy": "0.8", "seed": 42}
+    learner, fits = OrdinalBoosting(GBTClassifier(maxIter=4, maxDepth=2, **settings)), []
+    rows = problem[1]
+    with patch.object(boosting, "boost", watched):
+        whole = learner.fit(rows.coalesce(1))
+    with patch.object(boosting, "task_count", return_value=3):
+        spread = learner.fit(rows.repartition(4))
+    assert (chances_of(whole, rows) == chances_of(spread, rows)).all()
+    drawn = [trees[0]["rows"][0] for _, trees in fits[0]]
+    assert drawn == pytest.approx([2_400] * 4, abs=90) and len(set(drawn)) > 1
