@@ -166,4 +166,7 @@ class ArrayBlocks:
             return [(key, finish(key, total)) for key, total in totals.items()]
 
         sent = self._blocks.mapPartitions(send).partitionBy(tasks, int)
-        return sent.mapPartitions(add).collectAsMap()
+        finished = sent.mapPartitions(add).collectAsMap()
+        # Otherwise the files of all passes pile up until the driver happens to collect garbage.
+        sent.cleanShuffleDependencies(blocking=True)
+        return finished

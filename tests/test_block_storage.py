@@ -22,3 +22,15 @@ def test_dealt_blocks_leave_only_a_compressed_checkpoint_and_are_rebuilt_from_it
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         assert blocks.sum(lambda own: sum(block["bins"].sum() for block in own)) == 60_000 * 40
+
+
+def test_the_counts_of_a_pass_are_freed_once_they_are_added_up(spark):
+    def count(own):
+        return [(key, np.full(4, len(block["id"]), np.int32)) for block in own for key in range(3)]
+
+    with ArrayBlocks(spark.range(0, 90, 1, 2), lambda b: {"id": b["id"].to_numpy()}) as blocks:
+        earlier = shuffle_files(spark)
+        for _ in range(2):
+            totals = blocks.count_by_key(count, lambda key, counts: counts.sum(), tasks=2)
+            assert totals == dict.fromkeys(range(3), 4 * 90)
+        assert not shuffle_files_left(spark, earlier)
