@@ -21,3 +21,13 @@ def test_sets_of_rows_follow_every_cut_also_of_features_that_share_a_byte(width)
             expected = (bins[:, 1] > 2) * (1 + (bins[:, feature] > cut)) * drawn
             assert (set_numbers(sets, 1_001) == expected).all()
             assert (in_any(sets, 1_001) == drawn).all()
+
+
+@pytest.mark.parametrize("nodes, width", [(1, 4), (5, 8), (16, 64), (20, 64), (1, 256), (2, 256)])
+def test_lines_summed_in_pairs_get_the_sums_of_each_on_its_own(nodes, width):
+    chance, rows = np.random.default_rng(0), 70_000
+    codes, added = chance.integers(0, width, (5, rows), np.uint8), chance.integers(-99, 99, rows)
+    places = chance.integers(0, nodes, rows, np.uint8)
+    expected = np.zeros((5, nodes, width), np.int64)
+    np.add.at(expected, (np.arange(5)[:, None], places, codes), added)
+    assert (boosted_trees._cells(codes, places, added, nodes, width) == expected).all()
