@@ -104,3 +104,22 @@ def test_two_hundred_trees_keep_a_few_bytes_a_row_and_cache_no_vectors(spark):
 def test_a_setting_that_the_fit_would_ignore_is_refused(examples):
     with pytest.raises(ValueError, match="impurity"):
         CompactForest(impurity="entropy").fit(examples)
+
+
+def test_rows_pass_a_deep_trees_top_as_sets_and_reach_the_nodes_that_their_bins_lead_to():
+    chance = np.random.default_rng(0)
+    bins, labels = chance.integers(0, 32, (5_001, 9), np.uint8), chance.integers(0, 3, 5_001)
+    block = {"bins": bins, "labels": labels.astype(np.uint8), "keys": labels.astype(np.uint64)}
+    growth, once = forest._Growth(9, max_depth=12, min_rows=3, seed=0), np.ones(1 << 16, np.uint8)
+    tree = growth.root(0)
+    while len(tree.waiting):
+        tree = growth.split(0, tree, growth.count(0, tree, [block], once))
+    reached = {0: np.arange(len(labels))}
+    for number, node in enumerate(tree.nodes):
+        rows = reached[number]
+        assert node["rows"].tolist() == np.bincount(labels[rows], minlength=3).tolist()
+        if node["left"]:
+            is_above = bins[rows, node["feature"]] > node["cut"]
+            reached[node["left"]], reached[node["left"] + 1] = rows[~is_above], rows[is_above]
+    assert tree.nodes["depth"].max() == 12
+    assert block["above"].nbytes < 4.1 * bins.nbytes
