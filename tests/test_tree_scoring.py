@@ -13,6 +13,7 @@ from roadflow.functions.levels import PROBABILITY_COLUMNS
 from roadflow.models import classifiers, registry
 from roadflow.models.boosting import OrdinalBoosting
 from roadflow.models.forest import CompactForest
+from roadflow.models.tree_scoring import flat_trees, forest_chances
 from roadflow.sources.store import Store
 from tests.fitting import chances_of, keyed_examples
 
@@ -47,3 +48,16 @@ def test_a_forest_gives_exactly_mllibs_probabilities(spark, tmp_path):
 def test_boosted_trees_give_mllibs_probabilities(spark, tmp_path):
     booster = GBTClassifier(maxIter=4, maxDepth=3, seed=1)
     assert_scored_like_mllib(spark, tmp_path, OrdinalBoosting(booster), 1e-12)
+
+
+def test_deep_trees_share_their_distinct_splits_and_give_mllibs_probabilities(spark):
+    chance = np.random.default_rng(0)
+    values, labels = chance.integers(0, 10, (2_000, 3)).astype(float), chance.integers(0, 3, 2_000)
+    examples = keyed_examples(spark, values, labels)
+    model = CompactForest(numTrees=4, maxDepth=10, seed=1).fit(examples)
+    trees = flat_trees(model)
+    assert max(tree.depth for tree in trees) == 10
+    assert sum(map(len, trees[0].splits.values())) <= 3 * 10
+    asked = chance.choice([*np.arange(-1, 11, 0.5), np.nan, np.inf, -np.inf], (10_001, 3))
+    expected = chances_of(model, keyed_examples(spark, asked, np.zeros(len(asked))))
+    assert (forest_chances(trees, asked) == expected).all()
