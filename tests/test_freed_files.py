@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from roadflow.queries import inputs
+from roadflow.queries import inputs, models
 from roadflow.sources import scratch
 from roadflow.sources.store import Store
 from tests.disk import shuffle_files, shuffle_files_left
@@ -49,3 +49,9 @@ def test_overlapping_blocks_restore_the_sessions_setting(spark, setting):
     for block, expected in zip(blocks, ["true", "false"], strict=True):
         block.__exit__(None, None, None)
         assert spark.conf.get(name) == expected
+
+
+def test_a_model_is_used_without_keeping_the_matrix_that_it_was_fitted_on(spark, feed_dir):
+    earlier = scratch_folders(spark, "features")
+    assert models.top_features(spark, feed_dir).count() == 20
+    assert scratch_folders(spark, "features") == earlier
