@@ -123,3 +123,11 @@ def test_rows_pass_a_deep_trees_top_as_sets_and_reach_the_nodes_that_their_bins_
             reached[node["left"]], reached[node["left"] + 1] = rows[~is_above], rows[is_above]
     assert tree.nodes["depth"].max() == 12
     assert block["above"].nbytes < 4.1 * bins.nbytes
+
+
+def test_each_row_gives_the_bins_of_the_features_that_its_own_node_tries():
+    bins, features = np.arange(20, dtype=np.uint8), np.array([[0, 3], [4, 1]])
+    found = forest._tried_bins(bins, np.array([0, 5, 15]), features, np.array([1, 0, 1]))
+    assert found.tolist() == [[4, 5, 19], [1, 8, 16]]
+    nobody = np.zeros(0, np.intp)
+    assert forest._tried_bins(bins, nobody, features, nobody).shape == (2, 0)
