@@ -1,5 +1,6 @@
 """The boosted fit: its trees against MLlib's, its passes, and its draws of rows and features."""
 
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from roadflow.models import boosted_trees, boosting
+from roadflow.models.blocks import ArrayBlocks
 from roadflow.models.boosting import OrdinalBoosting, boosters_of
 from tests.fitting import chances_of, counted_passes, keyed_examples
 
@@ -57,3 +59,11 @@ def test_each_round_draws_its_own_share_of_rows_however_they_are_partitioned(pro
     assert (chances_of(whole, rows) == chances_of(spread, rows)).all()
     drawn = [trees[0]["rows"][0] for _, trees in fits[0]]
     assert drawn == pytest.approx([2_400] * 4, abs=90) and len(set(drawn)) > 1
+
+
+def test_no_round_is_added_to_the_margins_more_than_twice(problem, monkeypatch):
+    monkeypatch.setattr(boosted_trees, "_LINEAGE_ROUNDS", 2)
+    with patch.object(ArrayBlocks, "update", autospec=True, side_effect=ArrayBlocks.update) as spy:
+        OrdinalBoosting(GBTClassifier(maxIter=8, maxDepth=1)).fit(problem[1])
+    added = Counter(id(one) for call in spy.mock_calls for one in call.args[1].keywords["rounds"])
+    assert sorted(added.values()) == [1, 1, 1, 1, 2, 2, 2]
