@@ -131,3 +131,20 @@ def test_each_row_gives_the_bins_of_the_features_that_its_own_node_tries():
     assert found.tolist() == [[4, 5, 19], [1, 8, 16]]
     nobody = np.zeros(0, np.intp)
     assert forest._tried_bins(bins, nobody, features, nobody).shape == (2, 0)
+
+
+def test_large_nodes_count_two_features_at_once_and_get_the_same_counts():
+    chance, times = np.random.default_rng(0), forest._poisson_table()
+    bins = chance.integers(0, [1, 2, 3, 5, 9, 17, 32, 32, 32], (60_000, 9), np.uint8)
+    labels = np.digitize(bins.sum(axis=1), [50, 70]).astype(np.uint8)
+    keys = chance.integers(2**64, size=len(bins), dtype=np.uint64)
+    blocks = [{"bins": bins[n::2], "labels": labels[n::2], "keys": keys[n::2]} for n in range(2)]
+    growth = forest._Growth(9, max_depth=5, min_rows=3, seed=0)
+    tree = growth.root(0)
+    while len(tree.waiting):
+        found = []
+        for large in np.arange(0), np.arange(0, len(tree.waiting), 2):
+            with patch.object(forest._Growth, "_large_places", return_value=large):
+                found.append(growth.count(0, tree, blocks, times))
+        np.testing.assert_array_equal(*found)
+        tree = growth.split(0, tree, found[0])
